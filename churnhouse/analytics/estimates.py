@@ -68,8 +68,11 @@ def heavy_values(rows: DataFrame, column: str, min_share: float = 0.0005) -> Dat
     partial = filled.groupBy(_merge_task()).agg(
         F.expr(f"approx_top_k_accumulate({column}, {tracked}) AS sketch"), F.count("*").alias("rows")
     )
-    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(rows) AS total_rows")
-    counted = merged.where("total_rows > 0").selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_rows")
+    # The constant key makes an empty column give no group, where a global aggregate would fail on having no sketch.
+    merged = partial.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("rows").alias("total_rows")
+    )
+    counted = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_rows")
     heavy = counted.toDF(column, "estimated_rows", "total_rows")
     return heavy.where(F.col("estimated_rows") >= 0.75 * min_share * F.col("total_rows"))
 

@@ -54,7 +54,7 @@ def is_number(cell: Column) -> Column:
 
 
 def is_long(cell: Column) -> Column:
-    """True for a number without point or exponent that fits 64 bits."""
+    """True for a number without point or exponent that fits 64 bits; false for any other cell, null included."""
     return cell.rlike(_INTEGER) & cell.try_cast("long").isNotNull()
 
 

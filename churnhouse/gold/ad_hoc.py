@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnhouse.cleaning.customers import with_segment
 from churnhouse.gold import measures, models
 from churnhouse.gold.insights import highest_first
 from churnhouse.gold.measures import measure
-from churnhouse.gold.queries import segmented_customers
 from churnhouse.operators.ranking import top_rows
 from churnhouse.sources.inputs import staged_customers
 
@@ -34,7 +34,7 @@ def conditional_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers per lifecycle segment."""
-    return measure(segmented_customers(spark, data_dir), ["customer_segment"], customer_count=measures.CUSTOMERS)
+    return measure(with_segment(staged_customers(spark, data_dir)), ["customer_segment"], customer_count=measures.CUSTOMERS)
 
 
 def rate_percent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def filter_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn summary in the order of its segment names."""
-    summary = models.CHURN_SUMMARY.over(segmented_customers(spark, data_dir))
+    summary = models.CHURN_SUMMARY.over(with_segment(staged_customers(spark, data_dir)))
     return summary.drop("calculated_at").orderBy(F.asc_nulls_last("customer_segment"))
 
 

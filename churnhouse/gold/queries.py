@@ -7,43 +7,38 @@ from pyspark.sql import DataFrame, SparkSession
 from churnhouse import tables
 from churnhouse.cleaning.customers import with_segment
 from churnhouse.gold import insights, marts, models, report
-from churnhouse.sources import inputs
+from churnhouse.sources.inputs import staged_customers
 from churnhouse.sources.lakehouse import Lakehouse
 
 
-def segmented_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged customers with their lifecycle segment, which is all that the models need of silver."""
-    return with_segment(inputs.staged_customers(spark, data_dir))
-
-
 def churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn, charges and tenure per lifecycle segment."""
-    return models.CHURN_SUMMARY.over(segmented_customers(spark, data_dir))
+    return models.CHURN_SUMMARY.over(with_segment(staged_customers(spark, data_dir)))
 
 
 def revenue_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, and how much of it churn takes, per contract type and payment method."""
-    return models.REVENUE_ANALYSIS.over(inputs.staged_customers(spark, data_dir))
+    return models.REVENUE_ANALYSIS.over(staged_customers(spark, data_dir))
 
 
 def service_churn_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn per bundle of internet service, online security and tech support that ten customers or more hold."""
-    return models.SERVICE_CHURN_CORRELATION.over(inputs.staged_customers(spark, data_dir))
+    return models.SERVICE_CHURN_CORRELATION.over(staged_customers(spark, data_dir))
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of the whole customer base in one row."""
-    return models.EXECUTIVE_SUMMARY.over(inputs.staged_customers(spark, data_dir))
+    return models.EXECUTIVE_SUMMARY.over(staged_customers(spark, data_dir))
 
 
 def segment_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's performance next to the overall health of the business."""
-    return insights.segment_insights(segmented_customers(spark, data_dir))
+    return insights.segment_insights(with_segment(staged_customers(spark, data_dir)))
 
 
 def business_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue at risk, the segment to focus on and the group to protect, in one row."""
-    return insights.business_insights(models.all_models(segmented_customers(spark, data_dir)))
+    return insights.business_insights(models.all_models(with_segment(staged_customers(spark, data_dir))))
 
 
 def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,15 +70,15 @@ def top_churn_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of the three gold tables."""
-    return report.table_counts(models.all_models(segmented_customers(spark, data_dir)))
+    return report.table_counts(models.all_models(with_segment(staged_customers(spark, data_dir))))
 
 
 def gold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold report, saved as one nested JSON document and read back field by field."""
-    document = report.gold_report(models.all_models(segmented_customers(spark, data_dir)))
+    document = report.gold_report(models.all_models(with_segment(staged_customers(spark, data_dir))))
     return report.flatten_report(Lakehouse.scratch(spark).replace(tables.GOLD_REPORT, document))
 
 
 def churn_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored cube of churn and revenue by segment, contract, payment method and internet service."""
-    return Lakehouse.scratch(spark).replace(tables.CHURN_CUBE, marts.churn_cube(segmented_customers(spark, data_dir)))
+    return Lakehouse.scratch(spark).replace(tables.CHURN_CUBE, marts.churn_cube(with_segment(staged_customers(spark, data_dir))))

@@ -18,8 +18,9 @@ from churnhouse.errors import ChurnhouseError
 PARTIAL_SUMS = "sums array<double>"
 
 _MAX_PASSES = 200
-# A problem is solved once the next step promises less than this gain in total log-likelihood.
-_NEGLIGIBLE_GAIN = 1e-7
+# Shares of the loss, so that they mean the same for any number of rows: a gain too small to be worth another pass,
+# and a rise that may come from the order of summation alone.
+_NEGLIGIBLE_GAIN = 1e-12
 _SUMMATION_NOISE = 1e-11
 
 
@@ -69,7 +70,7 @@ def minimize(expand: Callable[[np.ndarray], np.ndarray], ridge: np.ndarray, prob
             hessian = expansion[1 + terms :].reshape(terms, terms) + np.diag(ridge)
             best[problem], best_losses[problem] = trial, loss
             steps[problem] = -np.linalg.solve(hessian, gradient)
-            if -gradient @ steps[problem] < _NEGLIGIBLE_GAIN:
+            if -gradient @ steps[problem] < _NEGLIGIBLE_GAIN * (1 + abs(loss)):
                 unsolved.remove(problem)
         if not unsolved:
             return best + steps

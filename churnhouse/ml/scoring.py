@@ -80,15 +80,15 @@ def explain_scores(customers: DataFrame, model: LogisticModel, threshold: float
     Its logarithm is the trait's Shapley value in a linear model (Lundberg and Lee, 2017).
     """
     contributions = model.contributions()
-    explained = customers.withColumns({f"{trait}_adds": adds for trait, adds in contributions.items()})
-    usual = explained.selectExpr(*(f"coalesce(avg({trait}_adds), 0)" for trait in contributions)).first()
-    reasons = ", ".join(
-        f"named_struct('excess', {trait}_adds - {mean!r}D, 'trait', '{trait}', 'trait_value', string({trait}))"
-        for trait, mean in zip(contributions, usual)
+    usual = customers.agg(*(F.coalesce(F.avg(adds), F.lit(0.0)) for adds in contributions.values())).first()
+    reasons = (
+        F.struct((adds - mean).alias("excess"), F.lit(trait).alias("trait"), F.expr(f"string({trait}) AS trait_value"))
+        for (trait, adds), mean in zip(contributions.items(), usual)
     )
-    present = explained.where(F.col("customer_id").isNotNull() & is_active())
-    at_risk = present.withColumn("churn_probability", model.probability()).where(F.col("churn_probability") >= threshold)
-    strongest = F.slice(F.sort_array(F.expr(f"array({reasons})"), asc=False), 1, traits)
+    present = customers.where(F.col("customer_id").isNotNull() & is_active())
+    scored = present.withColumn("churn_probability", model.probability())
+    at_risk = scored.where(F.col("churn_probability") >= threshold)
+    strongest = F.slice(F.sort_array(F.array(*reasons), asc=False), 1, traits)
     ranked = at_risk.select("customer_id", "churn_probability", F.posexplode(strongest).alias("position", "reason"))
     return ranked.where(F.col("reason.excess") > 0).select(
         "customer_id",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -65,7 +66,7 @@ def select_churn_model(customers: DataFrame, candidates: Sequence[Candidate] = C
         foldCol="fold",
         parallelism=len(candidates),
     )
-    with cached(encoder.transform(labelled).select("features", "label", "fold")) as examples:
+    with cached(_in_new_session(encoder.transform(labelled).select("features", "label", "fold"))) as examples:
         validated = validator.fit(examples)
 
     results = sorted(zip(candidates, validated.avgMetrics, validated.stdMetrics), key=lambda result: -result[1])
@@ -77,6 +78,20 @@ def select_churn_model(customers: DataFrame, candidates: Sequence[Candidate] = C
     return Selection(local_frame(spark, ranking, _RANKING_SCHEMA), best)
 
 
+def _in_new_session(rows: DataFrame) -> DataFrame:
+    """The same rows in a sibling session.
+
+    MLlib ships a linear model to its tasks together with the session that trained it. Spark 4.1 cannot serialise a
+    session once an ``Observation`` has been used in it, so training gets a session of its own.
+    """
+    view, sibling = f"examples_{uuid.uuid4().hex}", rows.sparkSession.newSession()
+    rows.createGlobalTempView(view)
+    try:
+        return sibling.table(f"{sibling.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        sibling.catalog.dropGlobalTempView(view)
+
+
 def _feature_encoder(design: Design) -> PipelineModel:
     formulas = {f"term_{position}": formula for position, formula in enumerate(design.formulas(), start=1)}
     terms = ", ".join(f"{formula} AS {name}" for name, formula in formulas.items())

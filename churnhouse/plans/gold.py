@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Row
 
 from churnhouse import tables
-from churnhouse.errors import DataQualityError
+from churnhouse.errors import ChurnhouseError, DataQualityError
 from churnhouse.gold.insights import business_insights
 from churnhouse.gold.marts import Star
 from churnhouse.gold.models import EXECUTIVE_SUMMARY, ModelRows, all_models
@@ -61,7 +61,7 @@ def build_sql_model(lake: Lakehouse, name: str, query: str, description: str) ->
     which keeps out statements that would change anything.
     """
     if name in tables.reserved_names("gold"):
-        raise ValueError(f"gold.{name} is a built-in table")
+        raise ChurnhouseError(f"gold.{name} is a built-in table")
     return lake.replace(Table("gold", name, description), lake.sql(f"SELECT * FROM (\n{query.strip().rstrip(';')}\n)"))
 
 

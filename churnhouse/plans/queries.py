@@ -29,7 +29,7 @@ SEGMENT_CONTRACT_RISK = """
         count(*) AS customer_count,
         CAST(100.0 * count_if(churned) / count(*) AS DECIMAL(5, 2)) AS contract_churn_percent,
         churn_rate_percent AS segment_churn_percent,
-        sum(if(churned, monthly_charges, 0.00)) AS at_risk_revenue
+        CAST(sum(if(churned, monthly_charges, 0)) AS DECIMAL(22, 2)) AS at_risk_revenue
     FROM {silver}.customers_staging JOIN {gold}.churn_summary USING (customer_segment)
     GROUP BY customer_segment, contract_type, churn_rate_percent
 """

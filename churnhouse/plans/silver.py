@@ -44,7 +44,7 @@ def create_layers(lake: Lakehouse) -> None:
         lake.replace(tables.CUSTOMERS, local_frame(lake.spark, [], schema.SILVER_CUSTOMERS))
 
 
-def load_silver(lake: Lakehouse, export: Export, enforce: bool = False, layout: Table = tables.CUSTOMERS) -> Row:
+def load_silver(lake: Lakehouse, export: Export, layout: Table = tables.CUSTOMERS, enforce: bool = False) -> Row:
     """Replace the silver table with the cleaned export, save its validation report as JSON, and return that report.
 
     Rows that break a declared constraint are kept and reported. With ``enforce`` they fail the load before any write.
@@ -88,13 +88,13 @@ def find_customers(silver: DataFrame, segment: str, churned: bool) -> DataFrame:
     return silver.where(wanted & F.col("customer_id").isNotNull())
 
 
-def load_silver_strictly(lake: Lakehouse, raw: DataFrame) -> None:
+def load_silver_strictly(lake: Lakehouse, raw: DataFrame, layout: Table = tables.CUSTOMERS) -> None:
     """Replace the silver table with the rows that fit its declaration, and the quarantine with all others."""
     with cached(judge_rows(raw)) as judged:
         accepted = cleaning.conform(cleaning.stamp_load_time(judged.where(F.col("reason").isNull())))
         rejected = judged.where(F.col("reason").isNotNull())
         lake.publish(
-            lake.stage(tables.CUSTOMERS, accepted),
+            lake.stage(layout, accepted),
             lake.stage(tables.QUARANTINE, rejected.select("row_id", "source_file", "customer_id", "reason", "raw_cells.*")),
         )
 
@@ -121,14 +121,15 @@ def merge_customers(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return pairs.withColumn("winner", winner).select("customer_id", "winner.*", "merge_action")
 
 
-def upsert_silver(lake: Lakehouse, raw: DataFrame) -> DataFrame:
+def upsert_silver(lake: Lakehouse, raw: DataFrame, layout: Table = tables.CUSTOMERS) -> DataFrame:
     """Merge a raw export into the silver table, and return the stored rows with their ``merge_action``.
 
     The action is written along with the rows but is not a column of the table, so a repeated merge changes no row.
     The counts of all actions, and of the rows left out for lack of an id, are saved as JSON.
     """
+    create_layers(lake)
     stored = lake.read(tables.CUSTOMERS)
-    version = lake.stage(tables.CUSTOMERS, merge_customers(stored, cleaning.silver_from_raw(raw)))
+    version = lake.stage(layout, merge_customers(stored, cleaning.silver_from_raw(raw)))
     merged = lake.read_version(version)
     report = side_by_side(
         merged.agg(*(F.count_if(F.col("merge_action") == action).alias(action) for action in MERGE_ACTIONS)),

@@ -29,7 +29,7 @@ def check_constraints(customers: DataFrame) -> DataFrame:
     failures["id_unique"] = "count(customer_id) - count(DISTINCT customer_id)"
     counts = customers.selectExpr("count(*) AS checked_rows", *(f"{sql} AS {name}" for name, sql in failures.items()))
     rules = counts.unpivot("checked_rows", list(failures), "rule_name", "failed_rows")
-    return rules.withColumn("passed", F.col("failed_rows") == 0)
+    return rules.selectExpr("rule_name", "checked_rows", "failed_rows", "failed_rows = 0 AS passed")
 
 
 def enforce_constraints(customers: DataFrame) -> None:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnhouse.functions.cells import is_missing, missing_to_null
+from churnhouse.functions.cells import missing_to_null
 from churnhouse.functions.text import fold_spelling, names_where
 from churnhouse.operators.execution import materialize
 from churnhouse.operators.reshape import melt
@@ -42,10 +42,11 @@ def column_profile(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def table_profile(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row for a whole raw table: its shape, its size, and the columns that have a missing cell."""
-    gaps = names_where({name: F.bool_or(is_missing(F.col(name))) for name in columns})
+    """One row for a whole raw table: its shape, the size of its values, and the columns that have a missing cell."""
+    present = raw.select(*(missing_to_null(F.col(name)).alias(name) for name in columns))
+    gaps = names_where({name: F.count(name) < F.count("*") for name in columns})
     row_bytes = " + ".join(f"coalesce(octet_length({name}), 0)" for name in columns)
-    return raw.agg(
+    return present.agg(
         F.count("*").alias("row_count"),
         F.lit(len(columns)).alias("column_count"),
         F.lit(",".join(columns)).alias("column_names"),

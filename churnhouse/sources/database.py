@@ -34,30 +34,33 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_settings(cls, spark: SparkSession, environ: Mapping[str, str] = os.environ) -> Database:
+    def from_settings(cls, spark: SparkSession, environ: Mapping[str, str] = os.environ) -> Database | None:
         """The database at ``spark.churnhouse.jdbc.url``, else PostgreSQL at ``DB_HOST``, ``DB_PORT`` and ``DB_NAME``.
 
-        ``DB_USER`` and ``DB_PASSWORD`` sign in. A local session without any setting gets a new in-memory Derby
-        database, which only its own process sees.
+        ``DB_USER`` and ``DB_PASSWORD`` sign in. None if neither a URL nor a host is set.
         """
         url = spark.conf.get(URL_SETTING, None)
         if not url and "DB_HOST" in environ:
             url = f"jdbc:postgresql://{environ['DB_HOST']}:{environ.get('DB_PORT', '5432')}/{environ['DB_NAME']}"
-        if url:
-            variables = {"user": "DB_USER", "password": "DB_PASSWORD"}
-            return cls(spark, url, {option: environ[name] for option, name in variables.items() if name in environ})
+        variables = {"user": "DB_USER", "password": "DB_PASSWORD"}
+        credentials = {option: environ[name] for option, name in variables.items() if name in environ}
+        return cls(spark, url, credentials) if url else None
+
+    @classmethod
+    def embedded(cls, spark: SparkSession) -> Database:
+        """A new in-memory Derby database. Only this process sees it, so it serves local sessions only."""
         if not runs_in_one_process(spark):
             raise ChurnhouseError(f"Set {URL_SETTING} or DB_HOST: executors cannot share an embedded database")
         return cls(spark, f"jdbc:derby:memory:churnhouse_{uuid.uuid4().hex};create=true")
 
-    def replace_table(self, name: str, rows: DataFrame, key: str) -> None:
-        """Replace a table with the rows, plus a column that hashes ``key`` into even slices for parallel reads.
+    def replace_table(self, name: str, rows: DataFrame) -> None:
+        """Replace a table with the rows, plus a column that hashes them into even slices for parallel reads.
 
         The rows go to a side table, which takes the old table's place in one transaction. A task that is lost just
         after its commit runs again and inserts its rows twice, so the side table is counted, and rewritten if need be.
         """
         side_table = f"{name}_incoming"
-        sliced = rows.withColumn(_SLICE, F.pmod(F.xxhash64(key), F.lit(_SLICES)).cast("int"))
+        sliced = rows.withColumn(_SLICE, F.pmod(F.xxhash64(*rows.columns), F.lit(_SLICES)).cast("int"))
         options = {**self.credentials, "batchsize": str(ROWS_PER_INSERT), "numPartitions": str(self.connections)}
         expected = rows.count()
         for _ in range(_WRITE_ATTEMPTS):

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnhouse import tables
-from churnhouse.cleaning.customers import silver_from_raw
+from churnhouse.cleaning.customers import silver_from_raw, with_segment
+from churnhouse.gold.models import SERVICE_CHURN_CORRELATION
+from churnhouse.quality.load_effects import silver_report
 from churnhouse.sources import inputs
 from churnhouse.sources.csv_files import CsvFiles, preview_files
 from churnhouse.sources.database import Database
-from churnhouse.sources.lakehouse import Lakehouse
+from churnhouse.sources.lakehouse import Lakehouse, Table
 from churnhouse.sources.landing import count_lines, discover_files
 
 
@@ -45,9 +47,27 @@ def raw_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_lines(inputs.landing_lines(spark, data_dir))
 
 
+def _through_database(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows are stored first, so that counting and copying them does not compute them twice."""
+    spark = rows.sparkSession
+    database = Database.from_settings(spark) or Database.embedded(spark)
+    database.replace_table(table.name, Lakehouse.scratch(spark).replace(table, rows))
+    return database.read_table(table.name)
+
+
 def database_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned export, written to the configured relational database and read back from it."""
-    silver = Lakehouse.scratch(spark).replace(tables.CUSTOMERS, silver_from_raw(inputs.raw_customers(spark, data_dir)))
-    database = Database.from_settings(spark)
-    database.replace_table(tables.CUSTOMERS.name, silver, key="customer_id")
-    return database.read_table(tables.CUSTOMERS.name)
+    return _through_database(tables.CUSTOMERS, silver_from_raw(inputs.raw_customers(spark, data_dir)))
+
+
+def jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service model of the staged customers, handed to that database for BI tools and read back from it."""
+    rows = SERVICE_CHURN_CORRELATION.over(inputs.staged_customers(spark, data_dir))
+    return _through_database(tables.SERVICE_CHURN_CORRELATION, rows)
+
+
+def json_report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments in the staged customers' validation report, read back from its nested JSON document."""
+    report = silver_report(with_segment(inputs.staged_customers(spark, data_dir)))
+    saved = Lakehouse.scratch(spark).replace(tables.SILVER_REPORT, report)
+    return saved.selectExpr("inline(segment_distribution) AS (customer_segment, customer_count)", "total_records")

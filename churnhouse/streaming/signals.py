@@ -79,10 +79,13 @@ def _timelines(listings: DataFrame) -> DataFrame:
     )
 
 
-def alert_lost_revenue(lake: Lakehouse, raw: DataFrame, customers: DataFrame) -> None:
-    """Append one alert for each retained customer as soon as any arriving row reports them as churned."""
+def alert_lost_revenue(lake: Lakehouse, raw: DataFrame, customers: DataFrame | None = None) -> None:
+    """Append one alert for each retained customer as soon as any arriving row reports them as churned.
+
+    Who is retained is taken from ``customers``, by default from the silver table.
+    """
     annual_impact = (F.col("monthly_charges") * MONTHS_PER_YEAR).cast(schema.BILLED).alias("annual_revenue_impact")
-    retained = customers.where(~F.col("churned"))
+    retained = (lake.read(tables.CUSTOMERS) if customers is None else customers).where(~F.col("churned"))
     at_stake = retained.select("customer_id", "contract_type", "tenure", "monthly_charges", annual_impact)
     reports = raw.where((F.col("churn") == YES) & ~is_missing(F.col("customerid")))
 
