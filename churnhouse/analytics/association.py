@@ -3,18 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnhouse.functions.services import addon_count
 from churnhouse.gold import measures
-from churnhouse.operators.execution import concurrently
-from churnhouse.operators.lookup import Lookup
-from churnhouse.operators.ranking import value_ranks
 from churnhouse.operators.reshape import melt
+from churnhouse.operators.statistics import correlations
 from churnhouse.schema import ADD_ONS, ATTRIBUTES, MEASURES, NO, YES
 
 _ATTRIBUTE_KEY = ["attribute_name", "attribute_value"]
@@ -99,31 +95,3 @@ def measure_correlation(customers: DataFrame) -> DataFrame:
     numbers = labelled.withColumns({"addon_count": addon_count(), "churned": F.col("churned").cast("int")})
     names = ["addon_count", "churned", "monthly_charges", "tenure", "total_charges"]
     return correlations(numbers, names, spread_by=["customer_id"])
-
-
-def correlations(rows: DataFrame, names: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Exact Pearson and Spearman correlations of each pair of non-null columns; null if either is constant.
-
-    Ranks are found per distinct value, ties sharing their mean rank, and looked up by the rows.
-    """
-
-    def rank_lookup(name: str) -> Lookup:
-        mean_rank = F.col("rows_below") + (F.col("value_rows") + 1) / 2
-        return Lookup(value_ranks(rows, [], name).select(name, mean_rank.alias(f"{name}_rank")), [name])
-
-    ranked = rows
-    for lookup in concurrently(rows.sparkSession, *(partial(rank_lookup, name) for name in names)):
-        ranked = lookup.attach_to(ranked, spread_by)
-
-    def correlation(x: str, y: str) -> str:
-        both_vary = f"min({x}) < max({x}) AND min({y}) < max({y})"
-        return f"if({both_vary}, try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y})), NULL)"
-
-    pairs = ", ".join(
-        f"""named_struct(
-            'measure_a', '{a}', 'measure_b', '{b}', 'row_count', count(*),
-            'pearson', {correlation(a, b)}, 'spearman', {correlation(f"{a}_rank", f"{b}_rank")})"""
-        for a, b in combinations(names, 2)
-    )
-    doubles = ranked.withColumns({name: F.col(name).cast("double") for name in names})
-    return doubles.selectExpr(f"array({pairs}) AS pairs").select(F.inline("pairs"))

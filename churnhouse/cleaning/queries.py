@@ -36,8 +36,9 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_blank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billed total as text, with 0 for the single space that stands there before the first bill."""
-    filled = replace_value(F.col("totalcharges"), " ", "0").alias("total_charges")
-    return inputs.raw_customers(spark, data_dir).select("row_id", F.col("totalcharges").alias("raw_total_charges"), filled)
+    total = F.col("totalcharges")
+    filled = replace_value(total, " ", "0").alias("total_charges")
+    return inputs.raw_customers(spark, data_dir).select("row_id", total.alias("raw_total_charges"), filled)
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

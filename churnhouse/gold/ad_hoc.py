@@ -34,7 +34,8 @@ def conditional_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers per lifecycle segment."""
-    return measure(with_segment(staged_customers(spark, data_dir)), ["customer_segment"], customer_count=measures.CUSTOMERS)
+    customers = with_segment(staged_customers(spark, data_dir))
+    return measure(customers, ["customer_segment"], customer_count=measures.CUSTOMERS)
 
 
 def rate_percent(spark: SparkSession, data_dir: str) -> DataFrame:

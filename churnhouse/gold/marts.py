@@ -38,7 +38,8 @@ def churn_cube(silver: DataFrame) -> DataFrame:
     That tells subtotals from real nulls. Only the totals of the finest groups are copied into the 16 subsets.
     """
     finest = measures.totals(silver, CUBE_DIMENSIONS)
-    cube = finest.cube(*CUBE_DIMENSIONS).agg(F.grouping_id().cast("int").alias("rollup_mask"), *measures.summed_totals())
+    rollup_mask = F.grouping_id().cast("int").alias("rollup_mask")
+    cube = finest.cube(*CUBE_DIMENSIONS).agg(rollup_mask, *measures.summed_totals())
     return cube.selectExpr("rollup_mask", *CUBE_DIMENSIONS, *measures.named(_CUBE_MEASURES))
 
 

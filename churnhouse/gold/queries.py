@@ -81,4 +81,5 @@ def gold_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored cube of churn and revenue by segment, contract, payment method and internet service."""
-    return Lakehouse.scratch(spark).replace(tables.CHURN_CUBE, marts.churn_cube(with_segment(staged_customers(spark, data_dir))))
+    cube = marts.churn_cube(with_segment(staged_customers(spark, data_dir)))
+    return Lakehouse.scratch(spark).replace(tables.CHURN_CUBE, cube)

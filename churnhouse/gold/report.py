@@ -17,30 +17,36 @@ from churnhouse.gold.models import (
     Model,
     ModelRows,
 )
-from churnhouse.operators.reshape import side_by_side, union_all
+from churnhouse.operators.reshape import local_frame, side_by_side, union_all
 
 
 def check_models(models: ModelRows) -> DataFrame:
     """One row per model: its rows, the customers and churners that it covers, and its null and repeated keys."""
-    return union_all(_check_model(model, models[model.name]) for model in ALL_MODELS)
-
-
-def _check_model(model: Model, rows: DataFrame) -> DataFrame:
-    column_of = {formula: name for name, formula in model.columns.items()}
-    null_key = " OR ".join(f"{key} IS NULL" for key in model.keys) or "false"
-    per_key = rows.groupBy(*model.keys).agg(
-        F.count("*").alias("key_rows"),
-        F.sum(column_of[measures.CUSTOMERS]).alias("customers"),
-        F.sum(column_of[measures.CHURNERS]).alias("churners"),
+    keyed = union_all(_keyed_rows(model, models[model.name]) for model in ALL_MODELS)
+    per_key = keyed.groupBy("model_name", "key").agg(
+        F.count("*").alias("key_rows"), F.sum("customers").alias("customers"), F.sum("churners").alias("churners")
     )
-    return per_key.selectExpr(
+    kinds = [(model.name, "table" if model in TABLE_MODELS else "view") for model in ALL_MODELS]
+    every_model = local_frame(keyed.sparkSession, kinds, "model_name string, model_kind string")
+    sums = {
+        "row_count": "key_rows",
+        "customer_count": "customers",
+        "churned_count": "churners",
+        "null_key_rows": "if(exists(key, part -> part IS NULL), key_rows, 0)",
+        "repeated_key_rows": "key_rows - 1",
+    }
+    figures = (F.expr(f"coalesce(sum({summed}), 0) AS {name}") for name, summed in sums.items())
+    per_model = union_all([per_key, every_model]).groupBy("model_name")
+    return per_model.agg(F.max("model_kind").alias("model_kind"), *figures)
+
+
+def _keyed_rows(model: Model, rows: DataFrame) -> DataFrame:
+    column_of = {formula: name for name, formula in model.columns.items()}
+    return rows.selectExpr(
         f"'{model.name}' AS model_name",
-        f"'{'table' if model in TABLE_MODELS else 'view'}' AS model_kind",
-        "coalesce(sum(key_rows), 0) AS row_count",
-        "coalesce(sum(customers), 0) AS customer_count",
-        "coalesce(sum(churners), 0) AS churned_count",
-        f"coalesce(sum(key_rows) FILTER (WHERE {null_key}), 0) AS null_key_rows",
-        "coalesce(sum(key_rows - 1), 0) AS repeated_key_rows",
+        f"array({', '.join(model.keys)}) AS key",
+        f"{column_of[measures.CUSTOMERS]} AS customers",
+        f"{column_of[measures.CHURNERS]} AS churners",
     )
 
 

@@ -1,5 +1,6 @@
 WITH entries AS (
-    SELECT 'churn_summary' AS section_name, row_number() OVER (ORDER BY customer_segment) AS entry_no, to_json(e) AS entry
+    SELECT
+        'churn_summary' AS section_name, row_number() OVER (ORDER BY customer_segment) AS entry_no, to_json(e) AS entry
     FROM (SELECT COLUMNS(*)::VARCHAR FROM (${churn_summary})) e
     UNION ALL
     SELECT 'revenue_analysis_top10', rank_no::INTEGER, to_json(e)

@@ -1,5 +1,7 @@
 WITH ${numbered_snapshots},
-active AS (SELECT *, min(snapshot_date) OVER (PARTITION BY customer_id) AS cohort_date FROM listed WHERE churned IS NOT TRUE),
+active AS (
+    SELECT *, min(snapshot_date) OVER (PARTITION BY customer_id) AS cohort_date FROM listed WHERE churned IS NOT TRUE
+),
 periods AS (
     SELECT cohort_date, cohort_size, first_n, unnest(generate_series(first_n, (SELECT max(n) FROM calendar))) AS n
     FROM (SELECT cohort_date, min(n) AS first_n, count(DISTINCT customer_id) AS cohort_size FROM active GROUP BY ALL)

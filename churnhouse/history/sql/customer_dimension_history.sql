@@ -5,7 +5,8 @@ runs AS (
         min(snapshot_date) AS valid_from, max(n) + 1 AS after_last
     FROM (
         SELECT *, n - row_number() OVER (
-            PARTITION BY customer_id, contract_type, payment_method, internet_service, monthly_charges, churned ORDER BY n
+            PARTITION BY customer_id, contract_type, payment_method, internet_service, monthly_charges, churned
+            ORDER BY n
         ) AS island
         FROM listed
     )

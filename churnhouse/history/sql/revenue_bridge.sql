@@ -1,6 +1,8 @@
 WITH ${numbered_snapshots},
 charges AS (
-    SELECT n, customer_id, if(churned, NULL, monthly_charges) AS charge, n = min(n) OVER (PARTITION BY customer_id) AS is_new
+    SELECT
+        n, customer_id, if(churned, NULL, monthly_charges) AS charge,
+        n = min(n) OVER (PARTITION BY customer_id) AS is_new
     FROM listed
 ),
 pairs AS (

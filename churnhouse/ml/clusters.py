@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from churnhouse.functions.services import addon_count
-from churnhouse.ml.features import means_and_deviations
-from churnhouse.operators.execution import cached, concurrently
+from churnhouse.operators.execution import concurrently, materialize
 from churnhouse.operators.ranking import equal_groups
 from churnhouse.operators.reshape import local_frame
+from churnhouse.operators.statistics import means_and_deviations
 
 COORDINATES = ("tenure", "monthly_charges", "addon_count")
 
@@ -81,26 +81,25 @@ def learn_segments(customers: DataFrame, clusters: int = 5, moving_share: float
     Each step can only tighten the clusters, so the result is never looser than those price groups.
     """
     points = _points(customers)
-    with cached(points.groupBy(*COORDINATES).agg(F.count("*").alias("weight"))) as weighted:
-        scales, start, distinct_points = concurrently(
-            customers.sparkSession,
-            lambda: means_and_deviations(points, COORDINATES),
-            lambda: _price_group_means(points, clusters),
-            weighted.count,
-        )
-        space = Space({name: deviation for name, (_, deviation) in scales.items()})
-        centres, previous = start[:distinct_points], None
-        while centres:
-            nearest = space.nearest(centres)
-            moved = nearest != space.nearest(previous.centres) if previous else F.lit(True)
-            found = _cluster_sums(weighted, nearest, moved)
-            if previous and sum(cluster.moved for cluster in found) <= moving_share * sum(previous.sizes):
-                return previous
-            if len(found) < len(centres):
-                centres, previous = _reseeded(weighted, space, centres, {cluster.position for cluster in found}), None
-                continue
-            previous = Segmentation(space, centres, list(map(_mean, found)), [cluster.size for cluster in found])
-            centres = previous.means
+    scales, start, weighted = concurrently(
+        customers.sparkSession,
+        lambda: means_and_deviations(points, COORDINATES),
+        lambda: _price_group_means(points, clusters),
+        lambda: materialize(points.groupBy(*COORDINATES).agg(F.count("*").alias("weight"))),
+    )
+    space = Space({name: deviation for name, (_, deviation) in scales.items()})
+    centres, previous = start[: weighted.count()], None
+    while centres:
+        nearest = space.nearest(centres)
+        moved = nearest != space.nearest(previous.centres) if previous else F.lit(True)
+        found = _cluster_sums(weighted, nearest, moved)
+        if previous and sum(cluster.moved for cluster in found) <= moving_share * sum(previous.sizes):
+            return previous
+        if len(found) < len(centres):
+            centres, previous = _reseeded(weighted, space, centres, {cluster.position for cluster in found}), None
+            continue
+        previous = Segmentation(space, centres, list(map(_mean, found)), [cluster.size for cluster in found])
+        centres = previous.means
     return Segmentation(space, [], [], [])
 
 

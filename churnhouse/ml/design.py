@@ -57,7 +57,7 @@ class Design:
         for position, (attribute, value) in enumerate(self.levels, start=1 + len(self.numeric)):
             matches = F.col(attribute).cast("string") == value
             positions[attribute] = positions.get(attribute, F).when(matches, position)
-        return {attribute: position.otherwise(len(self.names)) for attribute, position in positions.items()}
+        return {attribute: found.otherwise(len(self.names)).cast("short") for attribute, found in positions.items()}
 
     def formulas(self) -> list[str]:
         """All terms but the intercept as SQL. Values come from the data, so they are spelled in hexadecimal."""
@@ -74,4 +74,9 @@ class Design:
 
     def probability(self, coefficients: Column) -> Column:
         """The probability of churn, given an array of coefficients."""
-        return 1 / (1 + F.exp(-sum(self.contributions(coefficients).values(), coefficients[0])))
+        return to_probability(sum(self.contributions(coefficients).values(), coefficients[0]))
+
+
+def to_probability(log_odds: Column) -> Column:
+    """The logistic function."""
+    return 1 / (1 + F.exp(-log_odds))

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from fractions import Fraction
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,24 +10,11 @@ from churnhouse.functions.services import addon_count
 from churnhouse.operators.execution import concurrently
 from churnhouse.operators.lookup import Lookup
 from churnhouse.operators.ranking import number_rows, value_ranks
+from churnhouse.operators.statistics import means_and_deviations
 
 PEER_GROUP = ("internet_service", "contract_type", "payment_method")
 
 
-def means_and_deviations(rows: DataFrame, names: Sequence[str]) -> dict[str, tuple[float, float]]:
-    """The mean and population standard deviation of non-null columns of whole numbers or cents.
-
-    The sums are exact, so the figures do not depend on row order, and a constant column has a deviation of exactly 0.
-    """
-    powers = (f"array(sum({name}), sum(CAST({name} AS DECIMAL(12, 2)) * {name}))" for name in names)
-    count, *sums = rows.selectExpr("greatest(count(*), 1)", *powers).first()
-    figures = {}
-    for name, (total, squares) in zip(names, sums):
-        mean = Fraction(total or 0) / count
-        figures[name] = float(mean), math.sqrt(Fraction(squares or 0) / count - mean**2)
-    return figures
-
-
 def frequency_codes(rows: DataFrame, column: str, code: str) -> DataFrame:
     """A number from 0 for each non-null value, the most frequent first and ties in value order."""
     counts = rows.where(F.col(column).isNotNull()).groupBy(column).count()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from churnhouse.functions.services import holds
 from churnhouse.ml import newton
-from churnhouse.operators.execution import cached
+from churnhouse.operators.execution import materialize
 from churnhouse.operators.reshape import local_frame
 from churnhouse.schema import ADD_ONS
 
@@ -38,20 +38,18 @@ def hazard_ratios(customers: DataFrame, penalty: float = 0.0005) -> DataFrame:
         (F.col("monthly_charges").cast("double") / 100).alias("monthly_charges"),
     ).agg(F.count("*").alias("customers"), F.count_if("churned").alias("events"))
     piece = F.pmod(F.xxhash64(*TERMS), F.lit(_PIECES_PER_CELL))
-    arranged = profiles.repartition("stratum", "tenure", piece).sortWithinPartitions("stratum", "tenure")
-
-    with cached(arranged):
-        everyone, *sums = arranged.selectExpr("sum(customers)", *(f"sum(events * {name})" for name in TERMS)).first()
-        event_sums = np.array(sums, dtype=float)
-
-        def expand(trials: np.ndarray) -> np.ndarray:
-            of_events = np.r_[event_sums @ trials[0], event_sums, np.zeros(len(TERMS) ** 2)]
-            return _risk_set_expansion(arranged, trials[0]) - of_events
-
-        if everyone:
-            (coefficients,) = newton.minimize(expand, np.full(len(TERMS), 2 * penalty * everyone))
-        else:
-            coefficients = np.zeros(len(TERMS))
+    arranged = materialize(profiles.repartition("stratum", "tenure", piece).sortWithinPartitions("stratum", "tenure"))
+    everyone, *sums = arranged.selectExpr("sum(customers)", *(f"sum(events * {name})" for name in TERMS)).first()
+    event_sums = np.array(sums, dtype=float)
+
+    def expand(trials: np.ndarray) -> np.ndarray:
+        of_events = np.r_[event_sums @ trials[0], event_sums, np.zeros(len(TERMS) ** 2)]
+        return _risk_set_expansion(arranged, trials[0]) - of_events
+
+    if everyone:
+        (coefficients,) = newton.minimize(expand, np.full(len(TERMS), 2 * penalty * everyone))
+    else:
+        coefficients = np.zeros(len(TERMS))
     ratios = zip(TERMS, np.exp(coefficients).tolist())
     return local_frame(customers.sparkSession, ratios, "term string, hazard_ratio double")
 

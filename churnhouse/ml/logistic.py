@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from churnhouse.ml import newton
 from churnhouse.ml.design import CURVED_TERMS, LINEAR_TERMS, Design
-from churnhouse.operators.execution import cached
+from churnhouse.operators.execution import materialize
 from churnhouse.operators.reshape import local_frame
 
 TERM_SCHEMA = "term_no int, term string, attribute string, value string, coefficient double"
@@ -73,14 +73,20 @@ def fit_explainable_model(customers: DataFrame, penalty: float = 0.005) -> Logis
     return _fit(labelled, "churned", design, ridge, F.lit(0), folds=1)[0]
 
 
-def fit_scoring_model(examples: DataFrame, label: str) -> LogisticModel:
-    """A model tuned for prediction: it has curved tenure and price terms, and hardly any shrinkage."""
-    return fit_scoring_folds(examples, label, F.lit(0), folds=1)[0]
+def scoring_design(customers: DataFrame) -> Design:
+    """The terms of a model tuned for prediction, in which tenure and price may have curved effects."""
+    return Design.learn(customers, CURVED_TERMS)
 
 
-def fit_scoring_folds(examples: DataFrame, label: str, fold_no: Column, folds: int) -> list[LogisticModel]:
+def fit_scoring_model(examples: DataFrame, label: str, design: Design | None = None) -> LogisticModel:
+    """A model tuned for prediction, with hardly any shrinkage."""
+    return fit_scoring_folds(examples, label, design or scoring_design(examples), F.lit(0), folds=1)[0]
+
+
+def fit_scoring_folds(
+    examples: DataFrame, label: str, design: Design, fold_no: Column, folds: int
+) -> list[LogisticModel]:
     """For each fold from 1, a scoring model that saw no label of that fold. All share the same passes over the data."""
-    design = Design.learn(examples, CURVED_TERMS)
     ridge = np.r_[_SCORING_INTERCEPT_RIDGE, np.full(len(design.names) - 1, _SCORING_RIDGE)]
     return _fit(examples.where(F.col(label).isNotNull()), label, design, ridge, fold_no, folds)
 
@@ -91,6 +97,7 @@ def _fit(
     terms, numeric = len(ridge), len(design.numeric)
     columns = [F.col(label).cast("int"), fold_no, *design.numbers, *design.level_positions.values()]
     encoded = labelled.select(*(column.alias(f"x{position}") for position, column in enumerate(columns)))
+    blocks = materialize(newton.as_blocks(encoded))
 
     def expand(coefficients: np.ndarray) -> np.ndarray:
         def batch_expansions(batch: pa.RecordBatch) -> np.ndarray:
@@ -110,7 +117,6 @@ def _fit(
                 expansions += [[loss], gradient, (weighted.T @ weighted).ravel()]
             return np.concatenate(expansions)
 
-        return newton.sum_over_batches(encoded, batch_expansions, folds * newton.expansion_size(terms))
+        return newton.sum_over_blocks(blocks, batch_expansions, folds * newton.expansion_size(terms))
 
-    with cached(encoded):
-        return [LogisticModel(design, tuple(fitted)) for fitted in newton.minimize(expand, ridge, folds).tolist()]
+    return [LogisticModel(design, tuple(fitted)) for fitted in newton.minimize(expand, ridge, folds).tolist()]

@@ -33,13 +33,28 @@ def add_up(partial_sums: DataFrame, size: int) -> np.ndarray:
     return totals
 
 
-def sum_over_batches(rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
-    """The sum of ``statistic``, a vector of ``size`` numbers, over all Arrow batches of the rows."""
+def as_blocks(rows: DataFrame) -> DataFrame:
+    """Each Arrow batch of the rows as one binary value. Kept like this, they need no conversion in every pass."""
 
-    def partition_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = pa.BufferOutputStream()
+            with pa.ipc.new_stream(block, batch.schema) as writer:
+                writer.write_batch(batch)
+            yield pa.record_batch({"block": [block.getvalue().to_pybytes()]})
+
+    return rows.mapInArrow(pack, "block binary")
+
+
+def sum_over_blocks(blocks: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+    """The sum of ``statistic``, a vector of ``size`` numbers, over the batches that ``as_blocks`` packed."""
+
+    def partition_sum(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        buffers = (block.as_buffer() for some in packed for block in some["block"])
+        batches = (pa.ipc.open_stream(buffer).read_next_batch() for buffer in buffers)
         yield pa.record_batch({"sums": [sum(map(statistic, batches), np.zeros(size))]})
 
-    return add_up(rows.mapInArrow(partition_sum, PARTIAL_SUMS), size)
+    return add_up(blocks.mapInArrow(partition_sum, PARTIAL_SUMS), size)
 
 
 def expansion_size(terms: int) -> int:

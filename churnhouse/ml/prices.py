@@ -46,7 +46,7 @@ def service_prices(customers: DataFrame, min_rows: int = 10) -> DataFrame:
     system = np.reshape(equations, (len(FIXED_TERMS), -1))
     ridge = np.diag([0] + [1] * len(YES_NO_SERVICES))
     prices = np.linalg.solve(system[:, :-1] + ridge, system[:, -1]).tolist()
-    unexplained = F.col("base__charge") - sum(F.col(f"base__{name}") * price for name, price in zip(FIXED_TERMS, prices))
-    size = F.col("base__base")
-    line_prices = lines.where(is_term).select("term", unexplained / (size + 1), size.cast("long"))
+    explained = sum(F.col(f"base__{name}") * price for name, price in zip(FIXED_TERMS, prices))
+    size, paid = F.col("base__base"), F.col("base__charge")
+    line_prices = lines.where(is_term).select("term", (paid - explained) / (size + 1), size.cast("long"))
     return local_frame(customers.sparkSession, zip(FIXED_TERMS, prices, counts), result_schema).union(line_prices)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnhouse.history.snapshots import Snapshots, is_active, later
-from churnhouse.ml.logistic import LogisticModel, as_array, fit_scoring_folds, fit_scoring_model
-from churnhouse.operators.execution import cached
-from churnhouse.schema import ATTRIBUTES
+from churnhouse.ml.design import to_probability
+from churnhouse.ml.logistic import LogisticModel, as_array, fit_scoring_folds, fit_scoring_model, scoring_design
 
 _PROBABILITY_BINS = 10_000
 _LEAST_PROBABILITY = 1e-15
@@ -18,9 +17,10 @@ def held_out_scores(customers: DataFrame, folds: int = 5) -> DataFrame:
     """Score every customer with an id by a model that was fitted on the other folds. The id decides the fold."""
     known = customers.where(F.col("customer_id").isNotNull())
     folded = known.withColumn("fold_no", (F.pmod(F.xxhash64("customer_id"), F.lit(folds)) + 1).cast("int"))
-    models = fit_scoring_folds(folded, "churned", F.col("fold_no"), folds)
+    design = scoring_design(known)
+    models = fit_scoring_folds(folded, "churned", design, F.col("fold_no"), folds)
     own_model = F.element_at(F.array(*(as_array(model.coefficients) for model in models)), F.col("fold_no"))
-    probability = models[0].design.probability(F.col("coefficients")).alias("churn_probability")
+    probability = design.probability(F.col("coefficients")).alias("churn_probability")
     scores = folded.withColumn("coefficients", own_model).select(
         "customer_id", "churned", "monthly_charges", "fold_no", probability
     )
@@ -59,8 +59,7 @@ def fit_next_snapshot_model(snapshots: Snapshots) -> LogisticModel | None:
     past = snapshots.before(snapshots.dates[-1])
     steps = past.linked().withColumn("churned_next", later("churned"))
     examples = steps.where(F.col("in_next") & ~F.col("churned") & F.col("churned_next").isNotNull())
-    with cached(examples.select("tenure", "monthly_charges", *ATTRIBUTES, "churned_next")) as rows:
-        return fit_scoring_model(rows, "churned_next")
+    return fit_scoring_model(examples, "churned_next", scoring_design(past.on(snapshots.dates[-2])))
 
 
 def latest_forecast(snapshots: Snapshots, model: LogisticModel) -> DataFrame:
@@ -80,16 +79,19 @@ def explain_scores(customers: DataFrame, model: LogisticModel, threshold: float
     Its logarithm is the trait's Shapley value in a linear model (Lundberg and Lee, 2017).
     """
     contributions = model.contributions()
-    usual = customers.agg(*(F.coalesce(F.avg(adds), F.lit(0.0)) for adds in contributions.values())).first()
-    reasons = (
-        F.struct((adds - mean).alias("excess"), F.lit(trait).alias("trait"), F.expr(f"string({trait}) AS trait_value"))
-        for (trait, adds), mean in zip(contributions.items(), usual)
+    explained = customers.withColumn("adds", F.array(*contributions.values()))
+    usual = explained.selectExpr(*(f"coalesce(avg(adds[{n}]), 0)" for n in range(len(contributions)))).first()
+    log_odds = F.aggregate("adds", F.lit(model.coefficients[0]), lambda total, adds: total + adds)
+    present = explained.where(F.col("customer_id").isNotNull() & is_active())
+    scored = present.withColumn("churn_probability", to_probability(log_odds))
+
+    reasons = F.arrays_zip(
+        F.zip_with("adds", as_array(usual), lambda adds, mean: adds - mean).alias("excess"),
+        F.lit(list(contributions)).alias("trait"),
+        F.array(*(F.col(trait).cast("string") for trait in contributions)).alias("trait_value"),
     )
-    present = customers.where(F.col("customer_id").isNotNull() & is_active())
-    scored = present.withColumn("churn_probability", model.probability())
-    at_risk = scored.where(F.col("churn_probability") >= threshold)
-    strongest = F.slice(F.sort_array(F.array(*reasons), asc=False), 1, traits)
-    ranked = at_risk.select("customer_id", "churn_probability", F.posexplode(strongest).alias("position", "reason"))
+    strongest = F.when(F.col("churn_probability") >= threshold, F.slice(F.sort_array(reasons, asc=False), 1, traits))
+    ranked = scored.select("customer_id", "churn_probability", F.posexplode(strongest).alias("position", "reason"))
     return ranked.where(F.col("reason.excess") > 0).select(
         "customer_id",
         "churn_probability",

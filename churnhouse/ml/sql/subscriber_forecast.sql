@@ -1,5 +1,7 @@
 WITH RECURSIVE ${numbered_snapshots},
-states AS (SELECT n, customer_id, if(churned, 'churned', coalesce('active:' || contract_type, 'active')) AS state FROM listed),
+states AS (
+    SELECT n, customer_id, if(churned, 'churned', coalesce('active:' || contract_type, 'active')) AS state FROM listed
+),
 moves AS (
     SELECT old.state, new.state AS target, count(*) / sum(count(*)) OVER (PARTITION BY old.state) AS rate
     FROM states old JOIN states new ON new.customer_id = old.customer_id AND new.n = old.n + 1

@@ -45,7 +45,7 @@ class RunResult:
     def raise_on_failure(self) -> RunResult:
         """The result if the run succeeded; else raise its error."""
         if self.error:
-            raise ChurnhouseError(f"Run {self.run_id} failed in stage {self.failed_stage}: {self.error}") from self.error
+            raise ChurnhouseError(f"Run {self.run_id} failed in {self.failed_stage}: {self.error}") from self.error
         return self
 
 

@@ -23,7 +23,8 @@ def backfill(lake: Lakehouse, history: DataFrame, first: date | None = None, las
     day = F.col("snapshot_date")
     in_range = day.between(first or day, last or day)
     customers = stamp_load_time(clean_customers(history.where(in_range), within=["snapshot_date"]))
-    lake.replace_partitions(tables.CUSTOMER_SNAPSHOTS, customers.select("snapshot_date", *schema.SILVER_CUSTOMERS.names))
+    silver = customers.select("snapshot_date", *schema.SILVER_CUSTOMERS.names)
+    lake.replace_partitions(tables.CUSTOMER_SNAPSHOTS, silver)
     models = all_models(lake.read(tables.CUSTOMER_SNAPSHOTS).where(in_range), per=["snapshot_date"])
 
     def store(table: Table) -> None:

@@ -23,15 +23,18 @@ from churnhouse.sources.lakehouse import Lakehouse
 
 # An analyst's model: each contract type's churn within a segment, against that of the whole segment.
 SEGMENT_CONTRACT_RISK = """
-    SELECT
-        customer_segment,
-        contract_type,
-        count(*) AS customer_count,
-        CAST(100.0 * count_if(churned) / count(*) AS DECIMAL(5, 2)) AS contract_churn_percent,
-        churn_rate_percent AS segment_churn_percent,
-        CAST(sum(if(churned, monthly_charges, 0)) AS DECIMAL(22, 2)) AS at_risk_revenue
-    FROM {silver}.customers_staging JOIN {gold}.churn_summary USING (customer_segment)
-    GROUP BY customer_segment, contract_type, churn_rate_percent
+    WITH contracts AS (
+        SELECT
+            customer_segment,
+            contract_type,
+            count(*) AS customer_count,
+            CAST(100.0 * count_if(churned) / count(*) AS DECIMAL(5, 2)) AS contract_churn_percent,
+            CAST(sum(if(churned, monthly_charges, 0)) AS DECIMAL(22, 2)) AS at_risk_revenue
+        FROM {silver}.customers_staging
+        GROUP BY customer_segment, contract_type
+    )
+    SELECT contracts.*, churn_rate_percent AS segment_churn_percent
+    FROM contracts JOIN {gold}.churn_summary USING (customer_segment)
 """
 
 
@@ -91,7 +94,8 @@ def silver_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved validation report of that load, one row per segment."""
     report = _lake_with_loaded_silver(spark, data_dir).read(tables.SILVER_REPORT)
     segments = F.inline("segment_distribution").alias("customer_segment", "segment_count")
-    return report.select(segments, "total_records", "unique_customers", "churned_count", "null_check", "churn_rate_percent")
+    overall = ["total_records", "unique_customers", "churned_count", "null_check", "churn_rate_percent"]
+    return report.select(segments, *overall)
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +140,9 @@ def partitioned_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churned new customers, fetched from a silver table that is laid out for such filters."""
     staged = inputs.staged_customers(spark, data_dir)
     stored = silver.adopt_staged(Lakehouse.scratch(spark), staged, tables.CUSTOMERS_BY_SEGMENT)
-    shown = ["customer_id", "customer_segment", "contract_type", "payment_method", *schema.MEASURES, "ingestion_timestamp"]
-    return silver.find_customers(stored, segment="New", churned=True).select(*shown)
+    return silver.find_customers(stored, segment="New", churned=True).select(
+        "customer_id", "customer_segment", "contract_type", "payment_method", *schema.MEASURES, "ingestion_timestamp"
+    )
 
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +229,8 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     stopped = _at("stopped", lake.read(tables.REVENUE_ANALYSIS))
     refresh.refresh_from_export(lake, raw, first_attempt.run_id).raise_on_failure()
     moments = stopped.union(_at("finished", lake.read(tables.REVENUE_ANALYSIS)))
-    return moments.select("moment", *models.REVENUE_ANALYSIS.keys, "customer_count", "churned_count", "total_monthly_revenue")
+    shown = ["customer_count", "churned_count", "total_monthly_revenue"]
+    return moments.select("moment", *models.REVENUE_ANALYSIS.keys, *shown)
 
 
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,7 @@ def _load_newest_download(lake: Lakehouse) -> tuple[int, int]:
     if download.bad_records or download.unloadable_files:
         log.warning("Setting aside bad records and files that lack columns: %s", download.asDict())
     files = landed_download(lake, download.download_id)
-    rows = files.customer_cells(loadable_only=True)
+    rows = files.customer_rows(loadable_only=True)
     export = Export(rows, ("file_name", "line_no"), download.loadable_records, download.download_id)
     report, *_ = concurrently(
         lake.spark,

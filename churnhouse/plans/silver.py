@@ -93,10 +93,8 @@ def load_silver_strictly(lake: Lakehouse, raw: DataFrame, layout: Table = tables
     with cached(judge_rows(raw)) as judged:
         accepted = cleaning.conform(cleaning.stamp_load_time(judged.where(F.col("reason").isNull())))
         rejected = judged.where(F.col("reason").isNotNull())
-        lake.publish(
-            lake.stage(layout, accepted),
-            lake.stage(tables.QUARANTINE, rejected.select("row_id", "source_file", "customer_id", "reason", "raw_cells.*")),
-        )
+        quarantine = rejected.select("row_id", "source_file", "customer_id", "reason", "raw_cells.*")
+        lake.publish(lake.stage(layout, accepted), lake.stage(tables.QUARANTINE, quarantine))
 
 
 def merge_customers(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -101,7 +101,8 @@ def service_contradictions(raw: DataFrame) -> DataFrame:
     }
     listed = raw.withColumns(offenders).unpivot(["row_id", "customerid"], list(rules), "rule_name", "offending_columns")
     customer_id = missing_to_null(F.col("customerid")).alias("customer_id")
-    return listed.where(F.col("offending_columns") != "").select("row_id", "rule_name", customer_id, "offending_columns")
+    broken = listed.where(F.col("offending_columns") != "")
+    return broken.select("row_id", "rule_name", customer_id, "offending_columns")
 
 
 def judge_rows(raw: DataFrame) -> DataFrame:

@@ -34,8 +34,9 @@ def cleaning_summary(raw: DataFrame) -> DataFrame:
         F.expr(f"coalesce(sum({nulls_in_row}), 0)").alias("null_cells"),
         duplicate_count("customer_id").alias("remaining_duplicates"),
     )
-    summary = side_by_side(raw.agg(F.count("*").alias("initial_rows")), kept)
-    return summary.selectExpr("initial_rows", "final_rows", "initial_rows - final_rows AS rows_removed", *kept.columns[1:])
+    return side_by_side(raw.agg(F.count("*").alias("initial_rows")), kept).selectExpr(
+        "initial_rows", "final_rows", "initial_rows - final_rows AS rows_removed", "* EXCEPT (initial_rows, final_rows)"
+    )
 
 
 def silver_report(silver: DataFrame) -> DataFrame:
@@ -65,18 +66,14 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     """One row per raw column: how many dropped duplicates, and of how many ids, disagree with the kept row."""
     compared = [name for name in schema.RAW_NAMES if name != "customerid"]
     known = raw.where(~is_missing(F.col("customerid")))
-    ids = known.groupBy("customerid").agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies"))
-    firsts = Lookup(ids.where(F.col("copies") > 1).select("row_id"), ["row_id"])
-    kept = firsts.attach_to(known, spread_by=["row_id"]).select("customerid", F.struct("row_id", *compared).alias("kept"))
-    dropped = Lookup(kept, ["customerid"]).attach_to(known, spread_by=["row_id"]).where("row_id != kept.row_id")
-
-    def conflicts(name: str) -> Column:
-        cell, kept_cell = F.col(name), F.col("kept")[name]
-        return ~cell.eqNullSafe(kept_cell) & ~missing_to_null(cell).eqNullSafe(missing_to_null(kept_cell))
-
-    per_id = dropped.groupBy("customerid").agg(
-        F.count("*").alias("dropped_rows"), *(F.count_if(conflicts(name)).alias(name) for name in compared)
-    )
+    ids = known.groupBy("customerid").agg(F.min("row_id").alias("kept_row_id"), F.count("*").alias("copies"))
+    repeated = Lookup(ids.where(F.col("copies") > 1), ["customerid"]).attach_to(known, spread_by=["row_id"])
+    copies = repeated.withColumns({name: missing_to_null(F.col(name)) for name in compared})
+    kept = copies.where("row_id = kept_row_id").select("customerid", F.struct(*compared).alias("kept"))
+    dropped = Lookup(kept, ["customerid"]).attach_to(copies.where("row_id != kept_row_id"), spread_by=["row_id"])
+
+    conflicts = (F.expr(f"count_if(NOT {name} <=> kept.{name}) AS {name}") for name in compared)
+    per_id = dropped.groupBy("customerid").agg(F.count("*").alias("dropped_rows"), *conflicts)
     findings = ", ".join(
         f"""named_struct(
             'column_name', '{name}', 'dropped_rows', coalesce(sum(dropped_rows), 0),

@@ -158,7 +158,7 @@ class Lakehouse:
             return
         version = self._published(table)
         _writer(table, rows.select(*version.schema.names)).mode("append").save(version.path)
-        self._register(version)
+        self._refresh(version)
 
     def append_new(self, table: Table, rows: DataFrame, key: Sequence[str], scope: Column | None = None) -> None:
         """Add the rows whose key is not stored yet, so that a retry adds exactly what a stop left out.
@@ -181,7 +181,7 @@ class Lakehouse:
         version = self._published(table)
         ordered = rows.select(*version.schema.names)
         _writer(table, ordered).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(version.path)
-        self._register(version)
+        self._refresh(version)
         (column,) = table.partition_by
         for value in emptied:
             partition = f"{self.name(table)} PARTITION ({column} = {_quoted(str(value))})"
@@ -211,8 +211,8 @@ class Lakehouse:
             listed = catalog.listTables(namespace) if catalog.databaseExists(namespace) else []
             for table in (table for table in listed if not table.isTemporary):
                 kind = "view" if table.tableType == "VIEW" else "table"
-                columns = catalog.listColumns(f"{namespace}.{table.name}")
-                notes = {"": table.description} | {column.name: column.description for column in columns}
+                columns = self.spark.table(f"{namespace}.{table.name}").schema
+                notes = {"": table.description} | {column.name: column.metadata.get("comment") for column in columns}
                 entries += [(layer, table.name, column, kind, note) for column, note in notes.items() if note]
         return local_frame(self.spark, entries, _DICTIONARY_SCHEMA)
 
@@ -245,6 +245,16 @@ class Lakehouse:
         if self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType == "MANAGED":
             raise ChurnhouseError(f"{name} is a managed table that this lakehouse did not create; use another prefix")
 
+    def _refresh(self, version: Version) -> None:
+        """Tell the catalog that the published version has new files."""
+        name = self.name(version.table)
+        if not self.spark.catalog.tableExists(name):
+            self._register(version)
+        elif version.table.partition_by:
+            self.spark.catalog.recoverPartitions(name)
+        else:
+            self.spark.catalog.refreshTable(name)
+
     def _register(self, version: Version) -> None:
         """Point the catalog at the version. A table's entry is prepared under another name and then swapped in."""
         table, name = version.table, self.name(version.table)

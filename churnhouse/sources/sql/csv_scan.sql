@@ -1,7 +1,8 @@
 WITH ${parsed_files},
 bound AS (
     SELECT download_id, file_name, line_no, [
-        if(cell IN ${missing_tokens}, NULL, cell) FOR cell IN [cells[list_position(names, n)] FOR n IN ${required_names}]
+        if(cell IN ${missing_tokens}, NULL, cell)
+        FOR cell IN [cells[list_position(names, n)] FOR n IN ${required_names}]
     ] AS c
     FROM records
     WHERE good

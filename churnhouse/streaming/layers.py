@@ -11,7 +11,7 @@ from churnhouse import schema, tables
 from churnhouse.cleaning import customers as cleaning
 from churnhouse.gold import measures
 from churnhouse.gold.models import REVENUE_ANALYSIS
-from churnhouse.operators.execution import cached, materialize
+from churnhouse.operators.execution import materialize
 from churnhouse.operators.ranking import keep_first
 from churnhouse.operators.reshape import union_all
 from churnhouse.plans.gold import replace_gold_models
@@ -103,15 +103,14 @@ def update_revenue_analysis(lake: Lakehouse, raw: DataFrame) -> None:
         return lake.replace(tables.REVENUE_TOTALS, summed.withColumn("batch_id", F.lit(batch_id)))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        cleaned = cleaning.clean_customers(batch).select("customer_id", "row_id", *keys, "churned", *schema.MEASURES)
-        with cached(cleaned) as winners:
-            changes = []
-            if (known := log.current_rows_for(winners)) is not None:
-                known = materialize(known)
-                winners = keep_first(winners.unionByName(known), ["customer_id"], ["row_id"])
-                changes.append(measures.negated(measures.totals(known, keys)))
-            totals = add_to_totals([*changes, measures.totals(winners, keys)], batch_id)
-            log.upsert(winners, batch_id)
+        rivals, withdrawn = batch, []
+        if (known := log.current_rows_for(batch)) is not None:
+            known = materialize(known)
+            rivals, withdrawn = batch.unionByName(known), [measures.negated(measures.totals(known, keys))]
+        winners = materialize(keep_first(rivals, ["customer_id"], ["row_id"]))
+        totals = add_to_totals([*withdrawn, measures.totals(winners, keys)], batch_id)
+        log.upsert(winners, batch_id)
         lake.replace(tables.REVENUE_ANALYSIS, REVENUE_ANALYSIS.from_totals(totals))
 
-    run_available(lake, "update_revenue_analysis", raw, update)
+    contributions = cleaning.clean_every_row(raw).select("customer_id", "row_id", *keys, "churned", *schema.MEASURES)
+    run_available(lake, "update_revenue_analysis", contributions, update)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnhouse import schema, tables
-from churnhouse.cleaning.customers import first_rows
+from churnhouse.cleaning.customers import clean_every_row
 from churnhouse.functions.cells import is_missing, is_number
 from churnhouse.functions.dates import is_late
 from churnhouse.gold.insights import MONTHS_PER_YEAR
@@ -44,16 +44,14 @@ def detect_churn_events(lake: Lakehouse, history: DataFrame) -> None:
     """
     log = UpsertLog(lake, tables.CHURN_TIMELINES_LOG, "customer_id")
 
-    def correct(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_rows(batch, within=["snapshot_date"]).where(F.col("customer_id").isNotNull())
-        listings = firsts.select("customer_id", *_LISTING)
+    def correct(listings: DataFrame, batch_id: int) -> None:
         if (known := log.current_rows_for(listings)) is not None:
-            rivals = listings.unionByName(known.select("customer_id", F.inline("listings")))
-            listings = keep_first(rivals, ["customer_id", "snapshot_date"], ["row_id"])
-        log.upsert(_timelines(listings), batch_id)
+            listings = listings.unionByName(known.select("customer_id", F.inline("listings")))
+        log.upsert(_timelines(keep_first(listings, ["customer_id", "snapshot_date"], ["row_id"])), batch_id)
         lake.publish_view(tables.CHURN_EVENTS, f"SELECT customer_id, inline(events) FROM ({log.current_rows_sql})")
 
-    run_available(lake, "detect_churn_events", history, correct)
+    identified = clean_every_row(history).where(F.col("customer_id").isNotNull())
+    run_available(lake, "detect_churn_events", identified.select("customer_id", *_LISTING), correct)
 
 
 def _timelines(listings: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ def run_available(
     """Apply every batch that has arrived since the last run under this name, then return.
 
     After a stop the unfinished batch comes again with the same id and rows, so ``apply`` must be safe to repeat.
+    Spark does not prune the columns of a batch, so the stream should hold only those that ``apply`` needs.
     The checkpoint lies in the lakehouse, because it is only valid together with the tables written from it.
     """
     writer = stream.writeStream.outputMode(mode).foreachBatch(apply).trigger(availableNow=True)
@@ -63,8 +64,8 @@ class UpsertLog:
         """The current rows of the keys in ``wanted``; None before the first upsert."""
         if not self._lake.exists(self._table):
             return None
-        rows = null_safe_join(self._lake.read(self._table), wanted.select(self._key), [self._key], "left_semi")
-        return self._newest(rows)
+        keys = wanted.select(self._key).distinct()
+        return self._newest(null_safe_join(self._lake.read(self._table), keys, [self._key], "left_semi"))
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Make ``changes`` the current rows of their keys. Adding the same rows twice does no harm."""

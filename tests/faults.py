@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from churnhouse.sources import lakehouse
 from churnhouse.sources.lakehouse import Table
@@ -22,3 +23,18 @@ def stop_once(monkeypatch: pytest.MonkeyPatch, table: Table, after_writes: int =
         return writer(target, rows)
 
     monkeypatch.setattr(lakehouse, "_writer", failing_writer)
+
+
+def stop_once_before_commit(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Fail the next streaming batch when its work is done but Spark has not yet recorded that."""
+    for_each_batch, faults = DataStreamWriter.foreachBatch, iter([True])
+
+    def with_fault(writer, apply):
+        def apply_and_fail(batch, batch_id):
+            apply(batch, batch_id)
+            if next(faults, False):
+                raise Interrupted("Stopped before the commit")
+
+        return for_each_batch(writer, apply_and_fail)
+
+    monkeypatch.setattr(DataStreamWriter, "foreachBatch", with_fault)

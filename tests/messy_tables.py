@@ -72,7 +72,8 @@ def _staged_customers(rng: random.Random) -> list[dict]:
         return "No" if cell == "No internet service" else cell
 
     def amount(*odd: str) -> Decimal:
-        return rng.choice([Decimal(0), Decimal(rng.randrange(9_000)) / 100, Decimal(rng.choice(["50.00"] * 20 + [*odd]))])
+        listed = Decimal(rng.choice(["50.00"] * 20 + [*odd]))
+        return rng.choice([Decimal(0), Decimal(rng.randrange(9_000)) / 100, listed])
 
     flags = [name for name in schema.DETAIL_NAMES if schema.SILVER_CUSTOMERS[name].dataType == schema.FLAG]
     return [
@@ -109,7 +110,8 @@ def _landing_lines(rng: random.Random) -> list[dict]:
         return ",".join(quoted(cell or "") for cell in cells)
 
     def damaged(text: str) -> str:
-        damages = ["", "   ", "\r", text + ",extra", text + '"', text[:25], "\N{BYTE ORDER MARK}" + text, text + "\r", ","]
+        marked = "\N{BYTE ORDER MARK}" + text
+        damages = ["", "   ", "\r", text + ",extra", text + '"', text[:25], marked, text + "\r", ","]
         return rng.choice(damages) if rng.random() < 0.25 else text
 
     def export(names: list[str], records: int) -> list[str]:

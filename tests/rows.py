@@ -77,7 +77,7 @@ def staged_row(customer_id: str | None, **values: object) -> dict:
 def download_row(download_id: int, day: int, slug: str = "carrier/export") -> dict:
     """A download on that day of March 2024."""
     downloaded_at = datetime(2024, 3, day, 2, tzinfo=UTC)
-    return {"download_id": download_id, "dataset_source": "portal", "dataset_slug": slug, "downloaded_at": downloaded_at}
+    return dict(zip(schema.DOWNLOADS.names, (download_id, "portal", slug, downloaded_at)))
 
 
 def record(customerid: str, **cells: str) -> str:

@@ -31,11 +31,13 @@ def test_splitting_undoes_the_standard_csv_writer(spark, records, quoting):
     text = io.StringIO()
     csv.writer(text, quoting=quoting, lineterminator="\n").writerows(records)
     lines = frame(spark, "landing_lines", file_rows(1, "a.csv", *text.getvalue().split("\n")[:-1]))
-    assert [cells for _, cells in tuples(lines.select("line_no", split_cells(F.col("line_text")).alias("cells")))] == records
+    split = lines.orderBy("line_no").select(split_cells(F.col("line_text")))
+    assert [cells for (cells,) in split.collect()] == records
 
 
 def test_cells_are_bound_by_name_and_the_first_of_a_repeated_name_counts(spark):
-    files = csv_file(spark, "  ", '\N{BYTE ORDER MARK}Churn,"customerID",x,Churn,tenure\r', 'Yes,"a,""b",7,No, \r', '"NA",b')
+    header = '\N{BYTE ORDER MARK}Churn,"customerID",x,Churn,tenure\r'
+    files = csv_file(spark, "  ", header, 'Yes,"a,""b",7,No, \r', '"NA",b')
     assert tuples(files.customer_rows(), "line_no", "customerid", "churn", "tenure", "gender") == [
         (3, 'a,"b', "Yes", " ", None),
         (4, "b", None, None, None),

@@ -69,7 +69,9 @@ def test_only_exact_tokens_are_missing(spark):
     assert all(evaluate(spark, cells.is_missing, [None, *cells.MISSING_TOKENS]))
 
 
-@pytest.mark.parametrize("word", ["fEMALE", "non-binary", "won't  say", " male", "ÉTÉ", "женский", "a1b", "Male\n", "𐐨𐐨"])
+@pytest.mark.parametrize(
+    "word", ["fEMALE", "non-binary", "won't  say", " male", "ÉTÉ", "женский", "a1b", "Male\n", "𐐨𐐨"]
+)
 def test_title_case_starts_a_word_after_any_non_letter(spark, word):
     assert evaluate(spark, text.title_case, [word, None]) == [word.title(), None]
 
@@ -79,7 +81,8 @@ def test_folding_keeps_accents_and_other_white_space(spark):
 
 
 def test_bins_include_their_upper_end(spark):
-    labels = evaluate(spark, lambda v: numeric.bucketize(v, 0, {"a": 2, "b": 4}, "out"), [-1, 0, 2, 3, 4, 5, None], "int")
+    values = [-1, 0, 2, 3, 4, 5, None]
+    labels = evaluate(spark, lambda value: numeric.bucketize(value, 0, {"a": 2, "b": 4}, "out"), values, "int")
     assert labels == ["out", "a", "a", "b", "b", "out", "out"]
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -79,7 +77,8 @@ def test_a_saved_model_scores_later_loads_with_unseen_values(spark, lake, sample
 
 
 def test_one_label_gives_no_model_but_still_scores_and_ratios(spark, lake):
-    stayers = frame(spark, "staged_customers", [staged_row("A"), staged_row("B", tenure=3), staged_row("C", churned=None)])
+    rows = [staged_row("A"), staged_row("B", tenure=3), staged_row("C", churned=None)]
+    stayers = frame(spark, "staged_customers", rows)
     assert jobs.train_churn_model(lake, stayers).isEmpty()
     assert not lake.exists(tables.CHURN_MODEL)
     assert [0 < row.churn_probability <= 0.5 for row in scoring.held_out_scores(stayers).collect()] == [True] * 3
@@ -107,7 +106,8 @@ def test_held_out_scores_are_calibrated_and_rank_well(spark, lake, sample_dir):
     customers = staged_customers(spark, sample_dir)
     scores = jobs.store_risk_scores(lake, customers).toPandas()
     assert scores.customer_id.is_unique and len(scores) == customers.dropna(subset="customer_id").count()
-    assert scores.fold_no.value_counts(normalize=True).to_dict() == pytest.approx(dict.fromkeys(range(1, 6), 0.2), abs=0.02)
+    fold_shares = scores.fold_no.value_counts(normalize=True).to_dict()
+    assert fold_shares == pytest.approx(dict.fromkeys(range(1, 6), 0.2), abs=0.02)
     assert np.allclose(scores.expected_loss, scores.churn_probability * scores.monthly_charges.astype(float))
 
     labelled = scores.dropna(subset="churned")
@@ -206,7 +206,8 @@ def test_hazard_ratios_are_at_the_minimum_of_the_partial_likelihood(spark, fille
 def test_service_prices_solve_the_ridge_regression(spark, filled_dir):
     customers = staged_frame(filled_dir).query("monthly_charges > 0")
     lines = indicators(customers).filter(like="internet_service=").drop(columns="internet_service=No")
-    x = yes(customers, ["phone_service", "multiple_lines", *ADD_ONS]).join(lines.loc[:, lines.sum() >= 10]).assign(base=1.0)
+    services = yes(customers, ["phone_service", "multiple_lines", *ADD_ONS])
+    x = services.join(lines.loc[:, lines.sum() >= 10]).assign(base=1.0)
     prices = np.linalg.solve(x.T @ x + np.diag(x.columns != "base"), x.T @ customers.monthly_charges)
     learned = queries.service_price_model(spark, filled_dir)
     assert by_term(learned, "price").to_dict() == pytest.approx(dict(zip(x.columns, prices)), rel=1e-8)

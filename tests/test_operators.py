@@ -23,7 +23,8 @@ def amounts() -> list[tuple]:
     """Rows of id, group and amount, with a null group, a hot group and a hot amount."""
     rng = random.Random(5)
     groups = rng.choices(["hot", "cold", None], [6, 1, 2], k=600)
-    return [(n, group, rng.choice([0, 1, 1]) * Decimal(rng.randrange(-50_000, 50_000)) / 100) for n, group in enumerate(groups)]
+    cents = [rng.choice([0, 1, 1]) * rng.randrange(-50_000, 50_000) for _ in groups]
+    return [(n, group, Decimal(cents[n]) / 100) for n, group in enumerate(groups)]
 
 
 @pytest.fixture(scope="module")

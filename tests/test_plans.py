@@ -86,7 +86,7 @@ class TestSilver:
         silver.load_silver(lake, export(spark, *rows))
         assert tuples(spark.table(lake.name(tables.CUSTOMERS)), "customer_id") == [(None,), ("A",)]
         report = json_document(lake, tables.SILVER_REPORT)
-        assert (report["duplicates_removed"], report["negative_tenures"], report["negative_monthly_charges"]) == (1, 1, 0)
+        assert report.items() >= {"duplicates_removed": 1, "negative_tenures": 1, "negative_monthly_charges": 0}.items()
         assert [segment["customer_segment"] for segment in report["segment_distribution"]] == ["New", "nan"]
         broken = {rule for rule, rows in report["failed_rows"].items() if rows}
         assert broken == {"id_not_null", "total_charges_not_negative"}
@@ -119,7 +119,8 @@ class TestSilver:
 
     def test_a_merge_restamps_only_what_changed_and_can_be_repeated(self, spark, lake):
         adopt(lake, staged_row("same"), staged_row("moved"), staged_row("quiet"), staged_row(None))
-        raw = export(spark, raw_row(1, "same"), raw_row(2, "moved", contract="NA"), raw_row(3, "new"), raw_row(4, "")).rows
+        rows = [raw_row(1, "same"), raw_row(2, "moved", contract="NA"), raw_row(3, "new"), raw_row(4, "")]
+        raw = frame(spark, "raw_customers", rows)
         merged = silver.upsert_silver(lake, raw).withColumn("restamped", F.year("ingestion_timestamp") > 2024)
         assert tuples(merged, "customer_id", "merge_action", "contract_type", "restamped") == [
             ("moved", "updated", None, True),
@@ -198,7 +199,8 @@ class TestGold:
 
     def test_an_analysts_model_cannot_harm_other_tables(self, lake):
         adopt(lake, staged_row("A"))
-        stored = gold.build_sql_model(lake, "prices", "SELECT monthly_charges FROM {silver}.customers_staging;", "Mine.")
+        query = "SELECT monthly_charges FROM {silver}.customers_staging;"
+        stored = gold.build_sql_model(lake, "prices", query, "Mine.")
         assert tuples(stored) == [(Decimal(50),)]
         with pytest.raises(ChurnhouseError, match="built-in"):
             gold.build_sql_model(lake, "churn_summary", "SELECT 1 AS one", "")
@@ -232,7 +234,8 @@ class TestHistory:
         late = history_row(150, 2, "C0", internetservice="Copper", churn="Yes")
         backfill(lake, frame(spark, "bronze_history", [*rows, late]), first=month(2), last=month(2))
         summary = lake.read(tables.by_snapshot(tables.CHURN_SUMMARY))
-        assert tuples(summary, "snapshot_date", "total_customers", "churned_customers") == [(month(1), 10, 0), (month(2), 10, 1)]
+        counts = tuples(summary, "snapshot_date", "total_customers", "churned_customers")
+        assert counts == [(month(1), 10, 0), (month(2), 10, 1)]
         assert tuples(lake.read(bundles), "snapshot_date") == [(month(1),)]
         assert january and january <= data_files(lake, tables.CUSTOMER_SNAPSHOTS)
 

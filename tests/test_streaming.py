@@ -12,7 +12,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from churnhouse import schema, tables
 from churnhouse.crosscheck import duckdb_sql
@@ -23,7 +22,7 @@ from churnhouse.sources.lakehouse import Lakehouse, Table
 from churnhouse.streaming import layers, signals
 from churnhouse.streaming.sinks import UpsertLog
 from tests.comparing import assert_same_rows, data_files, run_duckdb, tuples
-from tests.faults import Interrupted, stop_once
+from tests.faults import stop_once, stop_once_before_commit
 from tests.rows import arrow_table, history_row, month, raw_row
 
 Job = Callable[[Lakehouse, DataFrame], None]
@@ -48,72 +47,90 @@ class Feed:
         self.job(self.lake, stream_input(self.lake.spark, str(self.folder), self.table, files_per_batch=1))
 
 
-HISTORY, EXPORT = "bronze_history", "raw_customers"
-ALL_HISTORY_ONCE = "SELECT DISTINCT * FROM bronze_history"
+@dataclass(frozen=True)
+class Case:
+    """A job, its input and output, a statement for the final output, and the tables that it writes on the way."""
+
+    job: Job
+    source: str
+    output: Table
+    expected_sql: str
+    writes: list[Table]
 
-# Per job: its input, its output, the statement for the final output, and the writes before which it is stopped.
-JOBS = [
-    (layers.append_to_bronze, HISTORY, tables.RAW_SNAPSHOTS, ALL_HISTORY_ONCE, [tables.RAW_SNAPSHOTS]),
-    (
+
+HISTORY, EXPORT = "bronze_history", "raw_customers"
+CASES = [
+    Case(
+        layers.append_to_bronze,
+        HISTORY,
+        tables.RAW_SNAPSHOTS,
+        "SELECT DISTINCT * FROM bronze_history",
+        [tables.RAW_SNAPSHOTS],
+    ),
+    Case(
         layers.refresh_on_arrival,
         HISTORY,
         tables.CHURN_SUMMARY,
         f"SELECT * EXCLUDE (snapshot_date) FROM ({duckdb_sql('refresh_on_arrival')})",
         [tables.CUSTOMERS, tables.REVENUE_ANALYSIS],
     ),
-    (
+    Case(
         layers.upsert_latest_customers,
         HISTORY,
         tables.LATEST_CUSTOMERS,
         duckdb_sql("stream_silver_upsert"),
         [tables.LATEST_CUSTOMERS_LOG],
     ),
-    (
+    Case(
         layers.update_revenue_analysis,
         EXPORT,
         tables.REVENUE_ANALYSIS,
         duckdb_sql("stream_revenue_analysis"),
         [tables.REVENUE_TOTALS, tables.REVENUE_CONTRIBUTORS_LOG, tables.REVENUE_ANALYSIS],
     ),
-    (signals.monitor_quality, HISTORY, tables.HOURLY_QUALITY, duckdb_sql("stream_quality_monitor"), [tables.HOURLY_QUALITY]),
-    (signals.detect_churn_events, HISTORY, tables.CHURN_EVENTS, duckdb_sql("stream_churn_events"), [tables.CHURN_TIMELINES_LOG]),
-    (signals.alert_lost_revenue, EXPORT, tables.LOST_REVENUE_ALERTS, duckdb_sql("stream_lost_revenue"), [tables.LOST_REVENUE_ALERTS]),
+    Case(
+        signals.monitor_quality,
+        HISTORY,
+        tables.HOURLY_QUALITY,
+        duckdb_sql("stream_quality_monitor"),
+        [tables.HOURLY_QUALITY],
+    ),
+    Case(
+        signals.detect_churn_events,
+        HISTORY,
+        tables.CHURN_EVENTS,
+        duckdb_sql("stream_churn_events"),
+        [tables.CHURN_TIMELINES_LOG],
+    ),
+    Case(
+        signals.alert_lost_revenue,
+        EXPORT,
+        tables.LOST_REVENUE_ALERTS,
+        duckdb_sql("stream_lost_revenue"),
+        [tables.LOST_REVENUE_ALERTS],
+    ),
 ]
 
 
-def stop_once_after_all_writes(monkeypatch) -> None:
-    """Fail the next batch when its work is done but Spark has not yet recorded that."""
-    for_each_batch, faults = DataStreamWriter.foreachBatch, iter([True])
-
-    def with_fault(writer, apply):
-        def apply_and_fail(batch, batch_id):
-            apply(batch, batch_id)
-            if next(faults, False):
-                raise Interrupted("Stopped before the commit")
-
-        return for_each_batch(writer, apply_and_fail)
-
-    monkeypatch.setattr(DataStreamWriter, "foreachBatch", with_fault)
-
-
-@pytest.mark.parametrize(("job", "source", "output", "expected_sql", "writes"), JOBS, ids=[j[0].__name__ for j in JOBS])
-def test_shuffled_batches_with_stops(spark, lake, tmp_path, monkeypatch, messy_dir, job, source, output, expected_sql, writes):
+@pytest.mark.parametrize("case", CASES, ids=lambda case: case.job.__name__)
+def test_shuffled_batches_with_a_stop_at_every_step(spark, lake, tmp_path, monkeypatch, messy_dir, case):
     adopt_staged(lake, staged_customers(spark, messy_dir))
-    rows = pq.read_table(f"{messy_dir}/{source}.parquet").to_pylist()
+    rows = pq.read_table(f"{messy_dir}/{case.source}.parquet").to_pylist()
     random.Random(3).shuffle(rows)
-    pieces = len(writes) + 3
+    stops = [*(partial(stop_once, table=table) for table in case.writes), stop_once_before_commit]
+    pieces = len(stops) + 2
     batches = (rows[start::pieces] for start in range(pieces))
-    feed = Feed(lake, tmp_path, source, job)
+    feed = Feed(lake, tmp_path, case.source, case.job)
 
     feed.deliver(*next(batches)).deliver().deliver(*next(batches)).run()
-    for stop in [*(partial(stop_once, table=table) for table in writes), stop_once_after_all_writes]:
+    for stop in stops:
         stop(monkeypatch)
         with pytest.raises(StreamingQueryException, match="Stopped before"):
             feed.deliver(*next(batches)).run()
         feed.run()
 
-    expected = run_duckdb(expected_sql, messy_dir)
-    assert_same_rows(spark.table(lake.name(output)).select(expected.column_names), expected)
+    expected = run_duckdb(case.expected_sql, messy_dir)
+    assert_same_rows(spark.table(lake.name(case.output)).select(expected.column_names), expected)
 
 
 def test_bronze_files_are_never_rewritten(lake, tmp_path):
