@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnhouse.functions.services import addon_count
 from churnhouse.gold import measures
-from churnhouse.operators.reshape import melt
+from churnhouse.operators.reshape import melt, row_list
 from churnhouse.operators.statistics import correlations
 from churnhouse.schema import ADD_ONS, ATTRIBUTES, MEASURES, NO, YES
 
@@ -67,15 +67,18 @@ def addon_churn_effect(silver: DataFrame) -> DataFrame:
     The adjusted ratio compares only customers with the same segment, contract and internet service.
     """
     online = silver.where(F.col("churned").isNotNull() & (F.col("internet_service") != NO))
-    tables = ", ".join(
-        f"""named_struct(
-            'addon', '{addon}',
-            'a', count_if({addon} = '{YES}' AND churned), 'b', count_if({addon} = '{YES}' AND NOT churned),
-            'c', count_if({addon} = '{NO}' AND churned), 'd', count_if({addon} = '{NO}' AND NOT churned))"""
+    two_by_twos = row_list(
+        {
+            "addon": f"'{addon}'",
+            "a": f"count_if({addon} = '{YES}' AND churned)",
+            "b": f"count_if({addon} = '{YES}' AND NOT churned)",
+            "c": f"count_if({addon} = '{NO}' AND churned)",
+            "d": f"count_if({addon} = '{NO}' AND NOT churned)",
+        }
         for addon in ADD_ONS
-    )
-    two_by_twos = F.expr(f"array({tables}) AS tables")
+    ).alias("tables")
     strata = online.groupBy("customer_segment", "contract_type", "internet_service").agg(two_by_twos)
+    # A stratum of zeros gives every add-on its row even without a single customer.
     empty_stratum = online.limit(0).agg(two_by_twos)
     cells = strata.select("tables").union(empty_stratum).select(F.inline("tables"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,6 +45,12 @@ def customer_reach(sketches: DataFrame, recent_snapshots: int = 3) -> DataFrame:
     )
 
 
+def customers_between(sketches: DataFrame, first: date, last: date) -> int:
+    """The estimated distinct customers in any span of snapshots, from their sketches alone."""
+    span = sketches.where(F.col("snapshot_date").between(first, last))
+    return span.agg(F.hll_sketch_estimate(F.hll_union_agg("id_sketch"))).first()[0]
+
+
 def charge_quantiles(customers: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Estimated percentiles of tenure and both charges per contract type. Each estimate is a value that occurs."""
     fractions = [percentile / 100 for percentile in percentiles]

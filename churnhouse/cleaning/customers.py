@@ -12,7 +12,7 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import DecimalType
 
 from churnhouse import schema
 from churnhouse.functions.cells import missing_to_null, number_to_flag, to_decimal, to_truncated_int, word_to_flag
@@ -22,6 +22,7 @@ from churnhouse.operators.ranking import keep_first
 from churnhouse.schema import NO, NO_INTERNET, NO_PHONE, YES
 
 CLAMPED = ("tenure", "monthly_charges")
+NEGATIVE_MARKS = ("negative_tenures", "negative_monthly_charges")
 
 
 def parse_cell(name: str, cell: Column) -> Column:
@@ -100,12 +101,14 @@ def clamp_negatives(customers: DataFrame) -> DataFrame:
     return customers.withColumns({name: clamp_negative(F.col(name)) for name in CLAMPED})
 
 
+def mark_negatives(customers: DataFrame) -> DataFrame:
+    """Add a flag for each value that ``clamp_negatives`` is going to correct."""
+    return customers.withColumns({mark: F.col(name) < 0 for name, mark in zip(CLAMPED, NEGATIVE_MARKS)})
+
+
 def negative_counts() -> list[Column]:
-    """Aggregates: how many values ``clamp_negatives`` is going to correct."""
-    return [
-        F.count_if(F.col("tenure") < 0).alias("negative_tenures"),
-        F.count_if(F.col("monthly_charges") < 0).alias("negative_monthly_charges"),
-    ]
+    """Aggregates: how many rows ``mark_negatives`` flagged, under the names of its flags."""
+    return [F.count_if(mark).alias(mark) for mark in NEGATIVE_MARKS]
 
 
 def first_raw_rows(raw: DataFrame, order: Sequence[str] = ("row_id",), within: Sequence[str] = ()) -> DataFrame:
@@ -141,9 +144,10 @@ def stamp_load_time(customers: DataFrame, loaded_at: datetime | None = None) ->
     return customers.withColumn("ingestion_timestamp", F.lit(loaded_at) if loaded_at else F.current_timestamp())
 
 
-def conform(rows: DataFrame, target: StructType = schema.SILVER_CUSTOMERS) -> DataFrame:
-    """Exactly the target's columns, in its order and with its types."""
-    return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in target))
+def conform(rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The silver table's columns, in its order and with its types, and then the ``extra`` ones."""
+    declared = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema.SILVER_CUSTOMERS)
+    return rows.selectExpr(*declared, *extra)
 
 
 def silver_from_raw(raw: DataFrame, loaded_at: datetime | None = None) -> DataFrame:

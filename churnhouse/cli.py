@@ -6,7 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,9 +55,7 @@ def _lake(spark: SparkSession, args: Namespace) -> Lakehouse:
 def _downloads_and_lines(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
     if args.data:
         return inputs.downloads(spark, args.data), inputs.landing_lines(spark, args.data)
-    download_id = int(f"{args.downloaded_at:%Y%m%d%H%M%S}") if args.download_id is None else args.download_id
-    download = landing.describe_download(spark, download_id, args.landing, args.dataset, args.downloaded_at)
-    return download, landing.read_landing_folder(spark, args.landing, download_id)
+    return landing.read_download(spark, args.landing, args.dataset, args.download_id)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -156,8 +154,7 @@ def _parser() -> ArgumentParser:
     origin.add_argument("--landing", help="folder with the CSV files of one download")
     origin.add_argument("--data", help="folder with the downloads and landing_lines tables")
     files.add_argument("--dataset", default="customers", help="name of the dataset in --landing")
-    files.add_argument("--download-id", type=int, help="its id; give the same one to land it again without doubling")
-    files.add_argument("--downloaded-at", type=datetime.fromisoformat, default=datetime.now(UTC), help="its time")
+    files.add_argument("--download-id", type=int, help="id of that download; by default the time of its newest file")
     resume.add_argument("--run-id", help="id of this run; that of the latest run resumes it")
 
     command("ingest", _ingest, lake, files)

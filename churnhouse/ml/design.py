@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -53,11 +54,11 @@ class Design:
     @cached_property
     def level_positions(self) -> dict[str, Column]:
         """Per attribute, the position among ``names`` of the row's indicator, or the position after the last term."""
-        positions = {}
+        lookups = defaultdict(list)
         for position, (attribute, value) in enumerate(self.levels, start=1 + len(self.numeric)):
-            matches = F.col(attribute).cast("string") == value
-            positions[attribute] = positions.get(attribute, F).when(matches, position)
-        return {attribute: found.otherwise(len(self.names)).cast("short") for attribute, found in positions.items()}
+            lookups[attribute].append(F.when(F.col(attribute).cast("string") == value, position))
+        no_term = F.lit(len(self.names))
+        return {attribute: F.coalesce(*matches, no_term).cast("short") for attribute, matches in lookups.items()}
 
     def formulas(self) -> list[str]:
         """All terms but the intercept as SQL. Values come from the data, so they are spelled in hexadecimal."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnhouse.operators.execution import materialize
@@ -25,12 +25,11 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
-        size = Observation()
-        row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * (len(table.columns) + 2)
         self.keys = list(keys)
-        self.table = materialize(table.observe(size, F.sum(row_bytes).alias("bytes")))
-        limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self.is_small = (size.get["bytes"] or 0) <= limit
+        self.table = materialize(table)
+        row_bytes = f"octet_length(string(struct(*))) + {8 * (len(table.columns) + 2)}"
+        size = self.table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+        self.is_small = size <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
     def attach_to(self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
         """Add the side table's columns to the rows. ``spread_by`` names columns that vary within a hot key."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -29,6 +29,17 @@ def melt(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], dtype: st
     return alike.unpivot(list(keep), list(columns), name, value)
 
 
+def row_list(rows: Iterable[Mapping[str, str]]) -> Column:
+    """An array with one struct per row, each row given as SQL expressions by field name."""
+    structs = (", ".join(f"{expression} AS {name}" for name, expression in row.items()) for row in rows)
+    return F.expr(f"array({', '.join(f'struct({fields})' for fields in structs)})")
+
+
+def aggregate_to_rows(rows: DataFrame, results: Iterable[Mapping[str, str]]) -> DataFrame:
+    """Several result rows from a single pass over the table, each given as SQL aggregates by column name."""
+    return rows.agg(row_list(results).alias("results")).select(F.inline("results"))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A frame of a few rows held in Python. Going through Arrow keeps Python workers out of its plan."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from churnhouse.operators.execution import concurrently
 from churnhouse.operators.lookup import Lookup
 from churnhouse.operators.ranking import value_ranks
+from churnhouse.operators.reshape import aggregate_to_rows
 
 
 def means_and_deviations(rows: DataFrame, names: Sequence[str]) -> dict[str, tuple[float, float]]:
@@ -52,10 +53,14 @@ def correlations(rows: DataFrame, names: Sequence[str], spread_by: Sequence[str]
     def correlation(x: str, y: str) -> str:
         return f"try_divide(sum({x} * {y}), sqrt(sum({x} * {x}) * sum({y} * {y})))"
 
-    pairs = ", ".join(
-        f"""named_struct(
-            'measure_a', '{a}', 'measure_b', '{b}', 'row_count', count(*),
-            'pearson', {correlation(a, b)}, 'spearman', {correlation(f"{a}_rank", f"{b}_rank")})"""
+    pairs = (
+        {
+            "measure_a": f"'{a}'",
+            "measure_b": f"'{b}'",
+            "row_count": "count(*)",
+            "pearson": correlation(a, b),
+            "spearman": correlation(f"{a}_rank", f"{b}_rank"),
+        }
         for a, b in combinations(names, 2)
     )
-    return centred.selectExpr(f"array({pairs}) AS pairs").select(F.inline("pairs"))
+    return aggregate_to_rows(centred, pairs)

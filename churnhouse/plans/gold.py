@@ -16,6 +16,14 @@ from churnhouse.operators.execution import materialize
 from churnhouse.operators.reshape import side_by_side
 from churnhouse.sources.lakehouse import Lakehouse, Table
 
+_KEY_MESSAGE = "%(model_name)s has %(null_key_rows)s rows with a null key and %(repeated_key_rows)s with a repeated one"
+_INSIGHT_MESSAGES = (
+    "Gold covers %(total_customers)s customers with a churn rate of %(overall_churn_rate)s%%",
+    "Churn takes %(at_risk_percent)s%% of %(total_monthly_revenue)s a month, or %(annual_revenue_impact)s a year",
+    "The segment to focus on is %(priority_segment)s, where %(priority_churn_rate)s%% have churned",
+    "The group to protect is %(top_contract_type)s by %(top_payment_method)s, with %(top_monthly_revenue)s a month",
+)
+
 log = logging.getLogger(__name__)
 
 
@@ -49,8 +57,11 @@ def build_gold(lake: Lakehouse) -> Row:
     saved = lake.replace(tables.GOLD_REPORT, report).first()
     for check in saved.model_checks:
         if check.null_key_rows or check.repeated_key_rows:
-            log.warning("Gold has null or repeated keys: %s", check.asDict())
-    log.info("Gold built: %s, %s", saved.executive_summary, saved.insights)
+            log.warning(_KEY_MESSAGE, check.asDict())
+    if saved.insights:
+        figures = saved.executive_summary.asDict() | saved.insights.asDict()
+        for message in _INSIGHT_MESSAGES:
+            log.info(message, figures)
     return saved
 
 

@@ -75,7 +75,8 @@ def _newest_loadable_download(lake: Lakehouse) -> Row:
 def _load_newest_download(lake: Lakehouse) -> tuple[int, int]:
     download = _newest_loadable_download(lake)
     if download.bad_records or download.unloadable_files:
-        log.warning("Setting aside bad records and files that lack columns: %s", download.asDict())
+        message = "Download %(download_id)s: setting aside %(bad_records)s bad records and %(unloadable_files)s files"
+        log.warning(message, download.asDict())
     files = landed_download(lake, download.download_id)
     rows = files.customer_rows(loadable_only=True)
     export = Export(rows, ("file_name", "line_no"), download.loadable_records, download.download_id)

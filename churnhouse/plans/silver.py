@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from churnhouse import schema, tables
@@ -21,6 +21,11 @@ from churnhouse.sources.lakehouse import Lakehouse, Table
 
 MERGE_ACTIONS = ("inserted", "updated", "unchanged", "absent")
 
+_LOAD_MESSAGE = (
+    "Silver holds %(total_records)s customers. The load removed %(duplicates_removed)s duplicates, "
+    "and corrected %(negative_tenures)s negative tenures and %(negative_monthly_charges)s negative prices"
+)
+
 log = logging.getLogger(__name__)
 
 
@@ -36,6 +41,10 @@ class Export:
     def __post_init__(self) -> None:
         require_columns(self.rows, [*self.order, *schema.RAW_NAMES])
 
+    def count(self) -> int:
+        """The number of rows, without reading them if it is known."""
+        return self.rows.count() if self.row_count is None else self.row_count
+
 
 def create_layers(lake: Lakehouse) -> None:
     """Create the layers' namespaces and, unless there is one, an empty silver table with its declared types."""
@@ -49,31 +58,24 @@ def load_silver(lake: Lakehouse, export: Export, layout: Table = tables.CUSTOMER
 
     Rows that break a declared constraint are kept and reported. With ``enforce`` they fail the load before any write.
     """
-    typed = cleaning.first_rows(export.rows, export.order)
+    customers = cleaning.finish_rows(cleaning.mark_negatives(cleaning.first_rows(export.rows, export.order)))
     if enforce:
-        enforce_constraints(cleaning.finish_rows(typed))
+        enforce_constraints(customers)
     lake.create_namespaces()
-    corrections = Observation()
-    customers = cleaning.finish_rows(typed.observe(corrections, *cleaning.negative_counts()))
-    version, raw_rows = concurrently(
-        lake.spark,
-        lambda: lake.stage(layout, cleaning.conform(cleaning.stamp_load_time(customers))),
-        lambda: export.rows.count() if export.row_count is None else export.row_count,
-    )
+    marked = cleaning.conform(cleaning.stamp_load_time(customers), extra=cleaning.NEGATIVE_MARKS)
+    version, raw_rows = concurrently(lake.spark, lambda: lake.stage(layout, marked), export.count)
     load_facts = {
-        "download_id": export.download_id,
-        "raw_rows": raw_rows,
+        "download_id": F.lit(export.download_id).cast("long"),
+        "raw_rows": F.lit(raw_rows).cast("long"),
         "duplicates_removed": raw_rows - F.col("total_records"),
-        **corrections.get,
     }
-    report = silver_report(lake.read_version(version))
-    report = report.withColumns({name: F.lit(fact).cast("long") for name, fact in load_facts.items()})
-    lake.publish(version, lake.stage(tables.SILVER_REPORT, report))
+    report = silver_report(lake.read_version(version), cleaning.NEGATIVE_MARKS).withColumns(load_facts)
+    lake.publish(version.without(*cleaning.NEGATIVE_MARKS), lake.stage(tables.SILVER_REPORT, report))
 
     saved = lake.read(tables.SILVER_REPORT).first()
-    log.info("Silver loaded: %s", saved.asDict(recursive=True))
-    if any(saved.failed_rows):
-        log.warning("Silver keeps rows that break constraints: %s", saved.failed_rows.asDict())
+    log.info(_LOAD_MESSAGE, saved.asDict())
+    if broken := {rule: rows for rule, rows in saved.failed_rows.asDict().items() if rows}:
+        log.warning("Silver keeps rows that break constraints: %s", broken)
     return saved
 
 
@@ -134,6 +136,6 @@ def upsert_silver(lake: Lakehouse, raw: DataFrame, layout: Table = tables.CUSTOM
         raw.agg(F.count_if(is_missing(F.col("customerid"))).alias("export_rows_without_id")),
         stored.agg(F.count_if(F.col("customer_id").isNull()).alias("stored_rows_without_id")),
     )
-    lake.publish(replace(version, schema=schema.SILVER_CUSTOMERS), lake.stage(tables.MERGE_REPORT, report))
+    lake.publish(version.without("merge_action"), lake.stage(tables.MERGE_REPORT, report))
     log.info("Silver merged: %s", lake.read(tables.MERGE_REPORT).first().asDict())
     return merged

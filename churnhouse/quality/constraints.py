@@ -12,6 +12,7 @@ from churnhouse.cleaning.customers import clean_every_row, parse_cell
 from churnhouse.errors import DataQualityError
 from churnhouse.functions.cells import is_number, missing_to_null
 from churnhouse.functions.text import names_where
+from churnhouse.operators.reshape import aggregate_to_rows
 from churnhouse.schema import NO, NO_INTERNET, NO_PHONE, YES
 
 # What makes a single silver row break each rule. As in SQL, a null value breaks no range rule.
@@ -76,13 +77,17 @@ def type_conformance(raw: DataFrame) -> DataFrame:
     checks = [(column.raw, *check) for column in schema.CUSTOMER_COLUMNS for check in _cell_checks(column)]
     present = raw.withColumns({name: missing_to_null(F.col(name)) for name in schema.RAW_NAMES})
     marked = present.withColumns({f"{name}_{check}": F.when(fails, F.col("row_id")) for name, check, fails in checks})
-    findings = ", ".join(
-        f"""named_struct(
-            'column_name', '{name}', 'check_name', '{check}', 'checked_cells', count({name}),
-            'failed_cells', count({name}_{check}), 'first_row_id', min({name}_{check}))"""
+    findings = (
+        {
+            "column_name": f"'{name}'",
+            "check_name": f"'{check}'",
+            "checked_cells": f"count({name})",
+            "failed_cells": f"count({name}_{check})",
+            "first_row_id": f"min({name}_{check})",
+        }
         for name, check, _ in checks
     )
-    return marked.selectExpr(f"array({findings}) AS findings").select(F.inline("findings"))
+    return aggregate_to_rows(marked, findings)
 
 
 def service_contradictions(raw: DataFrame) -> DataFrame:

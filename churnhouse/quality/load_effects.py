@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,13 +12,14 @@ from churnhouse.cleaning.customers import (
     clean_customers,
     clean_every_row,
     first_rows,
+    mark_negatives,
     negative_counts,
     with_derived_columns,
 )
 from churnhouse.functions.cells import is_missing, missing_to_null
 from churnhouse.functions.numeric import percent, revenue_sum
 from churnhouse.operators.lookup import Lookup
-from churnhouse.operators.reshape import side_by_side, union_all
+from churnhouse.operators.reshape import aggregate_to_rows, side_by_side, union_all
 from churnhouse.quality.constraints import ROW_RULES
 
 
@@ -28,7 +31,7 @@ def duplicate_count(key: str) -> Column:
 def cleaning_summary(raw: DataFrame) -> DataFrame:
     """One row: the rows that cleaning removes, the negatives it corrects, and the nulls and duplicates it leaves."""
     nulls_in_row = " + ".join(f"int({name} IS NULL)" for name in (*schema.CUSTOMER_NAMES, "avg_monthly_revenue"))
-    kept = with_derived_columns(first_rows(raw)).agg(
+    kept = with_derived_columns(mark_negatives(first_rows(raw))).agg(
         F.count("*").alias("final_rows"),
         *negative_counts(),
         F.expr(f"coalesce(sum({nulls_in_row}), 0)").alias("null_cells"),
@@ -39,15 +42,17 @@ def cleaning_summary(raw: DataFrame) -> DataFrame:
     )
 
 
-def silver_report(silver: DataFrame) -> DataFrame:
-    """One nested row about a silver table: its ids, its churn, its segments and the rows that break each rule."""
+def silver_report(silver: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
+    """One nested row about a silver table: its ids, its churn, its segments and the rows that break each rule.
+
+    The true values of further boolean columns, named in ``flags``, are counted in the same pass.
+    """
+    conditions = {"churned": "churned", **ROW_RULES, **dict(zip(flags, flags))}
     segments = silver.groupBy("customer_segment").agg(
-        F.count("*").alias("count"),
-        F.count_if("churned").alias("churned"),
-        *(F.expr(f"count_if({broken}) AS {rule}") for rule, broken in ROW_RULES.items()),
+        F.count("*").alias("count"), *(F.expr(f"count_if({holds}) AS {name}") for name, holds in conditions.items())
     )
     overall = segments.agg(
-        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("count", "churned", *ROW_RULES)),
+        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("count", *conditions)),
         F.sort_array(F.collect_list(F.struct("customer_segment", "count"))).alias("segment_distribution"),
     )
     repeated_ids = F.col("count") - F.col("id_not_null") - F.col("unique_customers")
@@ -59,6 +64,7 @@ def silver_report(silver: DataFrame) -> DataFrame:
         percent(F.col("churned"), F.col("count")).alias("churn_rate_percent"),
         "segment_distribution",
         F.struct(*ROW_RULES, repeated_ids.alias("id_unique")).alias("failed_rows"),
+        *flags,
     )
 
 
@@ -74,13 +80,16 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
 
     conflicts = (F.expr(f"count_if(NOT {name} <=> kept.{name}) AS {name}") for name in compared)
     per_id = dropped.groupBy("customerid").agg(F.count("*").alias("dropped_rows"), *conflicts)
-    findings = ", ".join(
-        f"""named_struct(
-            'column_name', '{name}', 'dropped_rows', coalesce(sum(dropped_rows), 0),
-            'conflicting_rows', coalesce(sum({name}), 0), 'conflicting_ids', count_if({name} > 0))"""
+    findings = (
+        {
+            "column_name": f"'{name}'",
+            "dropped_rows": "coalesce(sum(dropped_rows), 0)",
+            "conflicting_rows": f"coalesce(sum({name}), 0)",
+            "conflicting_ids": f"count_if({name} > 0)",
+        }
         for name in compared
     )
-    return per_id.selectExpr(f"array({findings}) AS findings").select(F.inline("findings"))
+    return aggregate_to_rows(per_id, findings)
 
 
 def revenue_lineage(raw: DataFrame) -> DataFrame:

@@ -34,7 +34,8 @@ def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The negative tenures and prices among the rows that the cleaning keeps."""
-    return cleaning.first_rows(inputs.raw_customers(spark, data_dir)).agg(*cleaning.negative_counts())
+    kept = cleaning.first_rows(inputs.raw_customers(spark, data_dir))
+    return cleaning.mark_negatives(kept).agg(*cleaning.negative_counts())
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:

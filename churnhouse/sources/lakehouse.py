@@ -17,7 +17,7 @@ import re
 import threading
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -67,6 +67,10 @@ class Version:
     schema: StructType
     view_query: str | None = None
 
+    def without(self, *columns: str) -> Version:
+        """The same files, read without columns that a job wrote only to report on its own work."""
+        return replace(self, schema=StructType([column for column in self.schema if column.name not in columns]))
+
 
 class Lakehouse:
     """The layers under ``root``. Their catalog namespaces are the layer names after ``prefix``."""

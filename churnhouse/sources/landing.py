@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,10 +11,13 @@ from churnhouse import schema
 from churnhouse.errors import MissingInputError
 from churnhouse.operators.execution import materialize
 from churnhouse.operators.lookup import Lookup
+from churnhouse.operators.ranking import whole
 from churnhouse.operators.reshape import local_frame
-from churnhouse.sources.csv_files import FILE_KEY, is_csv_file
+from churnhouse.sources.csv_files import BYTE_ORDER_MARK, FILE_KEY, is_csv_file
 from churnhouse.sources.filesystem import FileSystem
 
+_CSV_FILES = "*.csv"
+
 
 def discover_files(downloads: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per download: how many files and CSV files it brought, the first CSV file's name, and the outcome."""
@@ -33,32 +36,48 @@ def count_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_csv_file()).groupBy(*FILE_KEY).agg(F.count("*").alias("line_count"))
 
 
-def describe_download(spark: SparkSession, download_id: int, source: str, slug: str, at: datetime) -> DataFrame:
-    """A ``downloads`` table with this one download."""
-    return local_frame(spark, [(download_id, source, slug, at)], schema.DOWNLOADS)
-
+def read_download(
+    spark: SparkSession, folder: str, dataset: str, download_id: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """A folder of CSV files as one download: its ``downloads`` row and its ``landing_lines``.
 
-def read_landing_folder(spark: SparkSession, folder: str, download_id: int) -> DataFrame:
-    """The CSV files in a folder as ``landing_lines`` rows of one download.
-
-    Large files are read in splits. Each split numbers its own lines, and the sizes of a file's earlier splits turn
-    those numbers into line numbers. Spark's text reader drops a byte order mark at the very start of a file.
+    The download's time, and by default its id, come from the newest file. So a folder that is read again unchanged is
+    the same download, and is not landed twice.
     """
     if not FileSystem(spark, folder).exists(folder):
         raise MissingInputError(f"Landing folder not found: {folder}")
-    text = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv")
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=_CSV_FILES)
+    modified_millis = files.agg(F.max(F.unix_millis("modificationTime"))).first()[0] or 0
+    download_id = modified_millis if download_id is None else download_id
+    download = (download_id, folder, dataset, datetime.fromtimestamp(modified_millis / 1000, UTC))
+    lines = _numbered_lines(spark, folder).select(F.lit(download_id).cast("long").alias("download_id"), "*")
+    return local_frame(spark, [download], schema.DOWNLOADS), lines
+
+
+def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Large files are read in splits. Each numbers its own lines, and the sizes of the earlier splits offset them."""
+    text = spark.read.text(folder, lineSep="\n", pathGlobFilter=_CSV_FILES)
     lines = materialize(
         text.select(
             F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            F.col("_metadata.file_size").alias("file_bytes"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
+            "value",
         )
     )
     split_key = ["file_name", "split_start"]
-    splits = lines.groupBy(*split_key).agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
-    last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
-    offsets = splits.select(*split_key, (last_line_no - F.col("last_serial")).alias("offset"))
+    splits = lines.groupBy(*split_key, "file_bytes").agg(
+        F.count("*").alias("lines"), F.max("serial").alias("last"), F.sum(F.octet_length("value") + 1).alias("bytes")
+    )
+    in_file = Window.partitionBy("file_name").orderBy("split_start")
+    # Spark's reader drops a byte order mark that opens a file. It shows in the file being longer than its lines.
+    offsets = splits.select(
+        *split_key,
+        (F.sum("lines").over(in_file) - F.col("last")).alias("offset"),
+        (F.col("file_bytes") > F.sum("bytes").over(whole(in_file))).alias("had_mark"),
+    )
     placed = Lookup(offsets, split_key).attach_to(lines, spread_by=["serial"])
-    line_no = (F.col("serial") + F.col("offset")).alias("line_no")
-    return placed.select(F.lit(download_id).cast("long").alias("download_id"), "file_name", line_no, "line_text")
+    line_no = F.col("serial") + F.col("offset")
+    opening = F.when(F.col("had_mark") & (line_no == 1), BYTE_ORDER_MARK).otherwise("")
+    return placed.select("file_name", line_no.alias("line_no"), F.concat(opening, "value").alias("line_text"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnhouse import schema, tables
@@ -18,6 +18,8 @@ from churnhouse.plans.gold import replace_gold_models
 from churnhouse.sources.lakehouse import Lakehouse
 from churnhouse.streaming.sinks import UpsertLog, run_available
 
+_SIGHTING = ("snapshot_date AS first_seen", "snapshot_date AS last_seen", "row_id")
+
 
 def append_to_bronze(lake: Lakehouse, history: DataFrame) -> None:
     """Append each ``row_id`` once to the dated bronze table, however late it or its replay arrives.
@@ -27,13 +29,17 @@ def append_to_bronze(lake: Lakehouse, history: DataFrame) -> None:
     """
 
     def append(batch: DataFrame, _: int) -> None:
-        dates, first_id, last_id = batch.agg(F.collect_set("snapshot_date"), F.min("row_id"), F.max("row_id")).first()
-        scope = F.col("snapshot_date").isin(dates) & F.col("row_id").between(first_id, last_id)
+        scope = _dates_and_ids_of(batch) if lake.exists(tables.RAW_SNAPSHOTS) else None
         lake.append_new(tables.RAW_SNAPSHOTS, keep_first(batch, ["row_id"], ["landed_at"]), ["row_id"], scope)
 
     run_available(lake, "append_to_bronze", history, append)
 
 
+def _dates_and_ids_of(rows: DataFrame) -> Column:
+    dates, first_id, last_id = rows.agg(F.collect_set("snapshot_date"), F.min("row_id"), F.max("row_id")).first()
+    return F.col("snapshot_date").isin(dates) & F.col("row_id").between(first_id, last_id)
+
+
 def refresh_on_arrival(lake: Lakehouse, history: DataFrame) -> None:
     """Keep silver and gold equal to the newest snapshot that has arrived so far.
 
@@ -43,7 +49,8 @@ def refresh_on_arrival(lake: Lakehouse, history: DataFrame) -> None:
     def refresh(batch: DataFrame, _: int) -> None:
         arrived = batch.agg(F.max("snapshot_date")).first()[0]
         standing = silver_snapshot_date(lake)
-        if lake.exists(tables.CUSTOMERS) and (arrived is None or (standing and arrived < standing)):
+        nothing_new = arrived is None or arrived < (standing or arrived)
+        if nothing_new and lake.exists(tables.CUSTOMERS):
             return
         newest = cleaning.clean_customers(batch.where(F.col("snapshot_date") == arrived))
         customers = cleaning.stamp_load_time(newest).select(*schema.SILVER_CUSTOMERS.names, "snapshot_date", "row_id")
@@ -68,11 +75,9 @@ def upsert_latest_customers(lake: Lakehouse, history: DataFrame) -> None:
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         sightings = cleaning.identify(batch).where(F.col("customer_id").isNotNull())
-        seen = sightings.selectExpr(
-            "snapshot_date AS first_seen", "snapshot_date AS last_seen", "row_id", *schema.CUSTOMER_NAMES
-        )
-        states = cleaning.stamp_load_time(cleaning.finish_rows(cleaning.type_details(_latest_state(seen))))
-        known = log.current_rows_for(states)
+        seen = cleaning.stamp_load_time(sightings.selectExpr(*_SIGHTING, *schema.CUSTOMER_NAMES))
+        states = cleaning.finish_rows(cleaning.type_details(_latest_state(seen)))
+        known = log.current_rows_for(sightings)
         log.upsert(states if known is None else _latest_state(states.unionByName(known)), batch_id)
         lake.publish_view(tables.LATEST_CUSTOMERS, log.current_rows_sql)
 
@@ -80,8 +85,9 @@ def upsert_latest_customers(lake: Lakehouse, history: DataFrame) -> None:
 
 
 def _latest_state(states: DataFrame) -> DataFrame:
+    """The newest snapshot wins, then the lowest row id, then the earlier load, so that a replay changes nothing."""
     details = F.struct(*(name for name in states.columns if name not in ("customer_id", "first_seen")))
-    winner = F.max_by(details, F.struct("last_seen", F.bitwise_not("row_id")))
+    winner = F.max_by(details, F.struct("last_seen", F.bitwise_not("row_id"), -F.unix_micros("ingestion_timestamp")))
     merged = states.groupBy("customer_id").agg(F.min("first_seen").alias("first_seen"), winner.alias("winner"))
     return merged.select("customer_id", "first_seen", "winner.*")
 

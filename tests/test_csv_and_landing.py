@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import os
 
 import pytest
 from hypothesis import given, settings
@@ -11,8 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from churnhouse.errors import DataQualityError, MissingInputError
-from churnhouse.sources.csv_files import CsvFiles, split_cells
-from churnhouse.sources.landing import read_landing_folder
+from churnhouse.sources.csv_files import BYTE_ORDER_MARK, CsvFiles, split_cells
+from churnhouse.sources.landing import read_download
 from tests import comparing
 from tests.comparing import tuples
 from tests.rows import HEADER, file_rows, frame, record
@@ -70,19 +71,29 @@ def test_strict_header_check_fails_only_on_a_lacking_column(spark):
 
 def test_lines_of_a_folder_are_numbered_across_splits(spark, tmp_path):
     files = {
-        "large +100%.csv": [HEADER, "", *(record(f"é{n}") + "\r" * (n % 2) for n in range(400))],
+        "large +100%.csv": [BYTE_ORDER_MARK + HEADER, "", *(record(f"é{n}") + "\r" * (n % 2) for n in range(400))],
         "small.csv": [HEADER, record("A")],
         "tiny.csv": ["x"],
     }
     for name, lines in {**files, "notes.txt": ["skip me"], "upper.CSV": [HEADER]}.items():
         (tmp_path / name).write_bytes("".join(line + "\n" for line in lines).encode())
     with comparing.settings(spark, {"spark.sql.files.maxPartitionBytes": 3_000, "spark.sql.files.openCostInBytes": 0}):
-        lines = read_landing_folder(spark, str(tmp_path), download_id=5)
+        _, lines = read_download(spark, str(tmp_path), "export", download_id=5)
     assert lines.rdd.getNumPartitions() > 5
     expected = [row for name, content in files.items() for row in file_rows(5, name, *content)]
     comparing.assert_same_rows(lines, frame(spark, "landing_lines", expected))
 
 
+def test_a_folder_is_the_same_download_until_a_file_changes(spark, tmp_path):
+    def download() -> list[tuple]:
+        return tuples(read_download(spark, str(tmp_path), "export")[0], "download_id", "dataset_slug")
+
+    (tmp_path / "a.csv").write_text(HEADER)
+    assert download() == download()
+    os.utime(tmp_path / "a.csv", (7, 7))
+    assert download() == [(7_000, "export")]
+
+
 def test_an_absent_folder_fails(spark, tmp_path):
     with pytest.raises(MissingInputError):
-        read_landing_folder(spark, str(tmp_path / "absent"), download_id=1)
+        read_download(spark, str(tmp_path / "absent"), "export")

@@ -13,6 +13,7 @@ from churnhouse.cleaning.customers import with_segment
 from churnhouse.functions.cells import MISSING_TOKENS
 from churnhouse.sources.inputs import bronze_history, staged_customers
 from tests.comparing import assert_same_rows
+from tests.rows import frame, history_row, month
 
 
 def test_customer_reach(spark, any_dir):
@@ -28,6 +29,13 @@ def test_customer_reach(spark, any_dir):
             assert estimate == pytest.approx(len(seen - {None, *MISSING_TOKENS}), rel=0.03, abs=1)
 
 
+def test_any_span_is_estimated_from_the_sketches(spark):
+    rows = [history_row(10 * n + k, n, f"C{n + k}") for n in (1, 2, 3, 4) for k in range(3)]
+    sketches = estimates.reach_sketches(frame(spark, "bronze_history", rows))
+    assert estimates.customers_between(sketches, month(2), month(3)) == 4
+    assert estimates.customers_between(sketches, month(8), month(9)) == 0
+
+
 def test_charge_quantiles(spark, any_dir):
     values = defaultdict(list)
     for row in staged_customers(spark, any_dir).collect():

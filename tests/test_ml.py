@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from churnhouse import tables
@@ -14,7 +15,6 @@ from churnhouse.ml import forecast, jobs, queries, scoring
 from churnhouse.ml.clusters import learn_segments
 from churnhouse.ml.hazard import FLAG_TERMS, hazard_ratios
 from churnhouse.ml.logistic import fit_explainable_model, fit_scoring_model
-from churnhouse.operators.lookup import Lookup
 from churnhouse.schema import ADD_ONS, ATTRIBUTES
 from churnhouse.sources.inputs import bronze_history, staged_customers
 from tests.comparing import assert_matches_duckdb, assert_same_rows, tuples
@@ -176,8 +176,8 @@ def test_explanations_name_the_traits_that_exceed_the_average_most(spark, sample
 
 def test_the_best_model_is_saved_and_holds_up_on_unseen_customers(spark, lake, sample_dir):
     customers = staged_customers(spark, sample_dir)
-    # Other jobs of the library have usually run in the same session before.
-    Lookup(customers.limit(1), ["customer_id"])
+    # Selection has to work in a session that an observation has made impossible to serialise.
+    customers.observe(Observation(), F.count("*")).count()
     unseen = F.pmod(F.hash("customer_id"), F.lit(4)) == 0
     ranking = jobs.store_best_model(lake, customers.where(~unseen)).orderBy("rank_no").toPandas()
     assert {"LogisticRegression", "RandomForestClassifier"} <= set(ranking.model_kind)

@@ -163,6 +163,14 @@ def test_a_late_older_row_moves_only_the_first_sighting(lake, tmp_path):
     assert tuples(latest, "first_seen", "last_seen", "contract_type") == [(month(2), month(5), None)]
 
 
+def test_a_replay_leaves_even_the_load_time(lake, tmp_path):
+    feed = Feed(lake, tmp_path, HISTORY, layers.upsert_latest_customers)
+    feed.deliver(history_row(9, 5, "A")).run()
+    before = tuples(lake.read(tables.LATEST_CUSTOMERS))
+    feed.deliver(history_row(9, 5, "A")).run()
+    assert tuples(lake.read(tables.LATEST_CUSTOMERS)) == before
+
+
 def test_a_displaced_row_takes_its_revenue_group_with_it(lake, tmp_path):
     feed = Feed(lake, tmp_path, EXPORT, layers.update_revenue_analysis)
     feed.deliver(raw_row(5, None, contract="Annual")).run()
