@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnhouse import tables
 from churnhouse.errors import ChurnhouseError
-from churnhouse.plans import backfill, bronze, gold, refresh, silver
+from churnhouse.plans import backfill, bronze, gold, products, refresh, silver
 from churnhouse.query_index import all_queries
 from churnhouse.session import build_session
 from churnhouse.sources import inputs, landing
@@ -60,7 +60,7 @@ def _downloads_and_lines(spark: SparkSession, args: Namespace) -> tuple[DataFram
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Land CSV files in bronze, with a manifest and a validation report."""
-    bronze.ingest_downloads(_lake(spark, args), *_downloads_and_lines(spark, args))
+    bronze.ingest_downloads(_lake(spark, args), *_downloads_and_lines(spark, args), strict=args.strict)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -92,6 +92,13 @@ def _build_gold(spark: SparkSession, args: Namespace) -> None:
     gold.build_gold(_lake(spark, args))
 
 
+def _build(spark: SparkSession, args: Namespace) -> None:
+    """Build optional marts and models from the stored customers or snapshots."""
+    lake = _lake(spark, args)
+    for name in args.products:
+        products.build_product(lake, name)
+
+
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Show the key figures of the three layers side by side."""
     refresh.validate_layers(_lake(spark, args)).show(truncate=False)
@@ -128,24 +135,14 @@ def _export_database(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on the input tables, and show its result or write it as Parquet."""
-    rows = all_queries()[args.name](spark, args.data)
+    rows = args.query(spark, args.data)
     if args.output:
         rows.write.parquet(args.output)
     else:
         rows.show(_SHOWN_ROWS, truncate=False)
 
 
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="churnhouse", description="Customer churn and revenue analytics on Spark.")
-    parser.add_argument("--master", help="Spark master URL, if spark-submit does not set one")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name: str, run: Callable, *shared_options: ArgumentParser) -> ArgumentParser:
-        summary = inspect.getdoc(run)
-        subparser = commands.add_parser(name, help=summary, description=summary, parents=shared_options)
-        subparser.set_defaults(run=run)
-        return subparser
-
+def _shared_options() -> tuple[ArgumentParser, ...]:
     lake, data, files, resume = (ArgumentParser(add_help=False) for _ in range(4))
     lake.add_argument("--lake", required=True, help="root folder of the lakehouse")
     lake.add_argument("--prefix", default="", help="prefix of its catalog namespaces")
@@ -156,14 +153,30 @@ def _parser() -> ArgumentParser:
     files.add_argument("--dataset", default="customers", help="name of the dataset in --landing")
     files.add_argument("--download-id", type=int, help="id of that download; by default the time of its newest file")
     resume.add_argument("--run-id", help="id of this run; that of the latest run resumes it")
+    return lake, data, files, resume
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="churnhouse", description="Customer churn and revenue analytics on Spark.")
+    parser.add_argument("--master", help="Spark master URL, if spark-submit does not set one")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Callable, *shared_options: ArgumentParser) -> ArgumentParser:
+        summary = inspect.getdoc(run)
+        subparser = commands.add_parser(name, help=summary, description=summary, parents=shared_options)
+        subparser.set_defaults(run=run)
+        return subparser
 
-    command("ingest", _ingest, lake, files)
+    lake, data, files, resume = _shared_options()
+    ingest = command("ingest", _ingest, lake, files)
+    ingest.add_argument("--strict", action="store_true", help="fail if a file lacks a required column")
     command("refresh", _refresh, lake, files, resume)
     command("refresh-export", _refresh_export, lake, data, resume)
     load = command("load-silver", _load_silver, lake, data)
     load.add_argument("--mode", choices=["report", "enforce", "quarantine", "merge"], default="report")
     load.add_argument("--by-segment", action="store_true", help="lay the table out for filters on segment and churn")
     command("build-gold", _build_gold, lake)
+    command("build", _build, lake).add_argument("products", nargs="+", choices=products.PRODUCTS)
     command("validate", _validate, lake)
     dates = command("backfill", _backfill, lake, data)
     dates.add_argument("--first", type=date.fromisoformat, help="first snapshot date")
@@ -176,7 +189,10 @@ def _parser() -> ArgumentParser:
     sql.add_argument("--store-as", metavar="NAME", help="name of the gold table for the result")
     sql.add_argument("--description", default="An analyst's own model.", help="its description in the catalog")
     command("export-database", _export_database, lake)
-    query = command("query", _query, data)
-    query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
-    query.add_argument("--output", help="new folder for the result")
+    names = command("query", _query).add_subparsers(required=True, metavar="name")
+    for name, query in all_queries().items():
+        summary = inspect.getdoc(query)
+        named = names.add_parser(name, help=summary, description=summary, parents=[data])
+        named.add_argument("--output", help="new folder for the result")
+        named.set_defaults(query=query)
     return parser

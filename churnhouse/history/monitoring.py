@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from churnhouse.cleaning.customers import clean_customers
 from churnhouse.functions.dates import is_late, utc_date
 from churnhouse.functions.numeric import percent
-from churnhouse.history.snapshots import Snapshots
+from churnhouse.history.snapshots import Snapshots, snapshot_dates
 from churnhouse.operators.execution import materialize
 from churnhouse.operators.reshape import melt
 from churnhouse.schema import ATTRIBUTES, REVENUE
@@ -51,7 +51,7 @@ def attribute_drift(snapshots: Snapshots, attributes: Sequence[str] = ATTRIBUTES
     """The population stability index of each attribute in each snapshot, against the earliest one with customers."""
     cells = melt(snapshots.customers, ["snapshot_date"], attributes, "STRING", "attribute_name", "value")
     counts = materialize(cells.groupBy("attribute_name", "value", "snapshot_date").count())
-    baseline, *later_dates = sorted(counts.agg(F.collect_set("snapshot_date")).first()[0]) or [None]
+    baseline, *later_dates = snapshot_dates(counts) or [None]
 
     by_date = F.map_from_entries(F.collect_list(F.struct("snapshot_date", "count")))
     values = counts.groupBy("attribute_name", "value").agg(by_date.alias("by_date"))

@@ -6,8 +6,9 @@ row per snapshot, so per-customer windows are bounded by the calendar.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -36,26 +37,31 @@ def is_active() -> Column:
     return ~F.col("churned").eqNullSafe(True)
 
 
+def snapshot_dates(rows: DataFrame) -> list[date]:
+    """The distinct dates in order: at most one per calendar day, however many rows there are."""
+    return sorted(row.snapshot_date for row in rows.select("snapshot_date").distinct().collect())
+
+
 class Snapshots:
     """Silver rows with a ``snapshot_date``, such as those that a backfill stored.
 
     ``customers`` leaves out the rows without an id, which cannot be followed over time.
-    The dates are read from ``dated_rows`` if that is cheaper than reading them from ``silver``.
+    ``find_dates`` is called if the dates are needed and there is a cheaper way to them than reading ``silver``.
     """
 
-    def __init__(self, silver: DataFrame, dated_rows: DataFrame | None = None) -> None:
+    def __init__(self, silver: DataFrame, find_dates: Callable[[], list[date]] | None = None) -> None:
         self.customers = silver.where(F.col("customer_id").isNotNull())
-        self._dated_rows = silver if dated_rows is None else dated_rows
+        self._find_dates = find_dates or partial(snapshot_dates, silver)
 
     @classmethod
     def from_bronze(cls, history: DataFrame) -> Snapshots:
         """Clean every snapshot of a raw history on its own."""
-        return cls(clean_customers(history, within=["snapshot_date"]), history)
+        return cls(clean_customers(history, within=["snapshot_date"]), partial(snapshot_dates, history))
 
     @cached_property
     def dates(self) -> list[date]:
-        """All snapshot dates in order: at most one per calendar day, however many rows there are."""
-        return sorted(row.snapshot_date for row in self._dated_rows.select("snapshot_date").distinct().collect())
+        """All snapshot dates in order."""
+        return self._find_dates()
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -70,8 +76,12 @@ class Snapshots:
 
     def before(self, day: date) -> Snapshots:
         """The snapshots that are older than ``day``."""
-        older = F.col("snapshot_date") < day
-        return Snapshots(self.customers.where(older), self._dated_rows.where(older))
+        older = self.customers.where(F.col("snapshot_date") < day)
+        return Snapshots(older, lambda: [other for other in self.dates if other < day])
+
+    def transform(self, add_columns: Callable[[DataFrame], DataFrame]) -> Snapshots:
+        """The same snapshots with further columns."""
+        return Snapshots(add_columns(self.customers), lambda: self.dates)
 
     def linked(self) -> DataFrame:
         """The customers with their calendar row, and whether the neighbouring snapshots list them too."""

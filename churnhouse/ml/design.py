@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -10,8 +9,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnhouse.operators.execution import materialize
 from churnhouse.operators.reshape import melt
-from churnhouse.schema import ATTRIBUTES
+from churnhouse.schema import ATTRIBUTES, SILVER_CUSTOMERS
 
 INTERCEPT = "intercept"
 
@@ -36,9 +36,10 @@ class Design:
     @classmethod
     def learn(cls, customers: DataFrame, numeric: Sequence[str], min_percent: int = 1) -> Design:
         """Give an indicator to each value that ``min_percent`` of the rows have: at most 100 per attribute."""
-        cells = melt(customers, [], ATTRIBUTES, "STRING", "attribute", "value").where(F.col("value").isNotNull())
-        counts = cells.groupBy("attribute", "value").count()
-        common = counts.where(F.col("count") * 100 >= min_percent * customers.count()).collect()
+        cells = melt(customers, [], ATTRIBUTES, "STRING", "attribute", "value")
+        counts = materialize(cells.groupBy("attribute", "value").count())
+        everyone = counts.agg(F.zeroifnull(F.sum("count"))).first()[0] // len(ATTRIBUTES)
+        common = counts.dropna().where(F.col("count") * 100 >= min_percent * everyone).collect()
         return cls(tuple(numeric), tuple(sorted((level.attribute, level.value) for level in common)))
 
     @property
@@ -46,31 +47,41 @@ class Design:
         """The terms in the order of their coefficients."""
         return [INTERCEPT, *self.numeric, *(f"{attribute}={value}" for attribute, value in self.levels)]
 
-    @cached_property
-    def numbers(self) -> list[Column]:
-        """The values of the numeric terms."""
-        return [F.expr(NUMERIC_TERMS[name][1]) for name in self.numeric]
+    @property
+    def attributes(self) -> list[str]:
+        """The attributes that have an indicator."""
+        return list(dict.fromkeys(attribute for attribute, _ in self.levels))
 
     @cached_property
-    def level_positions(self) -> dict[str, Column]:
-        """Per attribute, the position among ``names`` of the row's indicator, or the position after the last term."""
-        lookups = defaultdict(list)
-        for position, (attribute, value) in enumerate(self.levels, start=1 + len(self.numeric)):
-            lookups[attribute].append(F.when(F.col(attribute).cast("string") == value, position))
-        no_term = F.lit(len(self.names))
-        return {attribute: F.coalesce(*matches, no_term).cast("short") for attribute, matches in lookups.items()}
+    def inputs(self) -> dict[str, Column]:
+        """A row in compact form, by column name: first the numeric terms, then one number per attribute.
+
+        That number is the position among ``names`` of the row's indicator, or the position after the last term.
+        """
+        numbers = {name: F.expr(NUMERIC_TERMS[name][1]) for name in self.numeric}
+        positions = {attribute: self._position(attribute) for attribute in self.attributes}
+        return {f"x_{name}": column for name, column in (numbers | positions).items()}
+
+    def _position(self, attribute: str) -> Column:
+        numbered = enumerate(self.levels, start=1 + len(self.numeric))
+        cases = " ".join(f"WHEN {_has_level(*level)} THEN {at}S" for at, level in numbered if level[0] == attribute)
+        return F.expr(f"CASE {cases} ELSE {len(self.names)}S END")
+
+    def encode(self, customers: DataFrame) -> DataFrame:
+        """Add the ``inputs`` to silver rows."""
+        return customers.withColumns(self.inputs)
 
     def formulas(self) -> list[str]:
-        """All terms but the intercept as SQL. Values come from the data, so they are spelled in hexadecimal."""
-        indicators = (f"int(string({name}) <=> string(X'{value.encode().hex()}'))" for name, value in self.levels)
+        """All terms but the intercept as SQL."""
+        indicators = (f"int({_has_level(*level)})" for level in self.levels)
         return [*(NUMERIC_TERMS[name][1] for name in self.numeric), *indicators]
 
     def contributions(self, coefficients: Column) -> dict[str, Column]:
         """What each silver column adds to the log odds, given an array of coefficients."""
-        parts = {name: F.coalesce(F.get(coefficients, at), F.lit(0.0)) for name, at in self.level_positions.items()}
-        for position, (name, number) in enumerate(zip(self.numeric, self.numbers), start=1):
+        parts = {name: F.zeroifnull(F.get(coefficients, self.inputs[f"x_{name}"])) for name in self.attributes}
+        for position, name in enumerate(self.numeric, start=1):
             trait = NUMERIC_TERMS[name][0]
-            parts[trait] = parts.get(trait, 0.0) + coefficients[position] * number
+            parts[trait] = parts.get(trait, 0.0) + coefficients[position] * self.inputs[f"x_{name}"]
         return parts
 
     def probability(self, coefficients: Column) -> Column:
@@ -78,6 +89,12 @@ class Design:
         return to_probability(sum(self.contributions(coefficients).values(), coefficients[0]))
 
 
+def _has_level(attribute: str, value: str) -> str:
+    """The test for a level as SQL. Text comes from the data, so it is spelled in hexadecimal."""
+    literal = f"string(X'{value.encode().hex()}')"
+    return f"{attribute} <=> CAST({literal} AS {SILVER_CUSTOMERS[attribute].dataType.simpleString()})"
+
+
 def to_probability(log_odds: Column) -> Column:
     """The logistic function."""
     return 1 / (1 + F.exp(-log_odds))

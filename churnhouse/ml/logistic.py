@@ -70,7 +70,8 @@ def fit_explainable_model(customers: DataFrame, penalty: float = 0.005) -> Logis
         return None
     design = Design.learn(labelled, LINEAR_TERMS)
     ridge = np.r_[0.0, np.full(len(design.names) - 1, 2 * penalty * everyone)]
-    return _fit(labelled, "churned", design, ridge, F.lit(0), folds=1)[0]
+    (coefficients,) = _fit(design.encode(labelled), "churned", design, ridge, F.lit(0), folds=1)
+    return LogisticModel(design, tuple(coefficients.tolist()))
 
 
 def scoring_design(customers: DataFrame) -> Design:
@@ -78,26 +79,28 @@ def scoring_design(customers: DataFrame) -> Design:
     return Design.learn(customers, CURVED_TERMS)
 
 
-def fit_scoring_model(examples: DataFrame, label: str, design: Design | None = None) -> LogisticModel:
-    """A model tuned for prediction, with hardly any shrinkage."""
-    return fit_scoring_folds(examples, label, design or scoring_design(examples), F.lit(0), folds=1)[0]
+def fit_scoring_model(customers: DataFrame) -> LogisticModel:
+    """A model of ``churned`` that is tuned for prediction, with hardly any shrinkage."""
+    design = scoring_design(customers)
+    return fit_scoring_models(design.encode(customers), "churned", design)[0]
 
 
-def fit_scoring_folds(
-    examples: DataFrame, label: str, design: Design, fold_no: Column, folds: int
-) -> list[LogisticModel]:
-    """For each fold from 1, a scoring model that saw no label of that fold. All share the same passes over the data."""
+def fit_scoring_models(encoded: DataFrame, label: str, design: Design, folds: int = 1) -> list[LogisticModel]:
+    """One scoring model on all encoded rows, or for each ``fold_no`` from 1 a model that saw no label of that fold.
+
+    Coefficients are cut to single precision, which hides the order in which the sums behind them were added.
+    """
     ridge = np.r_[_SCORING_INTERCEPT_RIDGE, np.full(len(design.names) - 1, _SCORING_RIDGE)]
-    return _fit(examples.where(F.col(label).isNotNull()), label, design, ridge, fold_no, folds)
+    fold_no = F.col("fold_no") if folds > 1 else F.lit(0)
+    fitted = _fit(encoded.where(F.col(label).isNotNull()), label, design, ridge, fold_no, folds)
+    return [LogisticModel(design, tuple(coefficients)) for coefficients in fitted.astype(np.float32).tolist()]
 
 
-def _fit(
-    labelled: DataFrame, label: str, design: Design, ridge: np.ndarray, fold_no: Column, folds: int
-) -> list[LogisticModel]:
+def _fit(encoded: DataFrame, label: str, design: Design, ridge: np.ndarray, fold_no: Column, folds: int) -> np.ndarray:
+    """One row of coefficients per held-out fold. All folds share the same passes over the data."""
     terms, numeric = len(ridge), len(design.numeric)
-    columns = [F.col(label).cast("int"), fold_no, *design.numbers, *design.level_positions.values()]
-    encoded = labelled.select(*(column.alias(f"x{position}") for position, column in enumerate(columns)))
-    blocks = materialize(newton.as_blocks(encoded))
+    examples = encoded.select(F.col(label).cast("int"), fold_no.alias("fold_no"), *design.inputs)
+    blocks = materialize(newton.as_blocks(examples))
 
     def expand(coefficients: np.ndarray) -> np.ndarray:
         def batch_expansions(batch: pa.RecordBatch) -> np.ndarray:
@@ -119,4 +122,4 @@ def _fit(
 
         return newton.sum_over_blocks(blocks, batch_expansions, folds * newton.expansion_size(terms))
 
-    return [LogisticModel(design, tuple(fitted)) for fitted in newton.minimize(expand, ridge, folds).tolist()]
+    return newton.minimize(expand, ridge, folds)

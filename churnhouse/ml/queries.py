@@ -32,7 +32,7 @@ def churn_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three traits that raise each high-risk customer's score most."""
     customers = staged_customers(spark, data_dir)
-    return scoring.explain_scores(customers, fit_scoring_model(customers, "churned"))
+    return scoring.explain_scores(customers, fit_scoring_model(customers))
 
 
 def churn_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:

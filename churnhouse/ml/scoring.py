@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnhouse.history.snapshots import Snapshots, is_active, later
 from churnhouse.ml.design import to_probability
-from churnhouse.ml.logistic import LogisticModel, as_array, fit_scoring_folds, fit_scoring_model, scoring_design
+from churnhouse.ml.logistic import LogisticModel, as_array, fit_scoring_models, scoring_design
 
 _PROBABILITY_BINS = 10_000
 _LEAST_PROBABILITY = 1e-15
@@ -18,7 +18,7 @@ def held_out_scores(customers: DataFrame, folds: int = 5) -> DataFrame:
     known = customers.where(F.col("customer_id").isNotNull())
     folded = known.withColumn("fold_no", (F.pmod(F.xxhash64("customer_id"), F.lit(folds)) + 1).cast("int"))
     design = scoring_design(known)
-    models = fit_scoring_folds(folded, "churned", design, F.col("fold_no"), folds)
+    models = fit_scoring_models(design.encode(folded), "churned", design, folds)
     own_model = F.element_at(F.array(*(as_array(model.coefficients) for model in models)), F.col("fold_no"))
     probability = design.probability(F.col("coefficients")).alias("churn_probability")
     scores = folded.withColumn("coefficients", own_model).select(
@@ -57,9 +57,10 @@ def fit_next_snapshot_model(snapshots: Snapshots) -> LogisticModel | None:
     if len(snapshots.dates) < 3:
         return None
     past = snapshots.before(snapshots.dates[-1])
-    steps = past.linked().withColumn("churned_next", later("churned"))
+    design = scoring_design(past.on(past.dates[-1]))
+    steps = past.transform(design.encode).linked().withColumn("churned_next", later("churned"))
     examples = steps.where(F.col("in_next") & ~F.col("churned") & F.col("churned_next").isNotNull())
-    return fit_scoring_model(examples, "churned_next", scoring_design(past.on(snapshots.dates[-2])))
+    return fit_scoring_models(examples, "churned_next", design)[0]
 
 
 def latest_forecast(snapshots: Snapshots, model: LogisticModel) -> DataFrame:

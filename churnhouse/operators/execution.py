@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +31,13 @@ def shared_folder(spark: SparkSession) -> str:
     A cluster names that storage in ``spark.checkpoint.dir``. Only a local session may fall back on a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not runs_in_one_process(spark):
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named and not (in_use and urlsplit(named).path in in_use):
+        context.setCheckpointDir(named)
+    elif not in_use:
+        if not runs_in_one_process(spark):
             raise ChurnhouseError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="churnhouse-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="churnhouse-"))
     return context.getCheckpointDir()
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from churnhouse import schema, tables
 from churnhouse.cleaning.customers import clean_customers, stamp_load_time
 from churnhouse.gold.models import all_models
+from churnhouse.history.snapshots import snapshot_dates
 from churnhouse.operators.execution import concurrently
 from churnhouse.sources.lakehouse import Lakehouse, Table
 
@@ -30,11 +31,8 @@ def backfill(lake: Lakehouse, history: DataFrame, first: date | None = None, las
     def store(table: Table) -> None:
         dated, rows = tables.by_snapshot(table), models[table.name]
         # A model with a minimum group size can lose all its rows of a date.
-        emptied = _dates(lake.read(dated).where(in_range)) - _dates(rows) if lake.exists(dated) else ()
+        stored = set(snapshot_dates(lake.read(dated).where(in_range))) if lake.exists(dated) else set()
+        emptied = stored and stored.difference(snapshot_dates(rows))
         lake.replace_partitions(dated, rows, emptied)
 
     concurrently(lake.spark, *(partial(store, table) for table in tables.GOLD_TABLES))
-
-
-def _dates(rows: DataFrame) -> set[date]:
-    return set(rows.agg(F.collect_set("snapshot_date")).first()[0])

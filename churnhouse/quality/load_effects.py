@@ -8,17 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnhouse import schema
-from churnhouse.cleaning.customers import (
-    clean_customers,
-    clean_every_row,
-    first_rows,
-    mark_negatives,
-    negative_counts,
-    with_derived_columns,
-)
+from churnhouse.cleaning import customers as cleaning
 from churnhouse.functions.cells import is_missing, missing_to_null
 from churnhouse.functions.numeric import percent, revenue_sum
 from churnhouse.operators.lookup import Lookup
+from churnhouse.operators.ranking import keep_first
 from churnhouse.operators.reshape import aggregate_to_rows, side_by_side, union_all
 from churnhouse.quality.constraints import ROW_RULES
 
@@ -29,12 +23,17 @@ def duplicate_count(key: str) -> Column:
 
 
 def cleaning_summary(raw: DataFrame) -> DataFrame:
-    """One row: the rows that cleaning removes, the negatives it corrects, and the nulls and duplicates it leaves."""
+    """One row: the rows that cleaning removes, the negatives it corrects, and the nulls and duplicates it leaves.
+
+    Each row is reduced to its few findings before the shuffle that keeps the first row of each id.
+    """
     nulls_in_row = " + ".join(f"int({name} IS NULL)" for name in (*schema.CUSTOMER_NAMES, "avg_monthly_revenue"))
-    kept = with_derived_columns(mark_negatives(first_rows(raw))).agg(
+    typed = cleaning.with_derived_columns(cleaning.mark_negatives(cleaning.type_details(cleaning.identify(raw))))
+    findings = typed.selectExpr("customer_id", "row_id", *cleaning.NEGATIVE_MARKS, f"{nulls_in_row} AS nulls")
+    kept = keep_first(findings, ["customer_id"], ["row_id"]).agg(
         F.count("*").alias("final_rows"),
-        *negative_counts(),
-        F.expr(f"coalesce(sum({nulls_in_row}), 0)").alias("null_cells"),
+        *cleaning.negative_counts(),
+        F.coalesce(F.sum("nulls"), F.lit(0)).alias("null_cells"),
         duplicate_count("customer_id").alias("remaining_duplicates"),
     )
     return side_by_side(raw.agg(F.count("*").alias("initial_rows")), kept).selectExpr(
@@ -99,7 +98,7 @@ def revenue_lineage(raw: DataFrame) -> DataFrame:
     def counted(rows: DataFrame, kind: str) -> DataFrame:
         return rows.groupBy(*keys).agg(F.count("*").alias(f"{kind}_rows"), F.sum("monthly_charges").alias(kind))
 
-    both = union_all([counted(clean_every_row(raw), "raw"), counted(clean_customers(raw), "kept")])
+    both = union_all([counted(cleaning.clean_every_row(raw), "raw"), counted(cleaning.clean_customers(raw), "kept")])
     kept_revenue = revenue_sum(F.col("kept"))
     return both.groupBy(*keys).agg(
         F.sum("raw_rows").alias("raw_rows"),

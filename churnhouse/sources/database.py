@@ -51,6 +51,8 @@ class Database:
         """A new in-memory Derby database. Only this process sees it, so it serves local sessions only."""
         if not runs_in_one_process(spark):
             raise ChurnhouseError(f"Set {URL_SETTING} or DB_HOST: executors cannot share an embedded database")
+        # Derby would otherwise leave a log file in the working directory.
+        spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(spark, f"jdbc:derby:memory:churnhouse_{uuid.uuid4().hex};create=true")
 
     def replace_table(self, name: str, rows: DataFrame) -> None:

@@ -153,7 +153,7 @@ def test_the_forecast_needs_three_snapshots(spark, lake, months, rows):
 
 
 def test_explanations_name_the_traits_that_exceed_the_average_most(spark, sample_dir):
-    model = fit_scoring_model(staged_customers(spark, sample_dir), "churned")
+    model = fit_scoring_model(staged_customers(spark, sample_dir))
     customers = staged_frame(sample_dir).set_index("customer_id")
     x = indicators(customers).assign(
         intercept=1.0,

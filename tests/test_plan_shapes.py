@@ -68,7 +68,7 @@ def test_choosing_a_snapshot_reaches_the_scan_through_the_cleaning(spark, messy_
 
 
 @pytest.mark.parametrize(
-    "name", ["clean_customers", "cleaning_summary", "csv_scan", "type_conformance", "bronze_profile"]
+    "name", ["clean_customers", "cleaning_summary", "csv_scan", "type_conformance", "churn_risk_scores"]
 )
 def test_wide_projections_stay_small_enough_to_be_compiled(spark, messy_dir, capsys, name):
     with settings(spark, {"spark.sql.adaptive.enabled": False}):

@@ -115,5 +115,9 @@ def test_command_line_runs_single_jobs(spark, lake, run, messy_dir, tmp_path):
     assert run("stream", "alerts", "--data", messy_dir) == 0
     assert run("backfill", "--data", messy_dir, "--first", "2024-10-01") == 0
     assert set(tuples(lake.read(tables.CUSTOMER_SNAPSHOTS), "snapshot_date")) == {(month(10),)}
+    assert run("ingest", "--data", messy_dir, "--strict") == 1
+    assert lake.exists(tables.BRONZE_REPORT)
+    assert run("build", "cube", "churn-model", "versions") == 0
+    assert all(map(lake.exists, [tables.CHURN_CUBE, tables.CHURN_MODEL, tables.CUSTOMER_VERSIONS]))
     assert cli.main(["query", "count_rows", "--data", messy_dir, "--output", str(tmp_path / "out")], spark) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1
