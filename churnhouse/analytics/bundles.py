@@ -43,7 +43,7 @@ def frequent_bundles(customers: DataFrame, min_percent: int = 1, min_rows: int =
 
 
 def bundle_score_backtest(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Score the customers retained in one load by their bundle's churn rate, and judge each cut-off by the next load.
+    """Score the customers retained in one load by their bundle's churn rate, and test each cut-off by the next load.
 
     A score is a percentage to two places, so the running sums cover at most 10,001 rows.
     """

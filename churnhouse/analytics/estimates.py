@@ -19,7 +19,9 @@ PERCENTILES = (1, 25, 50, 75, 90, 99)
 _HLL_LOG_REGISTERS = 15
 # The rank error of a percentile is at most 1 in this many rows.
 _QUANTILE_ACCURACY = 4_000
-# Per-partition results are merged in this many tasks first, so that no single task has to read them all.
+# Percentile summaries can only be merged in one step, so at most this many tasks build one.
+_QUANTILE_TASKS = 4_096
+# Other per-partition results are merged in this many tasks first, so that no single task has to read them all.
 _MERGE_TASKS = 256
 
 
@@ -55,7 +57,7 @@ def charge_quantiles(customers: DataFrame, percentiles: Sequence[int] = PERCENTI
     """Estimated percentiles of tenure and both charges per contract type. Each estimate is a value that occurs."""
     fractions = [percentile / 100 for percentile in percentiles]
     amounts = f"array<{BILLED.simpleString()}>"
-    sketched = customers.groupBy("contract_type").agg(
+    sketched = customers.coalesce(_QUANTILE_TASKS).groupBy("contract_type").agg(
         F.count("*").alias("row_count"),
         *(F.percentile_approx(name, fractions, _QUANTILE_ACCURACY).cast(amounts).alias(name) for name in MEASURES),
     )

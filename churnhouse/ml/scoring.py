@@ -1,4 +1,4 @@
-"""Churn scores per customer: held out, forecast for the next snapshot, judged and explained."""
+"""Churn scores per customer: held out, forecast for the next snapshot, evaluated and explained."""
 
 from __future__ import annotations
 
@@ -52,7 +52,7 @@ def score_quality(scores: DataFrame, label: str) -> DataFrame:
 def fit_next_snapshot_model(snapshots: Snapshots) -> LogisticModel | None:
     """Learn from consecutive snapshots which retained customers have churned by the next one.
 
-    The newest snapshot is left out, so that it can judge the forecast. That takes three snapshots at least.
+    The newest snapshot is left out, so that it can test the forecast. That takes three snapshots at least.
     """
     if len(snapshots.dates) < 3:
         return None
@@ -69,8 +69,8 @@ def latest_forecast(snapshots: Snapshots, model: LogisticModel) -> DataFrame:
     retained = snapshots.on(scoring_date).where(~F.col("churned"))
     scores = retained.select("customer_id", "snapshot_date", model.probability().alias("churn_probability"))
     outcomes = snapshots.on(newest_date).select("customer_id", F.col("churned").alias("churned_next"))
-    judged = scores.join(outcomes, "customer_id", "left")
-    return judged.select("customer_id", "snapshot_date", "churned_next", "churn_probability")
+    compared = scores.join(outcomes, "customer_id", "left")
+    return compared.select("customer_id", "snapshot_date", "churned_next", "churn_probability")
 
 
 def explain_scores(customers: DataFrame, model: LogisticModel, threshold: float = 0.5, traits: int = 3) -> DataFrame:

@@ -14,7 +14,7 @@ from churnhouse.cleaning import customers as cleaning
 from churnhouse.functions.cells import is_missing
 from churnhouse.operators.execution import cached, concurrently
 from churnhouse.operators.reshape import local_frame, side_by_side
-from churnhouse.quality.constraints import enforce_constraints, judge_rows
+from churnhouse.quality.constraints import enforce_constraints, screen_rows
 from churnhouse.quality.load_effects import silver_report
 from churnhouse.sources.inputs import require_columns
 from churnhouse.sources.lakehouse import Lakehouse, Table
@@ -92,9 +92,9 @@ def find_customers(silver: DataFrame, segment: str, churned: bool) -> DataFrame:
 
 def load_silver_strictly(lake: Lakehouse, raw: DataFrame, layout: Table = tables.CUSTOMERS) -> None:
     """Replace the silver table with the rows that fit its declaration, and the quarantine with all others."""
-    with cached(judge_rows(raw)) as judged:
-        accepted = cleaning.conform(cleaning.stamp_load_time(judged.where(F.col("reason").isNull())))
-        rejected = judged.where(F.col("reason").isNotNull())
+    with cached(screen_rows(raw)) as screened:
+        accepted = cleaning.conform(cleaning.stamp_load_time(screened.where(F.col("reason").isNull())))
+        rejected = screened.where(F.col("reason").isNotNull())
         quarantine = rejected.select("row_id", "source_file", "customer_id", "reason", "raw_cells.*")
         lake.publish(lake.stage(layout, accepted), lake.stage(tables.QUARANTINE, quarantine))
 

@@ -53,8 +53,8 @@ def snapshot_key_violations(history: DataFrame, strict: bool = False) -> DataFra
         F.min("row_id").alias("kept_row_id"),
     )
     violation = F.when(F.col("customer_id").isNull(), "null_key").when(F.col("row_count") > 1, "repeated_key")
-    judged = keys.select("snapshot_date", "customer_id", violation.alias("violation"), *keys.columns[len(key) :])
-    violations = judged.where(F.col("violation").isNotNull())
+    screened = keys.select("snapshot_date", "customer_id", violation.alias("violation"), *keys.columns[len(key) :])
+    violations = screened.where(F.col("violation").isNotNull())
     if strict and (first := violations.first()):
         raise DataQualityError(f"{first.violation} in the snapshot of {first.snapshot_date}: {first.customer_id}")
     return violations
@@ -110,7 +110,7 @@ def service_contradictions(raw: DataFrame) -> DataFrame:
     return broken.select("row_id", "rule_name", customer_id, "offending_columns")
 
 
-def judge_rows(raw: DataFrame) -> DataFrame:
+def screen_rows(raw: DataFrame) -> DataFrame:
     """Every raw row cleaned, with the first ``reason`` why the declared table could not hold it, if there is one.
 
     A rejected row also keeps its ``raw_cells``. First rows are marked by a join on ``row_id``, which has no hot key.
@@ -124,5 +124,5 @@ def judge_rows(raw: DataFrame) -> DataFrame:
         .when(F.expr(too_long), "too_long")
         .when(F.col("total_charges") < 0, "negative_total")
     )
-    judged = clean_every_row(marked).withColumn("reason", reason).drop("is_first")
-    return judged.withColumn("raw_cells", F.when(F.col("reason").isNotNull(), F.col("raw_cells")))
+    screened = clean_every_row(marked).withColumn("reason", reason).drop("is_first")
+    return screened.withColumn("raw_cells", F.when(F.col("reason").isNotNull(), F.col("raw_cells")))

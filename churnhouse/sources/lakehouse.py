@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import re
+import secrets
 import threading
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
@@ -32,6 +33,11 @@ LAYERS = ("bronze", "silver", "gold", "audit")
 
 _MARKER = "_published.json"
 _VERSION_FOLDER = re.compile(r"v(\d+)")
+_VERSION_PROPERTY = "churnhouse.version"
+_FORMAT_OPTIONS = {
+    "parquet": {},
+    "json": {"ignoreNullFields": False, "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
+}
 _DICTIONARY_SCHEMA = "layer string, object_name string, column_name string, object_kind string, description string"
 
 
@@ -136,8 +142,6 @@ class Lakehouse:
 
     def publish(self, *versions: Version) -> None:
         """Make staged versions the current ones."""
-        for version in versions:
-            self._refuse_foreign(version.table)
         for version in versions:
             marker = {"table": asdict(version.table), "schema": version.schema.jsonValue(), "view": version.view_query}
             self._files.create_text(f"{version.path}/{_MARKER}", json.dumps(marker))
@@ -198,12 +202,13 @@ class Lakehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {home}")
 
     def attach(self) -> Lakehouse:
-        """Register all that is stored under the root, for a catalog that does not remember earlier sessions."""
+        """Register what is stored under the root and the catalog does not know, as in a new session."""
         folders = [(layer, name) for layer in LAYERS for name in self._files.folders_in(f"{self.root}/{layer}")]
         versions = [version for folder in folders if (version := self._current(*folder))]
-        for version in sorted(versions, key=lambda version: version.view_query is not None):
-            self._refuse_foreign(version.table)
-            self._register(version)
+        tables_then_views = sorted(versions, key=lambda version: version.view_query is not None)
+        for version in tables_then_views:
+            if self._registered_path(version.table) != version.path:
+                self._register(version)
         return self
 
     def dictionary(self) -> DataFrame:
@@ -243,30 +248,37 @@ class Lakehouse:
             raise MissingInputError(f"{self.name(table)} has not been built under {self.root}")
         return version
 
-    def _refuse_foreign(self, table: Table) -> None:
-        """Dropping a managed table deletes its files. Ours are all external, so a managed one is someone else's."""
+    def _registered_path(self, table: Table) -> str | None:
+        """The version folder that the catalog's entry stands for; None without an entry.
+
+        Fails on an entry that no lakehouse made, because dropping that might delete someone else's files.
+        """
         name = self.name(table)
-        if self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType == "MANAGED":
-            raise ChurnhouseError(f"{name} is a managed table that this lakehouse did not create; use another prefix")
+        if not self.spark.catalog.tableExists(name):
+            return None
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        if _VERSION_PROPERTY not in properties:
+            raise ChurnhouseError(f"{name} already exists and is not part of a lakehouse; use another prefix")
+        return properties[_VERSION_PROPERTY]
 
     def _refresh(self, version: Version) -> None:
         """Tell the catalog that the published version has new files."""
-        name = self.name(version.table)
-        if not self.spark.catalog.tableExists(name):
+        if self._registered_path(version.table) != version.path:
             self._register(version)
         elif version.table.partition_by:
-            self.spark.catalog.recoverPartitions(name)
+            self.spark.catalog.recoverPartitions(self.name(version.table))
         else:
-            self.spark.catalog.refreshTable(name)
+            self.spark.catalog.refreshTable(self.name(version.table))
 
     def _register(self, version: Version) -> None:
         """Point the catalog at the version. A table's entry is prepared under another name and then swapped in."""
-        table, name = version.table, self.name(version.table)
+        name = self.name(version.table)
         with self._catalog_lock:
-            self.create_namespaces([table.layer])
+            self.create_namespaces([version.table.layer])
+            previous_path = self._registered_path(version.table)
             if version.view_query:
-                self.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {_quoted(table.description)} AS {version.view_query}")
-            elif self.spark.catalog.tableExists(name):
+                self.sql(f"CREATE OR REPLACE VIEW {name} {_annotations(version)} AS {version.view_query}")
+            elif previous_path:
                 draft = f"{name}_{uuid.uuid4().hex[:8]}"
                 self._create_entry(draft, version)
                 self.spark.sql(f"DROP TABLE {name}")
@@ -280,7 +292,7 @@ class Lakehouse:
         partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE {name} ({columns}) USING {table.format} {partitioning} "
-            f"COMMENT {_quoted(table.description)} LOCATION {_quoted(version.path)}"
+            f"LOCATION {_quoted(version.path)} {_annotations(version)}"
         )
         if table.partition_by:
             self.spark.catalog.recoverPartitions(name)
@@ -289,10 +301,14 @@ class Lakehouse:
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
     if table.sort_by:
         rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-    writer = rows.write.format(table.format).partitionBy(*table.partition_by)
-    if table.format == "json":
-        return writer.options(ignoreNullFields=False, timeZone="UTC", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-    return writer
+    # Hadoop commits all finished task output of an attempt number, which would include that of a killed earlier job.
+    options = {"mapreduce.job.application.attempt.id": secrets.randbits(31), **_FORMAT_OPTIONS[table.format]}
+    return rows.write.format(table.format).partitionBy(*table.partition_by).options(**options)
+
+
+def _annotations(version: Version) -> str:
+    description, path = _quoted(version.table.description), _quoted(version.path)
+    return f"COMMENT {description} TBLPROPERTIES ('{_VERSION_PROPERTY}' = {path})"
 
 
 def _column_definition(table: Table, column: StructField) -> str:

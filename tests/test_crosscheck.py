@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from churnhouse.crosscheck import has_duckdb_sql
@@ -9,7 +12,11 @@ from churnhouse.errors import MissingInputError
 from churnhouse.operators.lookup import BROADCAST_SETTING
 from tests.comparing import QUERIES, assert_matches_duckdb, settings
 
-STATED = sorted(filter(has_duckdb_sql, QUERIES))
+CASES = [
+    case
+    for case in product(filter(has_duckdb_sql, QUERIES), ["sample_dir", "messy_dir", "empty_dir"])
+    if case != ("bronze_ingest", "empty_dir")
+]
 WITH_LOOKUPS = [
     "billing_outliers",
     "bronze_ingest",
@@ -24,19 +31,21 @@ WITH_LOOKUPS = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, sample_dir, name):
-    assert_matches_duckdb(QUERIES[name](spark, sample_dir), name, sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(request: pytest.FixtureRequest, spark) -> dict[tuple[str, str], Future]:
+    """The outcomes of all selected cases. They run side by side, since one small query leaves most cores idle."""
 
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_duckdb(QUERIES[name](spark, data_dir), name, data_dir)
 
-@pytest.mark.parametrize("name", STATED)
-def test_messy_tables(spark, messy_dir, name):
-    assert_matches_duckdb(QUERIES[name](spark, messy_dir), name, messy_dir)
+    selected = [item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {(name, data): pool.submit(compare, name, request.getfixturevalue(data)) for name, data in selected}
 
 
-@pytest.mark.parametrize("name", [name for name in STATED if name != "bronze_ingest"])
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_duckdb(QUERIES[name](spark, empty_dir), name, empty_dir)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_duckdb(comparisons, case):
+    comparisons[case].result()
 
 
 def test_ingest_fails_on_empty_tables(spark, empty_dir):

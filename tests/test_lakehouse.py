@@ -53,6 +53,13 @@ def test_only_new_keys_are_appended(spark, lake):
     assert tuples(spark.table(lake.name(DATED)), "day", "id") == [("mon", 1), ("mon", 2), ("tue", 3)]
 
 
+def test_task_output_that_a_killed_job_left_behind_is_never_committed(spark, lake):
+    lake.append_new(PLAIN, spark.range(1), ["id"])
+    spark.range(1, 3).write.parquet(f"{lake.location(PLAIN)}/_temporary/0/task_of_a_killed_job")
+    lake.append_new(PLAIN, spark.range(3), ["id"])
+    assert tuples(lake.read(PLAIN)) == [(0,), (1,), (2,)]
+
+
 def test_replacing_partitions_touches_no_other(spark, lake):
     lake.replace_partitions(DATED, by_day(spark, ("mon", 1), ("tue", 2), ("wed", 3)))
     untouched = {path for path in data_files(lake, DATED) if "day=mon" in str(path)}
@@ -74,6 +81,15 @@ def test_another_catalog_finds_tables_views_and_descriptions(spark, lake):
     ]
 
 
+def test_attaching_changes_only_entries_that_are_out_of_date(spark, lake):
+    other = Lakehouse(spark, lake.root, prefix=f"{lake.prefix}other_")
+    lake.replace(PLAIN, spark.range(1))
+    spark.sql(f"COMMENT ON TABLE {lake.name(PLAIN)} IS 'Untouched.'")
+    assert spark.catalog.getTable(lake.attach().name(PLAIN)).description == "Untouched."
+    other.replace(PLAIN, spark.range(2))
+    assert spark.table(lake.attach().name(PLAIN)).count() == 2
+
+
 def test_a_report_is_one_json_document_with_its_nulls(spark, lake):
     report = Table("gold", "report", "A report.", format="json")
     lake.replace(report, spark.sql("SELECT array(named_struct('a', 1.50, 'b', string(NULL))) AS entries"))
@@ -81,10 +97,10 @@ def test_a_report_is_one_json_document_with_its_nulls(spark, lake):
     assert json.loads(path.read_text()) == {"entries": [{"a": 1.5, "b": None}]}
 
 
-def test_a_managed_table_of_the_same_name_is_left_alone(spark, lake):
+def test_someone_elses_table_of_the_same_name_is_left_alone(spark, lake):
     lake.create_namespaces()
     spark.range(3).write.saveAsTable(lake.name(PLAIN))
-    with pytest.raises(ChurnhouseError, match="managed table"):
+    with pytest.raises(ChurnhouseError, match="another prefix"):
         lake.replace(PLAIN, spark.range(1))
     assert spark.table(lake.name(PLAIN)).count() == 3
 
