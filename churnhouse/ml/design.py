@@ -86,15 +86,11 @@ class Design:
 
     def probability(self, coefficients: Column) -> Column:
         """The probability of churn, given an array of coefficients."""
-        return to_probability(sum(self.contributions(coefficients).values(), coefficients[0]))
+        log_odds = sum(self.contributions(coefficients).values(), coefficients[0])
+        return 1 / (1 + F.exp(-log_odds))
 
 
 def _has_level(attribute: str, value: str) -> str:
     """The test for a level as SQL. Text comes from the data, so it is spelled in hexadecimal."""
     literal = f"string(X'{value.encode().hex()}')"
     return f"{attribute} <=> CAST({literal} AS {SILVER_CUSTOMERS[attribute].dataType.simpleString()})"
-
-
-def to_probability(log_odds: Column) -> Column:
-    """The logistic function."""
-    return 1 / (1 + F.exp(-log_odds))

@@ -105,6 +105,7 @@ def _fit(encoded: DataFrame, label: str, design: Design, ridge: np.ndarray, fold
     def expand(coefficients: np.ndarray) -> np.ndarray:
         def batch_expansions(batch: pa.RecordBatch) -> np.ndarray:
             labels, row_folds, *inputs = (column.to_numpy() for column in batch.columns)
+            # The spare last column takes the values that have no term.
             x = np.zeros((batch.num_rows, terms + 1))
             x[:, : 1 + numeric] = np.column_stack([np.ones(batch.num_rows), *inputs[:numeric]])
             for positions in inputs[numeric:]:
@@ -115,8 +116,9 @@ def _fit(encoded: DataFrame, label: str, design: Design, ridge: np.ndarray, fold
                 used = row_folds != held_out
                 log_normaliser = np.logaddexp(0, log_odds)
                 loss = used @ (log_normaliser - labels * log_odds)
-                gradient = (used * (np.exp(log_odds - log_normaliser) - labels)) @ x
-                weighted = x * (used * np.exp(log_odds / 2 - log_normaliser))[:, None]
+                probability, deviation = np.exp(log_odds - log_normaliser), np.exp(log_odds / 2 - log_normaliser)
+                gradient = (used * (probability - labels)) @ x
+                weighted = x * (used * deviation)[:, None]
                 expansions += [[loss], gradient, (weighted.T @ weighted).ravel()]
             return np.concatenate(expansions)
 

@@ -10,6 +10,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from churnhouse.errors import ChurnhouseError
 PARTIAL_SUMS = "sums array<double>"
 
 _MAX_PASSES = 200
+# One task adds up the results of all others, so their number is limited.
+_SUMMING_TASKS = 4_096
 # Shares of the loss, so that they mean the same for any number of rows: a gain too small to be worth another pass,
 # and a rise that may come from the order of summation alone.
 _NEGLIGIBLE_GAIN = 1e-12
@@ -25,12 +29,11 @@ _SUMMATION_NOISE = 1e-11
 
 
 def add_up(partial_sums: DataFrame, size: int) -> np.ndarray:
-    """The element-wise sum of the arrays in column ``sums``, added up by position across the cluster."""
-    elements = partial_sums.select(F.posexplode("sums").alias("position", "part"))
-    found = elements.groupBy("position").agg(F.sum("part").alias("total")).toArrow()
-    totals = np.zeros(size)
-    totals[found["position"].to_numpy()] = found["total"].to_numpy()
-    return totals
+    """The element-wise sum of the arrays in column ``sums``; zeros if there is none."""
+    vectors = partial_sums.coalesce(_SUMMING_TASKS).select(array_to_vector(F.col("sums")).alias("sums"))
+    # The constant key makes no rows give no group, where a global aggregate would fail on having no vector.
+    totals = vectors.groupBy(F.lit(True)).agg(Summarizer.sum(F.col("sums")).alias("total")).collect()
+    return totals[0].total.toArray() if totals else np.zeros(size)
 
 
 def as_blocks(rows: DataFrame) -> DataFrame:

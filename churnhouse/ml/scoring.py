@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnhouse.history.snapshots import Snapshots, is_active, later
-from churnhouse.ml.design import to_probability
 from churnhouse.ml.logistic import LogisticModel, as_array, fit_scoring_models, scoring_design
 
 _PROBABILITY_BINS = 10_000
@@ -80,19 +79,20 @@ def explain_scores(customers: DataFrame, model: LogisticModel, threshold: float
     Its logarithm is the trait's Shapley value in a linear model (Lundberg and Lee, 2017).
     """
     contributions = model.contributions()
-    explained = customers.withColumn("adds", F.array(*contributions.values()))
-    usual = explained.selectExpr(*(f"coalesce(avg(adds[{n}]), 0)" for n in range(len(contributions)))).first()
-    log_odds = F.aggregate("adds", F.lit(model.coefficients[0]), lambda total, adds: total + adds)
-    present = explained.where(F.col("customer_id").isNotNull() & is_active())
-    scored = present.withColumn("churn_probability", to_probability(log_odds))
-
+    usual = customers.agg(*(F.zeroifnull(F.avg(adds)) for adds in contributions.values())).first()
     reasons = F.arrays_zip(
-        F.zip_with("adds", as_array(usual), lambda adds, mean: adds - mean).alias("excess"),
+        F.zip_with(F.array(*contributions.values()), as_array(usual), lambda adds, mean: adds - mean).alias("excess"),
         F.lit(list(contributions)).alias("trait"),
         F.array(*(F.col(trait).cast("string") for trait in contributions)).alias("trait_value"),
     )
-    strongest = F.when(F.col("churn_probability") >= threshold, F.slice(F.sort_array(reasons, asc=False), 1, traits))
-    ranked = scored.select("customer_id", "churn_probability", F.posexplode(strongest).alias("position", "reason"))
+    present = customers.where(F.col("customer_id").isNotNull() & is_active())
+    scored = present.select(
+        "customer_id",
+        model.probability().alias("churn_probability"),
+        F.slice(F.sort_array(reasons, asc=False), 1, traits).alias("strongest"),
+    )
+    at_risk = scored.where(F.col("churn_probability") >= threshold)
+    ranked = at_risk.select("*", F.posexplode_outer("strongest").alias("position", "reason"))
     return ranked.where(F.col("reason.excess") > 0).select(
         "customer_id",
         "churn_probability",

@@ -30,8 +30,8 @@ def refresh_from_downloads(
     """Land every CSV file, load silver from the newest download that has anything loadable, and rebuild gold."""
 
     def bronze_stage() -> tuple[int, int]:
-        line_count = ingest_downloads(lake, downloads, lines)
-        return line_count, line_count
+        new_lines = ingest_downloads(lake, downloads, lines)
+        return new_lines, new_lines
 
     stages = {"bronze": bronze_stage, "silver": lambda: _load_newest_download(lake), "gold": lambda: _gold_stage(lake)}
     return run_stages(lake, run_id or new_run_id(), stages, gate)

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from churnhouse.history.snapshots import Snapshots
+from churnhouse.operators.ranking import keep_first
 from churnhouse.sources.inputs import bronze_history
 from tests.comparing import QUERIES, executed_plan, settings
 from tests.rows import month
@@ -32,6 +33,17 @@ def test_cleaning_shuffles_once_and_thins_hot_ids_before_that(plan_of):
     assert "Python" not in after_shuffle + before_shuffle
 
 
+def test_a_hot_id_sends_one_row_per_input_partition(spark):
+    rows = spark.range(30_000, numPartitions=4).selectExpr("id", "if(pmod(id, 3) = 0, NULL, id) AS customer")
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        kept = keep_first(rows, ["customer"], ["id"])
+        kept.collect()
+    step = kept._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert step.metrics().apply("shuffleRecordsWritten").value() == 20_000 + 4
+
+
 @pytest.mark.parametrize("name", ["winback_spells", "history_consistency"])
 def test_following_customers_takes_one_shuffle_after_the_cleaning(plan_of, name):
     assert plan_of(name).count("Exchange hashpartitioning") == 2

@@ -26,8 +26,9 @@ from tests.faults import Interrupted, stop_once
 from tests.rows import HEADER, download_row, file_rows, frame, history_row, month, raw_row, record, staged_row
 
 
-def ingest(lake, downloads, lines) -> None:
-    bronze.ingest_downloads(lake, frame(lake.spark, "downloads", downloads), frame(lake.spark, "landing_lines", lines))
+def ingest(lake, downloads, lines) -> int:
+    spark = lake.spark
+    return bronze.ingest_downloads(lake, frame(spark, "downloads", downloads), frame(spark, "landing_lines", lines))
 
 
 def export(spark, *rows) -> silver.Export:
@@ -64,6 +65,17 @@ class TestBronze:
         assert tuples(lake.read(tables.BRONZE_REPORT), "download_id", "row_count") == [(1, 1), (2, 0)]
         assert tuples(lake.read(tables.MANIFEST), "download_id", "line_count") == [(1, 2), (2, 1)]
 
+    def test_only_new_and_grown_downloads_are_worked_on(self, lake):
+        downloads = [download_row(number, day=number) for number in (1, 2, 3)]
+        earlier = [*file_rows(1, "a.csv", HEADER), *file_rows(2, "a.csv", HEADER, record("A"), record("B"))]
+        assert ingest(lake, downloads, earlier) == 4
+        settled = {path for path in data_files(lake, tables.BRONZE_REPORT) if "download_id=2" in str(path)}
+        later = [*earlier[1:], *file_rows(1, "b.csv", HEADER), *file_rows(3, "a.csv", HEADER)]
+        assert ingest(lake, downloads, later) == 2
+        assert settled and settled < data_files(lake, tables.BRONZE_REPORT)
+        assert tuples(lake.read(tables.MANIFEST), "download_id", "line_count") == [(1, 1), (1, 1), (2, 3), (3, 1)]
+        assert lake.read(tables.LANDED_LINES).count() == 6
+
     def test_a_retry_adds_only_what_a_stop_left_out(self, lake, monkeypatch):
         lines = file_rows(1, "a.csv", HEADER, record("A"), record("A"))
         stop_once(monkeypatch, tables.MANIFEST)
