@@ -76,6 +76,11 @@ def type_details(identified: DataFrame) -> DataFrame:
     return type_columns(identified, schema.DETAIL_NAMES)
 
 
+def type_rows(raw: DataFrame) -> DataFrame:
+    """Rename and parse every column of every raw row."""
+    return type_details(identify(raw))
+
+
 def with_segment(customers: DataFrame, outside: str = schema.NO_SEGMENT) -> DataFrame:
     """Add ``customer_segment``, the lifecycle stage that the tenure falls into."""
     return customers.withColumn("customer_segment", bucketize(F.col("tenure"), 0, schema.SEGMENT_ENDS, outside))
@@ -131,7 +136,7 @@ def finish_rows(typed: DataFrame) -> DataFrame:
 
 def clean_every_row(raw: DataFrame) -> DataFrame:
     """Clean each raw row on its own, repeated ids included."""
-    return finish_rows(type_details(identify(raw)))
+    return finish_rows(type_rows(raw))
 
 
 def clean_customers(raw: DataFrame, order: Sequence[str] = ("row_id",), within: Sequence[str] = ()) -> DataFrame:

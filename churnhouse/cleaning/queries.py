@@ -16,7 +16,7 @@ from churnhouse.sources import inputs
 
 def _before_and_after(raw: DataFrame, *names: str) -> DataFrame:
     originals = {f"raw_{name}": F.col(schema.RAW_NAME_OF[name]) for name in names}
-    return cleaning.type_details(cleaning.identify(raw.withColumns(originals))).select("row_id", *originals, *names)
+    return cleaning.type_rows(raw.withColumns(originals)).select("row_id", *originals, *names)
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ def title_case(text: Column) -> Column:
     all 21 columns, which would otherwise become one method too large for the JVM to compile, and take twice as long.
     """
     runs = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
-    titled = F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
-    return F.when(text.rlike(r"^[A-Z][a-z]*+\z"), text).otherwise(titled)
+    titled = F.transform(runs, lambda run: F.when(run.rlike(r"^\p{L}"), F.initcap(run)).otherwise(run))
+    return F.when(text.rlike(r"^[A-Z][a-z]*+\z"), text).otherwise(F.array_join(titled, ""))
 
 
 def fold_spelling(text: Column) -> Column:

@@ -88,18 +88,23 @@ def learn_segments(customers: DataFrame, clusters: int = 5, moving_share: float
         lambda: materialize(points.groupBy(*COORDINATES).agg(F.count("*").alias("weight"))),
     )
     space = Space({name: deviation for name, (_, deviation) in scales.items()})
-    centres, previous = start[: weighted.count()], None
+    return _refine(weighted, space, start[: weighted.count()], moving_share)
+
+
+def _refine(weighted: DataFrame, space: Space, centres: Sequence[Point], moving_share: float) -> Segmentation:
+    """Lloyd's iteration. One pass gives the next means and shows how many customers the last ones would move."""
+    latest = None
     while centres:
         nearest = space.nearest(centres)
-        moved = nearest != space.nearest(previous.centres) if previous else F.lit(True)
+        moved = nearest != space.nearest(latest.centres) if latest else F.lit(True)
         found = _cluster_sums(weighted, nearest, moved)
-        if previous and sum(cluster.moved for cluster in found) <= moving_share * sum(previous.sizes):
-            return previous
-        if len(found) < len(centres):
-            centres, previous = _reseeded(weighted, space, centres, {cluster.position for cluster in found}), None
-            continue
-        previous = Segmentation(space, centres, list(map(_mean, found)), [cluster.size for cluster in found])
-        centres = previous.means
+        if latest and sum(cluster.moved for cluster in found) <= moving_share * sum(latest.sizes):
+            return latest
+        if len(found) == len(centres):
+            latest = Segmentation(space, centres, list(map(_mean, found)), [cluster.size for cluster in found])
+            centres = latest.means
+        else:
+            latest, centres = None, _reseeded(weighted, space, centres, {cluster.position for cluster in found})
     return Segmentation(space, [], [], [])
 
 

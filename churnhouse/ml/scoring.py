@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnhouse.history.snapshots import Snapshots, is_active, later
 from churnhouse.ml.logistic import LogisticModel, as_array, fit_scoring_models, scoring_design
 
-_PROBABILITY_BINS = 10_000
+_PROBABILITY_BINS = 1_000
 _LEAST_PROBABILITY = 1e-15
 
 
@@ -27,7 +27,7 @@ def held_out_scores(customers: DataFrame, folds: int = 5) -> DataFrame:
 
 
 def score_quality(scores: DataFrame, label: str) -> DataFrame:
-    """One row on how well ``churn_probability`` fits the known labels. The ROC area is taken over 10,000 bins."""
+    """One row on how well ``churn_probability`` fits the known labels. The ROC area is taken over 1,000 bins."""
     probability, outcome = F.col("churn_probability"), F.col(label)
     likelihood = F.when(outcome, probability).otherwise(1 - probability)
     bins = scores.where(outcome.isNotNull()).groupBy(F.floor(probability * _PROBABILITY_BINS).alias("bin"))

@@ -12,6 +12,7 @@ from churnhouse.operators.execution import materialize
 BROADCAST_SETTING = "spark.churnhouse.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# The most frequent keys are split into pieces of about this many rows. Any other key holds less than 1 row in 2,000.
 _HOT_KEYS = 2_000
 _ROWS_PER_SALT = 100_000
 _MAX_SALTS = 20_000

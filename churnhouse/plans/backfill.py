@@ -29,10 +29,10 @@ def backfill(lake: Lakehouse, history: DataFrame, first: date | None = None, las
     models = all_models(lake.read(tables.CUSTOMER_SNAPSHOTS).where(in_range), per=["snapshot_date"])
 
     def store(table: Table) -> None:
-        dated, rows = tables.by_snapshot(table), models[table.name]
-        # A model with a minimum group size can lose all its rows of a date.
-        stored = set(snapshot_dates(lake.read(dated).where(in_range))) if lake.exists(dated) else set()
-        emptied = stored and stored.difference(snapshot_dates(rows))
+        dated, rows, emptied = tables.by_snapshot(table), models[table.name], set()
+        if lake.exists(dated):
+            # A model with a minimum group size can lose all its rows of a date.
+            emptied = set(snapshot_dates(lake.read(dated).where(in_range))) - set(snapshot_dates(rows))
         lake.replace_partitions(dated, rows, emptied)
 
     concurrently(lake.spark, *(partial(store, table) for table in tables.GOLD_TABLES))

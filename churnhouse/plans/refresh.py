@@ -80,12 +80,13 @@ def _load_newest_download(lake: Lakehouse) -> tuple[int, int]:
     files = landed_download(lake, download.download_id)
     rows = files.customer_rows(loadable_only=True)
     export = Export(rows, ("file_name", "line_no"), download.loadable_records, download.download_id)
-    report, *_ = concurrently(
-        lake.spark,
+    actions = [
         lambda: load_silver(lake, export),
-        lambda: lake.replace_partitions(tables.BAD_RECORDS, files.bad_records()),
         lambda: lake.replace_partitions(tables.HEADER_PROBLEMS, files.header_problems()),
-    )
+    ]
+    if download.bad_records:
+        actions.append(lambda: lake.replace_partitions(tables.BAD_RECORDS, files.bad_records()))
+    report, *_ = concurrently(lake.spark, *actions)
     return report.raw_rows, report.total_records
 
 

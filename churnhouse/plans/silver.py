@@ -58,7 +58,8 @@ def load_silver(lake: Lakehouse, export: Export, layout: Table = tables.CUSTOMER
 
     Rows that break a declared constraint are kept and reported. With ``enforce`` they fail the load before any write.
     """
-    customers = cleaning.finish_rows(cleaning.mark_negatives(cleaning.first_rows(export.rows, export.order)))
+    kept = cleaning.first_rows(export.rows, export.order)
+    customers = kept.transform(cleaning.mark_negatives).transform(cleaning.finish_rows)
     if enforce:
         enforce_constraints(customers)
     lake.create_namespaces()

@@ -28,7 +28,7 @@ def cleaning_summary(raw: DataFrame) -> DataFrame:
     Each row is reduced to its few findings before the shuffle that keeps the first row of each id.
     """
     nulls_in_row = " + ".join(f"int({name} IS NULL)" for name in (*schema.CUSTOMER_NAMES, "avg_monthly_revenue"))
-    typed = cleaning.with_derived_columns(cleaning.mark_negatives(cleaning.type_details(cleaning.identify(raw))))
+    typed = cleaning.type_rows(raw).transform(cleaning.mark_negatives).transform(cleaning.with_derived_columns)
     findings = typed.selectExpr("customer_id", "row_id", *cleaning.NEGATIVE_MARKS, f"{nulls_in_row} AS nulls")
     kept = keep_first(findings, ["customer_id"], ["row_id"]).agg(
         F.count("*").alias("final_rows"),

@@ -24,6 +24,7 @@ def _value_counts(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 def column_profile(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per text column: missing and blank cells, exact distinct values, sizes and the most common value."""
     value, cells = F.col("value"), F.col("cells")
+    # A count of zero for each column gives it its row even if the table is empty.
     nothing_yet = raw.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(columns))).alias("column_name"), F.lit(0).alias("cells")
     )

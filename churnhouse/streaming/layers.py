@@ -76,7 +76,7 @@ def upsert_latest_customers(lake: Lakehouse, history: DataFrame) -> None:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         sightings = cleaning.identify(batch).where(F.col("customer_id").isNotNull())
         seen = cleaning.stamp_load_time(sightings.selectExpr(*_SIGHTING, *schema.CUSTOMER_NAMES))
-        states = cleaning.finish_rows(cleaning.type_details(_latest_state(seen)))
+        states = _latest_state(seen).transform(cleaning.type_details).transform(cleaning.finish_rows)
         known = log.current_rows_for(sightings)
         log.upsert(states if known is None else _latest_state(states.unionByName(known)), batch_id)
         lake.publish_view(tables.LATEST_CUSTOMERS, log.current_rows_sql)

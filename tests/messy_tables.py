@@ -62,7 +62,7 @@ def _cell(rng: random.Random, usual: list[str], odd: list[str]) -> str | None:
 
 def _cells(rng: random.Random, customers: int) -> dict[str, str | None]:
     ids = [HOT_ID, f"C{rng.randrange(customers)}", f"C{rng.randrange(customers)}"]
-    customerid = _cell(rng, ids, [HOT_ID, "c1", "C1 ", " ", "L" * 51])
+    customerid = _cell(rng, ids, [HOT_ID, "c1", "C1 ", " ", "çà😀", "L" * 51])
     return {"customerid": customerid, **{name: _cell(rng, *choices) for name, choices in CELLS.items()}}
 
 

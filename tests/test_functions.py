@@ -76,6 +76,10 @@ def test_title_case_starts_a_word_after_any_non_letter(spark, word):
     assert evaluate(spark, text.title_case, [word, None]) == [word.title(), None]
 
 
+def test_title_case_leaves_cased_symbols_alone(spark):
+    assert evaluate(spark, text.title_case, ["ⅳ ⒶⒷ"]) == ["ⅳ ⒶⒷ"]
+
+
 def test_folding_keeps_accents_and_other_white_space(spark):
     assert evaluate(spark, text.fold_spelling, ["  PRÉ   Paid ", "\tCard"]) == ["pré paid", "\tcard"]
 
