@@ -41,7 +41,8 @@ class Database:
         """
         url = spark.conf.get(URL_SETTING, None)
         if not url and "DB_HOST" in environ:
-            url = f"jdbc:postgresql://{environ['DB_HOST']}:{environ.get('DB_PORT', '5432')}/{environ['DB_NAME']}"
+            port, name = environ.get("DB_PORT", "5432"), environ.get("DB_NAME", "")
+            url = f"jdbc:postgresql://{environ['DB_HOST']}:{port}/{name}"
         variables = {"user": "DB_USER", "password": "DB_PASSWORD"}
         credentials = {option: environ[name] for option, name in variables.items() if name in environ}
         return cls(spark, url, credentials) if url else None
