@@ -34,11 +34,15 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        """Create a small UTF-8 file."""
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Create a small file, so that readers see all of it or nothing."""
         draft = self._path(f"{path}.draft")
         stream = self._hadoop.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._hadoop.rename(draft, self._path(path)):
