@@ -77,7 +77,7 @@ def _grow(features: Examples, is_target: np.ndarray) -> Rule:
     rule: Rule = ()
     while len(rule) < _MAX_CONDITIONS and not is_target.all():
         splits = [_best_split(name, above, features[name], is_target) for name in features for above in (True, False)]
-        gain, _, condition = max(splits, key=lambda split: split[:2])
+        gain, condition = max(splits, key=operator.itemgetter(0))
         if gain <= 0:
             break
         rule += (condition,)
@@ -86,21 +86,23 @@ def _grow(features: Examples, is_target: np.ndarray) -> Rule:
     return rule
 
 
-def _best_split(name: str, above: bool, values: np.ndarray, is_target: np.ndarray) -> tuple[float, float, Condition]:
-    """The threshold with the highest FOIL information gain, after that gain and the width of the gap that it lies in.
+def _best_split(name: str, above: bool, values: np.ndarray, is_target: np.ndarray) -> tuple[float, Condition]:
+    """The highest FOIL information gain of any threshold, and that condition.
 
-    The gap decides between features that separate the examples equally well. The widest is the safest on unseen rows.
+    A threshold in a wide gap between the values is safer on unseen rows than one that touches the good examples to
+    catch a few more targets. So the gain counts up to double, for a gap of one standard deviation.
     """
     levels, level_of = np.unique(values, return_inverse=True)
     if len(levels) < 2:
-        return 0.0, 0.0, Condition(name, above, float(levels[0]))
+        return 0.0, Condition(name, above, float(levels[0]))
     rows = np.cumsum(np.bincount(level_of))[:-1]
     targets = np.cumsum(np.bincount(level_of, weights=is_target))[:-1]
     if above:
         rows, targets = len(values) - rows, is_target.sum() - targets
     gains = targets * (np.log2(np.maximum(targets, 1) / rows) - np.log2(is_target.mean()))
-    low, high = levels[gains.argmax() :][:2]
-    return float(gains.max()), float((high - low) / values.std()), Condition(name, above, float((low + high) / 2))
+    gains *= 1 + np.minimum(np.diff(levels) / values.std(), 1)
+    best = gains.argmax()
+    return float(gains[best]), Condition(name, above, float(levels[best : best + 2].mean()))
 
 
 def _prune(rule: Rule, features: Examples, is_target: np.ndarray) -> Rule:
