@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -17,15 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-import churnhouse
 from churnhouse.llm.columns import unpack, unused_name
-from churnhouse.operators.execution import shared_folder
-from churnhouse.sources.filesystem import FileSystem
+from churnhouse.llm.workers import ship_modules
 
 SLICE_BYTES = 1 << 20
 
-_ARCHIVE = "churnhouse-modules.zip"
-
 
 class Ragged(NamedTuple):
     """Rows of different lengths, laid end to end: row ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
@@ -121,19 +114,6 @@ def map_slices(
     return rows.mapInArrow(in_slices, schema)
 
 
-def ship_modules(spark: SparkSession) -> None:
-    """Make the library importable on executors where it is not installed, once per application."""
-    if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
-    package, content = Path(churnhouse.__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{shared_folder(spark)}/{_ARCHIVE}"
-    FileSystem(spark, path).create_bytes(path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-
-
 def _row_sizes(column: pa.Array) -> np.ndarray:
     if pa.types.is_struct(column.type):
         return sum(_row_sizes(field) for field in column.flatten())
