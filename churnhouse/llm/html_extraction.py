@@ -3,8 +3,8 @@
 Articles have much text per tag and few links. The container whose children have the highest sum of densities is the
 core of the article, and the lowest density on its path to the body is the threshold that further parts have to reach.
 
-Density cannot tell a plain-text advert or comment from a paragraph. So what the markup itself declares to be furniture
-counts as link text, which gives it no density, and is never output.
+Density cannot tell a plain-text advert or comment from a paragraph, so the counts also heed the markup. What that
+declares to be furniture, or leaves outside a declared article, counts as link text, has no density and is not output.
 """
 
 from __future__ import annotations
@@ -35,7 +35,6 @@ _FURNITURE_WORDS = frozenset(
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-_ARTICLES = ("article", "main")
 _MENU_LINKS = 3
 _MENU_LINK_SHARE = 0.75
 
@@ -57,12 +56,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The article of one page."""
-    page = _Page(parse(html.removeprefix("﻿")))
+    page = _Page(parse(html.removeprefix("\N{BYTE ORDER MARK}")))
     return " ".join(" ".join("".join(page.texts(root)) for root in page.content()).split())
 
 
 def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, page_link_share: float) -> float:
-    """Characters per tag, weighted by how little of the subtree is links compared with the page. A zero divisor is 1."""
+    """Characters per tag, weighted by how few links the subtree has compared with the page. A zero divisor is 1."""
     if chars == link_chars:
         return 0.0
     tags = max(tags, 1)
@@ -80,11 +79,14 @@ class _Page:
         own_chars = [0 if unseen else len(node.text.strip()) for node, unseen in zip(nodes, self.unseen)]
         own_tags = [bool(node.tag) and not unseen for node, unseen in zip(nodes, self.unseen)]
         self.chars = self._totals(own_chars)
-        self.furniture = self._inherited(self._declared_furniture())
+        self.titles = self._totals([node.tag == "h1" for node in nodes])
 
         def where(flags: list[bool], counts: list[int]) -> list[int]:
             return self._totals([count if flag else 0 for flag, count in zip(flags, counts)])
 
+        named = self._inherited(self._declared_furniture())
+        self.articles = self._declared_articles(where([not (a or b) for a, b in zip(named, in_link)], own_chars))
+        self.furniture = [a or b for a, b in zip(named, self._outside_articles())] if self.articles else named
         noise = [link or furniture for link, furniture in zip(in_link, self.furniture)]
         noise_chars = where(noise, own_chars)
         share = max(noise_chars[0], 1) / max(self.chars[0], 1)
@@ -99,15 +101,12 @@ class _Page:
         """The roots of the article's subtrees, in page order.
 
         Each node that reaches the threshold, below ancestors that do, gives the container with the highest density sum
-        in its subtree. If the core lies in an ``article`` or ``main`` element, that element is the article.
+        in its subtree.
         """
         densest = self._densest_containers()
         path = [densest[0]]
         while path[-1]:
             path.append(self.nodes[path[-1]].parent)
-        if declared := next((place for place in path if self.nodes[place].tag in _ARTICLES), None):
-            yield declared
-            return
         threshold = min(self.density[place] for place in path)
         marked, place = {densest[0]}, 0
         while place < len(self.nodes):
@@ -137,7 +136,10 @@ class _Page:
                 place += 1
 
     def _densest_containers(self) -> list[int | None]:
-        """For each subtree, its container with the highest density sum. The outermost, then the first wins a tie."""
+        """For each subtree, its container with the highest density sum. The outermost, then the first wins a tie.
+
+        A declared article competes as a whole, so that its sparse parts are not cut off.
+        """
         densest: list[int | None] = [None] * len(self.nodes)
 
         def offer(place: int, candidate: int) -> None:
@@ -145,21 +147,36 @@ class _Page:
                 densest[place] = candidate
 
         for place in reversed(range(len(self.nodes))):
-            if not place or self.nodes[place].tag in CONTAINERS:
+            if place in self.articles:
+                densest[place] = place
+            elif not place or self.nodes[place].tag in CONTAINERS:
                 offer(place, place)
             if place and densest[place] is not None:
                 offer(self.nodes[place].parent, densest[place])
         return densest
 
     def _declared_furniture(self) -> list[bool]:
-        """A wrapper of the main element, or of the title and most text, is none, even if it is named ``with-sidebar``."""
-        mains, titles = (self._totals([node.tag == tag for node in self.nodes]) for tag in ("main", "h1"))
-        paragraphs = self._totals([node.tag == "p" for node in self.nodes])
-        return [
-            _is_named_furniture(node)
-            and not (mains[place] or (titles[place] and paragraphs[place] and 2 * self.chars[place] > self.chars[0]))
-            for place, node in enumerate(self.nodes)
-        ]
+        """A wrapper of the main element, or of the title and most text, is none even if named ``with-sidebar``."""
+        mains, paragraphs = (self._totals([node.tag == tag for node in self.nodes]) for tag in ("main", "p"))
+
+        def is_wrapper(place: int) -> bool:
+            return mains[place] or (self.titles[place] and paragraphs[place] and 2 * self.chars[place] > self.chars[0])
+
+        return [_is_named_furniture(node) and not is_wrapper(place) for place, node in enumerate(self.nodes)]
+
+    def _declared_articles(self, prose: list[int]) -> set[int]:
+        """The ``article`` or else ``main`` elements that have the title, or else together a third of the prose."""
+        for tag in ("article", "main"):
+            declared = {place for place, node in enumerate(self.nodes) if node.tag == tag and prose[place]}
+            if titled := {place for place in declared if self.titles[place]}:
+                return titled
+            if declared and 3 * sum(prose[place] for place in declared) >= prose[0]:
+                return declared
+        return set()
+
+    def _outside_articles(self) -> list[bool]:
+        is_article = [place in self.articles for place in range(len(self.nodes))]
+        return [not (holds or inside) for holds, inside in zip(self._totals(is_article), self._inherited(is_article))]
 
     def _is_link_list(self, place: int) -> bool:
         return (
