@@ -53,7 +53,8 @@ def encode(rows: Ragged) -> Encoded:
         return Ragged(values, np.searchsorted(places, rows.bounds))
 
     def offsets(places: np.ndarray) -> Ragged:
-        return Ragged.of_sizes(np.searchsorted(places, edges) - np.searchsorted(places, rows.bounds)[row_of], blocks + 1)
+        row_starts = np.searchsorted(places, rows.bounds)
+        return Ragged.of_sizes(np.searchsorted(places, edges) - row_starts[row_of], blocks + 1)
 
     return Encoded(by_row(words, word_starts), by_row(ids[escaped], escaped), offsets(word_starts), offsets(escaped))
 

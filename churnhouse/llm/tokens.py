@@ -27,7 +27,7 @@ _CACHED_WORDS = 600_000
 _LONGEST_CACHED_WORD = 48
 _WORDS_PER_CALL = 512
 _CONTROL, _SPACE, _MARK, _LETTER, _OTHER = range(5)
-_PROBE = " One  word,\tthen\n\nit's 2 more.\r\n    Finé   é \n"
+_PROBE = " One  word,\tthen\n\nit's 2 more.\r\n  \u00a0 Finé \u2003 e\u0301 \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
