@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnhouse.functions.cells import missing_to_null
+from churnhouse.operators.execution import merge_task
 from churnhouse.operators.lookup import null_safe_join
 from churnhouse.operators.ranking import top_per_group
 from churnhouse.schema import BILLED, MEASURES
@@ -19,10 +20,6 @@ PERCENTILES = (1, 25, 50, 75, 90, 99)
 _HLL_LOG_REGISTERS = 15
 # The rank error of a percentile is at most 1 in this many rows.
 _QUANTILE_ACCURACY = 4_000
-# Percentile summaries can only be merged in one step, so at most this many tasks build one.
-_QUANTILE_TASKS = 4_096
-# Other per-partition results are merged in this many tasks first, so that no single task has to read them all.
-_MERGE_TASKS = 256
 
 
 def reach_sketches(history: DataFrame) -> DataFrame:
@@ -57,7 +54,7 @@ def charge_quantiles(customers: DataFrame, percentiles: Sequence[int] = PERCENTI
     """Estimated percentiles of tenure and both charges per contract type. Each estimate is a value that occurs."""
     fractions = [percentile / 100 for percentile in percentiles]
     amounts = f"array<{BILLED.simpleString()}>"
-    sketched = customers.coalesce(_QUANTILE_TASKS).groupBy("contract_type").agg(
+    sketched = customers.groupBy("contract_type").agg(
         F.count("*").alias("row_count"),
         *(F.percentile_approx(name, fractions, _QUANTILE_ACCURACY).cast(amounts).alias(name) for name in MEASURES),
     )
@@ -74,7 +71,7 @@ def heavy_values(rows: DataFrame, column: str, min_share: float = 0.0005) -> Dat
     """
     tracked, reported = round(12 / min_share), round(2 / min_share)
     filled = rows.where(F.col(column).isNotNull())
-    partial = filled.groupBy(_merge_task()).agg(
+    partial = filled.groupBy(merge_task()).agg(
         F.expr(f"approx_top_k_accumulate({column}, {tracked}) AS sketch"), F.count("*").alias("rows")
     )
     # The constant key makes an empty column give no group, where a global aggregate would fail on having no sketch.
@@ -92,13 +89,9 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], key: str, size: in
     The rows with the lowest hashes of the unique ``key`` are drawn, so the draw does not depend on row order.
     """
     by_lot = ["_lot", key]
-    lots = rows.withColumns({"_lot": F.xxhash64(F.lit(seed), key), "_merge_task": _merge_task()})
+    lots = rows.withColumns({"_lot": F.xxhash64(F.lit(seed), key), "_merge_task": merge_task()})
     finalists = top_per_group(lots, [*strata, "_merge_task"], by_lot, size)
     drawn = top_per_group(finalists, strata, by_lot, size).select(*rows.columns)
     sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_size"))
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
     return null_safe_join(drawn, sizes, strata).withColumn("sample_weight", weight)
-
-
-def _merge_task() -> Column:
-    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_TASKS))

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from churnhouse.errors import ChurnhouseError
 from churnhouse.functions.services import addon_count
 from churnhouse.operators.execution import concurrently, materialize
 from churnhouse.operators.ranking import equal_groups
@@ -20,6 +21,8 @@ from churnhouse.operators.statistics import means_and_deviations
 
 COORDINATES = ("tenure", "monthly_charges", "addon_count")
 
+_MAX_PASSES = 200
+
 Point = Sequence[float]
 
 
@@ -93,8 +96,10 @@ def learn_segments(customers: DataFrame, clusters: int = 5, moving_share: float
 
 def _refine(weighted: DataFrame, space: Space, centres: Sequence[Point], moving_share: float) -> Segmentation:
     """Lloyd's iteration. One pass gives the next means and shows how many customers the last ones would move."""
+    if not centres:
+        return Segmentation(space, [], [], [])
     latest = None
-    while centres:
+    for _ in range(_MAX_PASSES):
         nearest = space.nearest(centres)
         moved = nearest != space.nearest(latest.centres) if latest else F.lit(True)
         found = _cluster_sums(weighted, nearest, moved)
@@ -105,7 +110,7 @@ def _refine(weighted: DataFrame, space: Space, centres: Sequence[Point], moving_
             centres = latest.means
         else:
             latest, centres = None, _reseeded(weighted, space, centres, {cluster.position for cluster in found})
-    return Segmentation(space, [], [], [])
+    raise ChurnhouseError(f"The clusters did not settle in {_MAX_PASSES} passes")
 
 
 def _points(customers: DataFrame) -> DataFrame:

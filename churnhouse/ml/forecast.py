@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnhouse.history.snapshots import Snapshots, later
 from churnhouse.operators.execution import materialize
-from churnhouse.operators.reshape import local_frame, union_all
-
-_FORECAST_SCHEMA = "step_no int, state_name string, expected_customers double"
+from churnhouse.operators.reshape import union_all
 
 
 def transition_rates(snapshots: Snapshots) -> DataFrame:
@@ -35,28 +31,9 @@ def transition_rates(snapshots: Snapshots) -> DataFrame:
     )
 
 
-def subscriber_forecast(snapshots: Snapshots, steps: int = 12, max_local_rates: int = 10_000) -> DataFrame:
-    """The expected customers per state at each step from 0, the newest snapshot. Nobody joins.
-
-    The chain usually has a few dozen rates and is stepped in memory. Beyond ``max_local_rates`` each step is a join.
-    """
-    rates = transition_rates(snapshots)
-    few = rates.limit(max_local_rates + 1).collect()
-    if len(few) > max_local_rates:
-        return _project_with_joins(materialize(rates), steps)
-    return local_frame(rates.sparkSession, _project_in_memory(few, steps), _FORECAST_SCHEMA)
-
-
-def _project_in_memory(rates: Sequence[Row], steps: int) -> Iterator[tuple[int, str, float]]:
-    expected = {move.state_name: float(move.starters) for move in rates}
-    for step_no in range(steps + 1):
-        yield from ((step_no, state, customers) for state, customers in expected.items())
-        before, expected = expected, dict.fromkeys(expected, 0.0)
-        for move in sorted(rates):
-            expected[move.next_state] += before[move.state_name] * move.rate
-
-
-def _project_with_joins(rates: DataFrame, steps: int) -> DataFrame:
+def subscriber_forecast(snapshots: Snapshots, steps: int = 12) -> DataFrame:
+    """The expected customers per state at each step from 0, the newest snapshot. Nobody joins."""
+    rates = materialize(transition_rates(snapshots))
     start = rates.select("state_name", F.col("starters").cast("double").alias("expected_customers")).distinct()
     nobody = start.withColumn("expected_customers", F.lit(0.0))
     populations = [start]

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,10 @@ TERMS = (*FLAG_TERMS, "monthly_charges")
 
 # The customers of one stratum and tenure are spread over this many tasks.
 _PIECES_PER_CELL = 16
-_CELL_SCHEMA = "stratum long, tenure int, events double, log_scale double, moments array<double>"
+_TENURES_PER_BAND = 16_384
+# Scales are multiples of this, so that the moments of nearly all batches share theirs and can simply be added.
+_SCALE_STEP = 64
+_CELL_SCHEMA = "stratum long, band long, tenure long, log_scale double, sums array<double>"
 
 
 def hazard_ratios(customers: DataFrame, penalty: float = 0.0005) -> DataFrame:
@@ -57,10 +62,11 @@ def hazard_ratios(customers: DataFrame, penalty: float = 0.0005) -> DataFrame:
 def _risk_set_expansion(profiles: DataFrame, coefficients: np.ndarray) -> np.ndarray:
     """The sum over events of the log of their risk set's total hazard, with its gradient and Hessian.
 
-    Tasks reduce each run of one stratum and tenure to the hazard-weighted moments of (1, terms). A stratum's moments
-    are then accumulated from the longest tenure down. They carry their own scale, so no price can overflow them.
+    Spark reduces each cell of one stratum and tenure to its events and the hazard-weighted moments of (1, terms). They
+    are accumulated from the longest tenure down in two levels: over the totals of bands of tenures, and then within
+    each band. So no task gets more for more customers. Moments carry their own scale, so no price can overflow them.
     """
-    terms, size = TERMS, newton.expansion_size(len(TERMS))
+    terms, width, scale_step, band_width = TERMS, len(TERMS) + 1, _SCALE_STEP, _TENURES_PER_BAND
 
     def cell_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,32 +76,55 @@ def _risk_set_expansion(profiles: DataFrame, coefficients: np.ndarray) -> np.nda
             same_cell = (np.diff(column["stratum"]) == 0) & (np.diff(column["tenure"]) == 0)
             bounds = np.flatnonzero(np.r_[True, ~same_cell, True])
             starts = bounds[:-1]
-            log_scales = np.maximum.reduceat(log_hazards, starts)
+            log_scales = np.round(np.maximum.reduceat(log_hazards, starts) / scale_step) * scale_step
             hazards = column["customers"] * np.exp(log_hazards - np.repeat(log_scales, np.diff(bounds)))
             weighted = x * hazards[:, None]
+            moments = [(weighted[start:end].T @ x[start:end]).ravel() for start, end in pairwise(bounds)]
+            tenures = column["tenure"][starts].astype(np.int64)
             yield pa.record_batch(
                 {
                     "stratum": column["stratum"][starts],
-                    "tenure": column["tenure"][starts],
-                    "events": np.add.reduceat(column["events"], starts).astype(float),
+                    "band": tenures // band_width,
+                    "tenure": tenures,
                     "log_scale": log_scales,
-                    "moments": [(weighted[start:end].T @ x[start:end]).ravel() for start, end in pairwise(bounds)],
+                    "sums": list(np.column_stack([np.add.reduceat(column["events"], starts), moments])),
                 }
             )
 
-    def stratum_expansion(cells: pa.Table) -> pa.Table:
-        tenures, events, log_scales = (cells[name].to_numpy() for name in ("tenure", "events", "log_scale"))
-        moments = np.stack(cells["moments"].to_numpy()).reshape(-1, len(terms) + 1, len(terms) + 1)
-        expansion, at_risk, log_scale = np.zeros(size), 0.0, -np.inf
-        for _, same_tenure in groupby(np.argsort(tenures)[::-1], key=tenures.__getitem__):
-            rows = list(same_tenure)
-            old_scale, log_scale = log_scale, max(log_scale, log_scales[rows].max())
-            joining = np.tensordot(np.exp(log_scales[rows] - log_scale), moments[rows], 1)
-            at_risk = at_risk * np.exp(old_scale - log_scale) + joining
-            mean = at_risk[0, 1:] / at_risk[0, 0]
-            covariance = at_risk[1:, 1:] / at_risk[0, 0] - np.outer(mean, mean)
-            expansion += events[rows].sum() * np.r_[log_scale + np.log(at_risk[0, 0]), mean, covariance.ravel()]
-        return pa.table({"sums": [expansion]})
-
-    cells = profiles.mapInArrow(cell_moments, _CELL_SCHEMA)
-    return newton.add_up(cells.groupBy("stratum").applyInArrow(stratum_expansion, newton.PARTIAL_SUMS), size)
+    def accumulated(cells: pa.Table, key: str) -> tuple[np.ndarray, ...]:
+        """For each value of the key from the highest down: it, its events, and the scale and moments of all so far."""
+        ordered = cells.sort_by([(key, "descending")])
+        values, own_scales = ordered[key].to_numpy(), ordered["log_scale"].to_numpy()
+        sums = ordered["sums"].combine_chunks().flatten().to_numpy().reshape(len(values), -1)
+        log_scales = np.maximum.accumulate(own_scales)
+        moments = sums[:, 1:] * np.exp(own_scales - log_scales)[:, None]
+        for start, end in pairwise(np.flatnonzero(np.r_[True, np.diff(log_scales) > 0, True])):
+            if start:
+                moments[start] += moments[start - 1] * np.exp(log_scales[start - 1] - log_scales[start])
+            moments[start:end] = np.cumsum(moments[start:end], axis=0)
+        last = np.flatnonzero(np.r_[np.diff(values) != 0, True])
+        return values[last], np.diff(np.cumsum(sums[:, 0])[last], prepend=0), log_scales[last], moments[last]
+
+    def carried_in(bands: pa.Table) -> pa.Table:
+        """For each band, all higher ones as a single cell without events just above its own tenures."""
+        numbers, _, log_scales, moments = accumulated(bands, "band")
+        sums = pa.array(list(np.pad(moments[:-1], [(0, 0), (1, 0)])), pa.list_(pa.float64()))
+        above = {"band": numbers[1:], "tenure": (numbers[1:] + 1) * band_width, "log_scale": log_scales[:-1]}
+        return pa.table({"stratum": bands["stratum"][: len(sums)], **above, "sums": sums})
+
+    def band_expansion(cells: pa.Table) -> pa.Table:
+        _, events, log_scales, moments = accumulated(cells, "tenure")
+        expected = (moments / moments[:, :1]).reshape(-1, width, width)
+        means = expected[:, 0, 1:]
+        hessian = np.tensordot(events, expected[:, 1:, 1:], 1) - (means.T * events) @ means
+        loss = events @ (log_scales + np.log(moments[:, 0]))
+        return pa.table({"sums": [np.r_[loss, events @ means, hessian.ravel()]]})
+
+    cells = _added_up(profiles.mapInArrow(cell_moments, _CELL_SCHEMA), "stratum", "band", "tenure", "log_scale")
+    carried = _added_up(cells, "stratum", "band", "log_scale").groupBy("stratum").applyInArrow(carried_in, _CELL_SCHEMA)
+    expansions = cells.union(carried).groupBy("stratum", "band").applyInArrow(band_expansion, newton.PARTIAL_SUMS)
+    return newton.add_up(expansions, newton.expansion_size(len(terms)))
+
+
+def _added_up(cells: DataFrame, *keys: str) -> DataFrame:
+    return cells.groupBy(*keys).agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums"))

@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnhouse.errors import ChurnhouseError
+from churnhouse.operators.execution import merge_task
 
 PARTIAL_SUMS = "sums array<double>"
 
 _MAX_PASSES = 200
-# One task adds up the results of all others, so their number is limited.
-_SUMMING_TASKS = 4_096
 # Shares of the loss, so that they mean the same for any number of rows: a gain too small to be worth another pass,
 # and a rise that may come from the order of summation alone.
 _NEGLIGIBLE_GAIN = 1e-12
@@ -29,8 +28,8 @@ _SUMMATION_NOISE = 1e-11
 
 
 def add_up(partial_sums: DataFrame, size: int) -> np.ndarray:
-    """The element-wise sum of the arrays in column ``sums``; zeros if there is none."""
-    vectors = partial_sums.coalesce(_SUMMING_TASKS).select(array_to_vector(F.col("sums")).alias("sums"))
+    """The element-wise sum of the arrays in column ``sums``, taken in two levels; zeros if there is none."""
+    vectors = partial_sums.groupBy(merge_task()).agg(Summarizer.sum(array_to_vector(F.col("sums"))).alias("sums"))
     # The constant key makes no rows give no group, where a global aggregate would fail on having no vector.
     totals = vectors.groupBy(F.lit(True)).agg(Summarizer.sum(F.col("sums")).alias("total")).collect()
     return totals[0].total.toArray() if totals else np.zeros(size)

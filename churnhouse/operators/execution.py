@@ -10,12 +10,15 @@ from typing import TypeVar
 from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnhouse.errors import ChurnhouseError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_MERGE_TASKS = 256
+
 Result = TypeVar("Result")
 
 
@@ -47,6 +50,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def merge_task() -> Column:
+    """A key by which per-partition results are merged in up to 256 tasks first, so that none has to read them all."""
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_TASKS))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a block. The lineage stays, so lost partitions are computed again."""

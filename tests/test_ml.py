@@ -10,14 +10,15 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from churnhouse import tables
+from churnhouse.errors import ChurnhouseError
 from churnhouse.history.snapshots import Snapshots
-from churnhouse.ml import forecast, jobs, queries, scoring
+from churnhouse.ml import clusters, forecast, hazard, jobs, queries, scoring
 from churnhouse.ml.clusters import learn_segments
 from churnhouse.ml.hazard import FLAG_TERMS, hazard_ratios
 from churnhouse.ml.logistic import fit_explainable_model, fit_scoring_model
 from churnhouse.schema import ADD_ONS, ATTRIBUTES
 from churnhouse.sources.inputs import bronze_history, staged_customers
-from tests.comparing import assert_matches_duckdb, assert_same_rows, tuples
+from tests.comparing import assert_same_rows, settings, tuples
 from tests.rows import frame, history_row, staged_row
 
 
@@ -240,6 +241,24 @@ def test_no_cluster_stays_empty_while_there_are_distinct_points(spark, rare_tenu
     assert set(tuples(assigned, "cluster_no", "distance")) == {(number + 1, 0.0) for number in range(clusters)}
 
 
-def test_a_chain_too_large_for_memory_gives_the_same_forecast(spark, messy_dir):
-    snapshots = Snapshots.from_bronze(bronze_history(spark, messy_dir))
-    assert_matches_duckdb(forecast.subscriber_forecast(snapshots, max_local_rates=0), "subscriber_forecast", messy_dir)
+def test_a_hand_worked_chain(spark):
+    moves = {"stays": ("Monthly", "Monthly"), "commits": ("Monthly", "Annual")}
+    rows = [history_row(n, n, name, contract=path[n - 1]) for name, path in moves.items() for n in (1, 2)]
+    projected = forecast.subscriber_forecast(Snapshots.from_bronze(frame(spark, "bronze_history", rows)), steps=3)
+    assert tuples(projected) == [
+        row for n in range(4) for row in [(n, "active:Annual", 2 - 0.5**n), (n, "active:Monthly", 0.5**n)]
+    ]
+
+
+def test_hazard_ratios_do_not_depend_on_bands_scales_or_batches(spark, sample_dir, monkeypatch):
+    usual = queries.churn_hazard_model(spark, sample_dir)
+    monkeypatch.setattr(hazard, "_TENURES_PER_BAND", 7)
+    monkeypatch.setattr(hazard, "_SCALE_STEP", 0.25)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
+        assert_same_rows(queries.churn_hazard_model(spark, sample_dir), usual)
+
+
+def test_clusters_that_do_not_settle_fail(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(clusters, "_MAX_PASSES", 1)
+    with pytest.raises(ChurnhouseError, match="did not settle"):
+        learn_segments(staged_customers(spark, sample_dir))
