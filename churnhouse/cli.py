@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from churnhouse import tables
-from churnhouse.errors import ChurnhouseError
+from churnhouse.errors import ChurnhouseError, MissingInputError
 from churnhouse.plans import backfill, bronze, gold, products, refresh, silver
 from churnhouse.query_index import all_queries
 from churnhouse.session import build_session
@@ -52,21 +52,22 @@ def _lake(spark: SparkSession, args: Namespace) -> Lakehouse:
     return Lakehouse(spark, args.lake, args.prefix).attach()
 
 
-def _downloads_and_lines(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+def _downloads_and_lines(lake: Lakehouse, args: Namespace) -> tuple[DataFrame, DataFrame]:
     if args.data:
-        return inputs.downloads(spark, args.data), inputs.landing_lines(spark, args.data)
-    return landing.read_download(spark, args.landing, args.dataset, args.download_id)
+        return inputs.downloads(lake.spark, args.data), inputs.landing_lines(lake.spark, args.data)
+    return landing.read_download(lake.spark, args.landing, args.dataset, args.download_id, bronze.landed_files(lake))
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Land CSV files in bronze, with a manifest and a validation report."""
-    bronze.ingest_downloads(_lake(spark, args), *_downloads_and_lines(spark, args), strict=args.strict)
+    lake = _lake(spark, args)
+    bronze.ingest_downloads(lake, *_downloads_and_lines(lake, args), strict=args.strict)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Run the daily job, from CSV files through bronze and silver to gold."""
-    downloads, lines = _downloads_and_lines(spark, args)
-    refresh.refresh_from_downloads(_lake(spark, args), downloads, lines, args.run_id).raise_on_failure()
+    lake = _lake(spark, args)
+    refresh.refresh_from_downloads(lake, *_downloads_and_lines(lake, args), args.run_id).raise_on_failure()
 
 
 def _refresh_export(spark: SparkSession, args: Namespace) -> None:
@@ -75,16 +76,27 @@ def _refresh_export(spark: SparkSession, args: Namespace) -> None:
     refresh.refresh_from_export(_lake(spark, args), raw, args.run_id).raise_on_failure()
 
 
+def _export(lake: Lakehouse, args: Namespace) -> silver.Export:
+    if args.data:
+        return silver.Export(inputs.raw_customers(lake.spark, args.data))
+    if args.batch_id is None:
+        return silver.Export.from_bronze(lake, args.download_id)
+    if (rows := bronze.landed_export(lake, args.batch_id)).isEmpty():
+        raise MissingInputError(f"Bronze has no export with the id {args.batch_id}")
+    return silver.Export(rows)
+
+
 def _load_silver(spark: SparkSession, args: Namespace) -> None:
-    """Load the silver table from the raw_customers table."""
-    lake, raw = _lake(spark, args), inputs.raw_customers(spark, args.data)
-    layout = tables.CUSTOMERS_BY_SEGMENT if args.by_segment else tables.CUSTOMERS
+    """Load the silver table, by default from the newest loadable download in bronze."""
+    lake = _lake(spark, args)
+    export = _export(lake, args)
+    layout = {True: tables.CUSTOMERS_BY_SEGMENT, False: tables.CUSTOMERS}.get(args.by_segment)
     if args.mode == "merge":
-        silver.upsert_silver(lake, raw, layout)
+        silver.upsert_silver(lake, export.rows, layout, export.order)
     elif args.mode == "quarantine":
-        silver.load_silver_strictly(lake, raw, layout)
+        silver.load_silver_strictly(lake, export.numbered(), layout)
     else:
-        silver.load_silver(lake, silver.Export(raw), layout, enforce=args.mode == "enforce")
+        silver.load_silver(lake, export, layout, enforce=args.mode == "enforce")
 
 
 def _build_gold(spark: SparkSession, args: Namespace) -> None:
@@ -105,8 +117,10 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Reprocess the snapshots of the bronze_history table into dated silver and gold tables."""
-    backfill.backfill(_lake(spark, args), inputs.bronze_history(spark, args.data), args.first, args.last)
+    """Reprocess snapshots into dated silver and gold tables, by default those that were streamed into bronze."""
+    lake = _lake(spark, args)
+    history = inputs.bronze_history(spark, args.data) if args.data else lake.read(tables.RAW_SNAPSHOTS)
+    backfill.backfill(lake, history, args.first, args.last)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -125,12 +139,12 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def _export_database(spark: SparkSession, args: Namespace) -> None:
-    """Copy the silver table and the three gold tables into the configured relational database."""
+    """Copy silver and the four gold models into the configured relational database, under their layers' names."""
     lake, database = _lake(spark, args), Database.from_settings(spark)
     if database is None:
         raise ChurnhouseError(f"Name the database in {URL_SETTING}, or in DB_HOST and DB_NAME")
-    for table in (tables.CUSTOMERS, *tables.GOLD_TABLES):
-        database.replace_table(table.name, lake.read(table))
+    for table in (tables.CUSTOMERS, *tables.GOLD_TABLES, tables.EXECUTIVE_SUMMARY):
+        database.replace_table(f"{table.layer}.{table.name}", lake.read(table))
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -151,8 +165,8 @@ def _shared_options() -> tuple[ArgumentParser, ...]:
     origin.add_argument("--landing", help="folder with the CSV files of one download")
     origin.add_argument("--data", help="folder with the downloads and landing_lines tables")
     files.add_argument("--dataset", default="customers", help="name of the dataset in --landing")
-    files.add_argument("--download-id", type=int, help="id of that download; by default the time of its newest file")
-    resume.add_argument("--run-id", help="id of this run; that of the latest run resumes it")
+    files.add_argument("--download-id", type=int, help="id of that download; by default a hash of the listing")
+    resume.add_argument("--run-id", help="id of this run; that of an unfinished run resumes it")
     return lake, data, files, resume
 
 
@@ -172,13 +186,18 @@ def _parser() -> ArgumentParser:
     ingest.add_argument("--strict", action="store_true", help="fail if a file lacks a required column")
     command("refresh", _refresh, lake, files, resume)
     command("refresh-export", _refresh_export, lake, data, resume)
-    load = command("load-silver", _load_silver, lake, data)
+    load = command("load-silver", _load_silver, lake)
+    source = load.add_mutually_exclusive_group()
+    source.add_argument("--download-id", type=int, help="load this download from bronze")
+    source.add_argument("--batch-id", help="load the export that the run with this id stored in bronze")
+    source.add_argument("--data", help="load the raw_customers table in this folder")
     load.add_argument("--mode", choices=["report", "enforce", "quarantine", "merge"], default="report")
-    load.add_argument("--by-segment", action="store_true", help="lay the table out for filters on segment and churn")
+    load.add_argument("--by-segment", action=BooleanOptionalAction, help="lay silver out by segment from now on")
     command("build-gold", _build_gold, lake)
     command("build", _build, lake).add_argument("products", nargs="+", choices=products.PRODUCTS)
     command("validate", _validate, lake)
-    dates = command("backfill", _backfill, lake, data)
+    dates = command("backfill", _backfill, lake)
+    dates.add_argument("--data", help="reprocess the bronze_history table in this folder")
     dates.add_argument("--first", type=date.fromisoformat, help="first snapshot date")
     dates.add_argument("--last", type=date.fromisoformat, help="last snapshot date")
     stream = command("stream", _stream, lake, data)

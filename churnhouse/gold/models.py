@@ -105,6 +105,7 @@ EXECUTIVE_SUMMARY = Model(
 
 TABLE_MODELS = (CHURN_SUMMARY, REVENUE_ANALYSIS, SERVICE_CHURN_CORRELATION)
 ALL_MODELS = (*TABLE_MODELS, EXECUTIVE_SUMMARY)
+FINEST_KEYS = tuple(key for model in ALL_MODELS for key in model.keys)
 
 ModelRows = Mapping[str, DataFrame]
 
@@ -112,8 +113,11 @@ ModelRows = Mapping[str, DataFrame]
 def all_models(silver: DataFrame, per: Sequence[str] = ()) -> ModelRows:
     """The rows of all four models by name, from a single scan of silver.
 
-    Silver is reduced once to totals over all the models' keys, and each model rolls those up.
     ``per`` names further columns, such as a snapshot date, whose groups get models of their own.
     """
-    finest = materialize(totals(silver, [*per, *(key for model in ALL_MODELS for key in model.keys)]))
+    return models_from_totals(materialize(totals(silver, [*per, *FINEST_KEYS])), per)
+
+
+def models_from_totals(finest: DataFrame, per: Sequence[str] = ()) -> ModelRows:
+    """The rows of all four models by name, each rolled up from totals over the keys of them all."""
     return {model.name: model.from_totals(roll_up(finest, [*per, *model.keys]), per) for model in ALL_MODELS}

@@ -14,7 +14,8 @@ from churnhouse.ml.clusters import learn_segments
 from churnhouse.ml.logistic import TERM_SCHEMA, LogisticModel, fit_explainable_model
 from churnhouse.ml.selection import select_churn_model
 from churnhouse.operators.reshape import local_frame
-from churnhouse.sources.lakehouse import Lakehouse, Table
+from churnhouse.sources.lakehouse import Lakehouse
+from churnhouse.sources.versions import Table
 
 # Readers of a table skip folders that start with an underscore, so a pipeline can be published inside its ranking.
 _PIPELINE_FOLDER = "_best_pipeline"

@@ -57,9 +57,10 @@ def new_run_id() -> str:
 def run_stages(lake: Lakehouse, run_id: str, stages: Mapping[str, Stage], gate: Gate | None = None) -> RunResult:
     """Run the stages in order, append an audit row for each, and stop at the first that fails.
 
-    Under the id of the latest run, the stages which that run already finished are not done again.
+    Under the id of the latest run, the stages which that run already finished are not done again. The id of a run that
+    has finished them all is refused, since new input under it would be skipped or mixed with the old.
     """
-    finished = _finished_stages(lake, run_id)
+    finished = _finished_stages(lake, run_id, last_stage=list(stages)[-1])
     for stage_no, (name, stage) in enumerate(stages.items(), start=1):
         if name in finished:
             log.info("Run %s resumes after stage %s", run_id, name)
@@ -85,11 +86,14 @@ def audit_of(lake: Lakehouse, run_id: str) -> DataFrame:
     return lake.read(tables.RUN_AUDIT).where(F.col("run_id") == run_id).drop("run_id")
 
 
-def _finished_stages(lake: Lakehouse, run_id: str) -> set[str]:
+def _finished_stages(lake: Lakehouse, run_id: str, last_stage: str) -> set[str]:
     """The run's successful stages that no other run has come after, and so whose output still stands."""
     if not lake.exists(tables.RUN_AUDIT):
         return set()
-    others = lake.read(tables.RUN_AUDIT).where(F.col("run_id") != run_id)
-    overtaken_at = others.agg(F.max(F.unix_micros("started_at"))).first()[0] or 0
-    standing = audit_of(lake, run_id).where(F.unix_micros("started_at") > overtaken_at)
-    return {stage.stage_name for stage in standing.where(F.col("stage_status") == "success").collect()}
+    started = F.max(F.unix_micros("started_at"))
+    successes = audit_of(lake, run_id).where(F.col("stage_status") == "success")
+    finished = dict(successes.groupBy("stage_name").agg(started).collect())
+    if last_stage in finished:
+        raise ChurnhouseError(f"Run {run_id} has already finished; give the next run a new id")
+    overtaken_at = lake.read(tables.RUN_AUDIT).where(F.col("run_id") != run_id).agg(started).first()[0] or 0
+    return {name for name, started_at in finished.items() if started_at > overtaken_at}

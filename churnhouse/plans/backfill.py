@@ -13,7 +13,8 @@ from churnhouse.cleaning.customers import clean_customers, stamp_load_time
 from churnhouse.gold.models import all_models
 from churnhouse.history.snapshots import snapshot_dates
 from churnhouse.operators.execution import concurrently
-from churnhouse.sources.lakehouse import Lakehouse, Table
+from churnhouse.sources.lakehouse import Lakehouse
+from churnhouse.sources.versions import Table
 
 
 def backfill(lake: Lakehouse, history: DataFrame, first: date | None = None, last: date | None = None) -> None:

@@ -12,9 +12,9 @@ from churnhouse.gold.insights import business_insights
 from churnhouse.gold.marts import Star
 from churnhouse.gold.models import EXECUTIVE_SUMMARY, ModelRows, all_models
 from churnhouse.gold.report import check_models, gold_report, list_section, single_section
-from churnhouse.operators.execution import materialize
 from churnhouse.operators.reshape import side_by_side
-from churnhouse.sources.lakehouse import Lakehouse, Table
+from churnhouse.sources.lakehouse import Lakehouse
+from churnhouse.sources.versions import Table, Version
 
 _KEY_MESSAGE = "%(model_name)s has %(null_key_rows)s rows with a null key and %(repeated_key_rows)s with a repeated one"
 _INSIGHT_MESSAGES = (
@@ -27,10 +27,16 @@ _INSIGHT_MESSAGES = (
 log = logging.getLogger(__name__)
 
 
-def replace_gold_models(lake: Lakehouse) -> None:
-    """Rebuild the three gold tables and publish the executive view. If one table fails, none is replaced."""
+def replace_gold_models(lake: Lakehouse) -> ModelRows:
+    """Rebuild gold from one scan of silver, and return the rows of the four models."""
     models = all_models(lake.read(tables.CUSTOMERS))
-    lake.publish(*lake.stage_all((table, models[table.name]) for table in tables.GOLD_TABLES))
+    publish_models(lake, models)
+    return models | {table.name: lake.read(table) for table in tables.GOLD_TABLES}
+
+
+def publish_models(lake: Lakehouse, models: ModelRows, *along_with: Version) -> None:
+    """Replace the three gold tables and further staged ones, all or none, and publish the executive view."""
+    lake.publish(*along_with, *lake.stage_all((table, models[table.name]) for table in tables.GOLD_TABLES))
     publish_executive_view(lake)
 
 
@@ -39,16 +45,9 @@ def publish_executive_view(lake: Lakehouse) -> None:
     lake.publish_view(tables.EXECUTIVE_SUMMARY, EXECUTIVE_SUMMARY.as_sql(tables.CUSTOMERS.placeholder))
 
 
-def stored_models(lake: Lakehouse) -> ModelRows:
-    """The published models. The view is evaluated once, however often its row is used."""
-    models = {table.name: lake.read(table) for table in tables.GOLD_TABLES}
-    return models | {EXECUTIVE_SUMMARY.name: materialize(lake.read(tables.EXECUTIVE_SUMMARY))}
-
-
 def build_gold(lake: Lakehouse) -> Row:
     """Rebuild gold, check what was stored, and save and return the report with those checks and the insights."""
-    replace_gold_models(lake)
-    models = stored_models(lake)
+    models = replace_gold_models(lake)
     report = side_by_side(
         gold_report(models),
         list_section("model_checks", check_models(models), "model_name"),

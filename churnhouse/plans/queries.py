@@ -75,7 +75,7 @@ def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     landing = bronze.Landing(lake, inputs.downloads(spark, data_dir), inputs.landing_lines(spark, data_dir))
     lake.replace_partitions(tables.MANIFEST, landing.manifest(landing.store_lines()))
-    return lake.read(tables.MANIFEST).drop(*HEADER_COLUMNS)
+    return lake.read(tables.MANIFEST).drop("content_hash", *HEADER_COLUMNS)
 
 
 def bronze_land(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +132,8 @@ def layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     silver.create_layers(lake)
     customers = silver_from_staged(inputs.staged_customers(spark, data_dir)).drop("ingestion_timestamp")
-    spark.sql(f"INSERT INTO {lake.name(tables.CUSTOMERS)} BY NAME TABLE {{customers}}", customers=customers)
+    target = lake.catalog.insert_target(tables.CUSTOMERS)
+    spark.sql(f"INSERT INTO {target} BY NAME TABLE {{customers}}", customers=customers)
     return lake.read(tables.CUSTOMERS)
 
 

@@ -7,16 +7,15 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnhouse import tables
 from churnhouse.errors import MissingInputError
 from churnhouse.gold.models import EXECUTIVE_SUMMARY
-from churnhouse.operators.execution import concurrently
 from churnhouse.operators.reshape import melt, union_all
 from churnhouse.plans.audit import Gate, RunResult, new_run_id, run_stages
-from churnhouse.plans.bronze import ingest_downloads, land_export, landed_download, landed_export
+from churnhouse.plans.bronze import ingest_downloads, land_export, landed_export
 from churnhouse.plans.gold import build_gold
 from churnhouse.plans.silver import Export, load_silver
 from churnhouse.sources.lakehouse import Lakehouse
@@ -33,7 +32,10 @@ def refresh_from_downloads(
         new_lines = ingest_downloads(lake, downloads, lines)
         return new_lines, new_lines
 
-    stages = {"bronze": bronze_stage, "silver": lambda: _load_newest_download(lake), "gold": lambda: _gold_stage(lake)}
+    def silver_stage() -> tuple[int, int]:
+        return _silver_stage(lake, Export.from_bronze(lake))
+
+    stages = {"bronze": bronze_stage, "silver": silver_stage, "gold": lambda: _gold_stage(lake)}
     return run_stages(lake, run_id or new_run_id(), stages, gate)
 
 
@@ -48,45 +50,14 @@ def refresh_from_export(
         return raw.count(), landed_export(lake, batch_id).count()
 
     def silver_stage() -> tuple[int, int]:
-        report = load_silver(lake, Export(landed_export(lake, batch_id)))
-        return report.raw_rows, report.total_records
+        return _silver_stage(lake, Export(landed_export(lake, batch_id)))
 
     stages = {"bronze": bronze_stage, "silver": silver_stage, "gold": lambda: _gold_stage(lake)}
     return run_stages(lake, batch_id, stages, gate)
 
 
-def _newest_loadable_download(lake: Lakehouse) -> Row:
-    """The latest download in bronze with a good record in a loadable file, and what its files hold."""
-    times = lake.read(tables.MANIFEST).select("download_id", "download_timestamp")
-    landed = union_all([times, lake.read(tables.BRONZE_REPORT)]).groupBy("download_id")
-    summaries = landed.agg(
-        F.max("download_timestamp").alias("downloaded_at"),
-        F.sum(F.when(F.col("loadable"), F.col("row_count"))).alias("loadable_records"),
-        F.sum("bad_count").alias("bad_records"),
-        F.count_if(~F.col("loadable")).alias("unloadable_files"),
-    )
-    usable = summaries.where(F.col("downloaded_at").isNotNull() & (F.col("loadable_records") > 0))
-    newest = usable.orderBy(F.desc("downloaded_at"), F.desc("download_id")).first()
-    if newest is None:
-        raise MissingInputError("No download has a good record in a file with all required columns")
-    return newest
-
-
-def _load_newest_download(lake: Lakehouse) -> tuple[int, int]:
-    download = _newest_loadable_download(lake)
-    if download.bad_records or download.unloadable_files:
-        message = "Download %(download_id)s: setting aside %(bad_records)s bad records and %(unloadable_files)s files"
-        log.warning(message, download.asDict())
-    files = landed_download(lake, download.download_id)
-    rows = files.customer_rows(loadable_only=True)
-    export = Export(rows, ("file_name", "line_no"), download.loadable_records, download.download_id)
-    actions = [
-        lambda: load_silver(lake, export),
-        lambda: lake.replace_partitions(tables.HEADER_PROBLEMS, files.header_problems()),
-    ]
-    if download.bad_records:
-        actions.append(lambda: lake.replace_partitions(tables.BAD_RECORDS, files.bad_records()))
-    report, *_ = concurrently(lake.spark, *actions)
+def _silver_stage(lake: Lakehouse, export: Export) -> tuple[int, int]:
+    report = load_silver(lake, export)
     return report.raw_rows, report.total_records
 
 
@@ -106,7 +77,7 @@ def validate_layers(lake: Lakehouse) -> DataFrame:
         if download_id is None:
             raise MissingInputError("Silver was not loaded from a download")
         lines = lake.read(tables.LANDED_LINES).where(F.col("download_id") == download_id)
-        return lines.selectExpr("count(*) AS raw_lines")
+        return lines.selectExpr("count(line_text) AS raw_lines")
 
     def silver() -> DataFrame:
         return lake.read(tables.CUSTOMERS).selectExpr("count(*) AS total_records", "count_if(churned) AS churned_count")

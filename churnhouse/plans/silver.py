@@ -4,27 +4,35 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from churnhouse import schema, tables
 from churnhouse.cleaning import customers as cleaning
+from churnhouse.errors import MissingInputError
 from churnhouse.functions.cells import is_missing
-from churnhouse.operators.execution import cached, concurrently
-from churnhouse.operators.reshape import local_frame, side_by_side
+from churnhouse.operators.execution import cached, concurrently, materialize
+from churnhouse.operators.ranking import number_rows
+from churnhouse.operators.reshape import local_frame, side_by_side, union_all
+from churnhouse.plans.bronze import landed_download
 from churnhouse.quality.constraints import enforce_constraints, screen_rows
-from churnhouse.quality.load_effects import silver_report
+from churnhouse.quality.load_effects import DOUBTFUL_CELLS, cell_report, silver_report, type_keeping_doubts
 from churnhouse.sources.inputs import require_columns
-from churnhouse.sources.lakehouse import Lakehouse, Table
-
-MERGE_ACTIONS = ("inserted", "updated", "unchanged", "absent")
+from churnhouse.sources.lakehouse import Lakehouse
+from churnhouse.sources.upserts import UpsertLog
+from churnhouse.sources.versions import Table
 
 _LOAD_MESSAGE = (
     "Silver holds %(total_records)s customers. The load removed %(duplicates_removed)s duplicates, "
     "and corrected %(negative_tenures)s negative tenures and %(negative_monthly_charges)s negative prices"
 )
+_FINDINGS = {
+    "failed_rows": "Silver keeps rows that break constraints: %s",
+    "unreadable_cells": "Cells that could not be read became 0 or null: %s",
+    "overlong_cells": "Silver keeps text beyond its declared length: %s",
+}
 
 log = logging.getLogger(__name__)
 
@@ -41,10 +49,49 @@ class Export:
     def __post_init__(self) -> None:
         require_columns(self.rows, [*self.order, *schema.RAW_NAMES])
 
+    @classmethod
+    def from_bronze(cls, lake: Lakehouse, download_id: int | None = None) -> Export:
+        """The good records in the loadable files of a landed download, by default of the latest that has any."""
+        download = _loadable_download(lake, download_id)
+        rows = landed_download(lake, download.download_id).customer_rows(loadable_only=True)
+        named = rows.withColumnRenamed("file_name", "source_file")
+        return cls(named, ("source_file", "line_no"), download.records, download.download_id)
+
     def count(self) -> int:
         """The number of rows, without reading them if it is known."""
         return self.rows.count() if self.row_count is None else self.row_count
 
+    def numbered(self) -> DataFrame:
+        """The rows with a ``row_id`` that follows their file order."""
+        if "row_id" in self.rows.columns:
+            return self.rows
+        return number_rows(self.rows, self.order).withColumnRenamed("position", "row_id")
+
+
+def _loadable_download(lake: Lakehouse, download_id: int | None) -> Row:
+    times = lake.read(tables.MANIFEST).select("download_id", "download_timestamp")
+    landed = union_all([times, lake.read(tables.BRONZE_REPORT)]).groupBy("download_id")
+    summaries = landed.agg(
+        F.max(F.unix_micros("download_timestamp")).alias("time"),
+        F.sum(F.when(F.col("loadable"), F.col("row_count"))).alias("records"),
+    )
+    eligible = F.col("time").isNotNull() if download_id is None else F.col("download_id") == download_id
+    summary = F.struct("time", "download_id", "records")
+    newest, chosen = summaries.where(eligible).agg(F.max(summary), F.max(F.when(F.col("records") > 0, summary))).first()
+    if chosen is None:
+        subject = "No download has a" if download_id is None else f"Download {download_id} has no"
+        raise MissingInputError(f"{subject} good record in a file with all required columns")
+    if newest != chosen:
+        message = "Passing over download %s, which has nothing loadable. Silver is loaded from the older download %s"
+        log.warning(message, newest.download_id, chosen.download_id)
+    return chosen
+
+
+def current_layout(lake: Lakehouse) -> Table:
+    """The layout that silver has now. Loads keep it unless they are given another."""
+    version = lake.current(tables.CUSTOMERS)
+    return tables.CUSTOMERS_BY_SEGMENT if version and version.table.partition_by else tables.CUSTOMERS
+
 
 def create_layers(lake: Lakehouse) -> None:
     """Create the layers' namespaces and, unless there is one, an empty silver table with its declared types."""
@@ -53,36 +100,40 @@ def create_layers(lake: Lakehouse) -> None:
         lake.replace(tables.CUSTOMERS, local_frame(lake.spark, [], schema.SILVER_CUSTOMERS))
 
 
-def load_silver(lake: Lakehouse, export: Export, layout: Table = tables.CUSTOMERS, enforce: bool = False) -> Row:
+def load_silver(lake: Lakehouse, export: Export, layout: Table | None = None, enforce: bool = False) -> Row:
     """Replace the silver table with the cleaned export, save its validation report as JSON, and return that report.
 
     Rows that break a declared constraint are kept and reported. With ``enforce`` they fail the load before any write.
+    The report also counts each column's nulls, unreadable cells and overlong texts.
     """
-    kept = cleaning.first_rows(export.rows, export.order)
+    kept = type_keeping_doubts(cleaning.first_raw_rows(export.rows, export.order))
     customers = kept.transform(cleaning.mark_negatives).transform(cleaning.finish_rows)
     if enforce:
         enforce_constraints(customers)
     lake.create_namespaces()
-    marked = cleaning.conform(cleaning.stamp_load_time(customers), extra=cleaning.NEGATIVE_MARKS)
+    layout, marks = layout or current_layout(lake), [*cleaning.NEGATIVE_MARKS, *DOUBTFUL_CELLS.values()]
+    marked = cleaning.conform(cleaning.stamp_load_time(customers), extra=marks)
     version, raw_rows = concurrently(lake.spark, lambda: lake.stage(layout, marked), export.count)
     load_facts = {
         "download_id": F.lit(export.download_id).cast("long"),
         "raw_rows": F.lit(raw_rows).cast("long"),
         "duplicates_removed": raw_rows - F.col("total_records"),
     }
-    report = silver_report(lake.read_version(version), cleaning.NEGATIVE_MARKS).withColumns(load_facts)
-    lake.publish(version.without(*cleaning.NEGATIVE_MARKS), lake.stage(tables.SILVER_REPORT, report))
+    stored = lake.read_version(version)
+    report = side_by_side(silver_report(stored, cleaning.NEGATIVE_MARKS), cell_report(stored)).withColumns(load_facts)
+    lake.publish(version.without(*marks), lake.stage(tables.SILVER_REPORT, report))
 
     saved = lake.read(tables.SILVER_REPORT).first()
     log.info(_LOAD_MESSAGE, saved.asDict())
-    if broken := {rule: rows for rule, rows in saved.failed_rows.asDict().items() if rows}:
-        log.warning("Silver keeps rows that break constraints: %s", broken)
+    for section, message in _FINDINGS.items():
+        if found := {name: rows for name, rows in saved[section].asDict().items() if rows}:
+            log.warning(message, found)
     return saved
 
 
-def adopt_staged(lake: Lakehouse, staged: DataFrame, layout: Table = tables.CUSTOMERS) -> DataFrame:
+def adopt_staged(lake: Lakehouse, staged: DataFrame, layout: Table | None = None) -> DataFrame:
     """Replace the silver table with customers that an earlier load already typed, and return what was stored."""
-    return lake.replace(layout, cleaning.silver_from_staged(staged))
+    return lake.replace(layout or current_layout(lake), cleaning.silver_from_staged(staged))
 
 
 def find_customers(silver: DataFrame, segment: str, churned: bool) -> DataFrame:
@@ -91,52 +142,64 @@ def find_customers(silver: DataFrame, segment: str, churned: bool) -> DataFrame:
     return silver.where(wanted & F.col("customer_id").isNotNull())
 
 
-def load_silver_strictly(lake: Lakehouse, raw: DataFrame, layout: Table = tables.CUSTOMERS) -> None:
+def load_silver_strictly(lake: Lakehouse, raw: DataFrame, layout: Table | None = None) -> None:
     """Replace the silver table with the rows that fit its declaration, and the quarantine with all others."""
     with cached(screen_rows(raw)) as screened:
         accepted = cleaning.conform(cleaning.stamp_load_time(screened.where(F.col("reason").isNull())))
         rejected = screened.where(F.col("reason").isNotNull())
         quarantine = rejected.select("row_id", "source_file", "customer_id", "reason", "raw_cells.*")
-        lake.publish(lake.stage(layout, accepted), lake.stage(tables.QUARANTINE, quarantine))
-
-
-def merge_customers(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The silver rows after a merge by id, each with its ``merge_action``. Rows without an id are left out.
-
-    Only inserted and updated customers take the incoming row, and with it a new load time. Nobody is deleted.
-    """
-    others = [name for name in schema.SILVER_CUSTOMERS.names if name != "customer_id"]
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.where(F.col("customer_id").isNotNull()).select("customer_id", F.struct(*others).alias(name))
-
-    same = " AND ".join(f"old.{name} <=> new.{name}" for name in schema.DETAIL_NAMES)
-    action = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("new").isNull(), "absent")
-        .when(F.expr(same), "unchanged")
-        .otherwise("updated")
-    )
-    pairs = side(stored, "old").join(side(incoming, "new"), "customer_id", "full").withColumn("merge_action", action)
-    winner = F.when(F.col("merge_action").isin("inserted", "updated"), F.col("new")).otherwise(F.col("old"))
-    return pairs.withColumn("winner", winner).select("customer_id", "winner.*", "merge_action")
+        lake.publish(lake.stage(layout or current_layout(lake), accepted), lake.stage(tables.QUARANTINE, quarantine))
 
 
-def upsert_silver(lake: Lakehouse, raw: DataFrame, layout: Table = tables.CUSTOMERS) -> DataFrame:
-    """Merge a raw export into the silver table, and return the stored rows with their ``merge_action``.
+def upsert_silver(
+    lake: Lakehouse, raw: DataFrame, layout: Table | None = None, order: Sequence[str] = ("row_id",)
+) -> DataFrame:
+    """Merge a raw export into the silver table by id, and return the stored rows with their ``merge_action``.
 
-    The action is written along with the rows but is not a column of the table, so a repeated merge changes no row.
-    The counts of all actions, and of the rows left out for lack of an id, are saved as JSON.
+    The stored rows of the export's ids are compared with it by a hash. Only inserted and updated customers are written,
+    with a new load time, so repeating a merge writes none. Nobody is deleted, but rows without an id are left out on
+    both sides. The counts of all actions and of those rows are saved as JSON.
     """
     create_layers(lake)
-    stored = lake.read(tables.CUSTOMERS)
-    version = lake.stage(layout, merge_customers(stored, cleaning.silver_from_raw(raw)))
-    merged = lake.read_version(version)
-    report = side_by_side(
-        merged.agg(*(F.count_if(F.col("merge_action") == action).alias(action) for action in MERGE_ACTIONS)),
-        raw.agg(F.count_if(is_missing(F.col("customerid"))).alias("export_rows_without_id")),
-        stored.agg(F.count_if(F.col("customer_id").isNull()).alias("stored_rows_without_id")),
+    if layout not in (None, current_layout(lake)):
+        lake.replace(layout, lake.read(tables.CUSTOMERS))
+    silver, has_id = UpsertLog(lake, tables.CUSTOMERS), "customer_id IS NOT NULL"
+    listed = cleaning.identify(raw).where(has_id).select("customer_id")
+    known = silver.current_rows_for(listed).select("customer_id", _row_hash().alias("stored_hash"))
+    incoming = cleaning.conform(cleaning.stamp_load_time(cleaning.clean_customers(raw, order))).where(has_id)
+    action = F.when(F.col("stored_hash").isNull(), "inserted").when(F.col("stored_hash") != _row_hash(), "updated")
+    outcome = action.otherwise("unchanged").alias("merge_action")
+    new_row = F.when(action.isNotNull(), F.struct(*incoming.columns)).alias("new_row")
+    compared = materialize(incoming.join(known, "customer_id", "left").select("customer_id", outcome, new_row))
+
+    actions, (customers, stored_without_id), export_without_id = concurrently(
+        lake.spark,
+        lambda: dict(compared.groupBy("merge_action").count().collect()),
+        lambda: _customer_counts(lake),
+        raw.where(is_missing(F.col("customerid"))).count,
     )
-    lake.publish(version.without("merge_action"), lake.stage(tables.MERGE_REPORT, report))
-    log.info("Silver merged: %s", lake.read(tables.MERGE_REPORT).first().asDict())
-    return merged
+    counts = {name: actions.get(name, 0) for name in ("inserted", "updated", "unchanged")}
+    counts["absent"] = customers - counts["updated"] - counts["unchanged"]
+    counts |= {"export_rows_without_id": export_without_id, "stored_rows_without_id": stored_without_id}
+    versions = []
+    if counts["inserted"] or counts["updated"] or stored_without_id:
+        silver.version = replace(silver.version, row_filter=has_id)
+        changes = compared.where(F.col("new_row").isNotNull()).select("new_row.*")
+        versions.append(silver.stage(changes).noting(customers=customers + counts["inserted"]))
+    report = local_frame(lake.spark, [counts.values()], ", ".join(f"{name} long" for name in counts))
+    lake.publish(*versions, lake.stage(tables.MERGE_REPORT, report))
+    log.info("Silver merged: %s", counts)
+    merged = lake.read(tables.CUSTOMERS).join(compared.drop("new_row"), "customer_id", "left")
+    return merged.fillna({"merge_action": "absent"})
+
+
+def _row_hash() -> Column:
+    """The hash function skips nulls, so their places are hashed too."""
+    return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in schema.DETAIL_NAMES)})")
+
+
+def _customer_counts(lake: Lakehouse) -> tuple[int, int]:
+    """The stored rows with and without an id. After a merge they are known without reading the table."""
+    if (customers := lake.current(tables.CUSTOMERS).facts.get("customers")) is not None:
+        return customers, 0
+    return lake.read(tables.CUSTOMERS).agg(F.count("customer_id"), F.count_if(F.isnull("customer_id"))).first()

@@ -11,11 +11,15 @@ from churnhouse import schema
 from churnhouse.cleaning import customers as cleaning
 from churnhouse.functions.cells import is_missing, missing_to_null
 from churnhouse.functions.numeric import percent, revenue_sum
+from churnhouse.operators.execution import materialize
 from churnhouse.operators.lookup import Lookup
 from churnhouse.operators.ranking import keep_first
 from churnhouse.operators.reshape import aggregate_to_rows, side_by_side, union_all
 from churnhouse.quality.constraints import ROW_RULES
 
+# For each column that is parsed from text, the name under which a load keeps the cells that it may have failed to read.
+DOUBTFUL_CELLS = {column.name: f"raw_{column.name}" for column in schema.CUSTOMER_COLUMNS if not column.max_length}
+
 
 def duplicate_count(key: str) -> Column:
     """Aggregate: the rows beyond the first per key, all null keys being one key."""
@@ -67,13 +71,38 @@ def silver_report(silver: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def type_keeping_doubts(identified: DataFrame) -> DataFrame:
+    """Parse the details of each row, and keep in the ``DOUBTFUL_CELLS`` columns the raw cells that gave null or 0."""
+    typed = cleaning.type_details(identified.withColumns({raw: F.col(name) for name, raw in DOUBTFUL_CELLS.items()}))
+    doubts = {name: f"{name} = 0" if name in schema.MEASURES else f"{name} IS NULL" for name in DOUBTFUL_CELLS}
+    return typed.withColumns({raw: F.expr(f"if({doubts[name]}, {raw}, NULL)") for name, raw in DOUBTFUL_CELLS.items()})
+
+
+def cell_report(silver: DataFrame) -> DataFrame:
+    """One nested row about a load with its doubtful cells: each column's nulls, unreadable cells and overlong texts."""
+
+    def counts(conditions: dict[str, Column]) -> Column:
+        return F.struct(*(F.count_if(holds).alias(name) for name, holds in conditions.items()))
+
+    unreadable = {
+        name: ~is_missing(F.col(raw)) & cleaning.parse_cell(name, F.col(raw)).isNull()
+        for name, raw in DOUBTFUL_CELLS.items()
+    }
+    overlong = {c.name: F.length(c.name) > c.max_length for c in schema.CUSTOMER_COLUMNS if c.max_length}
+    return silver.agg(
+        counts({name: F.isnull(name) for name in schema.SILVER_CUSTOMERS.names}).alias("null_cells"),
+        counts(unreadable).alias("unreadable_cells"),
+        counts(overlong).alias("overlong_cells"),
+    )
+
+
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     """One row per raw column: how many dropped duplicates, and of how many ids, disagree with the kept row."""
     compared = [name for name in schema.RAW_NAMES if name != "customerid"]
     known = raw.where(~is_missing(F.col("customerid")))
     ids = known.groupBy("customerid").agg(F.min("row_id").alias("kept_row_id"), F.count("*").alias("copies"))
     repeated = Lookup(ids.where(F.col("copies") > 1), ["customerid"]).attach_to(known, spread_by=["row_id"])
-    copies = repeated.withColumns({name: missing_to_null(F.col(name)) for name in compared})
+    copies = materialize(repeated.withColumns({name: missing_to_null(F.col(name)) for name in compared}))
     kept = copies.where("row_id = kept_row_id").select("customerid", F.struct(*compared).alias("kept"))
     dropped = Lookup(kept, ["customerid"]).attach_to(copies.where("row_id != kept_row_id"), spread_by=["row_id"])
 

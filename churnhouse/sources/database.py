@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from churnhouse.errors import ChurnhouseError
 from churnhouse.operators.execution import runs_in_one_process
@@ -17,8 +17,6 @@ from churnhouse.operators.execution import runs_in_one_process
 URL_SETTING = "spark.churnhouse.jdbc.url"
 ROWS_PER_INSERT = 1_000
 
-_SLICE = "read_slice"
-_SLICES = 1_024
 _WRITE_ATTEMPTS = 3
 
 log = logging.getLogger(__name__)
@@ -57,33 +55,45 @@ class Database:
         return cls(spark, f"jdbc:derby:memory:churnhouse_{uuid.uuid4().hex};create=true")
 
     def replace_table(self, name: str, rows: DataFrame) -> None:
-        """Replace a table with the rows, plus a column that hashes them into even slices for parallel reads.
+        """Replace a table with the rows. The name may start with a schema, which is created if need be.
 
         The rows go to a side table, which takes the old table's place in one transaction. A task that is lost just
         after its commit runs again and inserts its rows twice, so the side table is counted, and rewritten if need be.
         """
         side_table = f"{name}_incoming"
-        sliced = rows.withColumn(_SLICE, F.pmod(F.xxhash64(*rows.columns), F.lit(_SLICES)).cast("int"))
+        namespace, _, own_name = name.rpartition(".")
+        # Derby creates a schema along with its first table.
+        if namespace and not self._is_derby:
+            self._transaction(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
         options = {**self.credentials, "batchsize": str(ROWS_PER_INSERT), "numPartitions": str(self.connections)}
         expected = rows.count()
         for _ in range(_WRITE_ATTEMPTS):
-            sliced.write.jdbc(self.url, side_table, "overwrite", options)
+            rows.write.jdbc(self.url, side_table, "overwrite", options)
             stored = self._count(side_table)
             if stored == expected:
                 break
             log.warning("%s holds %d rows instead of %d", side_table, stored, expected)
         else:
             raise ChurnhouseError(f"Could not write exactly {expected} rows to {side_table}")
-        sliced.limit(0).write.jdbc(self.url, name, "ignore", options)
-        rename = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
-        self._transaction(f"DROP TABLE {name}", rename.format(side_table, name.rpartition(".")[2]))
+        rows.limit(0).write.jdbc(self.url, name, "ignore", options)
+        rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
+        self._transaction(f"DROP TABLE {name}", rename.format(side_table, own_name))
 
     def read_table(self, name: str) -> DataFrame:
-        """Read a table that ``replace_table`` wrote, one range of slices per connection."""
+        """Read a table. The connections share its rows by the remainders of its first integer column, if it has one."""
         # Derby stores text as CLOB, which it cannot compare, so there the filters have to run in Spark.
-        options = {**self.credentials, "pushDownPredicate": str(not self.url.startswith("jdbc:derby:"))}
-        reader = self.spark.read.option("fetchsize", ROWS_PER_INSERT)
-        return reader.jdbc(self.url, name, _SLICE, 0, _SLICES, self.connections, properties=options).drop(_SLICE)
+        options = {**self.credentials, "pushDownPredicate": str(not self._is_derby), "fetchsize": str(ROWS_PER_INSERT)}
+        whole = self.spark.read.jdbc(self.url, name, properties=options)
+        integers = [column.name for column in whole.schema if isinstance(column.dataType, IntegralType)]
+        if not integers:
+            return whole
+        remainder = f'ABS(MOD(COALESCE("{integers[0]}", 0), {self.connections}))'
+        shares = [f"{remainder} = {share}" for share in range(self.connections)]
+        return self.spark.read.jdbc(self.url, name, predicates=shares, properties=options)
+
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
 
     def _count(self, name: str) -> int:
         query = f"(SELECT COUNT(*) AS row_count FROM {name}) counted"

@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    """An entry of a folder's listing."""
+
+    name: str
+    size: int
+    modified_millis: int
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``. It offers no way to delete."""
 
@@ -25,6 +35,19 @@ class FileSystem:
         entries = self._hadoop.listStatus(self._path(path)) if self.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def files_in(self, path: str) -> list[File]:
+        """The files of a folder, sorted by name."""
+        entries = (entry for entry in self._hadoop.listStatus(self._path(path)) if entry.isFile())
+        return sorted(File(entry.getPath().getName(), entry.getLen(), entry.getModificationTime()) for entry in entries)
+
+    def move_files(self, folder: str, new_folder: str) -> None:
+        """Move a folder's files into another, one by one. No file is replaced."""
+        self._hadoop.mkdirs(self._path(new_folder))
+        for entry in self._hadoop.listStatus(self._path(folder)):
+            target = self._path(new_folder, entry.getPath().getName())
+            if self._hadoop.exists(target) or not self._hadoop.rename(entry.getPath(), target):
+                raise OSError(f"Could not move {entry.getPath()} to {new_folder}")
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._hadoop.open(self._path(path))

@@ -5,9 +5,11 @@ half way leaves the old table whole::
 
     <root>/<layer>/<table>/v000007/part-....parquet
     <root>/<layer>/<table>/v000007/_published.json
+    <root>/_commits/<id>
 
-The newest published folder is the table. Nothing is deleted; ``superseded`` lists what a retention policy may remove.
-One application at a time may write a given table.
+The newest published folder is the table. The markers of tables that are published together name a commit file, which
+is written last, and count only once it exists. Nothing is deleted; ``superseded`` lists what a retention policy may
+remove. One application at a time may write a given table.
 """
 
 from __future__ import annotations
@@ -15,67 +17,25 @@ from __future__ import annotations
 import json
 import re
 import secrets
-import threading
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from churnhouse.errors import ChurnhouseError, MissingInputError
+from churnhouse.errors import MissingInputError
 from churnhouse.operators.execution import concurrently, shared_folder
-from churnhouse.operators.reshape import local_frame
+from churnhouse.sources.catalog import Catalog, quoted
 from churnhouse.sources.filesystem import FileSystem
-
-LAYERS = ("bronze", "silver", "gold", "audit")
+from churnhouse.sources.versions import LAYERS, Table, Version
 
 _MARKER = "_published.json"
 _VERSION_FOLDER = re.compile(r"v(\d+)")
-_VERSION_PROPERTY = "churnhouse.version"
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": False, "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
 }
-_DICTIONARY_SCHEMA = "layer string, object_name string, column_name string, object_kind string, description string"
-
-
-@dataclass(frozen=True)
-class Table:
-    """The name, documentation and layout of a table or view. Its columns are those of the rows written to it."""
-
-    layer: str
-    name: str
-    description: str
-    column_notes: Mapping[str, str] = field(default_factory=dict)
-    column_defaults: Mapping[str, str] = field(default_factory=dict)
-    partition_by: Sequence[str] = ()
-    sort_by: Sequence[str] = ()
-    format: str = "parquet"
-
-    def __post_init__(self) -> None:
-        if self.layer not in LAYERS or not re.fullmatch(r"[a-z][a-z0-9_]*", self.name):
-            raise ValueError(f"Not a valid table name: {self.layer}.{self.name}")
-
-    @property
-    def placeholder(self) -> str:
-        """How to name the table in ``Lakehouse.sql``, whatever the namespaces are called."""
-        return f"{{{self.layer}}}.{self.name}"
-
-
-@dataclass(frozen=True)
-class Version:
-    """One folder of a table. That of a view holds no rows, only its query."""
-
-    table: Table
-    path: str
-    schema: StructType
-    view_query: str | None = None
-
-    def without(self, *columns: str) -> Version:
-        """The same files, read without columns that a job wrote only to report on its own work."""
-        return replace(self, schema=StructType([column for column in self.schema if column.name not in columns]))
 
 
 class Lakehouse:
@@ -86,7 +46,7 @@ class Lakehouse:
         self.prefix = prefix
         self._files = FileSystem(spark, root)
         self.root = self._files.qualified(root)
-        self._catalog_lock = threading.Lock()
+        self.catalog = Catalog(spark, self.root, prefix)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:
@@ -96,20 +56,24 @@ class Lakehouse:
 
     def name(self, table: Table) -> str:
         """The table's name in SQL."""
-        return f"{self.prefix}{table.layer}.{table.name}"
+        return self.catalog.name(table)
+
+    def current(self, table: Table) -> Version | None:
+        """The published version, if there is one."""
+        return self._current(table.layer, table.name)
 
     def exists(self, table: Table) -> bool:
         """Whether the table has ever been published."""
-        return self._current(table.layer, table.name) is not None
+        return self.current(table) is not None
 
     def location(self, table: Table) -> str:
         """The folder of the published version."""
         return self._published(table).path
 
     def superseded(self, table: Table) -> list[str]:
-        """The folders that came before the published one, oldest first."""
-        folders = self._version_folders(table.layer, table.name)
-        return folders[: folders.index(self.location(table))]
+        """The folders that came before the published version and hold none of its rows, oldest first."""
+        folders, version = self._version_folders(table.layer, table.name), self._published(table)
+        return [folder for folder in folders[: folders.index(version.path)] if folder not in version.builds_on]
 
     def read(self, table: Table) -> DataFrame:
         """The published rows. The frame keeps reading this version if the table is replaced later."""
@@ -121,14 +85,15 @@ class Lakehouse:
             if not self.spark.catalog.tableExists(self.name(version.table)):
                 self.attach()
             return self.sql(version.view_query)
-        rows = self.spark.read.schema(version.schema).format(version.table.format).load(version.path)
-        return rows.select(*version.schema.names) if version.table.partition_by else rows
+        parts = [self.spark.read.load(folder, version.table.format, version.schema) for folder in version.folders]
+        if version.builds_on:
+            named = {f"part{number}": rows for number, rows in enumerate(parts)}
+            return self.spark.sql(version.rows_sql([f"{{{name}}}" for name in named]), **named)
+        return parts[0].select(*version.schema.names) if version.table.partition_by else parts[0]
 
     def sql(self, query: str) -> DataFrame:
         """Run SQL in which ``{silver}`` and the like stand for this lakehouse's namespaces."""
-        for layer in LAYERS:
-            query = query.replace(f"{{{layer}}}.", f"{self.prefix}{layer}.")
-        return self.spark.sql(query)
+        return self.spark.sql(self.catalog.resolved(query))
 
     def stage(self, table: Table, rows: DataFrame) -> Version:
         """Write the table's next version. Readers do not see it before it is published."""
@@ -141,11 +106,23 @@ class Lakehouse:
         return concurrently(self.spark, *(partial(self.stage, table, rows) for table, rows in contents))
 
     def publish(self, *versions: Version) -> None:
-        """Make staged versions the current ones."""
+        """Make staged versions the current ones, all of them or none.
+
+        The catalog follows name by name. If the process is killed in between, the next ``attach`` completes that.
+        """
+        commit = f"_commits/{uuid.uuid4().hex}" if len(versions) > 1 else None
         for version in versions:
-            marker = {"table": asdict(version.table), "schema": version.schema.jsonValue(), "view": version.view_query}
-            self._files.create_text(f"{version.path}/{_MARKER}", json.dumps(marker))
-            self._register(version)
+            self._files.create_text(f"{version.path}/{_MARKER}", json.dumps(version.to_marker() | {"commit": commit}))
+        if commit:
+            self._files.create_text(f"{self.root}/{commit}", "")
+        pending = list(versions)
+        try:
+            while pending:
+                self.catalog.register(pending[0])
+                pending.pop(0)
+        finally:
+            for version in pending:
+                self.catalog.register(version)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return what was stored. The rows may be derived from the table itself."""
@@ -155,18 +132,17 @@ class Lakehouse:
 
     def publish_view(self, view: Table, query: str) -> None:
         """Name a query, written as for ``sql``. Publishing the same view again does nothing."""
-        current = self._current(view.layer, view.name)
+        current = self.current(view)
         if current is None or (current.view_query, current.table.description) != (query, view.description):
             self.publish(Version(view, self._next_folder(view), StructType(), query))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table, which is created if need be."""
-        if not self.exists(table):
-            self.replace(table, rows)
+        if (version := self.current(table)) is None:
+            self.publish(self.stage(table, rows))
             return
-        version = self._published(table)
         _writer(table, rows.select(*version.schema.names)).mode("append").save(version.path)
-        self._refresh(version)
+        self.catalog.register(version, has_new_files=True)
 
     def append_new(self, table: Table, rows: DataFrame, key: Sequence[str], scope: Column | None = None) -> None:
         """Add the rows whose key is not stored yet, so that a retry adds exactly what a stop left out.
@@ -183,47 +159,38 @@ class Lakehouse:
 
         ``emptied`` lists values of the partition column that have no rows any more, so that theirs go too.
         """
-        if not self.exists(table):
-            self.replace(table, rows)
+        if (version := self.current(table)) is None:
+            self.publish(self.stage(table, rows))
             return
-        version = self._published(table)
         ordered = rows.select(*version.schema.names)
         _writer(table, ordered).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(version.path)
-        self._refresh(version)
+        self.catalog.register(version, has_new_files=True)
         (column,) = table.partition_by
         for value in emptied:
-            partition = f"{self.name(table)} PARTITION ({column} = {_quoted(str(value))})"
+            partition = f"{self.name(table)} PARTITION ({column} = {quoted(str(value))})"
             self.spark.sql(f"INSERT OVERWRITE {partition} TABLE {{nothing}}", nothing=ordered.drop(column).limit(0))
 
-    def create_namespaces(self, layers: Sequence[str] = LAYERS) -> None:
+    def refile(self, table: Table, partition: str, new_partition: str) -> None:
+        """Give a partition's files to another. Both are paths within the table. After a stop it can be repeated."""
+        version = self._published(table)
+        self._files.move_files(f"{version.path}/{partition}", f"{version.path}/{new_partition}")
+        self.catalog.register(version, has_new_files=True)
+
+    def create_namespaces(self) -> None:
         """Create the layers' namespaces in the catalog, unless they exist."""
-        for layer in layers:
-            home = _quoted(f"{self.root}/{layer}")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {home}")
+        self.catalog.create_namespaces(LAYERS)
 
     def attach(self) -> Lakehouse:
-        """Register what is stored under the root and the catalog does not know, as in a new session."""
+        """Bring the catalog up to date with what is stored under the root, as in a new session."""
         folders = [(layer, name) for layer in LAYERS for name in self._files.folders_in(f"{self.root}/{layer}")]
         versions = [version for folder in folders if (version := self._current(*folder))]
-        tables_then_views = sorted(versions, key=lambda version: version.view_query is not None)
-        for version in tables_then_views:
-            if self._registered_path(version.table) != version.path:
-                self._register(version)
+        for version in sorted(versions, key=lambda version: version.view_query is not None):
+            self.catalog.register(version)
         return self
 
     def dictionary(self) -> DataFrame:
         """The descriptions in the catalog: one row per table or view, with ``column_name`` empty, and per column."""
-        catalog = self.spark.catalog
-        entries = []
-        for layer in LAYERS:
-            namespace = self.prefix + layer
-            listed = catalog.listTables(namespace) if catalog.databaseExists(namespace) else []
-            for table in (table for table in listed if not table.isTemporary):
-                kind = "view" if table.tableType == "VIEW" else "table"
-                columns = self.spark.table(f"{namespace}.{table.name}").schema
-                notes = {"": table.description} | {column.name: column.metadata.get("comment") for column in columns}
-                entries += [(layer, table.name, column, kind, note) for column, note in notes.items() if note]
-        return local_frame(self.spark, entries, _DICTIONARY_SCHEMA)
+        return self.catalog.dictionary()
 
     def _version_folders(self, layer: str, name: str) -> list[str]:
         home = f"{self.root}/{layer}/{name}"
@@ -239,64 +206,15 @@ class Lakehouse:
         for path in reversed(self._version_folders(layer, name)):
             if self._files.exists(f"{path}/{_MARKER}"):
                 marker = json.loads(self._files.read_text(f"{path}/{_MARKER}"))
-                return Version(Table(**marker["table"]), path, StructType.fromJson(marker["schema"]), marker["view"])
+                if not marker.get("commit") or self._files.exists(f"{self.root}/{marker['commit']}"):
+                    return Version.from_marker(marker, path)
         return None
 
     def _published(self, table: Table) -> Version:
-        version = self._current(table.layer, table.name)
-        if version is None:
+        if (version := self.current(table)) is None:
             raise MissingInputError(f"{self.name(table)} has not been built under {self.root}")
         return version
 
-    def _registered_path(self, table: Table) -> str | None:
-        """The version folder that the catalog's entry stands for; None without an entry.
-
-        Fails on an entry that no lakehouse made, because dropping that might delete someone else's files.
-        """
-        name = self.name(table)
-        if not self.spark.catalog.tableExists(name):
-            return None
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-        if _VERSION_PROPERTY not in properties:
-            raise ChurnhouseError(f"{name} already exists and is not part of a lakehouse; use another prefix")
-        return properties[_VERSION_PROPERTY]
-
-    def _refresh(self, version: Version) -> None:
-        """Tell the catalog that the published version has new files."""
-        if self._registered_path(version.table) != version.path:
-            self._register(version)
-        elif version.table.partition_by:
-            self.spark.catalog.recoverPartitions(self.name(version.table))
-        else:
-            self.spark.catalog.refreshTable(self.name(version.table))
-
-    def _register(self, version: Version) -> None:
-        """Point the catalog at the version. A table's entry is prepared under another name and then swapped in."""
-        name = self.name(version.table)
-        with self._catalog_lock:
-            self.create_namespaces([version.table.layer])
-            previous_path = self._registered_path(version.table)
-            if version.view_query:
-                self.sql(f"CREATE OR REPLACE VIEW {name} {_annotations(version)} AS {version.view_query}")
-            elif previous_path:
-                draft = f"{name}_{uuid.uuid4().hex[:8]}"
-                self._create_entry(draft, version)
-                self.spark.sql(f"DROP TABLE {name}")
-                self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
-            else:
-                self._create_entry(name, version)
-
-    def _create_entry(self, name: str, version: Version) -> None:
-        table = version.table
-        columns = ", ".join(_column_definition(table, column) for column in version.schema)
-        partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING {table.format} {partitioning} "
-            f"LOCATION {_quoted(version.path)} {_annotations(version)}"
-        )
-        if table.partition_by:
-            self.spark.catalog.recoverPartitions(name)
-
 
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
     if table.sort_by:
@@ -304,21 +222,3 @@ def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
     # Hadoop commits all finished task output of an attempt number, which would include that of a killed earlier job.
     options = {"mapreduce.job.application.attempt.id": secrets.randbits(31), **_FORMAT_OPTIONS[table.format]}
     return rows.write.format(table.format).partitionBy(*table.partition_by).options(**options)
-
-
-def _annotations(version: Version) -> str:
-    description, path = _quoted(version.table.description), _quoted(version.path)
-    return f"COMMENT {description} TBLPROPERTIES ('{_VERSION_PROPERTY}' = {path})"
-
-
-def _column_definition(table: Table, column: StructField) -> str:
-    parts = [f"`{column.name.replace('`', '``')}` {column.dataType.simpleString()}"]
-    if column.name in table.column_defaults:
-        parts.append(f"DEFAULT {table.column_defaults[column.name]}")
-    if column.name in table.column_notes:
-        parts.append(f"COMMENT {_quoted(table.column_notes[column.name])}")
-    return " ".join(parts)
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnhouse import schema
-from churnhouse.errors import MissingInputError
+from churnhouse.errors import DataQualityError, MissingInputError
 from churnhouse.operators.execution import materialize
 from churnhouse.operators.lookup import Lookup
 from churnhouse.operators.ranking import whole
@@ -16,7 +18,7 @@ from churnhouse.operators.reshape import local_frame
 from churnhouse.sources.csv_files import BYTE_ORDER_MARK, FILE_KEY, is_csv_file
 from churnhouse.sources.filesystem import FileSystem
 
-_CSV_FILES = "*.csv"
+_ID_BYTES = 7
 
 
 def discover_files(downloads: DataFrame, lines: DataFrame) -> DataFrame:
@@ -37,26 +39,35 @@ def count_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_download(
-    spark: SparkSession, folder: str, dataset: str, download_id: int | None = None
+    spark: SparkSession, folder: str, dataset: str, download_id: int | None = None, landed: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """A folder of CSV files as one download: its ``downloads`` row and its ``landing_lines``.
 
-    The download's time, and by default its id, come from the newest file. So a folder that is read again unchanged is
-    the same download, and is not landed twice.
+    The download's time is that of its newest file. Its id is by default a hash of the dataset and of the files' names,
+    sizes and times, so only an unchanged folder is the same download. If ``landed``, a manifest, already has that id,
+    no file is opened and there are no lines. Under an id of the caller's the files are always read.
     """
     if not FileSystem(spark, folder).exists(folder):
         raise MissingInputError(f"Landing folder not found: {folder}")
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=_CSV_FILES)
-    modified_millis = files.agg(F.max(F.unix_millis("modificationTime"))).first()[0] or 0
-    download_id = modified_millis if download_id is None else download_id
+    files = [file for file in FileSystem(spark, folder).files_in(folder) if file.name.endswith(".csv")]
+    if hidden := [file.name for file in files if file.name.startswith(("_", "."))]:
+        raise DataQualityError(f"Spark does not read files whose names start with _ or a dot: {', '.join(hidden)}")
+    listing_id = int.from_bytes(hashlib.sha256(json.dumps([dataset, files]).encode()).digest()[:_ID_BYTES])
+    is_known = download_id is None and landed is not None and not landed.where(f"download_id = {listing_id}").isEmpty()
+    download_id = listing_id if download_id is None else download_id
+    modified_millis = max((file.modified_millis for file in files), default=0)
     download = (download_id, folder, dataset, datetime.fromtimestamp(modified_millis / 1000, UTC))
-    lines = _numbered_lines(spark, folder).select(F.lit(download_id).cast("long").alias("download_id"), "*")
+
+    empty_files = [(download_id, file.name, 0, None) for file in files if not file.size and not is_known]
+    lines = local_frame(spark, empty_files, schema.LANDING_LINES)
+    if not is_known:
+        lines = lines.union(_numbered_lines(spark, folder).select(F.lit(download_id).cast("long"), "*"))
     return local_frame(spark, [download], schema.DOWNLOADS), lines
 
 
 def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Large files are read in splits. Each numbers its own lines, and the sizes of the earlier splits offset them."""
-    text = spark.read.text(folder, lineSep="\n", pathGlobFilter=_CSV_FILES)
+    text = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv")
     lines = materialize(
         text.select(
             F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),

@@ -11,8 +11,9 @@ from churnhouse.quality.load_effects import silver_report
 from churnhouse.sources import inputs
 from churnhouse.sources.csv_files import CsvFiles, preview_files
 from churnhouse.sources.database import Database
-from churnhouse.sources.lakehouse import Lakehouse, Table
+from churnhouse.sources.lakehouse import Lakehouse
 from churnhouse.sources.landing import count_lines, discover_files
+from churnhouse.sources.versions import Table
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

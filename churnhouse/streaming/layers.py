@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,13 +11,17 @@ from pyspark.sql import functions as F
 from churnhouse import schema, tables
 from churnhouse.cleaning import customers as cleaning
 from churnhouse.gold import measures
-from churnhouse.gold.models import REVENUE_ANALYSIS
-from churnhouse.operators.execution import materialize
+from churnhouse.gold.models import FINEST_KEYS, REVENUE_ANALYSIS, models_from_totals
+from churnhouse.operators.execution import concurrently, materialize
+from churnhouse.operators.lookup import null_safe_join
 from churnhouse.operators.ranking import keep_first
 from churnhouse.operators.reshape import union_all
-from churnhouse.plans.gold import replace_gold_models
+from churnhouse.plans.gold import publish_models
+from churnhouse.plans.silver import current_layout
 from churnhouse.sources.lakehouse import Lakehouse
-from churnhouse.streaming.sinks import UpsertLog, run_available
+from churnhouse.sources.upserts import UpsertLog
+from churnhouse.sources.versions import Version
+from churnhouse.streaming.sinks import run_available
 
 _SIGHTING = ("snapshot_date AS first_seen", "snapshot_date AS last_seen", "row_id")
 
@@ -43,43 +48,82 @@ def _dates_and_ids_of(rows: DataFrame) -> Column:
 def refresh_on_arrival(lake: Lakehouse, history: DataFrame) -> None:
     """Keep silver and gold equal to the newest snapshot that has arrived so far.
 
-    Silver keeps each row's ``snapshot_date`` and ``row_id``, so that late rows of its snapshot can compete with them.
+    The stream remembers that snapshot's date and winning rows in a table of its own, so another load of silver cannot
+    make it forget them. A late row of that snapshot writes only the customer that it changes, and adjusts the totals
+    behind gold. All tables of a batch are published together, so a repeated batch finds nothing left to change.
     """
 
     def refresh(batch: DataFrame, _: int) -> None:
-        arrived = batch.agg(F.max("snapshot_date")).first()[0]
-        standing = silver_snapshot_date(lake)
-        nothing_new = arrived is None or arrived < (standing or arrived)
-        if nothing_new and lake.exists(tables.CUSTOMERS):
+        arrived, standing = batch.agg(F.max("snapshot_date")).first()[0], newest_snapshot_date(lake)
+        if lake.exists(tables.CUSTOMERS) and (arrived is None or arrived < (standing or arrived)):
             return
         newest = cleaning.clean_customers(batch.where(F.col("snapshot_date") == arrived))
-        customers = cleaning.stamp_load_time(newest).select(*schema.SILVER_CUSTOMERS.names, "snapshot_date", "row_id")
+        customers = cleaning.conform(cleaning.stamp_load_time(newest), extra=["row_id"])
         if standing and arrived == standing:
-            customers = keep_first(lake.read(tables.CUSTOMERS).union(customers), ["customer_id"], ["row_id"])
-        lake.replace(tables.CUSTOMERS, customers)
-        replace_gold_models(lake)
+            _add_late_rows(lake, arrived, materialize(customers))
+        else:
+            snapshot = UpsertLog(lake, tables.NEWEST_SNAPSHOT).stage_whole(customers)
+            _publish_snapshot(lake, arrived, snapshot, measures.totals(lake.read_version(snapshot), FINEST_KEYS))
 
     run_available(lake, "refresh_on_arrival", history, refresh)
 
 
-def silver_snapshot_date(lake: Lakehouse) -> date | None:
-    """The snapshot that the silver table stands for; None if it was not loaded from one."""
-    if not lake.exists(tables.CUSTOMERS) or "snapshot_date" not in (silver := lake.read(tables.CUSTOMERS)).columns:
-        return None
-    return silver.limit(1).agg(F.max("snapshot_date")).first()[0]
+def newest_snapshot_date(lake: Lakehouse) -> date | None:
+    """The newest snapshot that ``refresh_on_arrival`` has seen, if any."""
+    snapshot = lake.current(tables.NEWEST_SNAPSHOT)
+    day = snapshot and snapshot.facts["snapshot_date"]
+    return day and date.fromisoformat(day)
+
+
+def _add_late_rows(lake: Lakehouse, day: date, late: DataFrame) -> None:
+    snapshot = UpsertLog(lake, tables.NEWEST_SNAPSHOT)
+    winners, adjustments = _displace(snapshot, late, FINEST_KEYS)
+    silver_is_ours = snapshot.version.facts["silver"] == lake.location(tables.CUSTOMERS)
+    if silver_is_ours and winners.isEmpty():
+        return
+    silver = UpsertLog(lake, tables.CUSTOMERS).stage(winners) if silver_is_ours else None
+    totals = _summed([lake.read(tables.SNAPSHOT_TOTALS), *adjustments], FINEST_KEYS)
+    _publish_snapshot(lake, day, snapshot.stage(winners), totals, silver)
+
+
+def _publish_snapshot(
+    lake: Lakehouse, day: date | None, snapshot: Version, totals: DataFrame, silver: Version | None = None
+) -> None:
+    """Without a staged ``silver``, that table is replaced by the whole snapshot."""
+    silver, summed = concurrently(
+        lake.spark,
+        lambda: silver or lake.stage(current_layout(lake), lake.read_version(snapshot).drop("row_id")),
+        lambda: lake.stage(tables.SNAPSHOT_TOTALS, totals),
+    )
+    noted = snapshot.noting(snapshot_date=day and day.isoformat(), silver=silver.path)
+    publish_models(lake, models_from_totals(lake.read_version(summed)), noted, summed, silver)
+
+
+def _displace(log: UpsertLog, rivals: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[DataFrame]]:
+    """The rivals that come before the stored row of their id, and totals that add them and take those rows back."""
+    if (known := log.current_rows_for(rivals)) is None:
+        return rivals, [measures.totals(rivals, keys)]
+    incumbents = known.select("customer_id", F.struct("*").alias("displaced"))
+    contests = null_safe_join(rivals, incumbents, ["customer_id"], "left")
+    won = materialize(contests.where("displaced IS NULL OR row_id < displaced.row_id"))
+    winners, displaced = won.drop("displaced"), won.where("displaced IS NOT NULL").select("displaced.*")
+    return winners, [measures.totals(winners, keys), measures.negated(measures.totals(displaced, keys))]
+
+
+def _summed(totals: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    return measures.roll_up(union_all(totals), keys).where(F.col("customers") > 0)
 
 
 def upsert_latest_customers(lake: Lakehouse, history: DataFrame) -> None:
     """Maintain every customer's latest known state: the first row of the newest snapshot that lists them."""
-    log = UpsertLog(lake, tables.LATEST_CUSTOMERS_LOG, "customer_id")
+    log = UpsertLog(lake, tables.LATEST_CUSTOMERS)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def upsert(batch: DataFrame, _: int) -> None:
         sightings = cleaning.identify(batch).where(F.col("customer_id").isNotNull())
         seen = cleaning.stamp_load_time(sightings.selectExpr(*_SIGHTING, *schema.CUSTOMER_NAMES))
         states = _latest_state(seen).transform(cleaning.type_details).transform(cleaning.finish_rows)
         known = log.current_rows_for(sightings)
-        log.upsert(states if known is None else _latest_state(states.unionByName(known)), batch_id)
-        lake.publish_view(tables.LATEST_CUSTOMERS, log.current_rows_sql)
+        log.upsert(states if known is None else _latest_state(states.unionByName(known)))
 
     run_available(lake, "upsert_latest_customers", history, upsert)
 
@@ -96,27 +140,17 @@ def update_revenue_analysis(lake: Lakehouse, raw: DataFrame) -> None:
     """Keep the gold revenue model current while an export is arriving.
 
     A batch adds the rows that now win their id to the running totals, and takes back the rows they displace.
-    The totals carry the id of their batch and are written first, so a repeated batch is not counted twice.
+    Rows, totals and model are published together, so a repeated batch is not counted twice.
     """
-    log = UpsertLog(lake, tables.REVENUE_CONTRIBUTORS_LOG, "customer_id")
     keys = REVENUE_ANALYSIS.keys
 
-    def add_to_totals(changes: list[DataFrame], batch_id: int) -> DataFrame:
-        so_far = [lake.read(tables.REVENUE_TOTALS)] if lake.exists(tables.REVENUE_TOTALS) else []
-        if so_far and not so_far[0].where(F.col("batch_id") == batch_id).isEmpty():
-            return so_far[0]
-        summed = measures.roll_up(union_all(so_far + changes), keys).where(F.col("customers") > 0)
-        return lake.replace(tables.REVENUE_TOTALS, summed.withColumn("batch_id", F.lit(batch_id)))
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        rivals, withdrawn = batch, []
-        if (known := log.current_rows_for(batch)) is not None:
-            known = materialize(known)
-            rivals, withdrawn = batch.unionByName(known), [measures.negated(measures.totals(known, keys))]
-        winners = materialize(keep_first(rivals, ["customer_id"], ["row_id"]))
-        totals = add_to_totals([*withdrawn, measures.totals(winners, keys)], batch_id)
-        log.upsert(winners, batch_id)
-        lake.replace(tables.REVENUE_ANALYSIS, REVENUE_ANALYSIS.from_totals(totals))
+    def update(batch: DataFrame, _: int) -> None:
+        log = UpsertLog(lake, tables.REVENUE_CONTRIBUTORS)
+        winners, adjustments = _displace(log, materialize(keep_first(batch, ["customer_id"], ["row_id"])), keys)
+        so_far = [lake.read(tables.REVENUE_TOTALS)] if log.version else []
+        totals = lake.stage(tables.REVENUE_TOTALS, _summed(so_far + adjustments, keys))
+        model = lake.stage(tables.REVENUE_ANALYSIS, REVENUE_ANALYSIS.from_totals(lake.read_version(totals)))
+        lake.publish(log.stage(winners), totals, model)
 
     contributions = cleaning.clean_every_row(raw).select("customer_id", "row_id", *keys, "churned", *schema.MEASURES)
     run_available(lake, "update_revenue_analysis", contributions, update)

@@ -31,7 +31,7 @@ def refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn summary that streaming the snapshots leaves in gold, with the snapshot that it stands for."""
     lake = Lakehouse.scratch(spark)
     layers.refresh_on_arrival(lake, stream_input(spark, data_dir, "bronze_history"))
-    snapshot_date = F.lit(layers.silver_snapshot_date(lake)).cast("date").alias("snapshot_date")
+    snapshot_date = F.lit(layers.newest_snapshot_date(lake)).cast("date").alias("snapshot_date")
     return lake.read(tables.CHURN_SUMMARY).select(snapshot_date, "*").drop("calculated_at")
 
 

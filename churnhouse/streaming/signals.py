@@ -13,7 +13,8 @@ from churnhouse.gold.insights import MONTHS_PER_YEAR
 from churnhouse.operators.ranking import keep_first
 from churnhouse.schema import NO, YES
 from churnhouse.sources.lakehouse import Lakehouse
-from churnhouse.streaming.sinks import UpsertLog, run_available
+from churnhouse.sources.upserts import UpsertLog
+from churnhouse.streaming.sinks import run_available
 
 _LISTING = ("snapshot_date", "row_id", "churned")
 
@@ -42,13 +43,14 @@ def detect_churn_events(lake: Lakehouse, history: DataFrame) -> None:
     A customer's timeline holds one listing per snapshot and the events between them. A batch rebuilds the timelines
     of just the customers it mentions, which is how late rows add, move or withdraw events.
     """
-    log = UpsertLog(lake, tables.CHURN_TIMELINES_LOG, "customer_id")
+    log = UpsertLog(lake, tables.CHURN_TIMELINES)
 
-    def correct(listings: DataFrame, batch_id: int) -> None:
+    def correct(listings: DataFrame, _: int) -> None:
         if (known := log.current_rows_for(listings)) is not None:
             listings = listings.unionByName(known.select("customer_id", F.inline("listings")))
-        log.upsert(_timelines(keep_first(listings, ["customer_id", "snapshot_date"], ["row_id"])), batch_id)
-        lake.publish_view(tables.CHURN_EVENTS, f"SELECT customer_id, inline(events) FROM ({log.current_rows_sql})")
+        log.upsert(_timelines(keep_first(listings, ["customer_id", "snapshot_date"], ["row_id"])))
+        events = f"SELECT customer_id, inline(events) FROM {tables.CHURN_TIMELINES.placeholder}"
+        lake.publish_view(tables.CHURN_EVENTS, events)
 
     identified = clean_every_row(history).where(F.col("customer_id").isNotNull())
     run_available(lake, "detect_churn_events", identified.select("customer_id", *_LISTING), correct)

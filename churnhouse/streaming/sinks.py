@@ -1,17 +1,12 @@
-"""Running a stream into the lakehouse, and a keyed table that takes small upserts cheaply."""
+"""Running a stream into the lakehouse."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from churnhouse.operators.lookup import null_safe_join
-from churnhouse.operators.ranking import keep_first
-from churnhouse.sources.lakehouse import Lakehouse, Table
-
-_MAX_RECENT_BATCHES = 64
+from churnhouse.sources.lakehouse import Lakehouse
 
 
 def run_available(
@@ -29,58 +24,3 @@ def run_available(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-class UpsertLog:
-    """A table with one current row per key, to which each batch adds only the rows that it changes.
-
-    Parquet cannot update in place, and rewriting the table for every batch would make a small late file cost as much
-    as a full export. So changed rows are appended to a *recent* partition, where they hide the *settled* rows of their
-    keys. The two are folded together once the recent rows are as many as the settled ones, or span many batches.
-    """
-
-    def __init__(self, lake: Lakehouse, table: Table, key: str) -> None:
-        self._lake = lake
-        self._table = table
-        self._key = key
-
-    @property
-    def current_rows_sql(self) -> str:
-        """A query for the current rows, fit for a view. Only the recent rows have to be sorted."""
-        log, key = self._table.placeholder, self._key
-        return f"""
-            SELECT old.* EXCEPT (batch_id, part)
-            FROM {log} old LEFT ANTI JOIN {log} new ON new.part = 'recent' AND new.{key} <=> old.{key}
-            WHERE old.part = 'settled'
-            UNION ALL
-            SELECT * EXCEPT (batch_id, part, age)
-            FROM (
-                SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY batch_id DESC) AS age
-                FROM {log} WHERE part = 'recent'
-            )
-            WHERE age = 1"""
-
-    def current_rows_for(self, wanted: DataFrame) -> DataFrame | None:
-        """The current rows of the keys in ``wanted``; None before the first upsert."""
-        if not self._lake.exists(self._table):
-            return None
-        keys = wanted.select(self._key).distinct()
-        return self._newest(null_safe_join(self._lake.read(self._table), keys, [self._key], "left_semi"))
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Make ``changes`` the current rows of their keys. Adding the same rows twice does no harm."""
-        if not self._lake.exists(self._table):
-            self._lake.replace(self._table, _labelled(changes, batch_id, "settled"))
-            return
-        self._lake.append(self._table, _labelled(changes, batch_id, "recent"))
-        stored, is_recent = self._lake.read(self._table), F.col("part") == "recent"
-        recent, settled, oldest = stored.agg(F.count_if(is_recent), F.count_if(~is_recent), F.min("batch_id")).first()
-        if recent and (recent >= settled or batch_id - oldest >= _MAX_RECENT_BATCHES):
-            self._lake.replace(self._table, _labelled(self._newest(stored), batch_id, "settled"))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return keep_first(rows, [self._key], [F.desc("batch_id")]).drop("batch_id", "part")
-
-
-def _labelled(rows: DataFrame, batch_id: int, part: str) -> DataFrame:
-    return rows.withColumns({"batch_id": F.lit(batch_id).cast("long"), "part": F.lit(part)})

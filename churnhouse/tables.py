@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from churnhouse.sources.lakehouse import Table
+from churnhouse.sources.versions import Table
 
 # Bronze: what arrived, unchanged.
 
@@ -17,7 +17,7 @@ LANDED_LINES = Table(
 MANIFEST = Table(
     "bronze",
     "manifest",
-    "Origin, place, size and header of every landed file.",
+    "Origin, place, size, content hash and header of every landed file.",
     partition_by=("download_id",),
     format="json",
 )
@@ -57,6 +57,7 @@ CUSTOMERS = Table(
         "avg_monthly_revenue": "Billed total per month of tenure; the monthly price before the first month.",
     },
     column_defaults={"ingestion_timestamp": "current_timestamp()"},
+    key="customer_id",
 )
 # The same table in a layout that stands in for indexes: folders per segment, and sorted rows for Parquet's statistics.
 CUSTOMERS_BY_SEGMENT = replace(CUSTOMERS, partition_by=("customer_segment",), sort_by=("churned", "contract_type"))
@@ -72,19 +73,19 @@ CUSTOMER_CHANGES = Table(
     "Customers added, removed or changed since the previous snapshot.",
     partition_by=("snapshot_date",),
 )
-LATEST_CUSTOMERS = Table("silver", "latest_customers", "The latest known state of every customer ever streamed.")
-LATEST_CUSTOMERS_LOG = Table(
-    "silver", "latest_customers_log", "The upserts behind the view latest_customers.", partition_by=("part",)
-)
-REVENUE_CONTRIBUTORS_LOG = Table(
+NEWEST_SNAPSHOT = Table(
     "silver",
-    "revenue_contributors_log",
-    "Upserts of the row that each id adds to the streamed revenue model.",
-    partition_by=("part",),
+    "newest_snapshot",
+    "The customers of the newest streamed snapshot, each with the row that won their id.",
+    key="customer_id",
+)
+LATEST_CUSTOMERS = Table(
+    "silver", "latest_customers", "The latest known state of every customer ever streamed.", key="customer_id"
 )
-CHURN_TIMELINES_LOG = Table(
-    "silver", "churn_timelines_log", "Upserts of each customer's labels and churn events.", partition_by=("part",)
+REVENUE_CONTRIBUTORS = Table(
+    "silver", "revenue_contributors", "The row that each id adds to the streamed revenue model.", key="customer_id"
 )
+CHURN_TIMELINES = Table("silver", "churn_timelines", "Each customer's labels and churn events.", key="customer_id")
 
 # Gold: models for the business.
 
@@ -132,6 +133,7 @@ REACH_SKETCHES = Table("gold", "reach_sketches", "A mergeable sketch of each sna
 CHURN_EVENTS = Table("gold", "churn_events", "Each time a customer left or came back, corrected for late rows.")
 LOST_REVENUE_ALERTS = Table("gold", "lost_revenue_alerts", "One alert per retained customer reported as churned.")
 REVENUE_TOTALS = Table("gold", "revenue_totals", "The running totals behind the streamed revenue model.")
+SNAPSHOT_TOTALS = Table("gold", "snapshot_totals", "The running totals behind the models of the newest snapshot.")
 FEATURES = Table("gold", "churn_features", "Numeric features and the churn label per customer.")
 CHURN_MODEL = Table("gold", "churn_model", "Terms and coefficients of the explainable churn model.")
 NEXT_MONTH_MODEL = Table("gold", "next_month_model", "Terms and coefficients of the next-snapshot churn forecast.")

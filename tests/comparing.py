@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from churnhouse.crosscheck import duckdb_sql, left_out_columns
 from churnhouse.query_index import all_queries
 from churnhouse.sources.inputs import SCHEMAS
-from churnhouse.sources.lakehouse import Lakehouse, Table
+from churnhouse.sources.lakehouse import Lakehouse
+from churnhouse.sources.versions import Table
 
 QUERIES = all_queries()
 
+_OPEN_TYPES = {"at": "timestamp", "timestamp": "timestamp", "path": "string", "key": "bigint"}
+_RUN_TIMES = {"calculated_at", "report_timestamp", "ingestion_timestamp"}
+
 
 def run_duckdb(sql: str, data_dir: str) -> pa.Table:
     """The result of a statement on the input tables in the folder."""
@@ -48,8 +54,16 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def assert_matches_duckdb(result: DataFrame, statement: str, data_dir: str) -> None:
-    """The result equals that of the named DuckDB statement, apart from the columns which that leaves out."""
-    assert_same_rows(result.drop(*left_out_columns(statement)), run_duckdb(duckdb_sql(statement), data_dir))
+    """The result equals that of the named DuckDB statement, apart from the columns which that leaves out.
+
+    Those have to be there and be filled, with their type, and the time of a run has to be the same in all rows.
+    """
+    rows, left_out = result.toArrow(), left_out_columns(statement)
+    for name in left_out:
+        assert dict(result.dtypes)[name] == _OPEN_TYPES[name.rpartition("_")[2]]
+        assert rows[name].null_count == 0
+        assert name not in _RUN_TIMES or len(rows[name].unique()) <= 1
+    assert_same_rows(rows.drop_columns(left_out), run_duckdb(duckdb_sql(statement), data_dir))
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -60,7 +74,27 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def data_files(lake: Lakehouse, table: Table) -> set[Path]:
     """The files that hold the table's rows."""
-    return set(Path(lake.location(table).removeprefix("file:")).rglob("part-*"))
+    folders = (Path(folder.removeprefix("file:")) for folder in lake.current(table).folders)
+    return {file for folder in folders for file in folder.rglob("part-*")}
+
+
+def rows_in(files: Iterable[Path]) -> int:
+    """The number of rows in Parquet files."""
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that the action's tasks read from files and checkpoints."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
 
 
 def executed_plan(rows: DataFrame) -> str:

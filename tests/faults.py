@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from churnhouse.sources import lakehouse
-from churnhouse.sources.lakehouse import Table
+from churnhouse.sources.filesystem import FileSystem
+from churnhouse.sources.versions import Table
 
 
 class Interrupted(Exception):
@@ -25,6 +30,31 @@ def stop_once(monkeypatch: pytest.MonkeyPatch, table: Table, after_writes: int =
     monkeypatch.setattr(lakehouse, "_writer", failing_writer)
 
 
+@contextmanager
+def stopped_at(step: int, for_good: bool) -> Iterator[list[str]]:
+    """Fail the block's nth marker write or catalog change and, ``for_good``, all later ones. Yields those it tried."""
+    create_text, sql, tried = FileSystem.create_text, SparkSession.sql, []
+
+    def attempt(change: str) -> None:
+        tried.append(change)
+        if len(tried) == step or (for_good and len(tried) > step):
+            raise Interrupted(f"Stopped before {change}")
+
+    def failing_create_text(files, path, text):
+        attempt(path)
+        create_text(files, path, text)
+
+    def failing_sql(spark, query, *args, **kwargs):
+        if query.startswith(("CREATE TABLE", "CREATE OR REPLACE", "ALTER", "DROP")):
+            attempt(query)
+        return sql(spark, query, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, suppress(Interrupted):
+        patch.setattr(FileSystem, "create_text", failing_create_text)
+        patch.setattr(SparkSession, "sql", failing_sql)
+        yield tried
+
+
 def stop_once_before_commit(monkeypatch: pytest.MonkeyPatch) -> None:
     """Fail the next streaming batch when its work is done but Spark has not yet recorded that."""
     for_each_batch, faults = DataStreamWriter.foreachBatch, iter([True])

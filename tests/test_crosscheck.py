@@ -48,6 +48,13 @@ def test_query_matches_duckdb(comparisons, case):
     comparisons[case].result()
 
 
+def test_sorted_results_come_in_their_order(spark, sample_dir):
+    segments = [row.customer_segment for row in QUERIES["sort_by_key"](spark, sample_dir).collect()]
+    assert segments == ["Growing", "Loyal", "New", "nan"]
+    revenues = [row.total_monthly_revenue for row in QUERIES["sort_by_measure"](spark, sample_dir).collect()]
+    assert len(set(revenues)) > 10 and revenues == sorted(revenues, reverse=True)
+
+
 def test_ingest_fails_on_empty_tables(spark, empty_dir):
     with pytest.raises(MissingInputError, match="no CSV file"):
         QUERIES["bronze_ingest"](spark, empty_dir)

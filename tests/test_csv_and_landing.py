@@ -89,9 +89,20 @@ def test_a_folder_is_the_same_download_until_a_file_changes(spark, tmp_path):
         return tuples(read_download(spark, str(tmp_path), "export")[0], "download_id", "dataset_slug")
 
     (tmp_path / "a.csv").write_text(HEADER)
-    assert download() == download()
-    os.utime(tmp_path / "a.csv", (7, 7))
-    assert download() == [(7_000, "export")]
+    seen = download()
+    assert download() == seen
+    for name, text in [("a.csv", HEADER), ("a.csv", HEADER + "\n"), ("b.csv", "")]:
+        (tmp_path / name).write_text(text)
+        os.utime(tmp_path / name, (7, 7))
+        seen += download()
+    assert len(set(seen)) == 4
+    assert read_download(spark, str(tmp_path), "export")[0].first().downloaded_at.timestamp() == 7
+
+
+def test_a_file_that_spark_would_not_read_fails(spark, tmp_path):
+    (tmp_path / "_export.csv").write_text(HEADER)
+    with pytest.raises(DataQualityError, match="_export.csv"):
+        read_download(spark, str(tmp_path), "export")
 
 
 def test_an_absent_folder_fails(spark, tmp_path):

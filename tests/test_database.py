@@ -39,6 +39,21 @@ def test_every_value_survives_and_writing_twice_leaves_one_copy(spark, database,
     assert stored.where("customer_id = 'C1 '").count() == 1
 
 
+def test_a_table_has_only_its_own_columns_and_is_inserted_in_batches(spark, database, monkeypatch):
+    write, batch_sizes = DataFrameWriter.jdbc, set()
+
+    def watched_write(writer, url, table, mode, properties):
+        batch_sizes.add(properties["batchsize"])
+        write(writer, url, table, mode, properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", watched_write)
+    rows = spark.range(-1_200, 1_200).selectExpr("nullif(id, 5) AS id")
+    database.replace_table("gold.numbers", rows)
+    assert batch_sizes == {"1000"}
+    assert spark.read.jdbc(database.url, "gold.numbers").columns == ["id"]
+    assert_same_rows(database.read_table("gold.numbers"), rows)
+
+
 def test_very_long_text_survives(spark, database):
     rows = spark.sql("SELECT repeat('é ', 50000) AS note UNION ALL SELECT NULL")
     database.replace_table("notes", rows)

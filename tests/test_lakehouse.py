@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from churnhouse.errors import ChurnhouseError, MissingInputError
 from churnhouse.operators.reshape import local_frame
-from churnhouse.sources.lakehouse import Lakehouse, Table
+from churnhouse.sources.lakehouse import Lakehouse
+from churnhouse.sources.versions import Table
 from tests.comparing import data_files, tuples
 
 PLAIN = Table("silver", "plain", "It's plain, with a \\ in it.", column_notes={"id": "The key."})

@@ -7,9 +7,12 @@ import re
 import pytest
 
 from churnhouse.history.snapshots import Snapshots
+from churnhouse.operators.lookup import BROADCAST_SETTING
 from churnhouse.operators.ranking import keep_first
-from churnhouse.sources.inputs import bronze_history
-from tests.comparing import QUERIES, executed_plan, settings
+from churnhouse.quality.load_effects import duplicate_conflicts
+from churnhouse.sources.csv_files import measure_files
+from churnhouse.sources.inputs import bronze_history, landing_lines, raw_customers
+from tests.comparing import QUERIES, executed_plan, rows_read, settings
 from tests.rows import month
 
 # The JVM interprets a method of more bytecode than this instead of compiling it.
@@ -70,6 +73,17 @@ def test_only_needed_columns_are_read(plan_of, name, columns):
     assert set(re.findall(r"(\w+):", ",".join(read_schemas))) == columns
 
 
+def test_files_are_measured_without_sorting_their_lines(spark, messy_dir):
+    assert "Sort" not in executed_plan(measure_files(landing_lines(spark, messy_dir)))
+
+
+def test_conflicts_take_three_scans_even_without_broadcasts(spark, sample_dir):
+    raw = raw_customers(spark, sample_dir).where("customerid != 'AAA-0000000'")
+    with settings(spark, {BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        read = rows_read(spark, lambda: duplicate_conflicts(raw).collect())
+    assert 2 < read / raw_customers(spark, sample_dir).count() < 4
+
+
 def test_the_service_models_filter_reaches_the_scan(plan_of):
     assert "PushedFilters: [IsNotNull(internet_service)]" in plan_of("service_churn_correlation")
 

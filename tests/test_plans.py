@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import os
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.errors import ParseException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from churnhouse import schema, tables
@@ -18,10 +20,13 @@ from churnhouse.history.revenue import revenue_bridge
 from churnhouse.history.snapshots import Snapshots
 from churnhouse.plans import bronze, gold, queries, silver
 from churnhouse.plans.backfill import backfill
+from churnhouse.plans.products import build_product
 from churnhouse.quality.constraints import snapshot_key_violations
 from churnhouse.sources import inputs
+from churnhouse.sources.csv_files import FILE_KEY
 from churnhouse.sources.lakehouse import Lakehouse
-from tests.comparing import assert_matches_duckdb, assert_same_rows, data_files, executed_plan, tuples
+from churnhouse.sources.landing import read_download
+from tests.comparing import QUERIES, assert_matches_duckdb, assert_same_rows, data_files, executed_plan, tuples
 from tests.faults import Interrupted, stop_once
 from tests.rows import HEADER, download_row, file_rows, frame, history_row, month, raw_row, record, staged_row
 
@@ -31,6 +36,15 @@ def ingest(lake, downloads, lines) -> int:
     return bronze.ingest_downloads(lake, frame(spark, "downloads", downloads), frame(spark, "landing_lines", lines))
 
 
+def ingest_folder(lake, folder: Path, files: dict[str, str], dataset: str = "export") -> None:
+    folder.mkdir()
+    for name, text in files.items():
+        (folder / name).write_text(text)
+        os.utime(folder / name, (7, 7))
+    landed = bronze.landed_files(lake)
+    bronze.ingest_downloads(lake, *read_download(lake.spark, str(folder), dataset, landed=landed))
+
+
 def export(spark, *rows) -> silver.Export:
     return silver.Export(frame(spark, "raw_customers", rows))
 
@@ -85,6 +99,56 @@ class TestBronze:
         assert tuples(lake.read(tables.LANDED_LINES), "line_no") == [(1,), (2,), (3,)]
         assert tuples(lake.read(tables.BRONZE_REPORT), "row_count") == [(2,)]
 
+    def test_datasets_with_equal_file_names_sizes_and_times_both_land_in_full(self, lake, tmp_path):
+        for dataset, customer_id in [("east", "A"), ("west", "B")]:
+            ingest_folder(lake, tmp_path / dataset, {"export.csv": f"{HEADER}\n{record(customer_id)}"}, dataset)
+        assert tuples(lake.read(tables.LANDED_LINES), "dataset", "line_no", "line_text") == [
+            ("east", 1, HEADER),
+            ("east", 2, record("A")),
+            ("west", 1, HEADER),
+            ("west", 2, record("B")),
+        ]
+        assert tuples(lake.read(tables.MANIFEST), "dataset_slug") == [("east",), ("west",)]
+
+    def test_a_landed_id_cannot_come_again_with_other_content_or_as_another_dataset(self, lake):
+        lines = file_rows(1, "a.csv", HEADER, record("A"))
+        ingest(lake, [download_row(1, day=1)], lines)
+        with pytest.raises(DataQualityError, match="Line 2 of a.csv in download 1 differs"):
+            ingest(lake, [download_row(1, day=1)], file_rows(1, "a.csv", HEADER, record("B")))
+        with pytest.raises(DataQualityError, match="another dataset"):
+            ingest(lake, [download_row(1, day=1, slug="other")], lines)
+        assert tuples(lake.read(tables.LANDED_LINES), "line_no", "line_text") == [(1, HEADER), (2, record("A"))]
+
+    def test_an_empty_file_is_in_the_manifest(self, lake, tmp_path):
+        ingest_folder(lake, tmp_path / "first", {"empty.csv": ""})
+        ingest_folder(lake, tmp_path / "second", {"a.csv": f"{HEADER}\n", "b.csv": ""})
+        assert tuples(lake.read(tables.MANIFEST), "file_name", "line_count", "file_size_bytes", "loadable") == [
+            ("a.csv", 1, len(HEADER) + 1, True),
+            ("b.csv", 0, 0, False),
+            ("empty.csv", 0, 0, False),
+        ]
+
+    def test_an_unchanged_folder_is_not_read_again(self, spark, lake, tmp_path, monkeypatch):
+        ingest_folder(lake, tmp_path / "in", {"a.csv": HEADER})
+        monkeypatch.delattr(DataFrameReader, "text")
+        again = read_download(spark, str(tmp_path / "in"), "export", landed=bronze.landed_files(lake))
+        assert bronze.ingest_downloads(lake, *again) == 0
+
+    def test_the_defects_of_every_download_are_set_aside(self, spark, lake, sample_dir, monkeypatch, caplog):
+        bronze.ingest_downloads(lake, inputs.downloads(spark, sample_dir), inputs.landing_lines(spark, sample_dir))
+        report, bad_records = lake.read(tables.BRONZE_REPORT), lake.read(tables.BAD_RECORDS)
+        reported = tuples(report.where("bad_count > 0"), *FILE_KEY, "bad_count")
+        assert len({download_id for download_id, *_ in reported}) > 1
+        assert tuples(bad_records.groupBy(*FILE_KEY).count()) == reported
+        lacking = lake.read(tables.HEADER_PROBLEMS).where("problem = 'missing'")
+        assert set(tuples(lacking, *FILE_KEY)) == set(tuples(report.where("NOT loadable"), *FILE_KEY))
+        assert f"Setting aside {bad_records.count()} bad records" in caplog.text
+
+        own_lake = Lakehouse.scratch(spark)
+        monkeypatch.setattr(Lakehouse, "scratch", lambda _: own_lake)
+        QUERIES["csv_scan"](spark, sample_dir)
+        assert_same_rows(own_lake.read(tables.BAD_RECORDS), bad_records)
+
     def test_a_download_without_csv_files_fails(self, lake):
         with pytest.raises(MissingInputError, match="no CSV file"):
             ingest(lake, [download_row(1, day=1)], file_rows(1, "a.csv.tmp", HEADER))
@@ -104,6 +168,21 @@ class TestSilver:
         assert broken == {"id_not_null", "total_charges_not_negative"}
         assert "break constraints" in caplog.text
 
+    def test_a_load_reports_the_cells_that_cleaning_hides(self, spark, lake, caplog):
+        unreadable = raw_row(1, "A", monthlycharges="ten", partner="maybe", gender="x" * 11)
+        silver.load_silver(lake, export(spark, unreadable, raw_row(2, "B", monthlycharges="0", partner="NA")))
+        report = json_document(lake, tables.SILVER_REPORT)
+        found = {
+            section: {name: cells for name, cells in report[section].items() if cells}
+            for section in ("null_cells", "unreadable_cells", "overlong_cells")
+        }
+        assert found == {
+            "null_cells": {"partner": 2},
+            "unreadable_cells": {"monthly_charges": 1, "partner": 1},
+            "overlong_cells": {"gender": 1},
+        }
+        assert "could not be read" in caplog.text
+
     def test_an_enforcing_load_fails_before_any_write(self, spark, lake):
         with pytest.raises(DataQualityError, match="total_charges_not_negative"):
             silver.load_silver(lake, export(spark, raw_row(1, "A", totalcharges="-1")), enforce=True)
@@ -261,6 +340,15 @@ class TestHistory:
         stored = Snapshots(lake.read(tables.CUSTOMER_SNAPSHOTS))
         assert_matches_duckdb(revenue_bridge(stored), "revenue_bridge", messy_dir)
 
+    def test_changes_are_stored_by_date_and_a_rerun_adds_no_version(self, spark, lake):
+        rows = [history_row(n, n, "A", contract=name) for n, name in enumerate(["Monthly", "Annual", "Biennial"], 1)]
+        backfill(lake, frame(spark, "bronze_history", rows))
+        for product in ("changes", "versions", "versions"):
+            build_product(lake, product)
+        folders = {path.parent.name for path in data_files(lake, tables.CUSTOMER_CHANGES)}
+        assert folders >= {f"snapshot_date={month(2)}", f"snapshot_date={month(3)}"}
+        assert lake.read(tables.CUSTOMER_VERSIONS).count() == 3
+
     def test_the_strict_key_check_fails_on_a_repeated_key(self, spark):
         rows = [history_row(1, 1, "A"), history_row(2, 2, "A")]
         assert snapshot_key_violations(frame(spark, "bronze_history", rows), strict=True).isEmpty()

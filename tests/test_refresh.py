@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
 from itertools import pairwise
 
 import pytest
 
 from churnhouse import cli, tables
-from churnhouse.errors import MissingInputError
+from churnhouse.errors import ChurnhouseError, MissingInputError
 from churnhouse.plans.audit import audit_of
 from churnhouse.plans.refresh import refresh_from_downloads, refresh_from_export, validate_layers
 from churnhouse.sources.database import URL_SETTING, Database
-from tests.comparing import assert_same_rows, settings, tuples
+from churnhouse.sources.lakehouse import Lakehouse
+from churnhouse.sources.landing import read_download
+from tests.comparing import assert_same_rows, data_files, settings, tuples
 from tests.faults import Interrupted, stop_once
 from tests.rows import HEADER, download_row, file_rows, frame, month, raw_row, record
 
@@ -35,7 +38,7 @@ def run(spark, lake):
     return lambda *words: cli.main([*map(str, words), "--lake", lake.root, "--prefix", lake.prefix], spark)
 
 
-def test_the_newest_loadable_download_is_loaded_in_file_order(lake):
+def test_the_newest_loadable_download_is_loaded_in_file_order(lake, caplog):
     lines = [
         *file_rows(9, "old.csv", HEADER, record("old")),
         *file_rows(2, "a.csv", HEADER, record("A", contract="second"), record("B") + ",surplus"),
@@ -48,6 +51,19 @@ def test_the_newest_loadable_download_is_loaded_in_file_order(lake):
     assert tuples(lake.read(tables.BAD_RECORDS), "file_name", "line_no") == [("a.csv", 3)]
     assert set(tuples(lake.read(tables.HEADER_PROBLEMS), "file_name")) == {("lacking.csv",)}
     assert all(map(lake.exists, [tables.BRONZE_REPORT, tables.SILVER_REPORT, tables.GOLD_REPORT]))
+    assert "Passing over download 3" in caplog.text
+
+
+@pytest.mark.parametrize("lines_again", [True, False])
+def test_a_download_whose_row_comes_late_is_dated_and_loaded(spark, lake, lines_again):
+    lines = [*file_rows(1, "a.csv", HEADER, record("old")), *file_rows(2, "a.csv", HEADER, record("new"))]
+    refresh(lake, [download_row(1, day=1)], lines).raise_on_failure()
+    refresh(lake, [download_row(2, day=2)], lines if lines_again else []).raise_on_failure()
+    assert tuples(lake.read(tables.CUSTOMERS), "customer_id") == [("new",)]
+    dates = [(1, date(2024, 3, 1)), (2, date(2024, 3, 2))]
+    assert tuples(lake.read(tables.BRONZE_REPORT), "download_id", "ingest_date") == dates
+    assert tuples(spark.table(lake.name(tables.LANDED_LINES)), "download_id", "ingest_date") == sorted(dates * 2)
+    assert [spark.read.parquet(file.file_path).count() for file in lake.read(tables.MANIFEST).collect()] == [2, 2]
 
 
 def test_a_run_without_a_loadable_download_stops_at_silver(lake, caplog):
@@ -90,6 +106,33 @@ def test_a_run_that_another_has_overtaken_starts_over(spark, lake, monkeypatch):
     assert lake.read(tables.RAW_EXPORTS).count() == 4
 
 
+def test_the_id_of_a_finished_run_is_refused(spark, lake):
+    refresh_from_export(lake, export(spark, "Old"), "nightly")
+    with pytest.raises(ChurnhouseError, match="already finished"):
+        refresh_from_export(lake, export(spark, "New"), "nightly")
+
+
+def test_the_single_commands_continue_from_bronze_to_the_tables_of_a_refresh(spark, lake, run, tmp_path):
+    for download_id, ids in enumerate(["A", "BCB"]):
+        (folder := tmp_path / str(download_id)).mkdir()
+        (folder / "export.csv").write_text("\n".join([HEADER, *map(record, ids)]))
+        assert run("ingest", "--landing", folder, "--download-id", download_id) == 0
+    assert (run("load-silver", "--by-segment"), run("build-gold")) == (0, 0)
+    refreshed = Lakehouse.scratch(spark)
+    refresh_from_downloads(refreshed, *read_download(spark, str(folder), "customers"))
+    for table in (tables.CUSTOMERS, *tables.GOLD_TABLES):
+        assert_same_rows(*(side.read(table).drop("ingestion_timestamp", "calculated_at") for side in (lake, refreshed)))
+
+    assert run("load-silver", "--mode", "quarantine") == 0
+    rejected = lake.read(tables.QUARANTINE)
+    assert tuples(rejected, "row_id", "source_file", "reason") == [(2, "export.csv", "duplicate_id")]
+    assert run("load-silver", "--download-id", 0, "--mode", "merge") == 0
+    assert tuples(lake.read(tables.CUSTOMERS), "customer_id") == [("A",), ("B",), ("C",)]
+    assert run("load-silver", "--download-id", 7) == 1
+    assert run("refresh", "--landing", folder) == 0
+    assert {path.parent.name for path in data_files(lake, tables.CUSTOMERS)} == {"customer_segment=New"}
+
+
 def test_command_line_refreshes_from_a_folder(spark, lake, run, tmp_path, capsys):
     assert run("ingest", "--landing", tmp_path) == 1
     (tmp_path / "export.csv").write_text("\n".join([HEADER, record("A", churn="Yes"), record("B"), record("A")]))
@@ -104,7 +147,9 @@ def test_command_line_refreshes_from_a_folder(spark, lake, run, tmp_path, capsys
     database = Database.embedded(spark)
     with settings(spark, {URL_SETTING: database.url}):
         assert run("export-database") == 0
-    assert_same_rows(database.read_table("churn_summary"), lake.read(tables.CHURN_SUMMARY))
+    assert_same_rows(database.read_table("gold.churn_summary"), lake.read(tables.CHURN_SUMMARY))
+    assert_same_rows(database.read_table("silver.customers_staging"), lake.read(tables.CUSTOMERS))
+    assert database.read_table("gold.executive_summary").first().total_churned == 1
 
 
 def test_command_line_runs_single_jobs(spark, lake, run, messy_dir, tmp_path):

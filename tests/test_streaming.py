@@ -15,15 +15,14 @@ from pyspark.sql import DataFrame
 
 from churnhouse import schema, tables
 from churnhouse.crosscheck import duckdb_sql
-from churnhouse.operators.reshape import local_frame
-from churnhouse.plans.silver import adopt_staged
+from churnhouse.plans.silver import adopt_staged, upsert_silver
 from churnhouse.sources.inputs import staged_customers, stream_input
-from churnhouse.sources.lakehouse import Lakehouse, Table
+from churnhouse.sources.lakehouse import Lakehouse
+from churnhouse.sources.versions import Table
 from churnhouse.streaming import layers, signals
-from churnhouse.streaming.sinks import UpsertLog
-from tests.comparing import assert_same_rows, data_files, run_duckdb, tuples
+from tests.comparing import assert_same_rows, data_files, rows_in, run_duckdb, tuples
 from tests.faults import stop_once, stop_once_before_commit
-from tests.rows import arrow_table, history_row, month, raw_row
+from tests.rows import arrow_table, frame, history_row, month, raw_row
 
 Job = Callable[[Lakehouse, DataFrame], None]
 
@@ -72,21 +71,21 @@ CASES = [
         HISTORY,
         tables.CHURN_SUMMARY,
         f"SELECT * EXCLUDE (snapshot_date) FROM ({duckdb_sql('refresh_on_arrival')})",
-        [tables.CUSTOMERS, tables.REVENUE_ANALYSIS],
+        [tables.CUSTOMERS, tables.NEWEST_SNAPSHOT, tables.REVENUE_ANALYSIS],
     ),
     Case(
         layers.upsert_latest_customers,
         HISTORY,
         tables.LATEST_CUSTOMERS,
         duckdb_sql("stream_silver_upsert"),
-        [tables.LATEST_CUSTOMERS_LOG],
+        [tables.LATEST_CUSTOMERS],
     ),
     Case(
         layers.update_revenue_analysis,
         EXPORT,
         tables.REVENUE_ANALYSIS,
         duckdb_sql("stream_revenue_analysis"),
-        [tables.REVENUE_TOTALS, tables.REVENUE_CONTRIBUTORS_LOG, tables.REVENUE_ANALYSIS],
+        [tables.REVENUE_TOTALS, tables.REVENUE_CONTRIBUTORS, tables.REVENUE_ANALYSIS],
     ),
     Case(
         signals.monitor_quality,
@@ -100,7 +99,7 @@ CASES = [
         HISTORY,
         tables.CHURN_EVENTS,
         duckdb_sql("stream_churn_events"),
-        [tables.CHURN_TIMELINES_LOG],
+        [tables.CHURN_TIMELINES],
     ),
     Case(
         signals.alert_lost_revenue,
@@ -154,6 +153,30 @@ def test_only_the_newest_snapshot_stands(lake, tmp_path):
     assert tuples(lake.read(tables.CHURN_SUMMARY), "total_customers", "churned_customers") == [(1, 1)]
 
 
+def test_a_batch_load_does_not_make_the_stream_forget_its_snapshot(spark, lake, tmp_path):
+    feed = Feed(lake, tmp_path, HISTORY, layers.refresh_on_arrival)
+    feed.deliver(history_row(30, 3, "A"), history_row(31, 3, "B")).run()
+    assert spark.table(lake.name(tables.CUSTOMERS)).columns == schema.SILVER_CUSTOMERS.names
+    upsert_silver(lake, frame(spark, EXPORT, [raw_row(1, "merged")]))
+    feed.deliver(history_row(10, 1, "too old")).run()
+    assert tuples(lake.read(tables.CUSTOMERS), "customer_id") == [("A",), ("B",), ("merged",)]
+    feed.deliver(history_row(32, 3, "C")).run()
+    assert tuples(lake.read(tables.CUSTOMERS), "customer_id") == [("A",), ("B",), ("C",)]
+    assert tuples(lake.read(tables.CHURN_SUMMARY), "total_customers") == [(3,)]
+
+
+def test_one_late_row_writes_one_row(spark, lake, tmp_path):
+    feed = Feed(lake, tmp_path, HISTORY, layers.refresh_on_arrival)
+    feed.deliver(*(history_row(100 + n, 3, f"C{n}") for n in range(20))).run()
+    before = {table.name: data_files(lake, table) for table in (tables.CUSTOMERS, tables.NEWEST_SNAPSHOT)}
+    feed.deliver(history_row(1, 3, "C0", churn="Yes"), history_row(200, 3, "C1", churn="Yes")).run()
+    for table in (tables.CUSTOMERS, tables.NEWEST_SNAPSHOT):
+        assert rows_in(data_files(lake, table) - before[table.name]) == 1
+    assert spark.table(lake.name(tables.CUSTOMERS)).columns == schema.SILVER_CUSTOMERS.names
+    assert tuples(lake.read(tables.EXECUTIVE_SUMMARY), "total_customers", "total_churned") == [(20, 1)]
+    assert tuples(lake.read(tables.SERVICE_CHURN_CORRELATION), "customer_count", "churned_count") == [(20, 1)]
+
+
 def test_a_late_older_row_moves_only_the_first_sighting(lake, tmp_path):
     feed = Feed(lake, tmp_path, HISTORY, layers.upsert_latest_customers)
     feed.deliver(history_row(9, 5, "A", contract="NA")).run()
@@ -187,20 +210,3 @@ def test_late_rows_move_and_withdraw_events(lake, tmp_path):
     assert tuples(lake.read(tables.CHURN_EVENTS)) == [("A", month(2), "churned", month(1), 1)]
     feed.deliver(history_row(9, 1, "A", churn="unknown")).run()
     assert tuples(lake.read(tables.CHURN_EVENTS)) == []
-
-
-def test_small_upserts_are_appended_until_they_outweigh_the_table(spark, lake):
-    table = Table("silver", "log", "A log.", partition_by=("part",))
-    log = UpsertLog(lake, table, "id")
-
-    def upsert(batch_id: int, *ids: str | None) -> list[tuple]:
-        log.upsert(local_frame(spark, [(key, batch_id) for key in ids], "id string, seen int"), batch_id)
-        return tuples(lake.sql(log.current_rows_sql))
-
-    upsert(0, None, "a", "b", "c")
-    settled = data_files(lake, table)
-    upsert(1, None)
-    assert upsert(2, None, "d") == [(None, 2), ("a", 0), ("b", 0), ("c", 0), ("d", 2)]
-    assert settled < data_files(lake, table)
-    assert upsert(3, "a") == [(None, 2), ("a", 3), ("b", 0), ("c", 0), ("d", 2)]
-    assert lake.read(table).count() == 5
