@@ -11,8 +11,8 @@ from churnhouse.llm.scratch import store
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``vertex`` that reaches a smaller one, with the smallest as its ``component``. A link is two integers.
 
-    Every round hooks each vertex to its smallest neighbour, lets it jump to that neighbour's parent, and moves its
-    other edges to the parents of their ends (Liu and Tarjan, 2019). Chains halve, and the rounds end when only stars
+    Every step hooks each vertex to its smallest neighbour, lets it jump to that neighbour's parent, and moves its
+    other edges to the parents of their ends (Liu and Tarjan, 2019). Chains halve, and the steps end when only stars
     are left. A hub is reduced before the shuffle of the aggregate, and adaptive execution splits it in the joins.
     """
     while True:

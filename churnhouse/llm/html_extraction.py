@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from churnhouse.llm.batches import with_computed
 from churnhouse.llm.columns import whole_text
-from churnhouse.llm.html_tree import BLOCKS, CONTAINERS, LISTS, Node, parse
+from churnhouse.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, LISTS, Node, parse
 
 # Elements whose content a reader does not see as text.
 _UNSEEN = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
@@ -29,10 +29,12 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies copyright footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
-    replies share sidebar signup social sponsor sponsored subscribe""".split()
+    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent
+    cookie cookies copyright footer header masthead menu modal nav navbar navigation newsletter notice pagination popup
+    promo related replies reply share sidebar signup social sponsor sponsored subscribe toolbar topbar""".split()
 )
+# A heading's id usually just repeats its words.
+_NAMEABLE = BLOCKS - HEADINGS
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 _MENU_LINKS = 3
@@ -156,11 +158,12 @@ class _Page:
         return densest
 
     def _declared_furniture(self) -> list[bool]:
-        """A wrapper of the main element, or of the title and most text, is none even if named ``with-sidebar``."""
+        """What wraps the main element, or the title and its text, is none even if it is named ``with-sidebar``."""
         mains, paragraphs = (self._totals([node.tag == tag for node in self.nodes]) for tag in ("main", "p"))
 
         def is_wrapper(place: int) -> bool:
-            return mains[place] or (self.titles[place] and paragraphs[place] and 2 * self.chars[place] > self.chars[0])
+            is_large = self.nodes[place].tag == "article" or 2 * self.chars[place] > self.chars[0]
+            return bool(mains[place] or (self.titles[place] and paragraphs[place] and is_large))
 
         return [_is_named_furniture(node) and not is_wrapper(place) for place, node in enumerate(self.nodes)]
 
@@ -208,5 +211,5 @@ def _is_named_furniture(node: Node) -> bool:
     if node.tag in _FURNITURE_TAGS or not node.attributes:
         return node.tag in _FURNITURE_TAGS
     names = f"{node.attributes.get('class') or ''} {node.attributes.get('id') or ''}"
-    named = node.tag in BLOCKS and not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
+    named = node.tag in _NAMEABLE and not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
     return named or node.attributes.get("role") in _FURNITURE_ROLES

@@ -35,6 +35,7 @@ LAYOUTS = {
     "two parts": f"<div><h1>Title</h1><p>{FIRST}<p>No.</div><div>{LINKS}</div><div><p>{SECOND}</div>",
     "line breaks": f"<div>{LINKS}</div><div>Title<br>{FIRST}<br/>No.</br>{SECOND}</div>",
     "misleading wrappers": f'<form><div class="with-sidebar"><div>{STORY}</div><aside>{NOISE}</aside></div></form>',
+    "misleading names": f'<article class="tag-ads">{STORY.replace("<h1>", "<h1 id=cookies>")}</article>{COMMENTS}',
     "sections": f"<main><h1>Title</h1><section><p>{FIRST}<p>No.</section><section><p>{SECOND}</section></main>",
     "unclosed": f"<nav>{LINKS}</nav><article><h1>Title</h1><p><b>{FIRST}<br><p><i>No.</span><p>{SECOND}",
 }
