@@ -6,6 +6,8 @@ the last return rows with the columns that they were given, whatever those are c
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from churnhouse.llm.quality_rules import keep_good_documents, learn_quality_rule
 from churnhouse.llm.queries import WORD_END_ID, WORD_TOKENIZER, is_held_out, read_table
 from churnhouse.llm.scratch import new_folder, store
 from churnhouse.llm.tokens import tokenizer_file
+from churnhouse.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,6 +70,20 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training sequences of the ``documents`` table. Each stage's result is stored before the next one reads it."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *filters, (_, last_stage) = STAGES
+    for name, stage in filters:
         docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+    return last_stage(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Write the training sequences of a corpus as Parquet, in a subfolder for each length."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with the documents and labels tables")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output, partitionBy="length", compression="zstd")
+
+
+if __name__ == "__main__":
+    main()
