@@ -165,7 +165,7 @@ def upsert_silver(
         lake.replace(layout, lake.read(tables.CUSTOMERS))
     silver, has_id = UpsertLog(lake, tables.CUSTOMERS), "customer_id IS NOT NULL"
     listed = cleaning.identify(raw).where(has_id).select("customer_id")
-    known = silver.current_rows_for(listed).select("customer_id", _row_hash().alias("stored_hash"))
+    known = silver.rows_near(listed).select("customer_id", _row_hash().alias("stored_hash"))
     incoming = cleaning.conform(cleaning.stamp_load_time(cleaning.clean_customers(raw, order))).where(has_id)
     action = F.when(F.col("stored_hash").isNull(), "inserted").when(F.col("stored_hash") != _row_hash(), "updated")
     outcome = action.otherwise("unchanged").alias("merge_action")

@@ -101,9 +101,9 @@ def _publish_snapshot(
 
 def _displace(log: UpsertLog, rivals: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[DataFrame]]:
     """The rivals that come before the stored row of their id, and totals that add them and take those rows back."""
-    if (known := log.current_rows_for(rivals)) is None:
+    if log.version is None:
         return rivals, [measures.totals(rivals, keys)]
-    incumbents = known.select("customer_id", F.struct("*").alias("displaced"))
+    incumbents = log.rows_near(rivals).select("customer_id", F.struct("*").alias("displaced"))
     contests = null_safe_join(rivals, incumbents, ["customer_id"], "left")
     won = materialize(contests.where("displaced IS NULL OR row_id < displaced.row_id"))
     winners, displaced = won.drop("displaced"), won.where("displaced IS NOT NULL").select("displaced.*")
