@@ -10,15 +10,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnhouse.errors import DataQualityError
 from churnhouse.llm import ppm
 from churnhouse.llm.batches import Ragged, map_slices, with_computed
 from churnhouse.llm.columns import whole_text
-from churnhouse.llm.scratch import store
+from churnhouse.llm.sampling import is_drawn
 from churnhouse.operators.ranking import keep_first, top_per_group
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 250
 
 _SLICE_BYTES = 1_900_000
 _PREDICTION = "lang_pred string, score double, bits_per_byte double"
@@ -37,13 +35,8 @@ def learn_languages(
     """
     if not 0 <= order <= ppm.MAX_ORDER:
         raise ValueError(f"order must be between 0 and {ppm.MAX_ORDER}")
-    labelled = docs.where(F.col("lang").isNotNull()).select("lang", F.xxhash64("doc_id").alias("draw"), "text")
-    draws = labelled.select("lang", "draw").distinct()
-    chosen = store(top_per_group(draws, ["lang"], ["draw"], max_documents), "language-sample")
-    if chosen.where(F.col("rank_no") == 1).count() > MAX_LANGUAGES:
-        raise DataQualityError(f"Column lang has more than {MAX_LANGUAGES} values")
-    drawn = labelled.where(F.col("text") != "").join(F.broadcast(chosen), ["lang", "draw"], "left_semi")
-    sample = keep_first(drawn, ["lang", "draw"], ["text"]).select("lang", "text")
+    drawn = docs.select("lang", "doc_id", "text").where(is_drawn(docs, max_documents, per="lang"))
+    sample = keep_first(drawn.where(F.col("text") != ""), ["lang", "doc_id"], ["text"]).select("lang", "text")
 
     def count_longest(parts: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for part in parts:
