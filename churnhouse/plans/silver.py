@@ -15,10 +15,10 @@ from churnhouse.errors import MissingInputError
 from churnhouse.functions.cells import is_missing
 from churnhouse.operators.execution import cached, concurrently, materialize
 from churnhouse.operators.ranking import number_rows
-from churnhouse.operators.reshape import local_frame, side_by_side, union_all
+from churnhouse.operators.reshape import local_frame, union_all
 from churnhouse.plans.bronze import landed_download
 from churnhouse.quality.constraints import enforce_constraints, screen_rows
-from churnhouse.quality.load_effects import DOUBTFUL_CELLS, cell_report, silver_report, type_keeping_doubts
+from churnhouse.quality.load_effects import DOUBTFUL_CELLS, load_report, type_keeping_doubts
 from churnhouse.sources.inputs import require_columns
 from churnhouse.sources.lakehouse import Lakehouse
 from churnhouse.sources.upserts import UpsertLog
@@ -119,8 +119,7 @@ def load_silver(lake: Lakehouse, export: Export, layout: Table | None = None, en
         "raw_rows": F.lit(raw_rows).cast("long"),
         "duplicates_removed": raw_rows - F.col("total_records"),
     }
-    stored = lake.read_version(version)
-    report = side_by_side(silver_report(stored, cleaning.NEGATIVE_MARKS), cell_report(stored)).withColumns(load_facts)
+    report = load_report(lake.read_version(version)).withColumns(load_facts)
     lake.publish(version.without(*marks), lake.stage(tables.SILVER_REPORT, report))
 
     saved = lake.read(tables.SILVER_REPORT).first()

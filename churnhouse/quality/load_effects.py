@@ -78,22 +78,24 @@ def type_keeping_doubts(identified: DataFrame) -> DataFrame:
     return typed.withColumns({raw: F.expr(f"if({doubts[name]}, {raw}, NULL)") for name, raw in DOUBTFUL_CELLS.items()})
 
 
-def cell_report(silver: DataFrame) -> DataFrame:
-    """One nested row about a load with its doubtful cells: each column's nulls, unreadable cells and overlong texts."""
+def load_report(silver: DataFrame) -> DataFrame:
+    """The ``silver_report`` of a load that kept its marks and doubtful cells.
 
-    def counts(conditions: dict[str, Column]) -> Column:
-        return F.struct(*(F.count_if(holds).alias(name) for name, holds in conditions.items()))
-
-    unreadable = {
-        name: ~is_missing(F.col(raw)) & cleaning.parse_cell(name, F.col(raw)).isNull()
-        for name, raw in DOUBTFUL_CELLS.items()
+    The same pass counts each column's ``null_cells``, ``unreadable_cells`` and ``overlong_cells``.
+    """
+    sections = {
+        "null_cells": {name: F.isnull(name) for name in schema.SILVER_CUSTOMERS.names},
+        "unreadable_cells": {
+            name: ~is_missing(F.col(raw)) & cleaning.parse_cell(name, F.col(raw)).isNull()
+            for name, raw in DOUBTFUL_CELLS.items()
+        },
+        "overlong_cells": {c.name: F.length(c.name) > c.max_length for c in schema.CUSTOMER_COLUMNS if c.max_length},
     }
-    overlong = {c.name: F.length(c.name) > c.max_length for c in schema.CUSTOMER_COLUMNS if c.max_length}
-    return silver.agg(
-        counts({name: F.isnull(name) for name in schema.SILVER_CUSTOMERS.names}).alias("null_cells"),
-        counts(unreadable).alias("unreadable_cells"),
-        counts(overlong).alias("overlong_cells"),
-    )
+    flags = {f"{section}_{name}": holds for section, checks in sections.items() for name, holds in checks.items()}
+    report = silver_report(silver.withColumns(flags), [*cleaning.NEGATIVE_MARKS, *flags])
+    for section, names in sections.items():
+        report = report.withColumn(section, F.expr(f"struct({', '.join(f'{section}_{n} AS {n}' for n in names)})"))
+    return report.drop(*flags)
 
 
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:

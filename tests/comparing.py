@@ -84,7 +84,7 @@ def rows_in(files: Iterable[Path]) -> int:
 
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
-    """The rows that the action's tasks read from files and checkpoints."""
+    """The rows that the action's tasks read from files."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:

@@ -45,6 +45,11 @@ def test_cells_are_bound_by_name_and_the_first_of_a_repeated_name_counts(spark):
     ]
 
 
+def test_a_header_may_follow_many_blank_lines(spark):
+    files = csv_file(spark, *[" "] * 40, "customerID", "A")
+    assert tuples(files.customer_rows(), "line_no", "customerid") == [(42, "A")]
+
+
 def test_bad_records_are_set_aside_with_their_reason(spark):
     files = csv_file(spark, "a,b", "1,2,", '"1,2', '1"1,2', '"1" ,2', "1")
     assert tuples(files.bad_records(), "line_no", "reason") == [

@@ -9,9 +9,10 @@ import pytest
 from churnhouse.history.snapshots import Snapshots
 from churnhouse.operators.lookup import BROADCAST_SETTING
 from churnhouse.operators.ranking import keep_first
+from churnhouse.plans.bronze import ingest_downloads
 from churnhouse.quality.load_effects import duplicate_conflicts
 from churnhouse.sources.csv_files import measure_files
-from churnhouse.sources.inputs import bronze_history, landing_lines, raw_customers
+from churnhouse.sources.inputs import bronze_history, downloads, landing_lines, raw_customers
 from tests.comparing import QUERIES, executed_plan, rows_read, settings
 from tests.rows import month
 
@@ -74,14 +75,21 @@ def test_only_needed_columns_are_read(plan_of, name, columns):
 
 
 def test_files_are_measured_without_sorting_their_lines(spark, messy_dir):
-    assert "Sort" not in executed_plan(measure_files(landing_lines(spark, messy_dir)))
+    over_lines = executed_plan(measure_files(landing_lines(spark, messy_dir))).rpartition("Exchange")[2]
+    assert "HashAggregate" in over_lines and "Sort" not in over_lines
+
+
+def test_landing_reads_the_lines_three_times(spark, lake, sample_dir):
+    lines = landing_lines(spark, sample_dir)
+    read = rows_read(spark, lambda: ingest_downloads(lake, downloads(spark, sample_dir), lines))
+    assert 2 < read / lines.count() <= 3
 
 
 def test_conflicts_take_three_scans_even_without_broadcasts(spark, sample_dir):
-    raw = raw_customers(spark, sample_dir).where("customerid != 'AAA-0000000'")
+    raw = raw_customers(spark, sample_dir)
     with settings(spark, {BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}):
         read = rows_read(spark, lambda: duplicate_conflicts(raw).collect())
-    assert 2 < read / raw_customers(spark, sample_dir).count() < 4
+    assert 1 < read / raw.count() <= 3
 
 
 def test_the_service_models_filter_reaches_the_scan(plan_of):
