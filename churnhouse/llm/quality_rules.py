@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from churnhouse.llm.columns import WORD, let, unpack, unused_name, whole_text
 from churnhouse.llm.decision_list import Rule, first_match, learn_rules
+from churnhouse.llm.sampling import is_drawn
+from churnhouse.llm.scratch import store
+from churnhouse.operators.ranking import keep_first
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -55,17 +58,17 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int =
 
     The examples are the statistics of at most ``max_examples`` labelled documents, chosen by a hash of their ids. Those
     that fail the base rules teach nothing. Labels with a null or without a document are ignored, and so is an id whose
-    labels disagree. Without both good and bad examples there are no rules.
+    labels disagree. Rows that share an id give one example. Without both good and bad examples there are no rules.
     """
     verdicts = labels.groupBy("doc_id").agg(F.min("quality").alias("worst"), F.max("quality").alias("best"))
     agreed = verdicts.where(F.col("worst") == F.col("best")).select("doc_id", (F.col("best") == 0).alias("is_bad"))
-    by_chance = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = agreed.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(*by_chance).limit(max_examples)
+    usable = store(agreed.join(docs.select("doc_id"), "doc_id", "left_semi"), "quality-labels")
+    chosen = usable.where(is_drawn(usable, max_examples))
     labelled = with_statistics(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
     features = _features()
     measured = labelled.where(~F.col("base_failed")).withColumns(features).select("doc_id", "is_bad", *features)
-    examples = measured.distinct().orderBy(*by_chance, *features).limit(max_examples).collect()
+    examples = sorted(keep_first(measured, ["doc_id"], list(features)).collect())
     values = {name: np.array([row[name] for row in examples], float) for name in features}
     return learn_rules(values, np.array([row.is_bad for row in examples], bool))
 
