@@ -103,19 +103,22 @@ class _Page:
         """The roots of the article's subtrees, in page order.
 
         Each node that reaches the threshold, below ancestors that do, gives the container with the highest density sum
-        in its subtree.
+        in its subtree, or itself if it is a block without containers. A core without a title takes one beside its path.
         """
         densest = self._densest_containers()
-        path = [densest[0]]
-        while path[-1]:
-            path.append(self.nodes[path[-1]].parent)
-        threshold = min(self.density[place] for place in path)
-        marked, place = {densest[0]}, 0
+        core = place = densest[0]
+        path = {core}
+        while place:
+            path.add(place := self.nodes[place].parent)
+        threshold, marked = min(self.density[ancestor] for ancestor in path), {core}
         while place < len(self.nodes):
-            passes = self.density[place] >= threshold
+            node, passes = self.nodes[place], self.density[place] >= threshold
+            is_title = node.tag == "h1" and node.parent in path and not self.titles[core]
             if passes and densest[place] is not None:
                 marked.add(densest[place])
-            place = place + 1 if passes else self.nodes[place].end
+            elif is_title or (passes and node.tag in BLOCKS):
+                marked.add(place)
+            place = place + 1 if passes else node.end
         covered = 0
         for root in sorted(marked):
             if root >= covered:

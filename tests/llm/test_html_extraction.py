@@ -33,6 +33,7 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Page 1 <a href='/2'>next page</a></table>",
     "no container": f"<title>Tab</title>{LINKS}{STORY}",
     "two parts": f"<div><h1>Title</h1><p>{FIRST}<p>No.</div><div>{LINKS}</div><div><p>{SECOND}</div>",
+    "title apart": f"{LINKS}<div><h1>Title</h1><div><p>{FIRST}</p><p>No.</p><p>{SECOND}</p></div></div>",
     "line breaks": f"<div>{LINKS}</div><div>Title<br>{FIRST}<br/>No.</br>{SECOND}</div>",
     "misleading wrappers": f'<form><div class="with-sidebar"><div>{STORY}</div><aside>{NOISE}</aside></div></form>',
     "misleading names": f'<article class="tag-ads">{STORY.replace("<h1>", "<h1 id=cookies>")}</article>{COMMENTS}',
@@ -55,6 +56,11 @@ def test_a_short_title_survives_a_very_long_paragraph():
     assert main_text(f"{LINKS}<div><h1>Hi</h1><p><b>{prose(5, 50_000)}</div>") == f"Hi {prose(5, 50_000)}"
 
 
+def test_a_lead_beside_the_densest_container_is_kept():
+    page = f"{LINKS}<div><p>{SECOND}</p><div>{f'<p>{FIRST}</p>' * 6}</div><p>Print</p></div>"
+    assert main_text(page) == " ".join([SECOND, *[FIRST] * 6])
+
+
 def test_equally_dense_parts_are_both_kept():
     assert main_text(f"<div>{FIRST}</div>{LINKS}<div>{FIRST}</div>") == f"{FIRST} {FIRST}"
 
