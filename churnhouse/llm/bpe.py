@@ -55,6 +55,18 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     return with_computed(rows, F.col("ids"), "decoded string", lambda ids: [spell(ids, spellings)])
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker per task instead of two."""
+    definition = _read_definition(tokenizer_path)
+
+    def compute(texts: pa.Array) -> list:
+        vocabulary = _vocabulary(definition)
+        ids = vocabulary.encoder.encode(texts).to_lists()
+        return [ids, spell(ids, vocabulary.spellings)]
+
+    return with_computed(docs, whole_text(), "ids array<int>, decoded string", compute, TEXT_SLICE_BYTES)
+
+
 def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
     """Merge neighbours until no pair is left, the lowest rank first and the leftmost among equals.
 
@@ -83,7 +95,8 @@ def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
 
 def spell(id_lists: pa.Array, spellings: pa.Array) -> list[str]:
     """Concatenate the bytes of each list's tokens. The last spelling is empty and stands for every unknown id."""
-    ids, unknown = id_lists.flatten().fill_null(-1).to_numpy(), len(spellings) - 1
+    unknown = len(spellings) - 1
+    ids = id_lists.flatten().fill_null(unknown).to_numpy()
     tokens = Ragged.of_binary(spellings.take(np.where(ids < 0, unknown, np.minimum(ids, unknown))))
     lists = Ragged.of_sizes(ids, id_lists.value_lengths().fill_null(0).to_numpy())
     texts = Ragged(tokens.values, tokens.bounds[lists.bounds])

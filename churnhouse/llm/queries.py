@@ -75,8 +75,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
-    tokenizer = tokenizer_file(BYTE_TOKENIZER)
-    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), tokenizer), tokenizer).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
