@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -107,23 +107,38 @@ def _features() -> dict[str, Column]:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Each window is written with its position after it, so that sorting plain strings puts equal ones side by side."""
-    starts = F.sequence(F.lit(0), F.size(words) - _WINDOW)
+    """Each window is written with its start after it, so that a plain sort puts equal windows side by side.
+
+    That is done with 32-bit hashes first, and then with the words themselves for the few windows whose hash repeats.
+    """
 
-    def entry_at(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + step] for step in range(_WINDOW)), start.cast("string"))
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(_WINDOW)]
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32) + start
+
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**32 - 1).cast("int")
+        return F.concat_ws(" ", *window(start), start.cast("string"))
 
     def positions_of(entry: Column) -> Column:
         start = F.substring_index(entry, " ", -1).cast("int")
         return F.sequence(start, start + _WINDOW - 1)
 
-    def with_equal_neighbour(entries: Column) -> Column:
-        return let(
-            F.transform(entries, lambda entry: F.substring_index(entry, " ", _WINDOW)),
-            lambda windows: F.filter(
-                entries, lambda _, at: (windows[at] == F.get(windows, at - 1)) | (windows[at] == F.get(windows, at + 1))
-            ),
-        )
-
-    repeated = let(F.sort_array(F.transform(starts, entry_at)), with_equal_neighbour)
+    starts = F.sequence(F.lit(0), F.size(words) - _WINDOW)
+    suspects = _sharing_a_key(F.transform(starts, hashed), lambda entry: F.shiftright(entry, 32))
+    repeated = _sharing_a_key(F.transform(suspects, spelled), lambda entry: F.substring_index(entry, " ", _WINDOW))
     return F.size(F.array_distinct(F.flatten(F.transform(repeated, positions_of))))
+
+
+def _sharing_a_key(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key, which has to lead their sort order, is also that of another."""
+
+    def next_to_an_equal(ordered: Column, keys: Column) -> Column:
+        return F.filter(ordered, lambda _, at: (keys[at] == F.get(keys, at - 1)) | (keys[at] == F.get(keys, at + 1)))
+
+    return let(
+        F.sort_array(entries),
+        lambda ordered: let(F.transform(ordered, key), lambda keys: next_to_an_equal(ordered, keys)),
+    )

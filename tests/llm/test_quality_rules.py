@@ -32,6 +32,8 @@ def test_statistics_match_brute_force(spark):
     half = f"{prose(1, 15)} {prose(2, 30)} {prose(1, 15)}"
     texts = ["a a a", "a a a a", "a b c x a b c\x01 y a b c", "x\n x\nx\n \n \n\n", "<#*$%&|>", half, half[:-1] + "?"]
     texts += [prose(3, 49), prose(3, 50), half.replace(prose(2, 30), prose(2, 29)), "so it goes on\n" * 20_000]
+    # Among this many windows, some different ones share a 32-bit hash.
+    texts += [prose(4, 300_000)]
     rows = odd_rows() + list(enumerate(texts + [prose(n, 300, "ab")[::2] for n in range(30)], start=100))
     judged = judge_quality(with_clashes(documents(spark, rows), "n_words statistics kept"), [])
     assert unordered(judged.select(*COUNTS)) == unordered(brute_force(*row) for row in rows)
