@@ -91,6 +91,8 @@ def load_report(silver: DataFrame) -> DataFrame:
         },
         "overlong_cells": {c.name: F.length(c.name) > c.max_length for c in schema.CUSTOMER_COLUMNS if c.max_length},
     }
+    # The export writes a single space for the total before the first bill.
+    sections["unreadable_cells"]["total_charges"] &= F.col(DOUBTFUL_CELLS["total_charges"]) != " "
     flags = {f"{section}_{name}": holds for section, checks in sections.items() for name, holds in checks.items()}
     report = silver_report(silver.withColumns(flags), [*cleaning.NEGATIVE_MARKS, *flags])
     for section, names in sections.items():

@@ -170,7 +170,8 @@ class TestSilver:
 
     def test_a_load_reports_the_cells_that_cleaning_hides(self, spark, lake, caplog):
         unreadable = raw_row(1, "A", monthlycharges="ten", partner="maybe", gender="x" * 11)
-        silver.load_silver(lake, export(spark, unreadable, raw_row(2, "B", monthlycharges="0", partner="NA")))
+        usual_gaps = raw_row(2, "B", monthlycharges="0", totalcharges=" ", partner="NA")
+        silver.load_silver(lake, export(spark, unreadable, usual_gaps))
         report = json_document(lake, tables.SILVER_REPORT)
         found = {
             section: {name: cells for name, cells in report[section].items() if cells}
