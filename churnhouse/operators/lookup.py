@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnhouse.operators.execution import materialize
 
 BROADCAST_SETTING = "spark.churnhouse.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+SALT = "_salt"
 
 # The most frequent keys are split into pieces of about this many rows. Any other key holds less than 1 row in 2,000.
 _HOT_KEYS = 2_000
@@ -36,24 +37,31 @@ class Lookup:
         """Add the side table's columns to the rows. ``spread_by`` names columns that vary within a hot key."""
         if self.is_small:
             return null_safe_join(rows, F.broadcast(self.table), self.keys, how)
-        salts = F.broadcast(self._salt_counts(rows))
-        salt_count = F.coalesce("_salts", F.lit(1))
-
-        def with_salt_count(side: DataFrame) -> DataFrame:
-            return side.withColumn("_key_hash", F.xxhash64(*self.keys)).join(salts, "_key_hash", "left")
-
-        one_salt = F.pmod(F.xxhash64(*spread_by), salt_count)
-        every_salt = F.explode(F.sequence(F.lit(0), salt_count - 1))
-        spread = with_salt_count(rows).select(*rows.columns, one_salt.alias("_salt"))
-        copies = with_salt_count(self.table).select(*self.table.columns, every_salt.alias("_salt"))
-        return null_safe_join(spread, copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
-
-    def _salt_counts(self, rows: DataFrame) -> DataFrame:
-        """Into how many pieces to split each of the most frequent keys: at most ``_HOT_KEYS`` rows of 16 bytes."""
-        frequent = rows.groupBy(F.xxhash64(*self.keys).alias("_key_hash")).count()
-        pieces = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(_MAX_SALTS))
-        hottest = frequent.orderBy(F.desc("count"), "_key_hash").limit(_HOT_KEYS)
-        return materialize(hottest.select("_key_hash", pieces.alias("_salts")))
+        salts = materialize(salt_counts(rows.groupBy(*self.keys).count(), self.keys, _ROWS_PER_SALT))
+        spread, copies = salted_sides(rows, self.table, self.keys, spread_by, salts)
+        return null_safe_join(spread, copies.hint("merge"), [*self.keys, SALT], how).drop(SALT)
+
+
+def salt_counts(sizes: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
+    """Into how many pieces to split the keys with the highest ``count``: at most 2,000 rows of 16 bytes."""
+    frequent = sizes.select(F.xxhash64(*keys).alias("_key_hash"), "count").where(F.col("count") > rows_per_salt)
+    pieces = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(_MAX_SALTS))
+    return frequent.orderBy(F.desc("count"), "_key_hash").limit(_HOT_KEYS).select("_key_hash", pieces.alias("_salts"))
+
+
+def salted_sides(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], salts: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with one ``SALT`` each, and the table with a copy of a row for every salt that its key has."""
+    by_hash = F.broadcast(salts.groupBy("_key_hash").agg(F.max("_salts").alias("_salts")))
+    salt_count = F.coalesce("_salts", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.withColumn("_key_hash", F.xxhash64(*keys)).join(by_hash, "_key_hash", "left")
+        return counted.select(*side.columns, salt.alias(SALT))
+
+    every_salt = F.explode(F.sequence(F.lit(0), salt_count - 1))
+    return with_salt(rows, F.pmod(F.xxhash64(*spread_by), salt_count)), with_salt(table, every_salt)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
