@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -11,16 +12,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from churnhouse.llm.batches import Ragged, with_computed
 from churnhouse.llm.columns import whole_text
 from churnhouse.llm.tokens import TEXT_SLICE_BYTES, WordEncoder
 
-# The pieces of text within which byte-level vocabularies merge.
-_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The pieces of text within which byte-level vocabularies merge. Regular expression engines differ in their Unicode
+# version, and so in what they take for a letter. This is the engine that the vocabularies are published for.
+_PIECES = Split(Regex(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"), "isolated")
 
 # Such a vocabulary spells a printable Latin-1 byte as itself, and the others as the characters from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -114,8 +117,8 @@ class Vocabulary:
         self._merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
         self._byte_ids = [ids[letter] for letter in sorted(_BYTE_OF, key=_BYTE_OF.get)]
         self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        longest_first = "|".join(map(regex.escape, sorted(self._added, key=len, reverse=True)))
-        self._added_pattern = regex.compile(f"({longest_first or '(?!)'})")
+        longest_first = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
+        self._added_pattern = re.compile(f"({longest_first or '(?!)'})")
 
         spelled = {number: bytes(map(_BYTE_OF.get, token)) for token, number in ids.items() if token not in self._added}
         spelled |= {number: token.encode() for token, number in self._added.items()}
@@ -129,7 +132,7 @@ class Vocabulary:
             if part in self._added:
                 ids.append(self._added[part])
                 continue
-            for piece in _PIECE.findall(part):
+            for piece, _ in _PIECES.pre_tokenize_str(part):
                 ids += merge_symbols([self._byte_ids[byte] for byte in piece.encode()], self._merges)
         return ids
 
