@@ -85,10 +85,16 @@ def test_odd_rows(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
-def test_the_query_returns_the_article_element_of_each_sample_page(spark, sample_dir):
-    def article(page):
-        markup = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", markup)).split())
+def article(page):
+    markup = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", markup)).split())
+
+
+def test_density_finds_each_sample_article_when_neither_it_nor_the_menu_is_declared(sample_dir):
+    for row in table_rows(sample_dir, "pages"):
+        assert main_text(re.sub("<(/?)(article|nav)>", r"<\1div>", row["html"])) == article(row["html"])
 
+
+def test_the_query_returns_the_article_element_of_each_sample_page(spark, sample_dir):
     texts = [(row["page_id"], row["url"], article(row["html"])) for row in table_rows(sample_dir, "pages")]
     assert unordered(queries.html_extraction(spark, sample_dir)) == unordered((*row, len(row[2])) for row in texts)
