@@ -70,8 +70,13 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, band_width: in
     over the bands, so a window over cents holds at most ``100 * band_width`` values however large the group is.
     """
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("value_rows"))
+    return rank_counted_values(materialize(counts), keys, value, band_width)
+
+
+def rank_counted_values(counts: DataFrame, keys: Sequence[str], value: str, band_width: int = 100) -> DataFrame:
+    """``value_ranks`` of a stored table that already has the ``value_rows`` of each group and distinct number."""
     band = F.struct(*keys, F.floor(F.col(value).cast("double") / band_width).alias("_band_no"))
-    banded = materialize(counts).withColumn("_band", band)
+    banded = counts.withColumn("_band", band)
     bands = Window.partitionBy(*(f"_band.{key}" for key in keys)).orderBy("_band._band_no")
     band_sizes = banded.groupBy("_band").agg(F.sum("value_rows").alias("_rows"))
     offsets = band_sizes.select(

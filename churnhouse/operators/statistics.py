@@ -11,9 +11,9 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnhouse.operators.execution import concurrently
+from churnhouse.operators.execution import concurrently, materialize
 from churnhouse.operators.lookup import Lookup
-from churnhouse.operators.ranking import value_ranks
+from churnhouse.operators.ranking import rank_counted_values
 from churnhouse.operators.reshape import aggregate_to_rows
 
 
@@ -34,21 +34,24 @@ def means_and_deviations(rows: DataFrame, names: Sequence[str]) -> dict[str, tup
 def correlations(rows: DataFrame, names: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """The Pearson and Spearman correlations of each pair of columns; null if either is constant.
 
-    Ranks are found per distinct value, ties sharing their mean rank, and looked up by the rows.
-    Values and ranks are centred on their means first, so that their sums of products lose no precision.
+    One scan counts the values of all columns. Means and ranks follow from those counts, ties sharing their mean rank,
+    and a second scan looks them up. Values and ranks are centred, so that their sums of products lose no precision.
     """
+    counts = materialize(rows.groupingSets([[name] for name in names], *names).agg(F.count("*").alias("value_rows")))
+    means = counts.selectExpr(
+        *(f"double(sum({name} * value_rows)) / sum(value_rows) FILTER (WHERE {name} IS NOT NULL)" for name in names)
+    )
 
     def rank_lookup(name: str) -> Lookup:
         centred_rank = F.col("rows_below") + (F.col("value_rows") - F.col("group_rows")) / 2
-        return Lookup(value_ranks(rows, [], name).select(name, centred_rank.alias(f"{name}_rank")), [name])
+        ranks = rank_counted_values(counts.where(F.col(name).isNotNull()), [], name)
+        return Lookup(ranks.select(name, centred_rank.alias(f"{name}_rank")), [name])
 
-    scales, *lookups = concurrently(
-        rows.sparkSession, partial(means_and_deviations, rows, names), *(partial(rank_lookup, name) for name in names)
-    )
+    centres, *lookups = concurrently(rows.sparkSession, means.first, *(partial(rank_lookup, name) for name in names))
     ranked = rows
     for lookup in lookups:
         ranked = lookup.attach_to(ranked, spread_by)
-    centred = ranked.withColumns({name: F.col(name).cast("double") - mean for name, (mean, _) in scales.items()})
+    centred = ranked.withColumns({name: F.col(name).cast("double") - mean for name, mean in zip(names, centres)})
 
     def correlation(x: str, y: str) -> str:
         return f"try_divide(sum({x} * {y}), sqrt(sum({x} * {x}) * sum({y} * {y})))"

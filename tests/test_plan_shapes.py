@@ -9,6 +9,7 @@ import pytest
 from churnhouse.history.snapshots import Snapshots
 from churnhouse.operators.lookup import BROADCAST_SETTING
 from churnhouse.operators.ranking import keep_first
+from churnhouse.operators.statistics import correlations
 from churnhouse.plans.bronze import ingest_downloads
 from churnhouse.quality.load_effects import duplicate_conflicts
 from churnhouse.sources.csv_files import measure_files
@@ -109,3 +110,10 @@ def test_wide_projections_stay_small_enough_to_be_compiled(spark, messy_dir, cap
         QUERIES[name](spark, messy_dir).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD
+
+
+def test_correlations_scan_their_input_twice_however_many_columns_there_are(spark, tmp_path):
+    folder, names = str(tmp_path / "numbers"), ["a", "b", "c", "d"]
+    spark.range(10_000).selectExpr("id", *(f"id % {n} AS {name}" for n, name in enumerate(names, 2))).write.save(folder)
+    numbers = spark.read.parquet(folder)
+    assert rows_read(spark, lambda: correlations(numbers, names, ["id"]).collect()) < 21_000
