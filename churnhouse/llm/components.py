@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnhouse.llm.joins import split_join
 from churnhouse.llm.scratch import store
 
 
@@ -13,18 +14,21 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Every step hooks each vertex to its smallest neighbour, lets it jump to that neighbour's parent, and moves its
     other edges to the parents of their ends (Liu and Tarjan, 2019). Chains halve, and the steps end when only stars
-    are left. A hub is reduced before the shuffle of the aggregate, and adaptive execution splits it in the joins.
+    are left. A hub is reduced before the shuffle of the aggregate, and cut into pieces for the joins.
     """
     while True:
         edges = store(_downhill(links), "edges")
         ends = edges.union(edges.select("low", F.lit(None))).toDF("vertex", "below")
         degrees = ends.groupBy("vertex").agg(F.min("below").alias("component"), F.count("*").alias("degree"))
-        hooked = store(degrees.where(F.col("component").isNotNull()), "parents")
+        vertices = store(degrees, "vertices")
+        hooked = vertices.where(F.col("component").isNotNull())
         parents = hooked.drop("degree")
         if hooked.where(F.col("degree") > 1).isEmpty():
             return parents
-        lifted = edges.join(parents.toDF("high", "high_parent"), "high")
-        links = lifted.join(parents.toDF("low", "low_parent"), "low", "left").select(
+        for end, other_end in (("high", "low"), ("low", "high")):
+            sizes = vertices.select("vertex", "degree").toDF(end, "count")
+            edges = split_join(edges, parents.toDF(end, f"{end}_parent"), [end], other_end, "left", sizes=sizes)
+        links = edges.select(
             F.when(F.col("low") == F.col("high_parent"), F.col("high")).otherwise(F.col("high_parent")),
             F.coalesce("low_parent", "low"),
         )

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from churnhouse.llm.bloom import BloomFilter
 from churnhouse.llm.columns import row_key, unused_name
 from churnhouse.llm.scratch import store
+from churnhouse.operators.lookup import SALT, salt_counts, salted_sides
 
+PIECE_SETTING = "spark.churnhouse.hotKeyPieceBytes"
+
+_DEFAULT_PIECE_BYTES = 16 * 1024 * 1024
 _SALTS = 1024
 
 
@@ -25,6 +29,28 @@ def salted_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_
     return salted.join(copies, [*keys, "salt"]).drop("salt")
 
 
+def split_join(
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    *,
+    sizes: DataFrame | None = None,
+    row_bytes: int = 64,
+) -> DataFrame:
+    """An inner or left join that cuts the hottest keys of ``rows`` into pieces of about ``PIECE_SETTING`` bytes.
+
+    Only the ``groups`` of those keys are copied, once per piece, so they may be as wide as a text. ``sizes`` has the
+    keys with the ``count`` of their rows. Without it the rows are read a second time, to count them.
+    """
+    piece_bytes = int(rows.sparkSession.conf.get(PIECE_SETTING, str(_DEFAULT_PIECE_BYTES)))
+    sizes = rows.groupBy(*keys).count() if sizes is None else sizes
+    salts = salt_counts(sizes, keys, max(piece_bytes // row_bytes, 1))
+    spread, copies = salted_sides(rows, groups, keys, [spread_by], salts)
+    return spread.join(copies, [*keys, SALT], how).drop(SALT)
+
+
 def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents that ``verdicts`` keep, given a ``row_key`` and ``kept`` for each.
 
@@ -34,5 +60,5 @@ def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     tally = verdicts.groupBy(F.col("row_key").alias(key)).agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     contested = store(tally.where(~F.col("kept") | (F.col("rows") > 1)), "contested-rows")
     suspects, cleared = BloomFilter.of(contested, key).split(docs, row_key())
-    spared = suspects.join(contested.where(~F.col("kept")).select(key), row_key() == F.col(key), "left_anti")
-    return cleared.union(spared.withColumn(key, row_key()).dropDuplicates([key]).drop(key))
+    spared = suspects.withColumn(key, row_key()).join(contested.where(~F.col("kept")).select(key), key, "left_anti")
+    return cleared.union(spared.dropDuplicates([key]).drop(key))

@@ -7,7 +7,7 @@
    exact prefix filter, which finds the links between different components that the leaders did not stand in for.
 
 So the components are those that comparing all pairs of all buckets would give. Groups of any size are reduced by
-partial aggregation, and every join that can meet one has two stored sides, which lets adaptive execution split it.
+partial aggregation, and every join on a set, bucket, leader or shingle cuts its hottest keys into salted pieces.
 """
 
 from __future__ import annotations
@@ -21,11 +21,14 @@ from churnhouse.llm.batches import Ragged, with_computed
 from churnhouse.llm.bloom import BloomFilter
 from churnhouse.llm.columns import row_key, whole_text
 from churnhouse.llm.components import connected_components
-from churnhouse.llm.joins import kept_documents
+from churnhouse.llm.joins import kept_documents, split_join
 from churnhouse.llm.scratch import store
 from churnhouse.llm.similarity import Similarity
 from churnhouse.operators.ranking import keep_first
 
+# About the size of two ordinary texts.
+_PAIR_BYTES = 16 * 1024
+
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row its ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``row_key``.
@@ -69,19 +72,21 @@ def _distinct_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A numbered node for each set, and the links from its documents to the smallest of them."""
     firsts = keep_first(sketches, ["set_key"], ["doc_id"])
     nodes = store(firsts.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    copies = sketches.join(nodes.select("set_key", F.col("doc_id").alias("first_id")), "set_key")
-    return nodes, copies.select("doc_id", "first_id")
+    first_ids = nodes.select("set_key", F.col("doc_id").alias("first_id"))
+    return nodes, split_join(sketches, first_ids, ["set_key"], "doc_id").select("doc_id", "first_id")
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """The ``bucket``, ``node`` and ``leader`` for every member of a bucket that has more than one."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = store(entries.groupBy("bucket").count().where(F.col("count") > 1), "shared-buckets")
-    shared_entries = BloomFilter.of(shared, "bucket").possible(entries, "bucket").join(shared, "bucket")
+    suspects = BloomFilter.of(shared, "bucket").possible(entries, "bucket")
+    shared_entries = split_join(suspects, shared, ["bucket"], "node", sizes=shared)
     by_node = shared_entries.groupBy("node").agg(F.sum("count").alias("company"), F.collect_list("bucket").alias("own"))
     members = store(by_node, "members").select("node", "company", F.explode("own").alias("bucket"))
     leaders = members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("leader"))
-    return store(members.drop("company").join(store(leaders, "leaders"), "bucket"), "led-members")
+    led = split_join(members.drop("company"), store(leaders, "leaders"), ["bucket"], "node", sizes=shared)
+    return store(led, "led-members")
 
 
 def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -92,10 +97,15 @@ def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The document ids of those pairs of nodes that are linked. The node with many pairs should be the second."""
+    """The document ids of those pairs of nodes that are linked."""
     asked = store(pairs.toDF("node", "other").distinct(), "pairs")
     ones = nodes.select("node", "doc_id", "text")
-    both = asked.join(ones, "node").join(ones.toDF("other", "other_id", "other_text"), "other")
+    others = ones.toDF("other", "other_id", "other_text")
+
+    def with_text(rows: DataFrame, texts: DataFrame, end: str, other_end: str) -> DataFrame:
+        return split_join(rows, texts, [end], other_end, sizes=asked.groupBy(end).count(), row_bytes=_PAIR_BYTES)
+
+    both = with_text(with_text(asked, ones, "node", "other"), others, "other", "node")
     judged = with_computed(both, F.struct("text", "other_text"), "linked boolean", similarity.linked)
     return judged.where("linked").select("doc_id", "other_id")
 
@@ -109,11 +119,18 @@ def _unsettled(followers: DataFrame, candidates: DataFrame, components: DataFram
     """The candidates, with their ``component``, that share a bucket with another component and have not met it."""
     labels = _with_component(candidates.select("node", "doc_id"), components).drop("doc_id")
     labelled = store(followers.select("bucket", "node").join(labels, "node"), "labelled-members")
-    mixed = labelled.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
-    open_nodes = labelled.join(store(mixed, "mixed-buckets"), "bucket").select("node", "component").distinct()
+    mixed = _in_several_components(labelled, "bucket")
+    open_nodes = split_join(labelled, mixed, ["bucket"], "node", sizes=mixed).select("node", "component").distinct()
     return store(candidates.join(open_nodes, "node"), "unsettled")
 
 
+def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
+    """The values of the key that more than one ``component`` has, with the ``count`` of their rows."""
+    is_mixed = F.min("component") != F.max("component")
+    spread = rows.groupBy(key).agg(F.count("*").alias("count"), is_mixed.alias("mixed"))
+    return store(spread.where("mixed").drop("mixed"), f"mixed-{key}s")
+
+
 def _prefix_pairs(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of nodes from different components, among which are all that are linked (Xiao et al., 2008).
 
@@ -129,12 +146,11 @@ def _prefix_pairs(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
     sets = with_computed(nodes, F.col("text"), "shingles array<long>", shingle_lists)
     shingles = sets.select("node", "component", "size", F.explode("shingles").alias("shingle"))
-    spread = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("component") != F.max("component"))
-    bridges = store(spread.toDF("shingle", "holders", "mixed").where("mixed").drop("mixed"), "bridging-shingles")
+    bridges = _in_several_components(shingles, "shingle")
 
-    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")).cast("long")
+    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle")).cast("long")
     reach = F.floor(left * (100 + similarity.percent) / similarity.percent) - F.col("size")
-    ranked = shingles.join(bridges, "shingle").withColumn("reach", reach).drop("holders")
+    ranked = split_join(shingles, bridges, ["shingle"], "node", sizes=bridges).withColumn("reach", reach).drop("count")
     prefixes = store(ranked.where(100 * F.col("reach") >= similarity.percent * F.col("size")), "prefixes")
 
     # The smaller set of a pair has to reach at least its own size.
@@ -144,6 +160,6 @@ def _prefix_pairs(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     extremes = F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
     summaries = others.groupBy(*group).agg(*extremes)
     fits = (F.col("other_size") <= F.least("size", "reach")) & (F.col("size") <= F.col("other_reach"))
-    met = prefixes.join(store(summaries, "prefix-summaries"), "shingle")
+    met = split_join(prefixes, store(summaries, "prefix-summaries"), ["shingle"], "node")
     approaches = met.where(fits & (F.col("component") != F.col("other_component"))).drop("other_size", "other_reach")
-    return approaches.join(others, group).where(fits).select("node", "other_node")
+    return split_join(store(approaches, "approaches"), others, group, "node").where(fits).select("node", "other_node")

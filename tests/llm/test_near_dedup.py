@@ -8,12 +8,14 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from churnhouse.llm import queries
 from churnhouse.llm.components import connected_components
+from churnhouse.llm.joins import PIECE_SETTING, split_join
 from churnhouse.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from churnhouse.llm.similarity import Similarity
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, settings
 from tests.llm.corpus import (
     ODD_TEXTS,
     ascii_lower,
@@ -89,6 +91,25 @@ def test_components_match_all_pairs(spark):
     assert unordered(found.drop("row_key")) == unordered(brute_force(rows))
 
 
+def test_components_stay_the_same_when_all_groups_are_cut_into_pieces(spark):
+    rows = list(enumerate(hard_texts()))
+    with settings(spark, {PIECE_SETTING: 128, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = find_near_duplicates(documents(spark, rows), FOUR_WORDS)
+        assert unordered(found.drop("row_key")) == unordered(brute_force(rows))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_with_a_third_of_the_rows_is_spread_without_adaptive_execution(spark, how):
+    rows = spark.range(9_000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id > 10 THEN id END AS key")
+    groups = spark.range(8_000).selectExpr("id % 7990 AS key", "id AS value")
+    fixed = {PIECE_SETTING: 1_024, "spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    with settings(spark, fixed):
+        joined = split_join(rows, groups, ["key"], "id", how)
+        assert unordered(joined) == unordered(rows.join(groups, "key", how))
+        sizes = [task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.25 * sum(sizes) / 8
+
+
 def test_links_that_no_leader_stands_in_for_are_found(spark):
     class OneBucket(Similarity):
         def signatures(self, sets):
