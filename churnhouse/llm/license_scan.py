@@ -1,9 +1,12 @@
 """Finding license notices anywhere in long texts: MinHash bands retrieve templates, exact containment confirms them.
 
 A whole text is too unlike a short notice for MinHash, so texts are cut into overlapping windows. Templates fall into
-classes by length. A class's windows are three strides long and start at every stride, so each passage of a template's
-length lies wholly in one of them. That bounds from below the similarity between a template and a window that contains
-it, and the class gets as many bands as this worst case needs.
+classes by length. A class's windows are four strides long and start at every stride, so each passage of three strides
+and one shingle lies wholly in one of them. That bounds from below the similarity between a template and a window that
+contains it, and the class gets as many bands as this worst case needs.
+
+Windows only pick the templates to try on a text. Containment is measured in the passages that start at every word, so a
+match does not depend on where the strides fall.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +28,7 @@ from churnhouse.llm.license_templates import Template, standard_templates
 from churnhouse.llm.shingles import Words, hash_shingles, hash_words, permutations
 
 SHINGLE_WORDS = 2
-WINDOW_STRIDES = 3
+WINDOW_STRIDES = 4
 
 _BAND_WIDTH = 2
 _SEPARATORS = bytes(byte for byte in range(0x80) if not chr(byte).isalnum())
@@ -42,8 +46,9 @@ def scan_licenses(
     """Add the ``matches`` in each whole text, in text order, and the sorted distinct ``licenses`` among them.
 
     Words are the runs between ASCII characters other than letters and digits, with A to Z lower-cased, so line breaks
-    and comment markers do not matter. A template matches a window that has at least ``min_percent`` of its distinct
-    word pairs. Even the weakest such match is overlooked with no more than ``miss_probability``.
+    and comment markers do not matter. A template matches a passage that has at least ``min_percent`` of its distinct
+    word pairs. A passage starts at any word, and has room at least for the template with a word inserted into each pair
+    that may be missing. Even the weakest such match is overlooked with no more than ``miss_probability``.
 
     A match has its ``license``, its ``start`` and ``end`` in code points from 0, and that share as ``containment``. Of
     overlapping matches the most complete stays, then the longest, then the first license by name. A null or empty text
@@ -54,9 +59,12 @@ def scan_licenses(
     return scanned.withColumn("licenses", F.array_sort(F.array_distinct("matches.license")))
 
 
-def stride_for(shingles: int) -> int:
-    """The smallest power of two whose windows hold every run of so many shingles."""
-    return 1 << (max(shingles // 2, 1) - 1).bit_length()
+def stride_for(shingles: int, inserted: int = 0) -> int:
+    """The smallest power of two, from half the shingles on, whose passages hold them and the inserted words."""
+    stride = 1
+    while stride < shingles // 2 or _passage_length(stride) < shingles + inserted:
+        stride *= 2
+    return stride
 
 
 class _Entry(NamedTuple):
@@ -85,7 +93,8 @@ class TemplateIndex:
         by_stride = defaultdict(list)
         for template, row in zip(templates, shingles.rows()):
             own = frozenset(row.tolist())
-            by_stride[stride_for(len(row))].append(_Entry(template.license, own, -(-min_percent * len(own) // 100)))
+            needed = -(-min_percent * len(own) // 100)
+            by_stride[stride_for(len(row), len(row) - needed)].append(_Entry(template.license, own, needed))
         self.classes = [_LengthClass(stride, entries, miss_probability) for stride, entries in by_stride.items()]
 
     def scan(self, texts: pa.Array) -> list[list[tuple]]:
@@ -124,7 +133,14 @@ class _LengthClass:
                 buckets[key].append(entry)
 
     def hits(self, shingles: Ragged) -> Iterator[tuple[int, _Hit]]:
-        """The row and hit of each window that shares a band with a template and really contains it."""
+        """The row and hit of each passage that contains a template retrieved for its text."""
+        for row, entry in set(self._candidates(shingles)):
+            text = shingles.values[shingles.bounds[row] : shingles.bounds[row + 1]]
+            for hit in _hits_in(text, entry, _passage_length(self.stride)):
+                yield row, hit
+
+    def _candidates(self, shingles: Ragged) -> Iterator[tuple[int, _Entry]]:
+        """The row and template of each window that shares a band with the template and has enough of its shingles."""
         # A text is laid out in strides and filled up with its last shingle, so that no window reaches the next text.
         strides = np.where(shingles.sizes > 0, np.maximum(-(-shingles.sizes // self.stride), WINDOW_STRIDES), 0)
         row_of, stride_no = np.repeat(np.arange(len(strides)), strides), positions_within(strides)
@@ -137,19 +153,18 @@ class _LengthClass:
             if stride_no[window] + WINDOW_STRIDES > strides[row]:
                 continue
             inside = shingles.values[start : min(start + self.window, ends[window])].tolist()
-            found = entry.shingles.intersection(inside)
-            if len(found) >= entry.needed:
-                first, last = (place + start - int(shingles.bounds[row]) for place in _span_of(found, inside))
-                yield row, _Hit(entry.license, len(found), len(found) / len(entry.shingles), first, last)
+            if len(entry.shingles.intersection(inside)) >= entry.needed:
+                yield row, entry
 
     def _collisions(self, laid_out: np.ndarray) -> set[tuple[int, _Entry]]:
         """The windows and templates with an equal band. Overlapping windows share the minima of their strides."""
         collisions, permuted = set(), np.empty_like(laid_out)
+        count = max(laid_out.shape[1] - WINDOW_STRIDES + 1, 0)
         for multipliers, buckets in zip(self._multipliers, self._buckets):
             keys = np.uint32(0)
             for multiplier in multipliers:
                 minima = np.multiply(laid_out, multiplier, out=permuted).min(axis=0)
-                keys = keys + np.minimum(np.minimum(minima[:-2], minima[1:-1]), minima[2:])
+                keys = keys + reduce(np.minimum, (minima[step : step + count] for step in range(WINDOW_STRIDES)))
             in_use = np.zeros(_FILTER_MASK + 1, bool)
             in_use[[key & _FILTER_MASK for key in buckets]] = True
             windows = np.flatnonzero(in_use.take(keys & _FILTER_MASK))
@@ -164,10 +179,32 @@ def _shingled(texts: Ragged) -> tuple[Words, Ragged]:
     return words, hash_shingles(words.hashes, SHINGLE_WORDS)
 
 
-def _span_of(found: frozenset[int], window: list[int]) -> tuple[int, int]:
-    """The first place by which the window has shown all found shingles, and before it the last place to start from."""
-    last = max(map(window.index, found))
-    return last - max(map(window[last::-1].index, found)), last
+def _passage_length(stride: int) -> int:
+    """The longest run of shingles that lies in one window wherever it starts."""
+    return (WINDOW_STRIDES - 1) * stride + 1
+
+
+def _hits_in(text: np.ndarray, entry: _Entry, length: int) -> Iterator[_Hit]:
+    """The template's hits in every run of ``length`` shingles, also in those that the text's ends cut short."""
+    places = np.flatnonzero(np.isin(text, np.array(list(entry.shingles), np.uint64)))
+    shared = text[places].tolist()
+    # What a passage shares with the template changes only where one of these places enters or leaves it.
+    starts = np.concatenate([places - length + 1, places + 1])
+    for low, high in set(zip(*np.searchsorted(places, [starts, starts + length]).tolist())):
+        inside = shared[low:high]
+        if (found := len(set(inside))) >= entry.needed:
+            first, last = (int(places[low + place]) for place in _span_of(inside))
+            yield _Hit(entry.license, found, found / len(entry.shingles), first, last)
+
+
+def _span_of(shingles: list[int]) -> tuple[int, int]:
+    """The first place by which all different shingles have been shown, and before it the last place to start from."""
+    last = _last_new(shingles)
+    return last - _last_new(shingles[last::-1]), last
+
+
+def _last_new(shingles: list[int]) -> int:
+    return shingles.index(next(reversed(dict.fromkeys(shingles))))
 
 
 def _without_overlaps(hits: set[_Hit]) -> list[_Hit]:

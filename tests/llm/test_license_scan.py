@@ -1,4 +1,4 @@
-"""License scans against trying every template on every window."""
+"""License scans against trying every template at every word."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from churnhouse.llm import queries
-from churnhouse.llm.license_scan import WINDOW_STRIDES, TemplateIndex, scan_licenses, stride_for
+from churnhouse.llm.license_scan import TemplateIndex, scan_licenses, stride_for
 from churnhouse.llm.license_templates import Template, standard_templates
 from tests.llm.corpus import documents, odd_rows, prose, table_rows, unordered, with_clashes
 
@@ -29,9 +29,9 @@ def word_pairs(text):
 
 def best_containment(template, text):
     own, pairs = word_pairs(template.text), word_pairs(text)
-    stride = stride_for(len(own))
-    windows = (pairs[start : start + WINDOW_STRIDES * stride] for start in range(0, len(pairs), stride))
-    return max(len(set(own).intersection(window)) for window in windows) / len(set(own))
+    length = 3 * stride_for(len(own)) + 1
+    passages = (pairs[start : start + length] for start in range(len(pairs)))
+    return max(len(set(own).intersection(passage)) for passage in passages) / len(set(own))
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +59,51 @@ def test_damaged_notices_match_brute_force():
     assert 200 < sum(map(bool, expected)) < 550
 
 
+@pytest.mark.parametrize(
+    ("notice", "name"),
+    [
+        ("Creative Commons Attribution-ShareAlike License 4.0", "CC-BY-SA-4.0"),
+        ("GNU General Public License (GPL), version 3", "GPL-3.0"),
+        ("Mozilla Public License (MPL), Version 2.0", "MPL-2.0"),
+        ('Mozilla Public License (the "MPL"), Version 2.0', "MPL-2.0"),
+    ],
+)
+def test_a_notice_with_inserted_words_is_found_at_any_offset(index, notice, name):
+    cases = [("word " * before, " word" * after) for before in range(18) for after in (0, 1, 9)]
+    found = index.scan(pa.array([lead + notice + tail for lead, tail in cases]))
+    assert found == [[(name, len(lead), len(lead + notice), 0.8)] for lead, _ in cases]
+
+
+@pytest.mark.parametrize("size", [6, 7, 10, 11, 18])
+def test_gaps_of_every_width_match_brute_force_at_any_offset(size):
+    # The notice and its interruptions are made up for the test.
+    words = [f"term{number}" for number in range(size)]
+    template, stride = Template("made-up", " ".join(words)), stride_for(size - 1)
+    texts = [
+        " ".join(["lead"] * offset + words[: size // 2] + ["gap"] * width + words[size // 2 :])
+        for offset in range(2 * stride)
+        for width in range(4 * stride)
+    ]
+    expected = [[share] if (share := best_containment(template, text)) >= 0.8 else [] for text in texts]
+    found = TemplateIndex([template], 80, 1e-4).scan(pa.array(texts))
+    assert [[share for *_, share in matches] for matches in found] == expected
+    assert any(expected) and not all(expected)
+
+
+def test_a_lower_threshold_leaves_room_for_more_inserted_words():
+    lenient, notice = TemplateIndex([Template("made-up", "a b c d e f")], 40, 1e-4), "a b x c x d x e f"
+    found = lenient.scan(pa.array(["y " * offset + notice for offset in range(9)]))
+    assert found == [[("made-up", 2 * offset, 2 * offset + len(notice), 0.4)] for offset in range(9)]
+
+
+def test_notices_in_a_row_are_each_found_at_any_offset(index):
+    notice = "GNU Affero General Public License, version 3"
+    for lead in ("word " * offset for offset in range(9)):
+        starts = [len(lead) + copy * (len(notice) + 1) for copy in range(4)]
+        found = index.scan(pa.array([lead + f"{notice} " * 4]))
+        assert found == [[("AGPL-3.0", start, start + len(notice), 1.0) for start in starts]]
+
+
 def test_the_bands_cover_the_weakest_match_of_every_class(index):
     assert all((1 - group.worst_similarity**2) ** group.bands <= 1e-4 for group in index.classes)
 
