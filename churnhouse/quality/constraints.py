@@ -12,6 +12,7 @@ from churnhouse.cleaning.customers import clean_every_row, parse_cell
 from churnhouse.errors import DataQualityError
 from churnhouse.functions.cells import is_number, missing_to_null
 from churnhouse.functions.text import names_where
+from churnhouse.operators.execution import task_count
 from churnhouse.operators.reshape import aggregate_to_rows
 from churnhouse.schema import NO, NO_INTERNET, NO_PHONE, YES
 
@@ -115,8 +116,12 @@ def screen_rows(raw: DataFrame) -> DataFrame:
 
     A rejected row also keeps its ``raw_cells``. First rows are marked by a join on ``row_id``, which has no hot key.
     """
-    firsts = raw.groupBy("customerid").agg(F.min("row_id").alias("row_id"), F.lit(True).alias("is_first"))
-    marked = raw.join(firsts.drop("customerid"), "row_id", "left").withColumn("raw_cells", F.struct(*schema.RAW_NAMES))
+    tasks = task_count(raw.sparkSession, raw.count())
+    firsts = raw.groupBy("customerid").agg(F.min("row_id").alias("row_id")).drop("customerid")
+    # There is a mark per customer, yet Spark's estimate from the compressed files makes them look fit to broadcast.
+    marks = firsts.repartition(tasks, "row_id").withColumn("is_first", F.lit(True)).hint("merge")
+    rows = raw.repartition(tasks, "row_id")
+    marked = rows.join(marks, "row_id", "left").withColumn("raw_cells", F.struct(*schema.RAW_NAMES))
     too_long = " OR ".join(f"length({c.name}) > {c.max_length}" for c in schema.CUSTOMER_COLUMNS if c.max_length)
     reason = (
         F.when(F.col("customer_id").isNull(), "missing_id")

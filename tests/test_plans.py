@@ -18,10 +18,11 @@ from churnhouse.errors import ChurnhouseError, DataQualityError, MissingInputErr
 from churnhouse.gold import marts
 from churnhouse.history.revenue import revenue_bridge
 from churnhouse.history.snapshots import Snapshots
+from churnhouse.operators import execution
 from churnhouse.plans import bronze, gold, queries, silver
 from churnhouse.plans.backfill import backfill
 from churnhouse.plans.products import build_product
-from churnhouse.quality.constraints import snapshot_key_violations
+from churnhouse.quality.constraints import screen_rows, snapshot_key_violations
 from churnhouse.sources import inputs
 from churnhouse.sources.csv_files import FILE_KEY
 from churnhouse.sources.lakehouse import Lakehouse
@@ -209,6 +210,17 @@ class TestSilver:
         assert stored.exceptAll(silver_from_raw(raw).drop("ingestion_timestamp")).isEmpty()
         assert rejected.select(raw.columns).exceptAll(raw).isEmpty()
 
+    def test_a_strict_load_broadcasts_nothing_and_takes_more_tasks_for_more_rows(self, spark, monkeypatch):
+        cores = spark.sparkContext.defaultParallelism
+        raw = frame(spark, "raw_customers", [raw_row(n, f"C{n // 2}") for n in range(20 * cores)])
+        assert "Broadcast" not in executed_plan(screen_rows(raw))
+        monkeypatch.setattr(execution, "_ROWS_PER_TASK", 10)
+        screened = screen_rows(raw)
+        assert screened.rdd.getNumPartitions() == 2 * cores
+        assert "Broadcast" not in executed_plan(screened)
+        expected = [(n, "duplicate_id" if n % 2 else None) for n in range(20 * cores)]
+        assert tuples(screened, "row_id", "reason") == expected
+
     def test_a_merge_restamps_only_what_changed_and_can_be_repeated(self, spark, lake):
         adopt(lake, staged_row("same"), staged_row("moved"), staged_row("quiet"), staged_row(None))
         rows = [raw_row(1, "same"), raw_row(2, "moved", contract="NA"), raw_row(3, "new"), raw_row(4, "")]
