@@ -13,6 +13,7 @@ from churnhouse.cleaning import customers as cleaning
 from churnhouse.gold import measures
 from churnhouse.gold.models import FINEST_KEYS, REVENUE_ANALYSIS, models_from_totals
 from churnhouse.operators.execution import concurrently, materialize
+from churnhouse.operators.gathering import reduce_by_key
 from churnhouse.operators.lookup import null_safe_join
 from churnhouse.operators.ranking import keep_first
 from churnhouse.operators.reshape import union_all
@@ -121,19 +122,20 @@ def upsert_latest_customers(lake: Lakehouse, history: DataFrame) -> None:
     def upsert(batch: DataFrame, _: int) -> None:
         sightings = cleaning.identify(batch).where(F.col("customer_id").isNotNull())
         seen = cleaning.stamp_load_time(sightings.selectExpr(*_SIGHTING, *schema.CUSTOMER_NAMES))
-        states = _latest_state(seen).transform(cleaning.type_details).transform(cleaning.finish_rows)
+        latest = reduce_by_key(seen, "customer_id", ["row_id"], _latest_state)
+        states = latest.transform(cleaning.type_details).transform(cleaning.finish_rows)
         known = log.current_rows_for(sightings)
-        log.upsert(states if known is None else _latest_state(states.unionByName(known)))
+        log.upsert(states if known is None else _latest_state(states.unionByName(known), ["customer_id"]))
 
     run_available(lake, "upsert_latest_customers", history, upsert)
 
 
-def _latest_state(states: DataFrame) -> DataFrame:
+def _latest_state(states: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The newest snapshot wins, then the lowest row id, then the earlier load, so that a replay changes nothing."""
-    details = F.struct(*(name for name in states.columns if name not in ("customer_id", "first_seen")))
+    details = F.struct(*(name for name in states.columns if name not in (*keys, "first_seen")))
     winner = F.max_by(details, F.struct("last_seen", F.bitwise_not("row_id"), -F.unix_micros("ingestion_timestamp")))
-    merged = states.groupBy("customer_id").agg(F.min("first_seen").alias("first_seen"), winner.alias("winner"))
-    return merged.select("customer_id", "first_seen", "winner.*")
+    merged = states.groupBy(*keys).agg(F.min("first_seen").alias("first_seen"), winner.alias("winner"))
+    return merged.select(*keys, "first_seen", "winner.*")
 
 
 def update_revenue_analysis(lake: Lakehouse, raw: DataFrame) -> None:

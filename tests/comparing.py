@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -102,6 +103,11 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def sorts_input_splits(rows: DataFrame) -> bool:
+    """Whether the plan sorts rows in the task that scans them, however many its split holds."""
+    return bool(re.search(r"\bSort \[((?!Exchange).)*Scan", executed_plan(rows), re.DOTALL))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from churnhouse.errors import ChurnhouseError
 from churnhouse.operators import execution, lookup, ranking
+from churnhouse.operators.gathering import reduce_by_key
 from churnhouse.operators.lookup import BROADCAST_SETTING, Lookup
 from churnhouse.operators.reshape import local_frame, side_by_side
 from tests.comparing import executed_plan, settings, tuples
@@ -84,6 +85,21 @@ def test_a_large_lookup_spreads_its_hot_key(spark, monkeypatch, rows, labels):
     assert max(tasks.values()) < tasks.total() / 3
 
 
+@pytest.mark.parametrize("hot_key", ["'hot'", "NULL"])
+def test_reducing_by_key_keeps_every_task_small_even_for_a_hot_key(spark, monkeypatch, hot_key):
+    monkeypatch.setattr(execution, "_ROWS_PER_TASK", 500)
+    rows = spark.range(12_000, numPartitions=1).selectExpr(f"if(id < 6000, {hot_key}, string(id % 3000)) AS key", "id")
+    task_rows = []
+
+    def lowest(part, keys):
+        task_rows.extend(size for _, size in part.groupBy(F.spark_partition_id()).count().collect())
+        return part.groupBy(*keys).agg(F.min("id").alias("id"))
+
+    assert tuples(reduce_by_key(rows, "key", ["id"], lowest)) == tuples(rows.groupBy("key").agg(F.min("id")))
+    assert max(task_rows) < 2_000
+    assert reduce_by_key(rows.limit(0), "key", ["id"], lowest).isEmpty()
+
+
 def test_side_by_side_keeps_nulls_and_survives_an_empty_frame(spark):
     merged = side_by_side(spark.sql("SELECT 1 AS a, int(NULL) AS b"), spark.sql("SELECT 'x' AS c").limit(0))
     assert tuples(merged) == [(1, None, None)]

@@ -20,7 +20,7 @@ from churnhouse.sources.inputs import staged_customers, stream_input
 from churnhouse.sources.lakehouse import Lakehouse
 from churnhouse.sources.versions import Table
 from churnhouse.streaming import layers, signals
-from tests.comparing import assert_same_rows, data_files, rows_in, run_duckdb, tuples
+from tests.comparing import assert_same_rows, data_files, rows_in, run_duckdb, sorts_input_splits, tuples
 from tests.faults import stop_once, stop_once_before_commit
 from tests.rows import arrow_table, frame, history_row, month, raw_row
 
@@ -210,3 +210,26 @@ def test_late_rows_move_and_withdraw_events(lake, tmp_path):
     assert tuples(lake.read(tables.CHURN_EVENTS)) == [("A", month(2), "churned", month(1), 1)]
     feed.deliver(history_row(9, 1, "A", churn="unknown")).run()
     assert tuples(lake.read(tables.CHURN_EVENTS)) == []
+
+
+def writes_that_sort_input_splits(feed: Feed, monkeypatch) -> list[bool]:
+    """Run the feed, and tell for each table that it stages whether whole input splits are sorted on the way."""
+    stage, found = Lakehouse.stage, []
+
+    def watched_stage(lake, table, rows):
+        found.append(sorts_input_splits(rows))
+        return stage(lake, table, rows)
+
+    monkeypatch.setattr(Lakehouse, "stage", watched_stage)
+    feed.run()
+    return found
+
+
+def test_latest_states_are_found_without_sorting_input_splits(lake, tmp_path, monkeypatch):
+    feed = Feed(lake, tmp_path, HISTORY, layers.upsert_latest_customers)
+    feed.deliver(*(history_row(n, 1 + n % 3, "hot") for n in range(60)), history_row(60, 2, "rare"))
+    assert writes_that_sort_input_splits(feed, monkeypatch) == [False]
+    assert tuples(lake.read(tables.LATEST_CUSTOMERS), "customer_id", "first_seen", "last_seen", "row_id") == [
+        ("hot", month(1), month(3), 2),
+        ("rare", month(2), month(2), 60),
+    ]
