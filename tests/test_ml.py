@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from churnhouse import tables
 from churnhouse.errors import ChurnhouseError
 from churnhouse.history.snapshots import Snapshots
-from churnhouse.ml import clusters, forecast, hazard, jobs, queries, scoring
+from churnhouse.ml import clusters, forecast, hazard, jobs, newton, queries, scoring
 from churnhouse.ml.clusters import learn_segments
 from churnhouse.ml.hazard import FLAG_TERMS, hazard_ratios
 from churnhouse.ml.logistic import fit_explainable_model, fit_scoring_model
 from churnhouse.schema import ADD_ONS, ATTRIBUTES
 from churnhouse.sources.inputs import bronze_history, staged_customers
-from tests.comparing import assert_same_rows, settings, tuples
+from tests.comparing import assert_same_rows, settings, sorts_input_splits, tuples
 from tests.rows import frame, history_row, staged_row
 
 
@@ -175,6 +175,15 @@ def test_explanations_name_the_traits_that_exceed_the_average_most(spark, sample
     assert (explained.groupby("customer_id").odds_factor.rank(ascending=False) == explained.rank_no).all()
 
 
+def test_the_next_snapshot_is_learned_and_forecast_without_sorting_input_splits(spark, lake, monkeypatch):
+    rows = [history_row(n, 1 + n % 3, f"C{n // 3}", churn="No" if n % 4 else "Yes") for n in range(36)]
+    as_blocks, examples = newton.as_blocks, []
+    monkeypatch.setattr(newton, "as_blocks", lambda rows: examples.append(rows) or as_blocks(rows))
+    scores = jobs.forecast_next_snapshot(lake, Snapshots.from_bronze(frame(spark, "bronze_history", rows * 2)))
+    assert [sorts_input_splits(step) for step in (*examples, scores)] == [False, False]
+    assert (examples[0].count(), scores.count(), scores.where("churned_next").count()) == (9, 9, 3)
+
+
 def test_the_best_model_is_saved_and_holds_up_on_unseen_customers(spark, lake, sample_dir):
     customers = staged_customers(spark, sample_dir)
     # Selection has to work in a session that an observation has made impossible to serialise.
