@@ -12,7 +12,7 @@ from churnhouse import schema, tables
 from churnhouse.cleaning import customers as cleaning
 from churnhouse.gold import measures
 from churnhouse.gold.models import FINEST_KEYS, REVENUE_ANALYSIS, models_from_totals
-from churnhouse.operators.execution import concurrently, materialize
+from churnhouse.operators.execution import concurrently, materialize, task_count
 from churnhouse.operators.gathering import reduce_by_key
 from churnhouse.operators.lookup import null_safe_join
 from churnhouse.operators.ranking import keep_first
@@ -36,7 +36,8 @@ def append_to_bronze(lake: Lakehouse, history: DataFrame) -> None:
 
     def append(batch: DataFrame, _: int) -> None:
         scope = _dates_and_ids_of(batch) if lake.exists(tables.RAW_SNAPSHOTS) else None
-        lake.append_new(tables.RAW_SNAPSHOTS, keep_first(batch, ["row_id"], ["landed_at"]), ["row_id"], scope)
+        dealt = batch.repartition(task_count(lake.spark, batch.count()), "row_id")
+        lake.append_new(tables.RAW_SNAPSHOTS, keep_first(dealt, ["row_id"], ["landed_at"]), ["row_id"], scope)
 
     run_available(lake, "append_to_bronze", history, append)
 

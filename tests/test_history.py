@@ -14,7 +14,7 @@ import pytest
 
 from churnhouse.history import changes, monitoring, revenue
 from churnhouse.history.snapshots import Snapshots
-from tests.comparing import tuples
+from tests.comparing import executed_plan, sorts_input_splits, tuples
 from tests.rows import frame, history_row, month
 
 JAN, FEB, MAR, APR = map(month, (1, 2, 3, 4))
@@ -115,3 +115,10 @@ def test_a_late_first_row_changes_the_figures_only_from_its_landing_day(spark):
         (FEB, FEB, 1, 0, 50, 0, True),
         (date(2024, 2, 5), FEB, 1, 0, 50, 0, True),
     ]
+
+
+def test_the_change_feed_sorts_no_input_split_and_reuses_the_order_of_the_cleaning(snapshots):
+    feed = changes.change_feed(snapshots)
+    assert not sorts_input_splits(feed)
+    for step in ("Sort [", "Exchange hashpartitioning"):
+        assert executed_plan(feed).count(step) == executed_plan(snapshots.customers).count(step)

@@ -233,3 +233,10 @@ def test_latest_states_are_found_without_sorting_input_splits(lake, tmp_path, mo
         ("hot", month(1), month(3), 2),
         ("rare", month(2), month(2), 60),
     ]
+
+
+def test_replays_are_dropped_without_sorting_input_splits(lake, tmp_path, monkeypatch):
+    feed = Feed(lake, tmp_path, HISTORY, layers.append_to_bronze)
+    feed.deliver(*(history_row(n // 2, 1, "C1") for n in range(6)))
+    assert writes_that_sort_input_splits(feed, monkeypatch) == [False]
+    assert tuples(lake.read(tables.RAW_SNAPSHOTS), "row_id") == [(0,), (1,), (2,)]
