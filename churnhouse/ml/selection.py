@@ -6,20 +6,26 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.tuning import CrossValidator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnhouse.ml.design import CURVED_TERMS, Design
-from churnhouse.operators.execution import cached
-from churnhouse.operators.reshape import local_frame
+from churnhouse.ml.forests import shallow_probability
+from churnhouse.ml.roc import roc_areas
+from churnhouse.operators.execution import cached, concurrently, task_count
+from churnhouse.operators.reshape import local_frame, union_all
 
 _RANKING_SCHEMA = "rank_no int, model_kind string, settings string, mean_roc_area double, roc_area_deviation double"
+# Every fit caches its own copy of the rows. A second one fills the gaps between stages; more push each other to disk.
+_FITS_AT_ONCE = 2
 
 
 @dataclass(frozen=True)
@@ -29,6 +35,18 @@ class Candidate:
     classifier: type
     settings: Mapping[str, float]
 
+    def fit(self, examples: DataFrame) -> Model:
+        """A model of the examples' ``label`` by their ``features``."""
+        return self.classifier(**self.settings).fit(examples)
+
+    def is_deeper_than(self, other: Candidate) -> bool:
+        """Whether both are random forests that differ only in ``maxDepth``, and this one's is the greater."""
+        return (
+            all(each.classifier is RandomForestClassifier and "maxDepth" in each.settings for each in (self, other))
+            and {**self.settings, "maxDepth": None} == {**other.settings, "maxDepth": None}
+            and self.settings["maxDepth"] > other.settings["maxDepth"]
+        )
+
 
 CANDIDATES = (
     Candidate(LogisticRegression, {"regParam": 0.002, "maxIter": 30}),
@@ -57,27 +75,60 @@ def select_churn_model(customers: DataFrame, candidates: Sequence[Candidate] = C
         return Selection(local_frame(spark, [], _RANKING_SCHEMA), None)
 
     encoder = _feature_encoder(Design.learn(labelled, CURVED_TERMS))
-    slot = Pipeline(stages=[])
-    validator = CrossValidator(
-        estimator=slot,
-        estimatorParamMaps=[{slot.stages: [each.classifier(**each.settings)]} for each in candidates],
-        evaluator=BinaryClassificationEvaluator(rawPredictionCol="probability"),
-        numFolds=folds,
-        foldCol="fold",
-        parallelism=len(candidates),
-    )
     with cached(_in_new_session(encoder.transform(labelled).select("features", "label", "fold"))) as examples:
-        validated = validator.fit(examples)
+        examples.sparkSession.conf.set("spark.sql.shuffle.partitions", task_count(spark, examples.count()))
+        areas = _held_out_areas(examples, candidates, folds)
+        results = sorted(zip(candidates, areas.mean(axis=0), areas.std(axis=0)), key=lambda result: -result[1])
+        best = PipelineModel([*encoder.stages, results[0][0].fit(examples)])
 
-    results = sorted(zip(candidates, validated.avgMetrics, validated.stdMetrics), key=lambda result: -result[1])
     ranking = [
         (rank_no, each.classifier.__name__, json.dumps(each.settings), float(mean), float(deviation))
         for rank_no, (each, mean, deviation) in enumerate(results, start=1)
     ]
-    best = PipelineModel([*encoder.stages, *validated.bestModel.stages])
     return Selection(local_frame(spark, ranking, _RANKING_SCHEMA), best)
 
 
+def _held_out_areas(examples: DataFrame, candidates: Sequence[Candidate], folds: int) -> np.ndarray:
+    """The ROC areas, a row per fold and a column per candidate.
+
+    All folds read the same cached examples, forests that differ only in depth are grown once, and a single pass
+    scores a fold with all candidates.
+    """
+    spark = examples.sparkSession
+    sources = [_deepest(candidates, number) for number in range(len(candidates))]
+
+    def fit_folds(number: int) -> list[Model]:
+        return [candidates[number].fit(examples.where(F.col("fold") != fold)) for fold in range(folds)]
+
+    models = {}
+    for numbers in batched(sorted(set(sources)), _FITS_AT_ONCE):
+        models.update(zip(numbers, concurrently(spark, *(partial(fit_folds, number) for number in numbers))))
+
+    def score_fold(fold: int) -> DataFrame:
+        rows, names = examples.where(F.col("fold") == fold), [f"score_{number}" for number in range(len(candidates))]
+        for number, source in enumerate(sources):
+            model = models[source][fold]
+            if source == number:
+                scored = model.transform(rows, {model.rawPredictionCol: ""})
+                score = vector_to_array(F.col("probability"))[1]
+            else:
+                scored, score = rows, shallow_probability(spark, model, candidates[number].settings["maxDepth"])
+            rows = scored.select(*rows.columns, score.alias(names[number]))
+        return rows.select("fold", "label", F.posexplode(F.array(*names)).alias("candidate", "score"))
+
+    scores = union_all(concurrently(spark, *(partial(score_fold, fold) for fold in range(folds))))
+    areas = roc_areas(scores, ["fold", "candidate"])
+    return np.array([[areas[fold, number] for number in range(len(candidates))] for fold in range(folds)])
+
+
+def _deepest(candidates: Sequence[Candidate], number: int) -> int:
+    """The position of the candidate whose model contains that of the numbered one: its deepest form, or itself."""
+    for other, candidate in enumerate(candidates):
+        if candidate.is_deeper_than(candidates[number]):
+            number = other
+    return number
+
+
 def _in_new_session(rows: DataFrame) -> DataFrame:
     """The same rows in a sibling session.
 
