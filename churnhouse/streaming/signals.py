Shuffle listings once when detecting churn events

Symptom: stream_churn_events wrote and read 141 MB of shuffle for 0.05 GB of history.
Evidence: Listings were shuffled by customer and date to pick the first of each (64 MB), then again by customer to collect them (47 MB); laying out the stored table took the other 30 MB.
Fix: Deal each batch by customer alone, in tasks of a fixed size and with the most frequent ids reduced in pieces first, so picking and collecting share one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 370 -> 365 s, shuffle 1.42 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.72 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 235 -> 109 MB; at 6 GB of input CPU 1380 -> 1173 s, shuffle 8.90 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 4.31 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 330 -> 321 s, shuffle 1.22 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.65 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 235 -> 109 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from churnhouse.cleaning.customers import clean_every_row
 from churnhouse.functions.cells import is_missing, is_number
 from churnhouse.functions.dates import is_late
 from churnhouse.gold.insights import MONTHS_PER_YEAR
+from churnhouse.operators.gathering import reduce_by_key
 from churnhouse.operators.ranking import keep_first
 from churnhouse.schema import NO, YES
 from churnhouse.sources.lakehouse import Lakehouse
@@ -45,10 +48,13 @@ def detect_churn_events(lake: Lakehouse, history: DataFrame) -> None:
     """
     log = UpsertLog(lake, tables.CHURN_TIMELINES)
 
-    def correct(listings: DataFrame, _: int) -> None:
-        if (known := log.current_rows_for(listings)) is not None:
-            listings = listings.unionByName(known.select("customer_id", F.inline("listings")))
-        log.upsert(_timelines(keep_first(listings, ["customer_id", "snapshot_date"], ["row_id"])))
+    def correct(batch: DataFrame, _: int) -> None:
+        # Rows are dealt by customer alone, so that picking first listings and collecting them share one shuffle.
+        listings = reduce_by_key(batch, "customer_id", ["row_id"], _first_listings)
+        if (known := log.current_rows_for(batch)) is not None:
+            merged = listings.unionByName(known.select("customer_id", F.inline("listings")))
+            listings = _first_listings(merged.repartition("customer_id"), ["customer_id"])
+        log.upsert(_timelines(listings))
         events = f"SELECT customer_id, inline(events) FROM {tables.CHURN_TIMELINES.placeholder}"
         lake.publish_view(tables.CHURN_EVENTS, events)
 
@@ -56,6 +62,10 @@ def detect_churn_events(lake: Lakehouse, history: DataFrame) -> None:
     run_available(lake, "detect_churn_events", identified.select("customer_id", *_LISTING), correct)
 
 
+def _first_listings(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return keep_first(listings, [*keys, "snapshot_date"], ["row_id"])
+
+
 def _timelines(listings: DataFrame) -> DataFrame:
     by_date = F.sort_array(F.collect_list(F.struct(*_LISTING)))
     return (

@@ -20,7 +20,7 @@ from churnhouse.sources.inputs import staged_customers, stream_input
 from churnhouse.sources.lakehouse import Lakehouse
 from churnhouse.sources.versions import Table
 from churnhouse.streaming import layers, signals
-from tests.comparing import assert_same_rows, data_files, rows_in, run_duckdb, sorts_input_splits, tuples
+from tests.comparing import assert_same_rows, data_files, executed_plan, rows_in, run_duckdb, sorts_input_splits, tuples
 from tests.faults import stop_once, stop_once_before_commit
 from tests.rows import arrow_table, frame, history_row, month, raw_row
 
@@ -240,3 +240,43 @@ def test_replays_are_dropped_without_sorting_input_splits(lake, tmp_path, monkey
     feed.deliver(*(history_row(n // 2, 1, "C1") for n in range(6)))
     assert writes_that_sort_input_splits(feed, monkeypatch) == [False]
     assert tuples(lake.read(tables.RAW_SNAPSHOTS), "row_id") == [(0,), (1,), (2,)]
+
+
+def test_first_listings_are_picked_and_collected_after_the_same_shuffle(lake, tmp_path, monkeypatch):
+    timelines, plans = signals._timelines, []
+
+    def watched_timelines(*arguments):
+        plans.append(executed_plan(built := timelines(*arguments)))
+        return built
+
+    monkeypatch.setattr(signals, "_timelines", watched_timelines)
+    feed = Feed(lake, tmp_path, HISTORY, signals.detect_churn_events)
+    assert writes_that_sort_input_splits(feed.deliver(history_row(1, 1, "A")), monkeypatch) == [False]
+    feed.deliver(history_row(2, 2, "A")).run()
+    last_stages = [plan.partition("Exchange")[0] for plan in plans]
+    assert ["collect_list" in stage and "row_number" in stage for stage in last_stages] == [True, True]
+
+
+def test_events_of_hot_ids_replays_and_rows_with_gaps(lake, tmp_path):
+    hot = [history_row(100 + n, 1 + n % 3, "hot", churn="Yes" if n == 1 or n > 2 else "No") for n in range(300)]
+    usual = [history_row(1_000 + n, 1 + n % 2, f"C{n // 2}") for n in range(5_000)]
+    odd = [
+        history_row(1, 1, None),
+        history_row(2, 2, "NA", churn="Yes"),
+        history_row(3, 1, "undated", snapshot_date=None),
+        history_row(4, 2, "undated", churn="Yes"),
+        history_row(5, 1, "unlabelled", churn="Yes"),
+        history_row(6, 2, "unlabelled", churn=None),
+        history_row(7, 2, "unlabelled"),
+        history_row(8, 3, "unlabelled"),
+    ]
+    feed = Feed(lake, tmp_path, HISTORY, signals.detect_churn_events)
+    feed.deliver(*hot[2:], *usual, *odd[::2], *odd[::2]).run()
+    feed.deliver(*hot, *odd).run()
+    assert tuples(lake.read(tables.CHURN_EVENTS)) == [
+        ("hot", month(2), "churned", month(1), 1),
+        ("hot", month(3), "returned", month(2), 2),
+        ("undated", month(2), "churned", None, 1),
+        ("unlabelled", month(3), "returned", month(1), 1),
+    ]
+    assert lake.read(tables.CHURN_TIMELINES).count() == 2_503
