@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnhouse import schema
@@ -13,6 +13,8 @@ from churnhouse.errors import DataQualityError
 from churnhouse.functions.cells import is_number, missing_to_null
 from churnhouse.functions.text import names_where
 from churnhouse.operators.execution import task_count
+from churnhouse.operators.gathering import find_hot_keys
+from churnhouse.operators.ranking import whole
 from churnhouse.operators.reshape import aggregate_to_rows
 from churnhouse.schema import NO, NO_INTERNET, NO_PHONE, YES
 
@@ -45,14 +47,9 @@ def snapshot_key_violations(history: DataFrame, strict: bool = False) -> DataFra
     """The pairs of snapshot and id that have no id or more than one row. ``strict`` fails if there is one."""
     key = ["customer_id", "snapshot_date"]
     keyed = history.withColumn("customer_id", missing_to_null(F.col("customerid")))
-    # Replays share their file, so counting them first leaves a single distinct aggregate and no expansion of rows.
-    stored_rows = keyed.groupBy(*key, "source_file", "row_id").count()
-    keys = stored_rows.groupBy(*key).agg(
-        F.sum("count").alias("row_count"),
-        F.count("*").alias("distinct_row_ids"),
-        F.count_distinct("source_file").alias("file_count"),
-        F.min("row_id").alias("kept_row_id"),
-    )
+    tasks, is_hot = find_hot_keys(keyed, "customer_id")
+    hot_keys = _count_hot_keys(keyed.where(is_hot), key, tasks)
+    keys = hot_keys.unionByName(_count_repeated_keys(keyed.where(~is_hot), key, tasks))
     violation = F.when(F.col("customer_id").isNull(), "null_key").when(F.col("row_count") > 1, "repeated_key")
     screened = keys.select("snapshot_date", "customer_id", violation.alias("violation"), *keys.columns[len(key) :])
     violations = screened.where(F.col("violation").isNotNull())
@@ -61,6 +58,38 @@ def snapshot_key_violations(history: DataFrame, strict: bool = False) -> DataFra
     return violations
 
 
+def _count_hot_keys(rows: DataFrame, key: Sequence[str], tasks: int) -> DataFrame:
+    """The counts of every key, with its rows spread over all tasks. Only partial counts are shuffled again."""
+    # Replays share their file, so numbering them first leaves a single distinct aggregate and no expansion of rows.
+    copies = Window.partitionBy("row_id", "source_file", *key).orderBy("row_id")
+    numbered = rows.repartition(tasks, "row_id", *key).withColumn("copy_no", F.row_number().over(copies))
+    return numbered.groupBy(*key).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("copy_no") == 1).alias("distinct_row_ids"),
+        F.count_distinct("source_file").alias("file_count"),
+        F.min("row_id").alias("kept_row_id"),
+    )
+
+
+def _count_repeated_keys(rows: DataFrame, key: Sequence[str], tasks: int) -> DataFrame:
+    """The same counts for the keys with more than one row, from one shuffle and one sort.
+
+    Most keys have a single row, so partial counts would be as many as the rows.
+    """
+    in_key = Window.partitionBy(*key).orderBy("source_file", "row_id")
+    sized = rows.repartition(tasks, *key).withColumn("row_count", F.count("*").over(whole(in_key)))
+    counted = sized.where(F.col("row_count") > 1).select(
+        *key,
+        "row_count",
+        F.dense_rank().over(in_key).alias("distinct_row_ids"),
+        F.size(F.collect_set("source_file").over(whole(in_key))).alias("file_count"),
+        F.min("row_id").over(whole(in_key)).alias("kept_row_id"),
+        F.row_number().over(in_key).alias("row_no"),
+    )
+    # Replays share a rank, so that of a key's last row is the number of its different rows.
+    return counted.where(F.col("row_no") == F.col("row_count")).drop("row_no")
+
+
 def _cell_checks(column: schema.CustomerColumn) -> Iterator[tuple[str, Column]]:
     """The checks of a raw column, each with the condition under which a cell that is not missing fails it."""
     cell = F.col(column.raw)

@@ -86,6 +86,11 @@ def rows_in(files: Iterable[Path]) -> int:
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """The rows that the action's tasks read from files."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """The counters of each stage that the action runs."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -95,7 +100,7 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+    return [metrics.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
 
 
 def executed_plan(rows: DataFrame) -> str:

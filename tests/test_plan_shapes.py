@@ -11,10 +11,11 @@ from churnhouse.operators.lookup import BROADCAST_SETTING
 from churnhouse.operators.ranking import keep_first
 from churnhouse.operators.statistics import correlations
 from churnhouse.plans.bronze import ingest_downloads
+from churnhouse.quality.constraints import snapshot_key_violations
 from churnhouse.quality.load_effects import duplicate_conflicts
 from churnhouse.sources.csv_files import measure_files
 from churnhouse.sources.inputs import bronze_history, downloads, landing_lines, raw_customers
-from tests.comparing import QUERIES, executed_plan, rows_read, settings
+from tests.comparing import QUERIES, executed_plan, rows_read, settings, stages_of
 from tests.rows import month
 
 # The JVM interprets a method of more bytecode than this instead of compiling it.
@@ -117,3 +118,16 @@ def test_correlations_scan_their_input_twice_however_many_columns_there_are(spar
     spark.range(10_000).selectExpr("id", *(f"id % {n} AS {name}" for n, name in enumerate(names, 2))).write.save(folder)
     numbers = spark.read.parquet(folder)
     assert rows_read(spark, lambda: correlations(numbers, names, ["id"]).collect()) < 21_000
+
+
+def test_the_key_check_shuffles_sound_rows_and_those_of_a_hot_key_once(spark, tmp_path):
+    folder = str(tmp_path / "history")
+    spark.range(30_000).selectExpr(
+        "id AS row_id",
+        "if(id % 5 = 0, 'hot', string(id)) AS customerid",
+        "DATE '2024-01-01' AS snapshot_date",
+        "'export.csv' AS source_file",
+    ).write.parquet(folder)
+    stages = stages_of(spark, lambda: snapshot_key_violations(spark.read.parquet(folder)).collect())
+    assert 30_000 <= sum(stage.shuffleWriteRecords() for stage in stages) < 31_000
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= 24_000

@@ -367,3 +367,24 @@ class TestHistory:
         assert snapshot_key_violations(frame(spark, "bronze_history", rows), strict=True).isEmpty()
         with pytest.raises(DataQualityError, match="repeated_key"):
             snapshot_key_violations(frame(spark, "bronze_history", [*rows, history_row(3, 2, "A")]), strict=True)
+
+    def test_key_counts_are_the_same_for_rare_frequent_and_missing_ids(self, spark):
+        def listings(first, customerid):
+            places = [(first, "a"), (first, "a"), (first, "b"), (first + 1, None), (None, "a"), (None, "a")]
+            repeated = [history_row(row_id, 1, customerid, source_file=file) for row_id, file in places]
+            undated = [history_row(first + 2, 1, customerid, snapshot_date=None)] * 2
+            return [*repeated, *undated, history_row(None, 2, customerid)]
+
+        crowd = [history_row(1_000 + n, 1 + n % 12, f"C{n // 12}") for n in range(12 * 2_000)]
+        flood = [history_row(100 + n // 2, 3, "frequent", source_file=f"f{n // 50}") for n in range(200)]
+        rows = [*crowd, *flood, *listings(10, "frequent"), *listings(20, "rare"), *listings(30, "NA")]
+        assert tuples(snapshot_key_violations(frame(spark, "bronze_history", rows))) == [
+            (None, None, "null_key", 2, 1, 1, 32),
+            (None, "frequent", "repeated_key", 2, 1, 1, 12),
+            (None, "rare", "repeated_key", 2, 1, 1, 22),
+            (month(1), None, "null_key", 6, 4, 2, 30),
+            (month(1), "frequent", "repeated_key", 6, 4, 2, 10),
+            (month(1), "rare", "repeated_key", 6, 4, 2, 20),
+            (month(2), None, "null_key", 1, 1, 1, None),
+            (month(3), "frequent", "repeated_key", 200, 100, 4, 100),
+        ]
