@@ -45,11 +45,12 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     nodes, copy_links = _distinct_sets(sketches.where((F.col("size") > 0) & F.col("doc_id").isNotNull()))
 
     members = _bucket_members(nodes)
-    candidates = _with_texts(nodes.join(members, "node", "left_semi"), docs)
-    followers = members.where(F.col("node") != F.col("leader"))
-    leader_links = _confirmed(followers.select("node", "leader"), candidates, similarity)
+    candidates = _with_texts(nodes.join(_roles(members), "node"), docs)
+    with_leaders = candidates.select("node", "doc_id", "text", F.explode("leaders").alias("other"))
+    leader_links = _compared(with_leaders, candidates.where("leads"), similarity)
     components = connected_components(copy_links.union(leader_links))
 
+    followers = members.where(F.col("node") != F.col("leader"))
     unsettled = _unsettled(followers, candidates, components)
     further_links = _confirmed(_prefix_pairs(unsettled, similarity), unsettled, similarity)
     components = connected_components(components.union(further_links))
@@ -89,23 +90,35 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return store(led, "led-members")
 
 
+def _roles(members: DataFrame) -> DataFrame:
+    """For each ``node`` the ``leaders`` that it follows, at most one per band, and whether it ``leads`` a bucket."""
+    leads = F.col("node") == F.col("leader")
+    leaders = F.collect_set(F.when(~leads, F.col("leader")))
+    return members.groupBy("node").agg(leaders.alias("leaders"), F.bool_or(leads).alias("leads"))
+
+
 def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The nodes with their ``text``."""
-    wanted = store(nodes.select("node", "doc_id", "size", "row_key"), "candidates")
-    texts = BloomFilter.of(wanted, "row_key").possible(docs.select(row_key().alias("row_key"), "text"), "row_key")
+    """The nodes with their ``text``. It is stored beside their roles, so that it can go straight to the leaders."""
+    wanted = store(nodes.select("node", "doc_id", "size", "leaders", "leads", "row_key"), "candidates")
+    # A stored key's fields are nullable. With another type here, the join would cast it and shuffle the texts again.
+    key = row_key().cast(wanted.schema["row_key"].dataType)
+    texts = BloomFilter.of(wanted, "row_key").possible(docs.select(key.alias("row_key"), "text"), "row_key")
     return store(keep_first(texts, ["row_key"], ["text"]).join(wanted, "row_key").drop("row_key"), "candidate-texts")
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The document ids of those pairs of nodes that are linked."""
+    """The document ids of those pairs of nodes that are linked. Hardly any text of another node is shuffled."""
     asked = store(pairs.toDF("node", "other").distinct(), "pairs")
-    ones = nodes.select("node", "doc_id", "text")
-    others = ones.toDF("other", "other_id", "other_text")
+    ends = store(asked.select("node").union(asked.select("other")).distinct(), "paired-nodes")
+    texts = BloomFilter.of(ends, "node").possible(nodes.select("node", "doc_id", "text"), "node")
+    ones = split_join(asked, texts, ["node"], "other", row_bytes=_PAIR_BYTES)
+    return _compared(ones, texts, similarity, sizes=asked.groupBy("other").count())
 
-    def with_text(rows: DataFrame, texts: DataFrame, end: str, other_end: str) -> DataFrame:
-        return split_join(rows, texts, [end], other_end, sizes=asked.groupBy(end).count(), row_bytes=_PAIR_BYTES)
 
-    both = with_text(with_text(asked, ones, "node", "other"), others, "other", "node")
+def _compared(ones: DataFrame, nodes: DataFrame, similarity: Similarity, sizes: DataFrame | None = None) -> DataFrame:
+    """Both document ids for each of ``ones`` whose ``text`` is linked with that of the node in its ``other``."""
+    others = nodes.select("node", "doc_id", "text").toDF("other", "other_id", "other_text")
+    both = split_join(ones, others, ["other"], "node", sizes=sizes, row_bytes=_PAIR_BYTES)
     judged = with_computed(both, F.struct("text", "other_text"), "linked boolean", similarity.linked)
     return judged.where("linked").select("doc_id", "other_id")
 
@@ -120,8 +133,10 @@ def _unsettled(followers: DataFrame, candidates: DataFrame, components: DataFram
     labels = _with_component(candidates.select("node", "doc_id"), components).drop("doc_id")
     labelled = store(followers.select("bucket", "node").join(labels, "node"), "labelled-members")
     mixed = _in_several_components(labelled, "bucket")
-    open_nodes = split_join(labelled, mixed, ["bucket"], "node", sizes=mixed).select("node", "component").distinct()
-    return store(candidates.join(open_nodes, "node"), "unsettled")
+    in_mixed = split_join(labelled, mixed, ["bucket"], "node", sizes=mixed)
+    open_nodes = store(in_mixed.select("node", "component").distinct(), "open-nodes")
+    texts = BloomFilter.of(open_nodes, "node").possible(candidates.drop("leaders", "leads"), "node")
+    return store(texts.join(open_nodes, "node"), "unsettled")
 
 
 def _in_several_components(rows: DataFrame, key: str) -> DataFrame:

@@ -15,7 +15,8 @@ from churnhouse.llm.components import connected_components
 from churnhouse.llm.joins import PIECE_SETTING, split_join
 from churnhouse.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from churnhouse.llm.similarity import Similarity
-from tests.comparing import assert_same_rows, settings
+from churnhouse.operators.lookup import BROADCAST_SETTING
+from tests.comparing import assert_same_rows, settings, stages_of
 from tests.llm.corpus import (
     ODD_TEXTS,
     ascii_lower,
@@ -98,6 +99,23 @@ def test_components_stay_the_same_when_all_groups_are_cut_into_pieces(spark):
         assert unordered(found.drop("row_key")) == unordered(brute_force(rows))
 
 
+def test_odd_rows_and_repeats_keep_their_components_when_the_bloom_filters_are_full(spark):
+    loose = list(enumerate((edited(prose(3, 200), seed, 1 + seed % 6) for seed in range(60)), 100))
+    rows = [*odd_rows(), *loose, *loose[::2], (None, loose[0][1]), (100, prose(60, 9))]
+    with settings(spark, {BROADCAST_SETTING: 1}):
+        found = find_near_duplicates(documents(spark, rows), FOUR_WORDS)
+        assert unordered(found.drop("row_key")) == unordered(brute_force(rows))
+
+
+def test_the_texts_of_plain_near_copies_are_shuffled_twice_without_automatic_broadcasts(spark, tmp_path):
+    rows = [(n, edited(prose(n // 2, 4_000), n, 5)) for n in range(60)]
+    documents(spark, rows).write.parquet(folder := str(tmp_path / "documents"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        stages = stages_of(spark, lambda: find_near_duplicates(spark.read.parquet(folder)).collect())
+    shuffled = sum(stage.shuffleWriteBytes() for stage in stages)
+    assert 1 < shuffled / sum(len(text) for _, text in rows) < 3
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_key_with_a_third_of_the_rows_is_spread_without_adaptive_execution(spark, how):
     rows = spark.range(9_000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id > 10 THEN id END AS key")
