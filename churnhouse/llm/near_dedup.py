@@ -52,8 +52,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     followers = members.where(F.col("node") != F.col("leader"))
     unsettled = _unsettled(followers, candidates, components)
-    further_links = _confirmed(_prefix_pairs(unsettled, similarity), unsettled, similarity)
-    components = connected_components(components.union(further_links))
+    components = connected_components(components.union(_further_links(unsettled, similarity)))
 
     return _with_component(sketches, components).select(
         "doc_id",
@@ -146,13 +145,31 @@ def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
     return store(spread.where("mixed").drop("mixed"), f"mixed-{key}s")
 
 
-def _prefix_pairs(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of nodes from different components, among which are all that are linked (Xiao et al., 2008).
+def _further_links(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of components that have a link between any two of their nodes.
+
+    A text at the edge of a large group passes the prefix filter with most of its members, so such pairs grow with the
+    square of the group. One link is enough: the other pairs of two components are listed only if their likeliest fails.
+    """
+    prefixes = _prefixes(nodes, similarity)
+    approaches = _approaches(prefixes)
+    texts = nodes.withColumn("doc_id", F.col("component"))
+    sides, leeway = ["component", "other_component"], F.col("reach") + F.col("other_reach")
+    best = approaches.groupBy(*sides).agg(*(F.max_by(end, leeway).alias(end) for end in ("node", "other_node")))
+    likeliest = store(best.drop(*sides), "likeliest-pairs")
+    links = store(_confirmed(likeliest, texts, similarity), "likeliest-links")
+
+    either_way = links.union(links.select("other_id", "doc_id")).toDF(*sides)
+    apart = split_join(approaches.select(*prefixes.columns, "other_component"), either_way, sides, "node", "left_anti")
+    return links.union(_confirmed(_prefix_pairs(apart, prefixes).subtract(likeliest), texts, similarity))
+
+
+def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shingles of each node at which a link to another component can begin (Xiao et al., 2008).
 
     Take each set's shingles from the rarest to the most frequent. Two sets overlap by no more than what is left of
     either at the first shingle that they share, which bounds the size of a partner: its ``reach``. A passage in many
-    texts comes last, and so pairs only texts that consist of little else. A node first meets a summary of each other
-    component, so that the members of one component are never paired with each other.
+    texts comes last, and so pairs only texts that consist of little else.
     """
 
     def shingle_lists(texts: pa.Array) -> list[pa.Array]:
@@ -166,15 +183,37 @@ def _prefix_pairs(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle")).cast("long")
     reach = F.floor(left * (100 + similarity.percent) / similarity.percent) - F.col("size")
     ranked = split_join(shingles, bridges, ["shingle"], "node", sizes=bridges).withColumn("reach", reach).drop("count")
-    prefixes = store(ranked.where(100 * F.col("reach") >= similarity.percent * F.col("size")), "prefixes")
+    return store(ranked.where(100 * F.col("reach") >= similarity.percent * F.col("size")), "prefixes")
 
-    # The smaller set of a pair has to reach at least its own size.
-    smaller = prefixes.where(F.col("reach") >= F.col("size"))
-    others = smaller.withColumnsRenamed({name: f"other_{name}" for name in ("node", "component", "size", "reach")})
-    group = ["shingle", "other_component"]
-    extremes = F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
-    summaries = others.groupBy(*group).agg(*extremes)
-    fits = (F.col("other_size") <= F.least("size", "reach")) & (F.col("size") <= F.col("other_reach"))
+
+def _approaches(prefixes: DataFrame) -> DataFrame:
+    """Each prefix shingle with the other components that may hold a partner there, and their furthest-reaching node.
+
+    A node meets only a summary of each component, so that the members of one are never paired with each other.
+    """
+    components = _smaller_sides(prefixes).groupBy("shingle", "other_component")
+    summaries = components.agg(
+        F.min("other_size").alias("other_size"),
+        F.max("other_reach").alias("other_reach"),
+        F.max_by("other_node", "other_reach").alias("other_node"),
+    )
     met = split_join(prefixes, store(summaries, "prefix-summaries"), ["shingle"], "node")
-    approaches = met.where(fits & (F.col("component") != F.col("other_component"))).drop("other_size", "other_reach")
-    return split_join(store(approaches, "approaches"), others, group, "node").where(fits).select("node", "other_node")
+    return store(met.where(_fits() & (F.col("component") != F.col("other_component"))), "approaches")
+
+
+def _prefix_pairs(approaches: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Pairs of a node and a member of a component that it approaches, among which are all that are linked."""
+    pairs = split_join(approaches, _smaller_sides(prefixes), ["shingle", "other_component"], "node")
+    return pairs.where(_fits()).select("node", "other_node").distinct()
+
+
+def _smaller_sides(prefixes: DataFrame) -> DataFrame:
+    """The smaller set of a pair, which is called the other, has to reach at least its own size."""
+    smaller = prefixes.where(F.col("reach") >= F.col("size"))
+    return smaller.withColumnsRenamed({name: f"other_{name}" for name in ("node", "component", "size", "reach")})
+
+
+def _fits() -> Column:
+    """Whether each set reaches the other's size. Of two equal sizes, that of the lower component counts as smaller."""
+    is_smaller = F.struct("other_size", "other_component") < F.struct("size", "component")
+    return is_smaller & (F.col("other_size") <= F.col("reach")) & (F.col("size") <= F.col("other_reach"))

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from churnhouse.llm import queries
+from churnhouse.llm import near_dedup, queries
 from churnhouse.llm.components import connected_components
 from churnhouse.llm.joins import PIECE_SETTING, split_join
 from churnhouse.llm.near_dedup import drop_near_duplicates, find_near_duplicates
@@ -138,6 +138,24 @@ def test_links_that_no_leader_stands_in_for_are_found(spark):
     assert unordered(found.drop("row_key")) == unordered(brute_force(rows))
 
 
+def test_texts_at_the_edge_of_a_group_are_not_compared_with_all_its_members(spark, monkeypatch):
+    confirmed, compared = near_dedup._confirmed, []
+
+    def counting_confirmed(pairs, *arguments):
+        compared.append(pairs.distinct().count())
+        return confirmed(pairs, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counting_confirmed)
+    original = prose(1, 1_000)
+    words = original.split()
+    # With 107 words replaced, a text is still linked with the original but with hardly any of its edited copies.
+    edge = [" ".join([*words[:at], prose(at, 107), *words[at + 107 :]]) for at in range(50, 850, 100)]
+    rows = list(enumerate([original, *(edited(original, seed, 1) for seed in range(100)), *edge]))
+    found = find_near_duplicates(documents(spark, rows), FOUR_WORDS)
+    assert unordered(found.drop("row_key")) == unordered(brute_force(rows))
+    assert sum(compared) < 100
+
+
 def test_one_row_of_each_group_survives_with_its_columns(spark):
     names = "row_key size set_key buckets node component kept computed"
     text = prose(1, 200)
